@@ -10,7 +10,7 @@ from parcelscope.functions.dates import day_of
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import per_level
 
-# 2**14 HyperLogLog registers: at most 16 KiB a day, for a standard error of 0.8%.
+# 2**14 HyperLogLog registers: some 16 KiB for the busiest day, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 

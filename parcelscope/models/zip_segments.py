@@ -34,7 +34,7 @@ def zip_failure_segments(
     numbered from 1 by their share of customers not at home, highest first.
     """
     codes = materialize(failure_profiles(network, min_failures).sortWithinPartitions("dest_zip"))
-    if codes.isEmpty():
+    if codes.select("profile").distinct().limit(2).count() < 2:
         return codes.select("dest_zip", "failures", F.lit(1).cast("long").alias("segment"))
 
     def fit(seed: int) -> KMeansModel:

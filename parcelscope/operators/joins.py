@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 256
 # Counters per task in the frequent-items sketch, which then errs by under 0.05% of the rows.
 _SKETCH_COUNTERS = 8192
+# Pieces are hashed to partitions, so they must be small for chance collisions to even out.
+_PIECES_PER_PARTITION = 32
 
 
 def unmatched(children: DataFrame, parents: DataFrame, on: str, parent_key: str) -> DataFrame:
@@ -34,8 +36,8 @@ def hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, int]:
     """
     frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
     total, candidates = rows.agg(F.count("*"), frequent).first()
-    pieces = {value: math.ceil(2 * partitions * count / total) for value, count in candidates}
-    return {value: 4 * count for value, count in pieces.items() if count > 1}
+    filled = {value: partitions * count / total for value, count in candidates}
+    return {value: math.ceil(n * _PIECES_PER_PARTITION) for value, n in filled.items() if n > 0.5}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -47,6 +47,7 @@ ODD_DATES = (
     "2024-02-29",
 )
 ODD_CLOCKS = ("T24:00:00", "T10:00:60", " 10:00:00", "T10:00", "T10:00:00Z", "T10:00:00.5")
+ODD_TIMES = [f"{day}T10:00:00" for day in ODD_DATES] + [f"2026-03-02{t}" for t in ODD_CLOCKS]
 # Around New Year, and around the night on which clocks in Europe skip an hour.
 DAYS = [
     *(date(2025, 12, 27) + timedelta(offset) for offset in range(12)),
@@ -132,8 +133,7 @@ def _add_feed(sketch, pick, table):
         if table is STATIONS and pick.random() < 0.4:
             values["station_code"] = "shared"
         if pick.random() < 0.15:
-            odd = [text + "T10:00:00" for text in ODD_DATES] + ["2026-03-02" + c for c in ODD_CLOCKS]
-            values[temporal] = pick.choice(odd if table is ATTEMPTS else ODD_DATES)
+            values[temporal] = pick.choice(ODD_TIMES if table is ATTEMPTS else ODD_DATES)
         if pick.random() < 0.15:
             values[pick.choice(table.columns)] = None
         logged_at = datetime(2026, 3, 29) + timedelta(minutes=30 * pick.randrange(60))

@@ -7,7 +7,7 @@ import pytest
 
 from parcelscope import build_session
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.brute_force", "tests.support")
 
 
 @pytest.fixture(scope="session")

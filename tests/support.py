@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import parcelscope
@@ -170,7 +171,7 @@ def database(folder):
     return connection
 
 
-def assert_agrees_with_sql(result, name, folder):
+def assert_agrees_with_sql(result, name, folder, ordered=True):
     """A result must have the columns and rows of its statement, and the order if that sets one."""
     statement = STATEMENTS[name].read_text(encoding="utf-8")
     connection = database(folder)
@@ -178,10 +179,25 @@ def assert_agrees_with_sql(result, name, folder):
     spelled = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
     types = [spelled.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    arrange = list if statement.splitlines()[-1].startswith("ORDER BY") else unordered
+    arrange = list if ordered and statement.splitlines()[-1].startswith("ORDER BY") else unordered
     assert_same_rows(arrange(rows(result)), arrange(expected.fetchall()))
 
 
+@contextmanager
+def stopped_at(owner, method, when=lambda *_: True):
+    """Expect the block to die, as a killed job would, on reaching a method."""
+    original = getattr(owner, method)
+
+    def dying(instance, *arguments):
+        if when(*arguments):
+            raise InterruptedError
+        return original(instance, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, method, dying)
+        yield
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""
