@@ -11,7 +11,7 @@ from parcelscope.analyses.capacity.territories import rezone
 from parcelscope.functions import rules
 from parcelscope.functions.numbers import or_zero, periods_until, round_float
 from parcelscope.network import Network
-from parcelscope.plans.attempts import attempts_by_station, workload_counts
+from parcelscope.plans.counts import WORKLOAD, station_counts
 from parcelscope.plans.volume import current_volume, daily_volume, latest_route_date
 from parcelscope.workspace import materialize
 
@@ -48,13 +48,12 @@ def expansion_plan(network: Network, policy: ExpansionPolicy = ExpansionPolicy()
         .groupBy(F.col("from_station_id").alias("station_id"))
         .agg(F.sum("packages_per_day").alias("rezoned"))
     )
-    counted = rules.is_first_attempt() | rules.is_second_attempt()
-    quality = attempts_by_station(network, counted, workload_counts())
+    attempts = station_counts(network, WORKLOAD).select("station_id", *WORKLOAD)
     capacity, load = rules.usable_capacity(), F.col("load")
     short = (
         outlook.where(load > capacity)
         .join(moved, "station_id", "left")
-        .join(quality.select("station_id", *workload_counts()), "station_id", "left")
+        .join(attempts, "station_id", "left")
     )
     staying = load - or_zero("rezoned")
     comfortable = F.ceil(staying * 100 / rules.HOT_PCT)

@@ -10,7 +10,7 @@ from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
 from parcelscope.operators.series import carry_over, number_runs
-from parcelscope.plans.attempts import failure_counts, route_activity
+from parcelscope.plans.counts import FAILURE, VOLUME, all_route_counts
 from parcelscope.plans.facts import with_hire_date
 from parcelscope.plans.volume import station_days
 
@@ -20,7 +20,7 @@ def overload_effect(network: Network, hot_pct: float = rules.HOT_PCT) -> DataFra
 
     If the rate moves with the load more than with tenure, failures are structural.
     """
-    routes = route_activity(network, failure_counts()).where(F.isnotnull("route_date"))
+    routes = all_route_counts(network, VOLUME + FAILURE).where(F.isnotnull("route_date"))
     group = F.when(rules.is_rookie(), "rookie").when(~rules.is_rookie(), "seasoned")
     routes = with_hire_date(routes, network).withColumns(
         {
@@ -28,7 +28,7 @@ def overload_effect(network: Network, hot_pct: float = rules.HOT_PCT) -> DataFra
             "routes": (F.col("first_attempts") > 0).cast("long"),
         }
     )
-    counts = ["routes", *failure_counts()]
+    counts = ["routes", *FAILURE]
     crews = sum_by(routes, ["station_id", "route_date", "driver_group"], ["packages", *counts])
     day_volume = F.sum("packages").over(Window.partitionBy("station_id", "route_date"))
     crews = crews.join(network.stations, "station_id").withColumn("volume", day_volume)

@@ -13,7 +13,7 @@ from parcelscope.functions import rules
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
 from parcelscope.operators.ordering import first_k, rank_extremes
-from parcelscope.plans.attempts import route_success, success_counts
+from parcelscope.plans.counts import SUCCESS, route_counts
 
 COHORT_SIZE = 5
 MIN_ATTEMPTS = 500
@@ -44,7 +44,7 @@ def success_by_cohort(
     network: Network, k: int = COHORT_SIZE, min_attempts: int = MIN_ATTEMPTS
 ) -> DataFrame:
     """The success of all stations' top drivers taken together, and that of the bottom ones."""
-    cohorts = sum_by(driver_cohorts(network, k, min_attempts), ["cohort"], success_counts())
+    cohorts = sum_by(driver_cohorts(network, k, min_attempts), ["cohort"], SUCCESS)
     return cohorts.select("cohort", "first_attempts", rules.success_pct().alias("success_pct"))
 
 
@@ -71,7 +71,7 @@ def driver_leaderboard_strict(
 
 def _qualified(network: Network, min_attempts: int) -> DataFrame:
     """Known drivers with enough first attempts at a station, and their `success_pct` there."""
-    pairs = sum_by(route_success(network), ["station_id", "driver_id"], success_counts())
+    pairs = sum_by(route_counts(network, SUCCESS), ["station_id", "driver_id"], SUCCESS)
     pairs = pairs.where(F.col("first_attempts") >= min_attempts)
     return pairs.join(network.drivers, "driver_id").withColumn("success_pct", rules.success_pct())
 

@@ -9,7 +9,7 @@ from parcelscope.functions import rules
 from parcelscope.functions.numbers import bucketize
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
-from parcelscope.plans.attempts import route_success, success_counts
+from parcelscope.plans.counts import SUCCESS, route_counts
 
 TENURE_BOUNDS = (rules.ROOKIE_DAYS, rules.EXPERIENCED_DAYS)
 
@@ -31,10 +31,9 @@ def success_by_tenure(network: Network, bounds: tuple[int, int] = TENURE_BOUNDS)
 
     A route dated before the hire is a rookie's, and one of unknown tenure an experienced driver's.
     """
-    counts = success_counts()
-    driver_days = sum_by(route_success(network), ["driver_id", "route_date"], counts)
+    driver_days = sum_by(route_counts(network, SUCCESS), ["driver_id", "route_date"], SUCCESS)
     bucket = bucketize(rules.tenure_days(), bounds, tenure_labels(bounds)).alias("tenure_bucket")
-    buckets = sum_by(driver_days.join(network.drivers, "driver_id"), [bucket], counts)
+    buckets = sum_by(driver_days.join(network.drivers, "driver_id"), [bucket], SUCCESS)
     success = rules.success_pct().alias("success_pct")
     return buckets.select("tenure_bucket", "first_attempts", success).orderBy("tenure_bucket")
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.numbers import rounded_pct
 from parcelscope.network import Network
-from parcelscope.operators.aggregates import pivot_counts, share_of_total, sum_by
+from parcelscope.operators.aggregates import share_of_total, sum_by
 from parcelscope.operators.ordering import running_totals
-from parcelscope.plans.attempts import attempts_by_package, attempts_by_station, failure_counts
+from parcelscope.plans.attempts import attempts_by_package
+from parcelscope.plans.counts import FAILURE, attempt_rules, station_counts
 from parcelscope.plans.facts import with_station
 
-# The headings of the zone table, and the reason that each counts.
-REASON_HEADINGS = {
+# The headings of the zone table, and the count under each.
+ZONE_TABLE = {
+    "total_failures": "failures",
     "not_home": "customer_not_home",
     "access_problem": "access_problem",
     "address_issue": "address_issue",
@@ -42,9 +44,9 @@ def failure_pareto(network: Network) -> DataFrame:
 
 def failures_by_zone(network: Network) -> DataFrame:
     """Failed first attempts by zone type and reason. Unlisted reasons count in the total only."""
-    cells = pivot_counts("failure_reason", REASON_HEADINGS, total="total_failures")
-    stations = attempts_by_station(network, rules.is_failed_first_attempt(), cells)
-    return sum_by(stations, ["zone_type"], cells).orderBy(F.desc("total_failures"), "zone_type")
+    counts = list(ZONE_TABLE.values())
+    zones = sum_by(station_counts(network, counts), ["zone_type"], counts)
+    return zones.toDF("zone_type", *ZONE_TABLE).orderBy(F.desc("total_failures"), "zone_type")
 
 
 def reason_zone_share(network: Network) -> DataFrame:
@@ -56,8 +58,8 @@ def reason_zone_share(network: Network) -> DataFrame:
 
 def failures_by_service_type(network: Network) -> DataFrame:
     """The first-attempt failure rate of each service type."""
-    packages = attempts_by_package(network, rules.is_first_attempt(), failure_counts())
-    return sum_by(packages, ["service_type"], failure_counts()).select(
+    packages = attempts_by_package(network, rules.is_first_attempt(), attempt_rules(FAILURE))
+    return sum_by(packages, ["service_type"], FAILURE).select(
         "service_type",
         "first_attempts",
         rounded_pct("failures", "first_attempts", 2).alias("failure_rate_pct"),

@@ -11,22 +11,23 @@ from parcelscope.functions.numbers import pct, rounded_pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, overall
 from parcelscope.operators.ordering import exact_median
-from parcelscope.plans.attempts import attempts_by_station
+from parcelscope.plans.counts import station_counts
 from parcelscope.workspace import materialize
 
 
 def reattempt_cost(network: Network, unit_cost: float = rules.REATTEMPT_COST_EUR) -> DataFrame:
     """Second attempts per station, whatever came of them, and their cost; costliest first."""
     cost = rules.reattempt_cost_eur("second_attempts", unit_cost).alias("est_reattempt_cost_eur")
-    stations = _second_attempts(network).select("station_code", "second_attempts", cost)
-    return stations.orderBy(F.desc("second_attempts"), "station_code")
+    stations = station_counts(network, ["second_attempts"])
+    costs = stations.select("station_code", "second_attempts", cost)
+    return costs.orderBy(F.desc("second_attempts"), "station_code")
 
 
 def reattempt_cost_share(
     network: Network, unit_cost: float = rules.REATTEMPT_COST_EUR
 ) -> DataFrame:
     """Each station's retry cost beside the network's, which is not a sum of rounded costs."""
-    stations = _second_attempts(network)
+    stations = station_counts(network, ["second_attempts"])
     stations = stations.withColumn("in_network", overall(stations, F.sum("second_attempts")))
     return stations.select(
         "station_code",
@@ -59,11 +60,6 @@ def reattempt_recovery(network: Network) -> DataFrame:
     )
 
 
-def _second_attempts(network: Network) -> DataFrame:
-    second = rules.is_second_attempt()
-    return attempts_by_station(network, second, {"second_attempts": second})
-
-
 def _failed_packages(network: Network) -> DataFrame:
     """One row per package whose first attempt failed, with what its second did, if it had one."""
 

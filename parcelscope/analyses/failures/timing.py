@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
@@ -10,7 +10,8 @@ from parcelscope.functions.dates import WEEKDAY_NAMES, day_of, day_type
 from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import rate_by, sum_by
-from parcelscope.plans.attempts import attempts_by_station, failure_counts
+from parcelscope.plans.attempts import attempts_by_package
+from parcelscope.plans.counts import FAILURE, attempt_rules, up_to_routes, up_to_stations
 
 
 def failures_by_weekday(network: Network, untimed_label: str | None = "Sun") -> DataFrame:
@@ -34,7 +35,7 @@ def failures_by_day_type(network: Network) -> DataFrame:
     """Failure rates on weekdays and at weekends: overall, and for customers not at home."""
     return rate_by(
         network.attempts.where(rules.is_first_attempt() & rules.is_timed()),
-        {"failure_rate_pct": rules.is_failed(), "not_home_rate_pct": rules.is_not_home()},
+        {"failure_rate_pct": rules.is_failed(), "not_home_rate_pct": _is_not_home()},
         total="first_attempts",
         by=[day_type("attempt_time").alias("day_type")],
     )
@@ -42,10 +43,18 @@ def failures_by_day_type(network: Network) -> DataFrame:
 
 def failures_by_hour(network: Network) -> DataFrame:
     """The failure rate per zone type, day type and hour, from which to choose delivery windows."""
-    counts = {**failure_counts(), "not_home": rules.is_not_home()}
-    hour = F.hour("attempt_time").cast("long")
-    slot = {"day_type": day_type("attempt_time"), "hour_of_day": hour}
+    counts = {**attempt_rules(FAILURE), "not_home": _is_not_home()}
+    slot = ["day_type", "hour_of_day"]
+    split = [
+        day_type("attempt_time").alias("day_type"),
+        F.hour("attempt_time").cast("long").alias("hour_of_day"),
+    ]
     timed_firsts = rules.is_first_attempt() & rules.is_timed()
-    stations = attempts_by_station(network, timed_firsts, counts, split=slot)
+    packages = attempts_by_package(network, timed_firsts, counts, split)
+    stations = up_to_stations(up_to_routes(packages, network, counts, slot), network, counts, slot)
     zones = sum_by(stations, ["zone_type", *slot], counts)
     return zones.withColumn("failure_rate_pct", pct("failures", "first_attempts"))
+
+
+def _is_not_home() -> Column:
+    return rules.is_first_failure_for("customer_not_home")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.functions.dates import day_of, year_week
+from parcelscope.functions.dates import year_week
 from parcelscope.functions.numbers import or_zero, rounded_pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, rate_by, sum_by
-from parcelscope.plans.attempts import with_packages
-from parcelscope.plans.volume import route_volume
+from parcelscope.plans.counts import VOLUME, network_counts, route_counts
 
 
 def first_attempt_success(network: Network) -> DataFrame:
@@ -26,18 +25,15 @@ def on_time_delivery(network: Network) -> DataFrame:
     Undelivered packages are left out rather than counted late. A delivered one that lacks either
     date is not on time.
     """
-    deliveries = network.attempts.where(rules.is_delivered())
-    delivered = deliveries.groupBy("package_id").agg(
-        day_of(F.min("attempt_time")).alias("delivered_date")
+    return network_counts(network, ["delivered_packages", "on_time"]).select(
+        "delivered_packages", rounded_pct("on_time", "delivered_packages", 2).alias("on_time_pct")
     )
-    rates = {"on_time_pct": rules.is_on_time()}
-    return rate_by(with_packages(delivered, network), rates, "delivered_packages")
 
 
 def weekly_volume(network: Network) -> DataFrame:
     """Packages per week of their route, oldest first. Undated routes form a null week."""
     week = year_week("route_date").alias("year_week")
-    return sum_by(route_volume(network), [week], ["packages"]).orderBy("year_week")
+    return sum_by(route_counts(network, VOLUME), [week], VOLUME).orderBy("year_week")
 
 
 def undelivered_rate(network: Network) -> DataFrame:

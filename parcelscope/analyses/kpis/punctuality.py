@@ -9,9 +9,10 @@ from parcelscope.functions import rules
 from parcelscope.functions.dates import second_of_day
 from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
-from parcelscope.operators.aggregates import count_rules, per_level, quantiles_by, sum_by
+from parcelscope.operators.aggregates import per_level, quantiles_by, sum_by
 from parcelscope.operators.joins import lookup
 from parcelscope.plans.attempts import package_deliveries
+from parcelscope.plans.counts import station_counts
 from parcelscope.plans.volume import latest_route_date
 
 
@@ -49,18 +50,11 @@ def kpi_rollup(network: Network) -> DataFrame:
 
     Every package counts once on each level, provided that its route and station exist.
     """
-    counts = {
-        "packages": F.lit(True),
-        "attempted": F.col("attempts") > 0,
-        "delivered": F.col("deliveries") > 0,
-        "on_time": rules.is_on_time(),
-    }
-    per_route = count_rules(package_deliveries(network), counts, ["route_id"])
-    per_station = sum_by(per_route.join(network.routes, "route_id"), ["station_id"], counts)
+    counts = ["packages", "attempted", "delivered_packages", "on_time"]
     levels = per_level(station="station_code", city="city", zone="zone_type", network=F.lit("all"))
-    stations = per_station.join(network.stations, "station_id")
-    labelled = stations.select(levels.alias("level", "label"), *counts)
-    return sum_by(labelled, ["level", "label"], counts).withColumns(
+    labelled = station_counts(network, counts).select(levels.alias("level", "label"), *counts)
+    totals = sum_by(labelled, ["level", "label"], counts)
+    return totals.withColumnRenamed("delivered_packages", "delivered").withColumns(
         {
             "on_time_pct": pct("on_time", "delivered"),
             "undelivered_pct": pct(F.col("attempted") - F.col("delivered"), "attempted"),

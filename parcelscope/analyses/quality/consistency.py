@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
-from parcelscope.operators.aggregates import count_rules, duplicate_keys, union_all
-from parcelscope.operators.joins import unmatched
-from parcelscope.plans.attempts import with_packages
+from parcelscope.operators.aggregates import count_rules, duplicate_keys, sum_by, union_all
+from parcelscope.plans.counts import VOLUME, network_counts, package_counts
 from parcelscope.schema import TABLES
 
 
@@ -24,15 +23,15 @@ def table_row_counts(network: Network) -> DataFrame:
 
 def orphan_packages(network: Network) -> DataFrame:
     """The number of packages whose route does not exist."""
-    lost_routes = unmatched(network.packages, network.routes, "route_id", "route_id")
-    return lost_routes.agg(or_zero(F.sum("rows")).alias("orphan_packages"))
+    per_route = sum_by(package_counts(network, VOLUME), ["route_id"], VOLUME)
+    lost_routes = per_route.join(network.routes, "route_id", "left_anti")
+    return lost_routes.agg(or_zero(F.sum("packages")).alias("orphan_packages"))
 
 
 def packages_without_attempts(network: Network) -> DataFrame:
     """The number of packages that have no attempt of any kind."""
-    attempted = network.attempts.select("package_id").distinct()
-    untried = with_packages(attempted, network, "left_anti")
-    return untried.agg(F.count("*").alias("packages_without_attempts"))
+    untried = (F.col("packages") - F.col("attempted")).alias("packages_without_attempts")
+    return network_counts(network, ["packages", "attempted"]).select(untried)
 
 
 def status_reason_violations(network: Network) -> DataFrame:

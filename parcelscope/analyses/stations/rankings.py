@@ -13,7 +13,7 @@ from parcelscope.functions.numbers import round_float
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
 from parcelscope.operators.ordering import standings
-from parcelscope.plans.attempts import attempts_by_route, workload_counts
+from parcelscope.plans.counts import WORKLOAD, route_counts
 from parcelscope.plans.volume import current_utilization_pct, volume_trend
 from parcelscope.workspace import materialize
 
@@ -49,9 +49,7 @@ def utilization_failure_correlation(network: Network) -> DataFrame:
 
 def _contenders(network: Network) -> DataFrame:
     """The stations that can be ranked, with their volume trend and counts of attempts."""
-    counted = rules.is_first_attempt() | rules.is_second_attempt()
-    per_route = attempts_by_route(network, counted, workload_counts())
-    attempts = sum_by(per_route, ["station_id"], workload_counts())
+    attempts = sum_by(route_counts(network, WORKLOAD), ["station_id"], WORKLOAD)
     stations = volume_trend(network).join(attempts, "station_id")
     return stations.where(F.isnotnull("growth") & (F.col("first_attempts") > 0))
 

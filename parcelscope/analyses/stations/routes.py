@@ -10,7 +10,7 @@ from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import quantiles_by
 from parcelscope.operators.ordering import with_percentile
-from parcelscope.plans.attempts import route_activity, success_counts
+from parcelscope.plans.counts import SUCCESS, VOLUME, all_route_counts
 
 
 def route_efficiency(network: Network) -> DataFrame:
@@ -27,8 +27,8 @@ def route_efficiency(network: Network) -> DataFrame:
         name="overrun_percentile",
     )
     minutes = F.col("actual_duration_min")
-    routes = route_activity(network, success_counts()).join(overruns.drop("station_id"), "route_id")
-    return routes.select(
+    routes = all_route_counts(network, VOLUME + SUCCESS)
+    return routes.join(overruns.drop("station_id"), "route_id").select(
         "route_id",
         "station_id",
         "packages",

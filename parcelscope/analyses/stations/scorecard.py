@@ -20,12 +20,7 @@ from parcelscope.functions.numbers import (
 )
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
-from parcelscope.plans.attempts import (
-    route_activity,
-    route_success,
-    success_counts,
-    workload_counts,
-)
+from parcelscope.plans.counts import SUCCESS, VOLUME, WORKLOAD, all_route_counts, route_counts
 from parcelscope.plans.volume import daily_volume
 
 
@@ -42,7 +37,7 @@ def route_averages(network: Network) -> DataFrame:
 
 def station_success(network: Network) -> DataFrame:
     """Per `station_id` with first attempts: their number, and the percentage delivered."""
-    totals = sum_by(route_success(network), ["station_id"], success_counts())
+    totals = sum_by(route_counts(network, SUCCESS), ["station_id"], SUCCESS)
     return totals.withColumn("first_attempt_success_pct", rules.success_pct())
 
 
@@ -113,7 +108,7 @@ def station_overview(network: Network, hot_pct: float = rules.HOT_PCT) -> DataFr
 def station_totals(network: Network) -> DataFrame:
     """The routes, packages, attempts and first-attempt success of every station, idle ones too."""
     counts = ["routes", "packages", "first_attempts", "second_attempts"]
-    routes = route_activity(network, workload_counts()).withColumn("routes", F.lit(1))
+    routes = all_route_counts(network, VOLUME + WORKLOAD).withColumn("routes", F.lit(1))
     totals = sum_by(routes, ["station_id"], [*counts, "delivered"])
     return network.stations.join(totals, "station_id", "left").select(
         "station_id",
@@ -129,13 +124,13 @@ def station_daily_kpis(network: Network) -> DataFrame:
 
     Attempts count on the day of their package's route, whenever they took place.
     """
-    routes = route_activity(network, workload_counts()).where(F.isnotnull("route_date"))
+    routes = all_route_counts(network, VOLUME + WORKLOAD).where(F.isnotnull("route_date"))
     days = routes.groupBy("station_id", "route_date").agg(
         F.count("*").alias("routes"),
         F.count_distinct("driver_id").alias("drivers"),
         F.sum("planned_duration_min").alias("planned_min"),
         F.sum("actual_duration_min").alias("actual_min"),
-        *(F.sum(name).alias(name) for name in ("packages", *workload_counts())),
+        *(F.sum(name).alias(name) for name in VOLUME + WORKLOAD),
     )
     return days.join(network.stations, "station_id").select(
         "station_code",

@@ -47,8 +47,8 @@ def is_failed_first_attempt() -> Column:
     return is_first_attempt() & is_failed()
 
 
-def is_not_home() -> Column:
-    return is_failed() & (F.col("failure_reason") == "customer_not_home")
+def is_first_failure_for(reason: str) -> Column:
+    return is_failed_first_attempt() & (F.col("failure_reason") == reason)
 
 
 def is_customer_side_failure() -> Column:

@@ -15,16 +15,18 @@ def build_attempt_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save every attempt with its package, route, station and driver, a folder per route date."""
+    output = OutputFolder(spark, data_dir, output_dir)
     facts = attempt_facts(read_network(spark, data_dir))
-    return OutputFolder(spark, data_dir, output_dir).save("attempt_facts", facts, "route_date")
+    return output.save_by_day("attempt_facts", facts, "route_date", then_by="attempt_id")
 
 
 def station_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save each station's daily volume, utilization, success and minutes, a folder per date."""
+    output = OutputFolder(spark, data_dir, output_dir)
     days = scorecard.station_daily_kpis(read_network(spark, data_dir))
-    return OutputFolder(spark, data_dir, output_dir).save("station_daily_kpis", days, "route_date")
+    return output.save_by_day("station_daily_kpis", days, "route_date", then_by="station_code")
 
 
 def package_outcomes(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.analyses.stations.scorecard import station_totals
 from parcelscope.jobs.merge import apply_feeds
 from parcelscope.jobs.reports import audit_quality
+from parcelscope.jobs.sections import SECTION_COUNTS
+from parcelscope.plans.counts import WORKLOAD, summarised
 from parcelscope.sources.feeds import read_feeds
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import read_network
@@ -21,6 +23,7 @@ def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     output = OutputFolder(spark, data_dir, output_dir)
     updated = apply_feeds(read_network(spark, data_dir), read_feeds(spark, data_dir), output)
+    updated = summarised(updated, SECTION_COUNTS["quality"] + WORKLOAD)
     _, totals = run_concurrently(
         spark,
         lambda: output.save("data_quality_report", audit_quality(updated, output)),

@@ -11,7 +11,7 @@ from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, union_all
 from parcelscope.operators.joins import lookup
-from parcelscope.plans.attempts import success_counts
+from parcelscope.plans.counts import SUCCESS, attempt_rules
 from parcelscope.plans.volume import daily_volume
 from parcelscope.schema import ATTEMPTS, DATE, LONG, PACKAGES, ROUTES, struct_of
 from parcelscope.sources.feeds import newest_rows, read_feed
@@ -75,7 +75,7 @@ def restated_success(attempts: DataFrame, feed: DataFrame) -> DataFrame:
     rows = stored.unionByName(winners.withColumns({"before": F.lit(False), "after": F.lit(True)}))
     counts = {
         f"{name}_{side}": counted & F.col(side)
-        for name, counted in success_counts().items()
+        for name, counted in attempt_rules(SUCCESS).items()
         for side in ("before", "after")
     }
     day = day_of("attempt_time").alias("attempt_date")

@@ -10,14 +10,12 @@ from parcelscope.analyses.drivers.leaderboards import success_by_cohort
 from parcelscope.analyses.failures.timing import failures_by_weekday
 from parcelscope.analyses.stations.scorecard import station_overview
 from parcelscope.functions.numbers import or_zero
-from parcelscope.jobs.sections import save_section
+from parcelscope.jobs.sections import SECTION_COUNTS, save_section
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import overall, union_all
-from parcelscope.plans.attempts import route_success
-from parcelscope.plans.volume import daily_volume
+from parcelscope.plans.counts import summarised
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import read_network
-from parcelscope.workspace import cached
 
 
 def audit_quality(network: Network, output: OutputFolder) -> DataFrame:
@@ -66,9 +64,10 @@ def station_performance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the scorecard and capacity utilization, and show for every station if it runs hot."""
-    network, output = read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir)
-    with cached(route_success(network), daily_volume(network)):
-        return save_section(network, output, "stations", station_overview)["station_overview"]
+    output = OutputFolder(spark, data_dir, output_dir)
+    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["stations"])
+    save_section(network, output, "stations")
+    return station_overview(network)
 
 
 def failure_analysis_report(
@@ -78,7 +77,8 @@ def failure_analysis_report(
 
     In the digest, attempts without a time have no weekday label.
     """
-    network, output = read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, data_dir, output_dir)
+    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["failures"])
     saved = save_section(network, output, "failures")
     weekdays = failures_by_weekday(network, untimed_label=None)
     figures = {
@@ -97,10 +97,10 @@ def failure_analysis_report(
 
 def driver_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save success by tenure and the leaderboards, and return success per bucket and cohort."""
-    network, output = read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir)
-    with cached(route_success(network)):
-        saved = save_section(network, output, "drivers", success_by_cohort)
-    segments = (saved["success_by_tenure"], saved["success_by_cohort"])
+    output = OutputFolder(spark, data_dir, output_dir)
+    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["drivers"])
+    saved = save_section(network, output, "drivers")
+    segments = (saved["success_by_tenure"], success_by_cohort(network))
     return union_all(rows.toDF("segment", "first_attempts", "success_pct") for rows in segments)
 
 
@@ -108,6 +108,7 @@ def capacity_planning_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save weekly growth and capacity runway, and sum up how much of the network is out of room."""
-    network, output = read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir)
-    with cached(daily_volume(network)):
-        return save_section(network, output, "capacity", capacity_outlook)["capacity_outlook"]
+    output = OutputFolder(spark, data_dir, output_dir)
+    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["capacity"])
+    save_section(network, output, "capacity")
+    return capacity_outlook(network)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,12 @@ from parcelscope.analyses.quality import consistency
 from parcelscope.analyses.stations.scorecard import capacity_utilization, station_scorecard
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import union_all
-from parcelscope.plans.attempts import route_success
-from parcelscope.plans.volume import daily_volume
-from parcelscope.schema import TABLES
+from parcelscope.plans.counts import SUCCESS, VOLUME, summarised
+from parcelscope.schema import FAILURE_REASONS, TABLES
 from parcelscope.sources.files import fingerprint
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import InputError, locate, read_network, require_tables
-from parcelscope.workspace import cached, map_concurrently
+from parcelscope.workspace import map_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -52,23 +51,20 @@ SECTIONS: dict[str, tuple[Analysis, ...]] = {
     "drivers": (success_by_tenure, driver_leaderboard),
     "capacity": (weekly_growth, capacity_runway),
 }
-# The costly plans with small results that more than one analysis starts from.
-_STARTS_FROM: dict[Analysis, Analysis] = {
-    station_scorecard: route_success,
-    success_by_tenure: route_success,
-    driver_leaderboard: route_success,
-    capacity_utilization: daily_volume,
-    weekly_growth: daily_volume,
-    capacity_runway: daily_volume,
+# The counts that each section is made of. Computing them together saves a join for each.
+SECTION_COUNTS = {
+    "quality": ("packages", "attempted"),
+    "network": ("packages", "delivered_packages", "on_time"),
+    "stations": VOLUME + SUCCESS,
+    "failures": ("failures", "second_attempts", *FAILURE_REASONS),
+    "drivers": SUCCESS,
+    "capacity": VOLUME,
 }
 
 
-def save_section(
-    network: Network, output: OutputFolder, section: str, *further: Analysis
-) -> dict[str, DataFrame]:
-    """Replace the results of one section, and any `further` ones, and return them as read back."""
-    analyses = (*SECTIONS[section], *further)
-    return output.save_all({analysis.__name__: analysis(network) for analysis in analyses})
+def save_section(network: Network, output: OutputFolder, section: str) -> dict[str, DataFrame]:
+    """Replace the results of one section, and return them as read back."""
+    return output.save_all({analysis.__name__: analysis(network) for analysis in SECTIONS[section]})
 
 
 def run_full_analysis(
@@ -96,8 +92,15 @@ def run_full_analysis(
     chosen = {a: section for section in SECTIONS if section in sections for a in SECTIONS[section]}
     pending = [analysis for analysis in chosen if not output.is_finished(analysis.__name__, source)]
     log.info("%d of %d results are still to be saved", len(pending), len(chosen))
-    _finish(network, output, [a for a in pending if chosen[a] == "quality"], source)
-    _finish(network, output, [a for a in pending if chosen[a] != "quality"], source)
+    if len(pending) > 1:
+        network = summarised(network, chain(*(SECTION_COUNTS[chosen[a]] for a in pending)))
+
+    def finish(analysis: Analysis) -> None:
+        output.save(analysis.__name__, analysis(network))
+        output.mark_finished(analysis.__name__, source)
+
+    map_concurrently(spark, finish, [a for a in pending if chosen[a] == "quality"])
+    map_concurrently(spark, finish, [a for a in pending if chosen[a] != "quality"])
 
     def row_count(analysis: Analysis) -> DataFrame:
         return output.read(analysis.__name__).agg(
@@ -107,17 +110,3 @@ def run_full_analysis(
         )
 
     return union_all(map_concurrently(spark, row_count, chosen))
-
-
-def _finish(
-    network: Network, output: OutputFolder, analyses: Sequence[Analysis], source: str
-) -> None:
-    """Save and mark results side by side, computing what several of them share only once."""
-
-    def finish(analysis: Analysis) -> None:
-        output.save(analysis.__name__, analysis(network))
-        output.mark_finished(analysis.__name__, source)
-
-    uses = Counter(_STARTS_FROM[analysis] for analysis in analyses if analysis in _STARTS_FROM)
-    with cached(*(plan(network) for plan, count in uses.items() if count > 1)):
-        map_concurrently(output.spark, finish, analyses)

@@ -1,8 +1,8 @@
-"""Attempts, counted up to the package, route or station that they are charged to."""
+"""Attempts, reduced to one row per package."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +11,11 @@ from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
-from parcelscope.operators.aggregates import count_rules, sum_by
-
-Named = Mapping[str, Column]
-
-
-def success_counts() -> dict[str, Column]:
-    """The two counts behind a first-attempt success rate."""
-    first = rules.is_first_attempt()
-    return {"first_attempts": first, "delivered": first & rules.is_delivered()}
-
-
-def failure_counts() -> dict[str, Column]:
-    """The two counts behind a first-attempt failure rate."""
-    return {"first_attempts": rules.is_first_attempt(), "failures": rules.is_failed_first_attempt()}
-
-
-def workload_counts() -> dict[str, Column]:
-    """The counts of first-attempt success, and of the second attempts that followed."""
-    return {**success_counts(), "second_attempts": rules.is_second_attempt()}
+from parcelscope.operators.aggregates import count_rules
 
 
 def with_packages(per_package: DataFrame, network: Network, how: str = "inner") -> DataFrame:
-    """Join the packages, as the left side, to figures that have one row per `package_id`.
+    """Join the packages, as the left side, to figures that have few rows per `package_id`.
 
     The two sides grow alike, and their compressed size on disk understates them many times over,
     so they are merged rather than left to be broadcast.
@@ -42,59 +24,29 @@ def with_packages(per_package: DataFrame, network: Network, how: str = "inner")
 
 
 def attempts_by_package(
-    network: Network, where: Column, counts: Named, split: Named | None = None
+    network: Network, where: Column, counts: Mapping[str, Column], split: Sequence[Column] = ()
 ) -> DataFrame:
     """Count the attempts matching `where` per existing package, with the package's columns.
 
     Args:
         counts: The conditions to count, by output column.
-        split: Attributes of an attempt to count separately, by output column.
+        split: Attributes of an attempt, with few values, to count separately.
     """
-    by = ["package_id", *(value.alias(name) for name, value in (split or {}).items())]
-    return with_packages(count_rules(network.attempts.where(where), counts, by), network)
+    per_package = count_rules(network.attempts.where(where), counts, ["package_id", *split])
+    return with_packages(per_package, network)
 
 
-def attempts_by_route(
-    network: Network, where: Column, counts: Named, split: Named | None = None
-) -> DataFrame:
-    """Like `attempts_by_package`, per existing route and with the route's columns."""
-    per_package = attempts_by_package(network, where, counts, split)
-    per_route = sum_by(per_package, ["route_id", *(split or {})], counts)
-    return per_route.join(network.routes, "route_id")
-
-
-def attempts_by_station(
-    network: Network, where: Column, counts: Named, split: Named | None = None
-) -> DataFrame:
-    """Like `attempts_by_package`, per existing station and with the station's columns."""
-    per_route = attempts_by_route(network, where, counts, split)
-    per_station = sum_by(per_route, ["station_id", *(split or {})], counts)
-    return per_station.join(network.stations, "station_id")
-
-
-def route_success(network: Network) -> DataFrame:
-    """The routes that have first attempts, with `first_attempts` and how many `delivered`."""
-    return attempts_by_route(network, rules.is_first_attempt(), success_counts()).select(
-        "station_id", "driver_id", "route_date", *success_counts()
-    )
-
-
-def route_activity(network: Network, counts: Named) -> DataFrame:
-    """Every route, idle ones too, with its number of `packages` and counts of their attempts."""
-    per_package = count_rules(network.attempts, counts, ["package_id"])
-    packages = with_packages(per_package, network, "left")
-    measures = ["packages", *counts]
-    per_route = sum_by(packages.withColumn("packages", F.lit(1)), ["route_id"], measures)
-    routes = network.routes.join(per_route, "route_id", "left")
-    return routes.withColumns({name: or_zero(name) for name in measures})
+def delivered_date() -> Column:
+    """Aggregate: the day of a package's earliest delivery that has a time."""
+    return day_of(rules.earliest_time(rules.is_delivered())).alias("delivered_date")
 
 
 def package_deliveries(network: Network) -> DataFrame:
-    """Every package with its `attempts`, its `deliveries` and its earliest `delivered_date`."""
+    """Every package with its `attempts`, its `deliveries` and its `delivered_date`."""
     per_package = network.attempts.groupBy("package_id").agg(
         F.count("*").alias("attempts"),
         F.count_if(rules.is_delivered()).alias("deliveries"),
-        day_of(rules.earliest_time(rules.is_delivered())).alias("delivered_date"),
+        delivered_date(),
     )
     packages = with_packages(per_package, network, "left")
     return packages.withColumns({name: or_zero(name) for name in ("attempts", "deliveries")})

@@ -1,4 +1,4 @@
-"""Package volume per route, station day and station week.
+"""Package volume per station day and station week.
 
 The series are sparse: a day or week without packages has no row, and undated routes are left out.
 """
@@ -14,6 +14,7 @@ from parcelscope.functions.rules import RECENT_DAYS
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import overall, sum_by
 from parcelscope.operators.series import period_growth, recent_mean
+from parcelscope.plans.counts import VOLUME, route_counts
 
 
 def latest_route_date(network: Network) -> Column:
@@ -21,16 +22,10 @@ def latest_route_date(network: Network) -> Column:
     return overall(network.routes, F.max("route_date"))
 
 
-def route_volume(network: Network) -> DataFrame:
-    """The routes that carry packages, with the number of `packages`."""
-    per_route = network.packages.groupBy("route_id").agg(F.count("*").alias("packages"))
-    return per_route.join(network.routes, "route_id")
-
-
 def daily_volume(network: Network) -> DataFrame:
     """`packages` per `station_id` and `route_date`, whether or not the station exists."""
-    dated = route_volume(network).where(F.isnotnull("route_date"))
-    return sum_by(dated, ["station_id", "route_date"], ["packages"])
+    dated = route_counts(network, VOLUME).where(F.isnotnull("route_date"))
+    return sum_by(dated, ["station_id", "route_date"], VOLUME)
 
 
 def station_days(network: Network) -> DataFrame:
@@ -41,7 +36,7 @@ def station_days(network: Network) -> DataFrame:
 def station_weeks(network: Network) -> DataFrame:
     """`packages` per `station_id` and `year_week`, with the `previous` volume and `growth`."""
     week = year_week("route_date").alias("year_week")
-    weekly = sum_by(daily_volume(network), ["station_id", week], ["packages"])
+    weekly = sum_by(daily_volume(network), ["station_id", week], VOLUME)
     return period_growth(weekly, ["station_id"], "year_week", "packages")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelscope.operators.joins import shuffle_partitions
 from parcelscope.sources.files import Location
 from parcelscope.sources.tables import InputError
 from parcelscope.workspace import fresh_dir, map_concurrently
@@ -32,17 +33,21 @@ class OutputFolder:
         return f"{self.path}/{name}"
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a result and return it as read back.
-
-        With `partition_by`, each value gets a folder that readers can select. The rows are
-        rebalanced first, so a small value makes one file and a large one is shared among tasks.
-        """
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-        writer = arranged.write.option("partitionOverwriteMode", "static")
+        """Replace a result, in a folder per value of `partition_by` if given, and read it back."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self / name, mode="overwrite", partitionBy=partition_by)
         log.info("Saved %s", self / name)
         return self.spark.read.schema(rows.schema).parquet(self / name).select(*rows.columns)
 
+    def save_by_day(self, name: str, rows: DataFrame, day: str, then_by: str) -> DataFrame:
+        """Save a result with a folder per day, from which readers can select.
+
+        Each task writes an equal, contiguous range of `day` and `then_by`, so that a quiet day
+        makes one file and a huge one is shared among many tasks.
+        """
+        ranges = rows.repartitionByRange(shuffle_partitions(rows), day, then_by)
+        return self.save(name, ranges.sortWithinPartitions(day, then_by), partition_by=day)
+
     def save_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save several results side by side."""
         saved = map_concurrently(self.spark, lambda name: self.save(name, results[name]), results)

@@ -16,6 +16,7 @@ from parcelscope.functions.dates import parse_time
 from parcelscope.schema import ATTEMPTS, LONG, TEXT, struct_of
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import locate, read_dataset
+from parcelscope.workspace import cached
 
 SCAN_LINES = "scan_lines"
 SCAN_LINE_SCHEMA = struct_of(line_id=LONG, file_name=TEXT, line_text=TEXT)
@@ -36,7 +37,9 @@ def parse_scan_lines(lines: DataFrame) -> DataFrame:
     """
     records = lines.where(~F.col("line_text").isin("", _HEADER))
     terminated = F.concat("line_text", F.lit(","))
-    split = records.withColumn("fields", F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1))
+    fields = F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1)
+    # The generator keeps the optimizer from copying the match into every filter that uses it.
+    split = records.withColumn("fields", F.explode(F.array(fields)))
     texts = split.withColumns(
         {name: _unquoted(F.get("fields", index)) for index, name in enumerate(ATTEMPTS.columns)}
     )
@@ -65,12 +68,10 @@ def read_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, data_dir, output_dir)
     lines = read_dataset(spark, *locate(spark, data_dir, SCAN_LINES), SCAN_LINE_SCHEMA)
     parsed = parse_scan_lines(lines)
-    good, bad = output.save_all(
-        {
-            "scanned_attempts": parsed.where(_is_ok()).select("line_id", *ATTEMPTS.columns),
-            "bad_scan_lines": parsed.where(~_is_ok()).select(*lines.columns, "outcome"),
-        }
-    ).values()
+    good = parsed.where(_is_ok()).select("line_id", *ATTEMPTS.columns)
+    bad = parsed.where(~_is_ok()).select(*lines.columns, "outcome")
+    with cached(parsed):
+        good, bad = output.save_all({"scanned_attempts": good, "bad_scan_lines": bad}).values()
     good = good.select("line_id", F.lit("ok").alias("outcome"), *ATTEMPTS.columns)
     return good.unionByName(bad.select("line_id", "outcome"), allowMissingColumns=True)
 

@@ -13,7 +13,7 @@ from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import pct
 from parcelscope.operators.aggregates import count_rules
 from parcelscope.operators.joins import lookup
-from parcelscope.plans.attempts import failure_counts, success_counts
+from parcelscope.plans.counts import FAILURE, SUCCESS, attempt_rules
 from parcelscope.plans.facts import station_routes, with_station
 from parcelscope.schema import ATTEMPTS, PACKAGES
 from parcelscope.streaming.runner import Pace, StreamJob
@@ -33,7 +33,7 @@ def stream_station_success(
     scan = ["package_id", "attempt_time", "status"]
     scans = _timed_first_attempts(job).dropDuplicates(scan)
     day = day_of("attempt_time").alias("attempt_date")
-    days = count_rules(scans, success_counts(), ["station_code", day])
+    days = count_rules(scans, attempt_rules(SUCCESS), ["station_code", day])
     days = days.withColumn("success_pct", pct("delivered", "first_attempts"))
     return job.maintain(days, ["station_code", "attempt_date"])
 
@@ -47,11 +47,12 @@ def stream_failure_spikes(
     """
     job = StreamJob("failure_spikes", spark, data_dir, output_dir, pace)
     period = F.window("attempt_time", SPIKE_PERIOD, SPIKE_PERIOD_STEP)
-    periods = count_rules(_timed_first_attempts(job), failure_counts(), ["station_code", period])
+    scans = _timed_first_attempts(job)
+    periods = count_rules(scans, attempt_rules(FAILURE), ["station_code", period])
     periods = periods.select(
         "station_code",
         F.col("window.start").alias("period_start"),
-        *failure_counts(),
+        *FAILURE,
         pct("failures", "first_attempts").alias("failure_rate_pct"),
     )
     attempts = F.col("first_attempts")
