@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. The library works with any other, too."""
+"""Spark sessions with settings that suit these jobs. The library works with any other, too."""
 
 from __future__ import annotations
 
@@ -10,16 +10,36 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The analyses have many stages in common, which need then be compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings classes of its own, and looking for them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on whichever cluster `spark-submit` was pointed at."""
     builder = SparkSession.builder.appName("parcelscope")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory_gb: int, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or create a session on this machine alone, tuned for data of a few gigabytes."""
+    throughput_jvm = f"-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms{memory_gb * 256}m"
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{memory_gb}g",
+        "spark.driver.extraJavaOptions": f"-XX:+IgnoreUnrecognizedVMOptions {throughput_jvm}",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Lets several cores share a file of a few megabytes.
+        "spark.sql.files.openCostInBytes": "512k",
+        # Listing a local folder is quicker than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(settings or {})})

@@ -5,24 +5,19 @@ from pathlib import Path
 
 import pytest
 
-from parcelscope import build_session
+from parcelscope import local_session
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving, so that any dependence on it shows.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    )
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving, so that any dependence on it shows.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    session = local_session(cores=8, memory_gb=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
