@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = function(spark, data_dir, **options)
         if save_to:
-            result = OutputFolder(spark, data_dir, save_to).save(name, result)
+            result = OutputFolder(spark, save_to, data_dir).save(name, result)
     except InputError as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
     result.show(rows, truncate=40)
@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         if "statement" in accepted:
             command.add_argument("--sql", dest="statement", default=argparse.SUPPRESS)
         if "pace" in accepted:
-            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+            command.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
             command.add_argument("--interval", help="keep running, with a batch so often")
     return parser
 

@@ -48,7 +48,7 @@ def clean_attempts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the verdict on every attempt.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     judged = attempt_verdicts(read_network(spark, data_dir))
     is_kept = F.col("verdict") == KEPT
     with cached(judged):

@@ -38,7 +38,7 @@ def load_network(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Rejected records are saved under `rejected/`. Each record is rejected, superseded by another
     of its key, or loaded; the rejected and the loaded are counted from what was written.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     raw = feeds.read_feeds(spark, data_dir)
 
     def load(table: Table) -> DataFrame:

@@ -15,7 +15,7 @@ def build_attempt_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save every attempt with its package, route, station and driver, a folder per route date."""
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     facts = attempt_facts(read_network(spark, data_dir))
     return output.save_by_day("attempt_facts", facts, "route_date", then_by="attempt_id")
 
@@ -24,7 +24,7 @@ def station_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save each station's daily volume, utilization, success and minutes, a folder per date."""
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     days = scorecard.station_daily_kpis(read_network(spark, data_dir))
     return output.save_by_day("station_daily_kpis", days, "route_date", then_by="station_code")
 
@@ -34,7 +34,7 @@ def package_outcomes(
 ) -> DataFrame:
     """Save one line of history per package: its attempts, delivery, lateness and last failure."""
     outcomes = punctuality.package_outcomes(read_network(spark, data_dir))
-    return OutputFolder(spark, data_dir, output_dir).save("package_outcomes", outcomes)
+    return OutputFolder(spark, output_dir, data_dir).save("package_outcomes", outcomes)
 
 
 def approx_attempted_packages(
@@ -42,5 +42,5 @@ def approx_attempted_packages(
 ) -> DataFrame:
     """Save a small sketch per day, and estimate from those the distinct packages per period."""
     sketches = reach.daily_package_sketches(read_network(spark, data_dir))
-    saved = OutputFolder(spark, data_dir, output_dir).save("daily_package_sketches", sketches)
+    saved = OutputFolder(spark, output_dir, data_dir).save("daily_package_sketches", sketches)
     return reach.attempted_packages(saved)

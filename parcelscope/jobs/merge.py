@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import union_all
+from parcelscope.operators.joins import restricted_to
 from parcelscope.schema import TABLES, Table
 from parcelscope.sources.feeds import Feeds, read_feeds
 from parcelscope.sources.ledger import FeedLedger
@@ -35,7 +36,7 @@ def apply_feeds(stored: Network, feeds: Feeds, output: OutputFolder) -> Network:
 def merge_actions(stored: DataFrame, winners: DataFrame, table: Table) -> DataFrame:
     """Say of each winning row whether it was 'inserted', 'updated' or left a row 'unchanged'."""
     row = F.struct(*table.columns)
-    before = stored.select(table.key, row.alias("before"))
+    before = restricted_to(stored, winners, [table.key]).select(table.key, row.alias("before"))
     action = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") == row, "unchanged")
@@ -54,14 +55,10 @@ def merge_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     The newest complete record of a key replaces or adds the whole row. Nothing is deleted.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     stored = read_network(spark, data_dir)
     apply_feeds(stored, read_feeds(spark, data_dir), output)
-
-    def actions(table: Table) -> DataFrame:
-        winners = FeedLedger(output, table).accepted.read()
-        # An outer join cannot broadcast the winners. This one can, and spares the table a shuffle.
-        named = stored[table].join(winners, table.key, "left_semi")
-        return merge_actions(named, winners, table)
-
-    return union_all(map(actions, TABLES))
+    return union_all(
+        merge_actions(stored[table], FeedLedger(output, table).accepted.read(), table)
+        for table in TABLES
+    )

@@ -21,7 +21,7 @@ def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The output folder then holds the five updated tables, ready for any other query, with the
     rejected records, `data_quality_report` and `station_totals`.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     updated = apply_feeds(read_network(spark, data_dir), read_feeds(spark, data_dir), output)
     updated = summarised(updated, SECTION_COUNTS["quality"] + WORKLOAD)
     _, totals = run_concurrently(

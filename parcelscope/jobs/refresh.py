@@ -10,7 +10,7 @@ from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, union_all
-from parcelscope.operators.joins import lookup
+from parcelscope.operators.joins import lookup, restricted_to
 from parcelscope.plans.counts import SUCCESS, attempt_rules
 from parcelscope.plans.volume import daily_volume
 from parcelscope.schema import ATTEMPTS, DATE, LONG, PACKAGES, ROUTES, struct_of
@@ -39,7 +39,7 @@ def refresh_daily_volume(
     its new records leave or enter, and removes those that fall to zero. Returns each station
     day's volume as first stored and as it is now.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     stored = read_network(spark, data_dir)
     volumes = daily_volume_table(output)
     if not volumes.has_version(0):
@@ -54,7 +54,7 @@ def refresh_daily_volume(
     old = Network(lambda table: ledgers[table].applied_to(stored[table], version - 1))
     new = Network(lambda table: ledgers[table].applied_to(stored[table], version))
     days = materialize(_affected_days(old, changes))
-    volumes.upsert(version, _recount(new, days), keep=F.col("packages") > 0)
+    volumes.upsert(version, _recount(new, days), live=F.col("packages") > 0)
 
     before = volumes.read(0).withColumnRenamed("packages", "packages_before")
     after = volumes.read(version).withColumnRenamed("packages", "packages_after")
@@ -93,10 +93,10 @@ def restate_daily_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _affected_days(old: Network, changes: Network) -> DataFrame:
     """The station days that a changed route or package was on, or is on now."""
-    left_behind = old.packages.join(changes.packages, "package_id", "left_semi")
+    left_behind = restricted_to(old.packages, changes.packages, ["package_id"])
     named = (changes.routes, changes.packages, left_behind)
-    route_ids = union_all(rows.select("route_id") for rows in named).distinct()
-    routes = old.routes.join(route_ids, "route_id", "left_semi").unionByName(changes.routes)
+    route_ids = union_all(rows.select("route_id") for rows in named)
+    routes = restricted_to(old.routes, route_ids, ["route_id"]).unionByName(changes.routes)
     return routes.where(F.isnotnull("route_date")).select(*STATION_DAY).distinct()
 
 

@@ -41,14 +41,14 @@ def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Audit the tables before any KPI is trusted. A failed check is reported, not raised."""
-    return audit_quality(read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir))
+    return audit_quality(read_network(spark, data_dir), OutputFolder(spark, output_dir, data_dir))
 
 
 def network_kpi_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the four network KPIs and return their headline figures in one row."""
-    network, output = read_network(spark, data_dir), OutputFolder(spark, data_dir, output_dir)
+    network, output = read_network(spark, data_dir), OutputFolder(spark, output_dir, data_dir)
     saved = save_section(network, output, "network")
     headlines = {
         "first_attempt_success_pct": saved["first_attempt_success"],
@@ -64,7 +64,7 @@ def station_performance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the scorecard and capacity utilization, and show for every station if it runs hot."""
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     network = summarised(read_network(spark, data_dir), SECTION_COUNTS["stations"])
     save_section(network, output, "stations")
     return station_overview(network)
@@ -77,7 +77,7 @@ def failure_analysis_report(
 
     In the digest, attempts without a time have no weekday label.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     network = summarised(read_network(spark, data_dir), SECTION_COUNTS["failures"])
     saved = save_section(network, output, "failures")
     weekdays = failures_by_weekday(network, untimed_label=None)
@@ -97,7 +97,7 @@ def failure_analysis_report(
 
 def driver_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save success by tenure and the leaderboards, and return success per bucket and cohort."""
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     network = summarised(read_network(spark, data_dir), SECTION_COUNTS["drivers"])
     saved = save_section(network, output, "drivers")
     segments = (saved["success_by_tenure"], success_by_cohort(network))
@@ -108,7 +108,7 @@ def capacity_planning_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save weekly growth and capacity runway, and sum up how much of the network is out of room."""
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     network = summarised(read_network(spark, data_dir), SECTION_COUNTS["capacity"])
     save_section(network, output, "capacity")
     return capacity_outlook(network)

@@ -85,7 +85,7 @@ def run_full_analysis(
     if not sections or set(sections) - set(SECTIONS):
         raise InputError(f"Choose sections among {', '.join(SECTIONS)}, not {list(sections)}")
     require_tables(spark, data_dir)
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     network = read_network(spark, data_dir)
     source = fingerprint(spark, [locate(spark, data_dir, table.name)[0] for table in TABLES])
 

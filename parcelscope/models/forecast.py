@@ -24,8 +24,6 @@ _TREND_PRIOR = 60
 _PATTERN_PRIOR = 15
 # The fastest change per week that is carried forward.
 _MAX_TREND = 0.1
-# A station that has been silent for more days than a long weekend is not expected back.
-_LONGEST_BREAK_DAYS = 4
 
 
 def volume_forecast(
@@ -38,18 +36,22 @@ def volume_forecast(
     """
     start = holdout_start(network, holdout_days)
     day = F.datediff("route_date", start).alias("day")
-    volumes = materialize(station_days(network).select("station_id", "station_code", day, "packages"))
+    volumes = station_days(network).select("station_id", "station_code", day, "packages")
+    volumes = materialize(volumes)
     weekdays = materialize(_weekday_fits(volumes.where(F.col("day") < 0)))
     # One row for each of the seven weekdays.
     pattern = F.broadcast(_network_pattern(weekdays))
 
-    stations = weekdays.join(pattern, "weekday").groupBy("station_id", "station_code").agg(
+    compared = weekdays.join(pattern, "weekday")
+    stations = compared.groupBy("station_id", "station_code").agg(
         _weighted_mean(F.col("own_level") - F.col("usual_offset")).alias("level"),
         F.max("trend").alias("trend"),
         F.min("first_day").alias("opened"),
         F.max("last_day").alias("last_active"),
     )
-    own_weekdays = weekdays.select("station_id", "weekday", "own_level", "weight", "last_day", "days")
+    own_weekdays = weekdays.select(
+        "station_id", "weekday", "own_level", "weight", "last_day", "recent_days"
+    )
     calendar = (
         stations.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .withColumn("weekday", F.pmod("day", F.lit(7)))
@@ -77,7 +79,7 @@ def _weekday_fits(history: DataFrame) -> DataFrame:
     weeks, size = _weeks(), F.log("packages")
     mean_weeks, mean_size = _weighted_mean(weeks), _weighted_mean(size)
     moments = weighted.groupBy("station_id", "station_code", weekday).agg(
-        F.count_if(F.col("day") >= -28).alias("days"),
+        F.count_if(F.col("day") >= -4 * 7).alias("recent_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.sum("weight").alias("weight"),
@@ -109,11 +111,15 @@ def _network_pattern(weekdays: DataFrame) -> DataFrame:
 
 
 def _is_working_day() -> Column:
-    """Whether an active station works a weekday: by its own habit or, if it is new, by custom."""
-    active = F.col("last_active") >= -1 - _LONGEST_BREAK_DAYS
-    habit = (F.col("last_day") >= -7) | (F.col("days") >= 3)
-    not_met_yet = F.col("opened") > F.col("weekday") - 7
-    return active & (habit | (not_met_yet & F.col("usually_worked")))
+    """Whether a station is expected to work a weekday.
+
+    It is if it did so last week. A day that it skipped only once is a holiday if it has worked
+    since, and a closure if not. A day that it is too new to have met goes by the network's custom.
+    """
+    last_week = F.col("weekday") - 7
+    was_holiday = (F.col("recent_days") >= 3) & (F.col("last_active") > last_week)
+    is_custom = (F.col("opened") > last_week) & F.col("usually_worked")
+    return (F.col("last_day") == last_week) | was_holiday | is_custom
 
 
 def _weeks() -> Column:

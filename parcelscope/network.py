@@ -33,6 +33,10 @@ class Network:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)
 
+    def replace(self, table: Table, rows: DataFrame) -> Network:
+        """This network with other rows for one table, such as a filtered or cleaned version."""
+        return Network(lambda wanted: rows if wanted is table else self[wanted])
+
     @property
     def stations(self) -> DataFrame:
         return self[STATIONS]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 256
 # Counters per task in the frequent-items sketch, which then errs by under 0.05% of the rows.
 _SKETCH_COUNTERS = 8192
+# The tasks' sketches are merged in so many groups, so that no one task has to take them all.
+_SKETCH_GROUPS = 256
 # Pieces are hashed to partitions, so they must be small for chance collisions to even out.
 _PIECES_PER_PARTITION = 32
 
@@ -22,6 +24,15 @@ def unmatched(children: DataFrame, parents: DataFrame, on: str, parent_key: str)
     return used.join(parents.select(F.col(parent_key).alias(on)), on, "left_anti")
 
 
+def restricted_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in `wanted`.
+
+    An outer join cannot broadcast the side that it keeps. Doing this first lets Spark broadcast
+    the wanted keys if they are few, which spares the table a shuffle.
+    """
+    return table.join(wanted.select(*on).distinct(), list(on), "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -35,8 +46,12 @@ def hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, int]:
     of fixed size, and there are never more than `MAX_HOT_KEYS`.
     """
     frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    filled = {value: partitions * count / total for value, count in candidates}
+    groups = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(F.count("*"), frequent)
+    total, counts = 0, Counter()
+    for _, size, leaders in groups.collect():
+        total += size
+        counts.update(dict(leaders))
+    filled = {value: partitions * n / total for value, n in counts.most_common(MAX_HOT_KEYS)}
     return {value: math.ceil(n * _PIECES_PER_PARTITION) for value, n in filled.items() if n > 0.5}
 
 

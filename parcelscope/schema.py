@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -14,7 +15,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-LONG, TEXT, DATE, TIME = LongType(), StringType(), DateType(), TimestampNTZType()
+LONG = LongType()
+DOUBLE = DoubleType()
+TEXT = StringType()
+DATE = DateType()
+TIME = TimestampNTZType()
 
 
 def struct_of(**columns: DataType) -> StructType:

@@ -49,11 +49,9 @@ class ClusteredFacts:
         return regular.unionByName(self.overflow_attempts.join(hot, "package_id"))
 
 
-def store_clustered(network: Network, folder: str, buckets: int | None = None) -> None:
+def store_clustered(network: Network, output: OutputFolder, buckets: int | None = None) -> None:
     """Write the layout, replacing any earlier one. `buckets` defaults to the shuffle partitions."""
-    attempts = network.attempts
-    spark = attempts.sparkSession
-    folder = Location(spark, folder).qualified()
+    spark, folder, attempts = output.spark, output.path, network.attempts
     buckets = buckets or shuffle_partitions(attempts)
     hot_packages = sorted(hot_keys(attempts, F.col("package_id"), buckets))
     is_hot = F.col("package_id").isin(hot_packages)
@@ -110,8 +108,8 @@ def write_clustered(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the facts arranged for their joins, and count them per station day from that copy."""
-    output = OutputFolder(spark, data_dir, output_dir)
-    store_clustered(read_network(spark, data_dir), output.path, buckets)
+    output = OutputFolder(spark, output_dir, data_dir)
+    store_clustered(read_network(spark, data_dir), output, buckets)
     facts = open_clustered(spark, output.path)
     routes = facts.routes
     counted = {"packages": facts.packages, "attempts": facts.attempts_with_packages()}

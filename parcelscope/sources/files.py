@@ -36,6 +36,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)]
 
+    def touch(self) -> None:
+        """Create an empty file, and its folder, unless it exists."""
+        self.file_system.createNewFile(self.path)
+
     def read_marker(self) -> dict[str, Any] | None:
         """The content of a marker file, or None if there is none."""
         if not self.exists():

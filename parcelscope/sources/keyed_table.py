@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from parcelscope.functions.numbers import or_zero
 from parcelscope.operators.versions import latest_by, upsert
 from parcelscope.schema import LONG, struct_of
 from parcelscope.sources.files import Location
@@ -38,11 +39,21 @@ class KeyedTable:
     ) -> None:
         self._spark = spark
         self._path = path
+        self._schema = schema
         self._columns = schema.fieldNames()
         self._file_schema = StructType([*schema, *struct_of(_version=LONG, _live=BooleanType())])
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """Open a table that some job maintains, taking its columns and key from its last commit."""
+        unknown = cls(spark, path, StructType(), [])
+        commit = unknown._marker(unknown.latest_version()).read_marker()
+        if commit is None:
+            raise FileNotFoundError(f"{path} holds no committed table")
+        return cls(spark, path, StructType.fromJson(commit["schema"]), commit["key"])
+
     def has_version(self, version: int) -> bool:
         return self._marker(version).exists()
 
@@ -59,19 +70,26 @@ class KeyedTable:
         """The rows that one version added or replaced."""
         return self._merge([f"v{version}/changes"]).select(*self._columns)
 
-    def upsert(self, version: int, rows: DataFrame, keep: Column | None = None) -> None:
-        """Commit `rows` as a version. The keys of those that fail `keep` are removed instead."""
+    def plus(self, version: int, added: DataFrame, counts: Sequence[str]) -> DataFrame:
+        """The rows of `added`, with their `counts` raised by those that their key has so far."""
+        so_far = self.read(version).select(*self._key, F.struct(*counts).alias("_so_far"))
+        totals = {name: F.col(name) + or_zero(f"_so_far.{name}") for name in counts}
+        return added.join(so_far, self._key, "left").withColumns(totals).drop("_so_far")
+
+    def upsert(self, version: int, rows: DataFrame, live: Column | None = None) -> None:
+        """Commit `rows` as a version. The keys of those that are not `live` are removed instead."""
         if self.has_version(version + 1):
             raise RuntimeError(f"{self._path} is already past version {version}")
         parts = [*(self._parts(version - 1) if version else []), f"v{version}/changes"]
-        live = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        live = F.lit(True) if live is None else live.eqNullSafe(True)
         number = F.lit(version).cast("long")
         changes = rows.select(*self._columns, number.alias("_version"), live.alias("_live"))
         self._write(changes if len(parts) > 1 else changes.where("_live"), parts[-1])
         if len(parts) > self._snapshot_every:
             self._write(self._merge(parts), f"v{version}/snapshot")
             parts = [f"v{version}/snapshot"]
-        self._marker(version).write_marker({"parts": parts})
+        commit = {"parts": parts, "key": self._key, "schema": self._schema.jsonValue()}
+        self._marker(version).write_marker(commit)
 
     def expired_folders(self) -> list[str]:
         """The folders that neither the latest version nor a repeat of it needs any more.

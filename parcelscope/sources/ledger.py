@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.operators.joins import restricted_to
 from parcelscope.operators.versions import upsert
 from parcelscope.schema import TEXT, Table, struct_of
 from parcelscope.sources import feeds
@@ -41,7 +42,7 @@ class FeedLedger:
             version = self.accepted.latest_version() + 1
         key = self._table.key
         known = self.accepted.read(version - 1).where(F.isnotnull("record_id"))
-        known = known.select(key, F.col("record_id").alias("known_id"))
+        known = restricted_to(known, feed, [key]).select(key, F.col("record_id").alias("known_id"))
         candidates = feeds.newest_rows(feed, self._table).join(known, key, "left")
         is_newer = F.isnull("known_id") | (F.col("record_id") > F.col("known_id"))
         # The accepted rows go last, because their commit decides which version comes next.

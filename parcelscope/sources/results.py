@@ -14,20 +14,27 @@ from parcelscope.workspace import fresh_dir, map_concurrently
 
 log = logging.getLogger(__name__)
 
+_CLAIM = "_PARCELSCOPE"
 _FINISHED = "_FINISHED"
 
 
 class OutputFolder:
-    """Where one job saves its results: `path`, or else a new folder in the shared space.
+    """Where jobs save their results: `path`, or else a new folder in the shared space.
 
-    Saving replaces what was there, so the folder may not be, or contain, the job's input.
+    Saving replaces an earlier result of the same name. So that it can never replace anything else,
+    the folder must be new, empty or an output folder already, and may not hold the job's input.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, path: str | None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None, data_dir: str | None = None) -> None:
         self.spark = spark
-        self.path = Location(spark, path or fresh_dir(spark, "output")).qualified().rstrip("/")
-        if f"{Location(spark, data_dir).qualified()}/".startswith(f"{self.path}/"):
+        folder = Location(spark, path or fresh_dir(spark, "output"))
+        self.path = folder.qualified().rstrip("/")
+        if data_dir and f"{Location(spark, data_dir).qualified()}/".startswith(f"{self.path}/"):
             raise InputError(f"The output folder {self.path} holds the input {data_dir}")
+        if not folder.names():
+            Location(spark, self / _CLAIM).touch()
+        elif not Location(spark, self / _CLAIM).exists():
+            raise InputError(f"{self.path} is neither empty nor the output of an earlier run")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

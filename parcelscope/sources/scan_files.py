@@ -65,7 +65,7 @@ def read_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the outcome of every line, with the attempt that it holds.
     """
-    output = OutputFolder(spark, data_dir, output_dir)
+    output = OutputFolder(spark, output_dir, data_dir)
     lines = read_dataset(spark, *locate(spark, data_dir, SCAN_LINES), SCAN_LINE_SCHEMA)
     parsed = parse_scan_lines(lines)
     good = parsed.where(_is_ok()).select("line_id", *ATTEMPTS.columns)

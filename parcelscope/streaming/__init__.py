@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep a table current as files arrive.
 
 Each takes `(spark, data_dir, output_dir, pace)` and returns its table. Started again with the
-same output folder, it continues from its checkpoint and neither loses nor doubles a row.
+same output folder, it continues from its checkpoint and neither loses nor doubles a row. The
+tables that it does not stream are taken as they are when it starts.
 
 Scans can be uploaded days late and must still count, so no job sets a watermark. State therefore
 lasts, and is kept on disk: in RocksDB, or in the job's own tables.

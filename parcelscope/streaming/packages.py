@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of, midnight
 from parcelscope.operators.aggregates import overall, union_all
-from parcelscope.operators.joins import lookup
+from parcelscope.operators.joins import lookup, restricted_to
 from parcelscope.schema import ATTEMPTS, LONG, TEXT, TIME, struct_of
 from parcelscope.streaming.runner import Pace, StreamJob
 from parcelscope.workspace import cached, map_concurrently, run_concurrently
@@ -86,7 +86,7 @@ class _RetryWatch:
 
         def settle(state: str) -> None:
             entering, leaving = F.col("state") == state, F.col("previous") == state
-            self.unanswered[state].upsert(version, moves.where(entering | leaving), keep=entering)
+            self.unanswered[state].upsert(version, moves.where(entering | leaving), live=entering)
 
         with cached(moves):
             map_concurrently(spark, settle, self.unanswered)
@@ -106,7 +106,8 @@ class _RetryWatch:
             F.col("attempt_time").alias("retried_at"),
         )
         arrived = arrived.groupBy(*_RETRY_KEY).agg(F.max("retried_at").alias("newest"))
-        merged = arrived.join(self.retries.read(version - 1), _RETRY_KEY, "left")
+        known = restricted_to(self.retries.read(version - 1), arrived, _RETRY_KEY)
+        merged = arrived.join(known, _RETRY_KEY, "left")
         latest = merged.withColumn("retried_at", F.greatest("newest", "retried_at"))
         self.retries.upsert(version, latest)
 
@@ -123,7 +124,8 @@ class _RetryWatch:
             rows.withColumn("previous", F.lit(state))
             for state, rows in {"new": arrived, **still_open}.items()
         )
-        failures = lookup(failures, self.retries.read(version), _RETRY_KEY, "attempt_id", "left")
+        retries = restricted_to(self.retries.read(version), failures, _RETRY_KEY)
+        failures = lookup(failures, retries, _RETRY_KEY, "attempt_id", "left")
         state = (
             F.when(F.col("retried_at") > F.col("failed_at"), "answered")
             .when(F.col("deadline") <= overall(self.clock.read(version), F.max("now")), "missed")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of, second_of_day, seconds_between
 from parcelscope.network import Network
+from parcelscope.operators.joins import restricted_to
 from parcelscope.operators.series import number_runs
-from parcelscope.plans.attempts import with_packages
-from parcelscope.schema import ATTEMPTS, LONG, TIME, struct_of
+from parcelscope.schema import LONG, TIME, struct_of
 from parcelscope.streaming.runner import Pace, StreamJob
+from parcelscope.workspace import scratch
 
 # A longer pause between two scans than this starts a new session.
 MAX_GAP_SECONDS = 30 * 60
@@ -32,10 +33,11 @@ def stream_route_sessions(
     sessions = job.table("route_sessions", _SPAN_SCHEMA, ["route_id", "first_scan"])
 
     def apply(batch: DataFrame, version: int) -> None:
-        changes = _session_changes(sessions.read(version - 1), _spans(batch, job.network))
-        sessions.upsert(version, changes, keep=F.col("opens"))
+        with scratch(spark) as keep:
+            changes = _session_changes(sessions.read(version - 1), keep(_spans(batch, job.network)))
+            sessions.upsert(version, changes, live=F.col("opens"))
 
-    job.run(job.read_table(ATTEMPTS).where(rules.is_first_attempt() & rules.is_timed()), apply)
+    job.run(job.read_first_scans(), apply)
     return sessions.read()
 
 
@@ -64,7 +66,8 @@ def _spans(scans: DataFrame, network: Network) -> DataFrame:
     )
     united = [aggregate.alias(name) for name, aggregate in _united().items()]
     per_package = singles.groupBy("package_id", *slot).agg(*united)
-    return with_packages(per_package, network).groupBy("route_id", *slot).agg(*united).drop(*slot)
+    routed = per_package.join(network.packages, "package_id")
+    return routed.groupBy("route_id", *slot).agg(*united).drop(*slot)
 
 
 def _session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def _session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     Returns the sessions that are new or have changed, with `opens` true, and the stored sessions
     that they have swallowed, with `opens` false.
     """
-    touched = stored.join(arrived, "route_id", "left_semi").withColumn("is_new", F.lit(False))
+    touched = restricted_to(stored, arrived, ["route_id"]).withColumn("is_new", F.lit(False))
     spans = arrived.withColumn("is_new", F.lit(True)).unionByName(touched)
     in_order = Window.partitionBy("route_id").orderBy("first_scan")
     busy_until = F.max("last_scan").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

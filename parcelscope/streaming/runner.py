@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelscope.schema import Table
+from parcelscope.functions import rules
+from parcelscope.schema import ATTEMPTS, Table
 from parcelscope.sources import tables
 from parcelscope.sources.files import Location
 from parcelscope.sources.keyed_table import KeyedTable
@@ -33,11 +34,12 @@ class Pace:
 
     Attributes:
         files_per_batch: The most files in one batch, which bounds the work a failure can undo.
+            By default a backlog is one batch, since every batch reads the static tables anew.
         interval: Keep running and look for files so often, such as '1 minute'. By default the
             job works through all files that are there and then ends.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     interval: str | None = None
 
 
@@ -52,12 +54,17 @@ class StreamJob:
         self._data_dir = data_dir
         self._pace = pace
         self.network = tables.read_network(spark, data_dir)
-        self.output = OutputFolder(spark, data_dir, output_dir)
+        self.output = OutputFolder(spark, output_dir, data_dir)
 
     def read_table(self, table: Table) -> DataFrame:
         """Stream the rows of a stored table."""
         return tables.read_table(self._spark, self._data_dir, table, read=self._read_stream)
 
+    def read_first_scans(self) -> DataFrame:
+        """Stream the package, time and status of the first attempts that have a time."""
+        attempts = self.read_table(ATTEMPTS).where(rules.is_first_attempt() & rules.is_timed())
+        return attempts.select("package_id", "attempt_number", "attempt_time", "status")
+
     def read_feed(self, table: Table) -> DataFrame:
         """Stream the raw records of a table's feed."""
         path, file_format = tables.locate(self._spark, self._data_dir, table.feed)
@@ -85,12 +92,10 @@ class StreamJob:
         finally:
             query.stop()
 
-    def maintain(
-        self, aggregate: DataFrame, key: Sequence[str], keep: Column | None = None
-    ) -> DataFrame:
-        """Keep the rows of a streaming aggregate in the job's table for as long as `keep` holds."""
+    def maintain(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Keep the current rows of a streaming aggregate in the job's table."""
         table = self.table(self._name, aggregate.schema, key)
-        self.run(aggregate, lambda changed, version: table.upsert(version, changed, keep))
+        self.run(aggregate, lambda changed, version: table.upsert(version, changed))
         return table.read()
 
     def _read_stream(
@@ -100,9 +105,9 @@ class StreamJob:
             # The file source takes a folder or a pattern, so name the one file by a pattern.
             folder, _, name = path.rpartition("/")
             path = f"{folder}/{{{name}}}"
-        reader = spark.readStream.options(
-            maxFilesPerTrigger=self._pace.files_per_batch, maxFileAge=_MAX_FILE_AGE
-        )
+        reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+        if self._pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         return reader.load(path, file_format, schema, **tables.READ_OPTIONS[file_format])
 
 

@@ -1,28 +1,58 @@
 """Live figures and alerts per station.
 
-The tables that are not streamed, and which keys are hot, are read anew at every start.
+Each batch is counted per key before it meets the static tables, just as the batch analyses are,
+and its counts are then added to the totals so far. A join inside the stream itself could not
+count first, and would send all rows of a hot package or route to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.functions.dates import day_of
+from parcelscope.functions.dates import day_of, hour_start
 from parcelscope.functions.numbers import pct
-from parcelscope.operators.aggregates import count_rules
-from parcelscope.operators.joins import lookup
-from parcelscope.plans.counts import FAILURE, SUCCESS, attempt_rules
-from parcelscope.plans.facts import station_routes, with_station
-from parcelscope.schema import ATTEMPTS, PACKAGES
+from parcelscope.network import Network
+from parcelscope.operators.aggregates import count_rules, sum_by
+from parcelscope.plans.counts import (
+    FAILURE,
+    SUCCESS,
+    VOLUME,
+    attempt_rules,
+    up_to_routes,
+    up_to_stations,
+)
+from parcelscope.plans.volume import station_days
+from parcelscope.schema import DATE, DOUBLE, LONG, PACKAGES, TEXT, TIME, struct_of
 from parcelscope.streaming.runner import Pace, StreamJob
+from parcelscope.workspace import scratch
 
 # A spike is a period with at least this many first attempts, of which this percentage failed.
 SPIKE_MIN_ATTEMPTS = 20
 SPIKE_MIN_FAILURE_PCT = 15
 SPIKE_PERIOD = "3 hours"
-SPIKE_PERIOD_STEP = "1 hour"
+
+_SUCCESS_SCHEMA = struct_of(
+    station_code=TEXT, attempt_date=DATE, first_attempts=LONG, delivered=LONG, success_pct=DOUBLE
+)
+_PERIOD_SCHEMA = struct_of(
+    station_code=TEXT,
+    period_start=TIME,
+    first_attempts=LONG,
+    failures=LONG,
+    failure_rate_pct=DOUBLE,
+)
+_BOOKING_SCHEMA = struct_of(
+    station_id=LONG,
+    station_code=TEXT,
+    route_date=DATE,
+    packages=LONG,
+    daily_capacity=LONG,
+    level=TEXT,
+)
 
 
 def stream_station_success(
@@ -30,36 +60,46 @@ def stream_station_success(
 ) -> DataFrame:
     """Keep first-attempt success per station and day, counting a double scan once."""
     job = StreamJob("station_success", spark, data_dir, output_dir, pace)
-    scan = ["package_id", "attempt_time", "status"]
-    scans = _timed_first_attempts(job).dropDuplicates(scan)
-    day = day_of("attempt_time").alias("attempt_date")
-    days = count_rules(scans, attempt_rules(SUCCESS), ["station_code", day])
-    days = days.withColumn("success_pct", pct("delivered", "first_attempts"))
-    return job.maintain(days, ["station_code", "attempt_date"])
+    days = job.table("station_success", _SUCCESS_SCHEMA, ["station_code", "attempt_date"])
+
+    def apply(new_scans: DataFrame, version: int) -> None:
+        with scratch(spark) as keep:
+            # Reading the batch is what records its scans as seen, so it is read once and whole.
+            added = _count(keep(new_scans), job.network, SUCCESS, day_of("attempt_time"))
+            totals = days.plus(version - 1, added.withColumnRenamed("at", "attempt_date"), SUCCESS)
+            success = pct("delivered", "first_attempts")
+            days.upsert(version, totals.withColumn("success_pct", success))
+
+    job.run(job.read_first_scans().dropDuplicates(), apply)
+    return days.read()
 
 
 def stream_failure_spikes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the sliding three-hour periods in which unusually many first attempts failed.
+    """Keep the three-hour periods, one starting every hour, in which many first attempts failed.
 
     A spike that later rows dilute is withdrawn.
     """
     job = StreamJob("failure_spikes", spark, data_dir, output_dir, pace)
-    period = F.window("attempt_time", SPIKE_PERIOD, SPIKE_PERIOD_STEP)
-    scans = _timed_first_attempts(job)
-    periods = count_rules(scans, attempt_rules(FAILURE), ["station_code", period])
-    periods = periods.select(
-        "station_code",
-        F.col("window.start").alias("period_start"),
-        *FAILURE,
-        pct("failures", "first_attempts").alias("failure_rate_pct"),
+    periods, spikes = (
+        job.table(name, _PERIOD_SCHEMA, ["station_code", "period_start"])
+        for name in ("failures_by_period", "failure_spikes")
     )
     attempts = F.col("first_attempts")
     is_spike = (attempts >= SPIKE_MIN_ATTEMPTS) & (
         F.col("failures") * 100 >= attempts * SPIKE_MIN_FAILURE_PCT
     )
-    return job.maintain(periods, ["station_code", "period_start"], keep=is_spike)
+
+    def apply(scans: DataFrame, version: int) -> None:
+        hours = _count(scans, job.network, FAILURE, hour_start("attempt_time"))
+        start = F.window("at", SPIKE_PERIOD, "1 hour")["start"].alias("period_start")
+        totals = periods.plus(version - 1, sum_by(hours, ["station_code", start], FAILURE), FAILURE)
+        periods.upsert(version, totals.withColumn("failure_rate_pct", pct("failures", attempts)))
+        spikes.upsert(version, periods.changes(version), live=is_spike)
+
+    job.run(job.read_first_scans(), apply)
+    return spikes.read()
 
 
 def stream_capacity_alerts(
@@ -67,21 +107,27 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Keep one alert per station day that booked packages have made 'hot' or put 'over'."""
     job = StreamJob("capacity_alerts", spark, data_dir, output_dir, pace)
-    station_day = ["station_id", "station_code", "route_date", "daily_capacity"]
-    routes = station_routes(job.network).where(F.isnotnull("route_date"))
-    bookings = lookup(
-        job.read_table(PACKAGES),
-        routes.select("route_id", *station_day),
-        ["route_id"],
-        spread_by="package_id",
-        like=job.network.packages,
+    days, alerts = (
+        job.table(name, _BOOKING_SCHEMA, ["station_id", "route_date"])
+        for name in ("booked_volume", "capacity_alerts")
     )
-    days = bookings.groupBy(*station_day).agg(F.count("*").alias("packages"))
-    days = days.withColumn("level", rules.load_band("packages", "daily_capacity"))
-    alerts = job.maintain(days, ["station_id", "route_date"], keep=F.col("level") != "ok")
-    return alerts.select("station_code", "route_date", "packages", "daily_capacity", "level")
+
+    def apply(packages: DataFrame, version: int) -> None:
+        added = station_days(job.network.replace(PACKAGES, packages))
+        totals = days.plus(version - 1, added, VOLUME)
+        level = rules.load_band("packages", "daily_capacity")
+        days.upsert(version, totals.withColumn("level", level))
+        alerts.upsert(version, days.changes(version), live=F.col("level") != "ok")
+
+    job.run(job.read_table(PACKAGES).select("route_id"), apply)
+    return alerts.read().drop("station_id")
 
 
-def _timed_first_attempts(job: StreamJob) -> DataFrame:
-    attempts = job.read_table(ATTEMPTS).where(rules.is_first_attempt() & rules.is_timed())
-    return with_station(attempts, job.network)
+def _count(scans: DataFrame, network: Network, names: Sequence[str], at: Column) -> DataFrame:
+    """A batch's named counts per `station_code` and day or hour `at`.
+
+    The join with the packages has no hint, so that a small batch is broadcast to them.
+    """
+    packages = count_rules(scans, attempt_rules(names), ["package_id", at.alias("at")])
+    routes = up_to_routes(packages.join(network.packages, "package_id"), network, names, ["at"])
+    return sum_by(up_to_stations(routes, network, names, ["at"]), ["station_code", "at"], names)

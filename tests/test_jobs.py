@@ -25,7 +25,7 @@ TUESDAY, WEDNESDAY = MONDAY + timedelta(1), MONDAY + timedelta(2)
 
 @pytest.fixture
 def output(spark, tmp_path):
-    return OutputFolder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    return OutputFolder(spark, str(tmp_path / "out"))
 
 
 def small_network():

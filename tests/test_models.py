@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope import Network, read_network
+from parcelscope import read_network
 from parcelscope.models.driver_effects import adjusted_driver_effects
 from parcelscope.models.failure_odds import failure_factor_odds, fit_logistic
 from parcelscope.models.failure_risk import failure_risk_model
@@ -38,7 +38,7 @@ def awkward(tmp_path_factory):
 
 def assert_blind_to(spark, model, network, table, altered, *columns):
     """A model's predictions must stay the same, and usable, when a table is altered."""
-    other = Network(lambda wanted: altered if wanted is table else network[wanted])
+    other = network.replace(table, altered)
     before, after = map_concurrently(
         spark, lambda tables: sorted(rows(model(tables), *columns)), (network, other)
     )

@@ -19,9 +19,10 @@ from tests.support import MONDAY, Sketch, as_if_large, frame, rows, unordered
 
 
 def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_path):
-    export_network(awkward_network(seed=2).network(spark), str(tmp_path))
+    output = OutputFolder(spark, str(tmp_path))
+    export_network(awkward_network(seed=2).network(spark), output)
     network = awkward_network().network(spark)
-    export_network(network, str(tmp_path))
+    export_network(network, output)
     for file_format in FILE_FORMATS:
         copy = read_network(spark, str(tmp_path), file_format)
         for table in TABLES:
@@ -52,7 +53,13 @@ def test_a_missing_table_is_named(spark, tmp_path):
 @pytest.mark.parametrize("output", ["data", "data/", "data/../data", "."])
 def test_a_job_may_not_write_over_its_input(spark, tmp_path, output):
     with pytest.raises(InputError, match="holds the input"):
-        OutputFolder(spark, str(tmp_path / "data"), f"{tmp_path}/{output}")
+        OutputFolder(spark, f"{tmp_path}/{output}", data_dir=str(tmp_path / "data"))
+
+
+def test_a_job_may_not_write_into_a_folder_that_something_else_filled(spark, tmp_path):
+    (tmp_path / "routes").mkdir()
+    with pytest.raises(InputError, match="neither empty"):
+        OutputFolder(spark, str(tmp_path))
 
 
 def test_bad_scan_lines_are_kept_with_their_text(spark, tmp_path):
@@ -78,15 +85,15 @@ def test_a_statement_of_the_callers_own_sees_the_tables(spark, tmp_path):
 
 
 def test_a_later_session_joins_the_clustered_layout_without_a_shuffle(spark, tmp_path):
-    folder = str(tmp_path / "a folder's name")
-    clustered.store_clustered(awkward_network(seed=2).network(spark), folder, buckets=3)
+    output = OutputFolder(spark, str(tmp_path / "a folder's name"))
+    clustered.store_clustered(awkward_network(seed=2).network(spark), output, buckets=3)
     network = awkward_network().network(spark)
-    clustered.store_clustered(network, folder, buckets=8)
+    clustered.store_clustered(network, output, buckets=8)
     for table in spark.catalog.listTables():
         if not table.isTemporary:
             spark.sql(f"DROP TABLE {table.name}")
 
-    facts = clustered.open_clustered(spark, folder)
+    facts = clustered.open_clustered(spark, output.path)
     assert facts.hot_packages == [CATCH_ALL]
     for name in ("routes", "packages", "attempts"):
         assert unordered(rows(getattr(facts, name))) == unordered(rows(getattr(network, name)))
@@ -106,7 +113,7 @@ class TestKeyedTable:
     def write(spark, table, version, changes):
         """Upsert a mapping of keys to values, in which None removes a key."""
         data = frame(spark, "k long, v string", changes.items())
-        table.upsert(version, data, keep=F.isnotnull("v"))
+        table.upsert(version, data, live=F.isnotnull("v"))
 
     def test_it_behaves_like_a_dictionary_across_snapshots(self, spark, table):
         steps = [{1: "a", 2: "b", 9: None}, {1: None}, {1: "c", 3: "d"}, {2: None}, {}, {3: "e"}]

@@ -6,8 +6,7 @@ import pytest
 
 from parcelscope.cli import commands
 from parcelscope.schema import ATTEMPTS, PACKAGES
-from parcelscope.sources.ledger import FeedLedger
-from parcelscope.sources.results import OutputFolder
+from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.streaming.attempt_feed import stream_attempt_ingest
 from parcelscope.streaming.packages import stream_missed_reattempts
 from parcelscope.streaming.routes import stream_route_sessions
@@ -104,5 +103,5 @@ def test_ingest_keeps_rejected_records_with_their_reason(spark, tmp_path):
     sketch.record(ATTEMPTS, 1, 1, status=None)
     folder, out = sketch.write(tmp_path / "in"), str(tmp_path / "out")
     assert rows(stream_attempt_ingest(spark, folder, out), "status") == [("delivered",)]
-    rejected = FeedLedger(OutputFolder(spark, folder, out), ATTEMPTS).rejected.read()
+    rejected = KeyedTable.open(spark, f"{out}/rejected/delivery_attempts").read()
     assert rows(rejected, "record_id", "reject_reason") == [(1, "missing status")]
