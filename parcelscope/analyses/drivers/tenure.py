@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.functions.numbers import bucketize
+from parcelscope.functions.numbers import bucketize, pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
-from parcelscope.plans.counts import SUCCESS, route_counts
+from parcelscope.plans.counts import FAILURE, SUCCESS, route_counts
+from parcelscope.plans.facts import with_hire_date
 
 TENURE_BOUNDS = (rules.ROOKIE_DAYS, rules.EXPERIENCED_DAYS)
 
@@ -50,3 +51,30 @@ def tenure_gap(network: Network, bounds: tuple[int, int] = TENURE_BOUNDS) -> Dat
         experienced.alias("experienced_pct"),
         F.round(experienced - rookie, 2).alias("gap_points"),
     )
+
+
+def driver_learning_curve(network: Network, months: int = 12) -> DataFrame:
+    """How new drivers' failures fall month by month, which shows how long onboarding should last.
+
+    `tenure_month` counts 30-day periods from 0, and everyone from `months` on is a veteran. New
+    drivers are often hired where things are worst, so `expected_pct` is the rate of the veterans
+    at their stations, and `excess_points` the difference. Stations without veterans, and routes of
+    unknown or negative tenure, are left out.
+    """
+    tenure = rules.tenure_days()
+    routes = with_hire_date(route_counts(network, FAILURE), network).where(tenure >= 0)
+    month = F.least(F.floor(tenure / 30), F.lit(months)).alias("tenure_month")
+    rate = pct("failures", "first_attempts")
+    veterans = F.max(F.when(F.col("tenure_month") == months, rate))
+    crews = sum_by(routes, ["station_id", month], FAILURE).withColumn(
+        "expected", F.col("first_attempts") * veterans.over(Window.partitionBy("station_id")) / 100
+    )
+    curve = sum_by(crews.where(F.isnotnull("expected")), ["tenure_month"], [*FAILURE, "expected"])
+    expected = pct("expected", "first_attempts")
+    return curve.select(
+        "tenure_month",
+        "first_attempts",
+        rate.alias("failure_rate_pct"),
+        expected.alias("expected_pct"),
+        (rate - expected).alias("excess_points"),
+    ).orderBy("tenure_month")

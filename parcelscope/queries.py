@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.analyses.capacity import expansion, growth, overload, territories
 from parcelscope.analyses.drivers import leaderboards, tenure
-from parcelscope.analyses.failures import postal_codes, reasons, reattempts, timing
+from parcelscope.analyses.failures import postal_codes, reasons, reattempts, remedies, timing
 from parcelscope.analyses.kpis import headline, punctuality
 from parcelscope.analyses.quality import consistency, constraints, operations
 from parcelscope.analyses.stations import rankings, routes, scorecard
@@ -216,6 +216,21 @@ def approx_top_failure_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal_codes.top_failure_zips(read_network(spark, data_dir))
 
 
+def countermeasure_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each station's retry cost by the remedy that would avoid it."""
+    return remedies.countermeasure_budget(read_network(spark, data_dir))
+
+
+def best_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the three hours in which each zone type fails least."""
+    return remedies.best_delivery_windows(read_network(spark, data_dir))
+
+
+def unusual_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a station failed more than chance explains."""
+    return remedies.unusual_failure_days(read_network(spark, data_dir))
+
+
 def success_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the first-attempt success of rookie, developing and experienced drivers."""
     return tenure.success_by_tenure(read_network(spark, data_dir))
@@ -226,6 +241,11 @@ def tenure_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenure.tenure_gap(read_network(spark, data_dir))
 
 
+def driver_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how new drivers' excess failures fall month by month."""
+    return tenure.driver_learning_curve(read_network(spark, data_dir))
+
+
 def driver_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each station's five best and five worst drivers, keeping ties."""
     return leaderboards.driver_leaderboard(read_network(spark, data_dir))

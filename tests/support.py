@@ -1,6 +1,7 @@
 """Building small networks, and comparing results with their SQL statements."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -160,6 +161,12 @@ def _is_close(got, wanted):
     return got == wanted
 
 
+def plan_of(result):
+    """The physical plan as text; once the result has been computed, only the plan that ran."""
+    text = result._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n)*", "", text)
+
+
 def database(folder):
     """An in-memory DuckDB in which a folder's datasets are views."""
     connection = duckdb.connect()

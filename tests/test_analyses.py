@@ -6,7 +6,7 @@ import pytest
 
 from parcelscope.analyses.capacity import growth, overload
 from parcelscope.analyses.drivers import leaderboards, tenure
-from parcelscope.analyses.failures import reasons, reattempts, timing
+from parcelscope.analyses.failures import reasons, reattempts, remedies, timing
 from parcelscope.analyses.kpis import headline, punctuality
 from parcelscope.analyses.quality import consistency
 from parcelscope.analyses.stations import rankings, scorecard
@@ -135,6 +135,45 @@ def test_half_euros_round_up_and_the_network_cost_is_rounded_once(spark, sketch)
     assert rows(reattempts.reattempt_cost(network, unit_cost=0.3))[0] == ("S3", 5, 2.0)
 
 
+def test_retries_are_shared_among_the_failures_before_them(spark, sketch):
+    sketch.package(route_id=sketch.route(station_id=sketch.station()))
+    for reason in ("address_issue", "out_of_time", "out_of_time", "weather"):
+        sketch.attempt(**failed(reason))
+    for package_id in (1, sketch.package()):
+        sketch.attempt(package_id=package_id, attempt_number=2)
+    assert sorted(rows(remedies.countermeasure_budget(sketch.network(spark), unit_cost=4))) == [
+        ("S1", "address_validation", 0.25, 1.0, 12.5),
+        ("S1", "route_planning", 0.5, 2.0, 25.0),
+        ("S1", "unexplained", 1.25, 5.0, 62.5),
+    ]
+
+
+def test_a_delivery_window_may_not_span_an_idle_hour(spark, sketch):
+    sketch.package(route_id=sketch.route(station_id=sketch.station()))
+    for hour, outcome in ((8, {}), (10, {}), (11, failed()), (12, {})):
+        sketch.attempt(attempt_time=datetime(2026, 3, 2, hour), **outcome)
+    best = remedies.best_delivery_windows(sketch.network(spark), hours=2, min_attempts=1)
+    assert rows(best) == [("urban", "weekday", 10, 12, 2, 50.0, -25.0)]
+
+
+def test_the_same_rate_is_unusual_on_a_busy_day_but_not_on_a_quiet_one(spark, sketch):
+    for packages in (200, 10):
+        station_id = sketch.station()
+        sketch.tour(400, failures=20, station_id=station_id)
+        sketch.tour(packages, packages // 5, station_id=station_id, route_date=day(28))
+    unusual = remedies.unusual_failure_days(sketch.network(spark)).drop("score")
+    assert rows(unusual) == [("S1", day(28), 200, 40, 20.0, 5.0)]
+
+
+def test_new_drivers_are_compared_with_the_veterans_of_their_own_station(spark, sketch):
+    newcomer, veteran = sketch.driver(hire_date=day(-30)), sketch.driver()
+    sketch.tour(4, failures=3, station_id=1, driver_id=newcomer)
+    sketch.tour(4, failures=2, station_id=1, driver_id=veteran)
+    sketch.tour(4, failures=0, station_id=2, driver_id=veteran)
+    curve = tenure.driver_learning_curve(sketch.network(spark))
+    assert rows(curve) == [(1, 4, 75.0, 50.0, 25.0), (12, 8, 25.0, 25.0, 0.0)]
+
+
 def test_tenure_bounds_are_strict_and_can_be_moved(spark, sketch):
     for days in (-1, 0, 89, 90, 364, 365):
         sketch.tour(1, failures=int(days < 0), driver_id=sketch.driver(hire_date=day(-days)))

@@ -15,7 +15,7 @@ from parcelscope.sources.scan_files import read_scan_files
 from parcelscope.sources.tables import FILE_FORMATS, InputError
 from parcelscope.sources.views import register_views
 from tests.awkward import CATCH_ALL, awkward_network
-from tests.support import MONDAY, Sketch, as_if_large, frame, rows, unordered
+from tests.support import MONDAY, Sketch, as_if_large, frame, plan_of, rows, unordered
 
 
 def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_path):
@@ -101,7 +101,7 @@ def test_a_later_session_joins_the_clustered_layout_without_a_shuffle(spark, tmp
         joined = facts.attempts_with_packages()
         plain = network.attempts.join(network.packages, "package_id")
         assert unordered(rows(joined)) == unordered(rows(plain))
-        assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan_of(joined)
 
 
 class TestKeyedTable:
