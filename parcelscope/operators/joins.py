@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.session import shuffle_partitions
+
 # Lesser keys than these are left to the adaptive skew join.
 MAX_HOT_KEYS = 256
 # Counters per task in the frequent-items sketch, which then errs by under 0.05% of the rows.
@@ -56,13 +58,6 @@ def hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, int]:
     return {value: math.ceil(n * _PIECES_PER_PARTITION) for value, n in filled.items() if n > 0.5}
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -82,14 +77,14 @@ def lookup(
         on: Columns of the same type on both sides, unique in `dimension`.
         spread_by: A column of `facts` with many values per key, such as their id.
         how: 'inner' or 'left'.
-        like: The rows in which to find hot keys, if `facts` is a stream or costly to compute.
+        like: The rows in which to find hot keys, if `facts` is costly to compute twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"lookup joins 'inner' or 'left', not {how!r}")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     key = F.xxhash64(*on)
-    hot = hot_keys(facts if like is None else like, key, shuffle_partitions(facts))
+    hot = hot_keys(facts if like is None else like, key, shuffle_partitions(facts.sparkSession))
     if not hot:
         return facts.join(dimension, list(on), how)
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

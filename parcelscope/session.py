@@ -43,3 +43,23 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a session shuffles into, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to make where each becomes a file or a state store.
+
+    Spark never merges those. On one machine, more of them than cores are nothing but overhead.
+    """
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted

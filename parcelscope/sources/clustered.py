@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
-from parcelscope.operators.joins import hot_keys, shuffle_partitions
+from parcelscope.operators.joins import hot_keys
 from parcelscope.schema import ATTEMPTS, PACKAGES, ROUTES, Table
+from parcelscope.session import lasting_partitions
 from parcelscope.sources.files import Location
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import InputError, read_network
@@ -50,9 +51,9 @@ class ClusteredFacts:
 
 
 def store_clustered(network: Network, output: OutputFolder, buckets: int | None = None) -> None:
-    """Write the layout, replacing any earlier one. `buckets` defaults to the shuffle partitions."""
+    """Write the layout, replacing any earlier one. By default the session decides on `buckets`."""
     spark, folder, attempts = output.spark, output.path, network.attempts
-    buckets = buckets or shuffle_partitions(attempts)
+    buckets = buckets or lasting_partitions(spark)
     hot_packages = sorted(hot_keys(attempts, F.col("package_id"), buckets))
     is_hot = F.col("package_id").isin(hot_packages)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators.joins import shuffle_partitions
+from parcelscope.session import lasting_partitions
 from parcelscope.sources.files import Location
 from parcelscope.sources.tables import InputError
 from parcelscope.workspace import fresh_dir, map_concurrently
@@ -52,7 +52,7 @@ class OutputFolder:
         Each task writes an equal, contiguous range of `day` and `then_by`, so that a quiet day
         makes one file and a huge one is shared among many tasks.
         """
-        ranges = rows.repartitionByRange(shuffle_partitions(rows), day, then_by)
+        ranges = rows.repartitionByRange(lasting_partitions(self.spark), day, then_by)
         return self.save(name, ranges.sortWithinPartitions(day, then_by), partition_by=day)
 
     def save_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelscope.functions import rules
 from parcelscope.schema import ATTEMPTS, Table
+from parcelscope.session import lasting_partitions
 from parcelscope.sources import tables
 from parcelscope.sources.files import Location
 from parcelscope.sources.keyed_table import KeyedTable
@@ -26,6 +28,8 @@ STATE_STORE_SETTINGS = {
 }
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _MAX_FILE_AGE = "36500d"
+# Streams that share a session start one at a time, so that none restores another's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=self._pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_on_disk(self._spark):
+        with _STARTING, _state_settings(self._spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -112,13 +116,18 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are only lent for that moment."""
-    lent = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, STATE_STORE_SETTINGS[name])
+    lent = {name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()}
+    lent["spark.sql.shuffle.partitions"] = str(lasting_partitions(spark))
+    own = {name: spark.conf.get(name, None) for name in lent}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in lent:
-            spark.conf.unset(name)
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -16,6 +16,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelscope.session import is_local
 from parcelscope.sources.files import Location
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelscope-"))
     return context.getCheckpointDir()
@@ -48,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows.
     """
-    return _write_and_read(rows, fresh_dir(rows.sparkSession, "step"))
+    return _write_and_read(rows.sparkSession, rows, fresh_dir(rows.sparkSession, "step"))
 
 
 @contextmanager
@@ -56,7 +57,7 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Give an iterative algorithm a `materialize` whose tables are removed when the block ends."""
     folder = fresh_dir(spark, "scratch")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         made_here = Location(spark, folder)
         made_here.file_system.delete(made_here.path, True)
@@ -91,6 +92,6 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[
     return map_concurrently(spark, lambda step: step(), steps)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
