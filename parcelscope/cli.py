@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from parcelscope import queries
 from parcelscope.jobs import cleaning, load, marts, merge, nightly, refresh, reports, sections
-from parcelscope.session import build_session
+from parcelscope.session import build_session, local_session
 from parcelscope.sources import clustered, export, feeds, scan_files, views
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import InputError
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the top of its result."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    name, data_dir, rows = (options.pop(key) for key in ("command", "data_dir", "rows"))
+    name, data_dir, rows, memory_gb = map(options.pop, ("command", "data_dir", "rows", "local"))
     function = commands()[name]
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("parcelscope").setLevel(logging.INFO)
-    spark = build_session()
+    spark = local_session(os.cpu_count(), memory_gb) if memory_gb else build_session()
     try:
         result = function(spark, data_dir, **options)
         if save_to:
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the tables and feeds")
         command.add_argument("--output", dest="output_dir", help="the folder to save results in")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        command.add_argument("--local", type=int, metavar="GB", help="run here, in so much memory")
         if "sections" in accepted:
             known = list(sections.SECTIONS)
             command.add_argument("--sections", nargs="+", choices=known, default=known)

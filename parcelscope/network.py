@@ -27,7 +27,7 @@ class Network:
     def __init__(
         self, load: Callable[[Table], DataFrame], route_summary: DataFrame | None = None
     ) -> None:
-        self._load = cache(load)
+        self._load = cache(lambda table: _conformed(load(table), table))
         self.route_summary = route_summary
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -56,3 +56,11 @@ class Network:
     @property
     def attempts(self) -> DataFrame:
         return self[ATTEMPTS]
+
+
+def _conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """Give declared columns their declared types, and drop others, which could clash in joins."""
+    if rows.schema == table.schema:
+        return rows
+    present = (field for field in table.schema if field.name in rows.columns)
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in present))

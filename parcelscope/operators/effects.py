@@ -73,7 +73,8 @@ def _initial_state(cells: DataFrame, blocks: int) -> DataFrame:
     """Start from no effects, putting subjects with the same main context in the same block."""
     subjects = cells.groupBy("subject").agg(
         F.sum(F.col("total") - F.col("share") * F.col("context_total")).alias("residual"),
-        F.max_by("context", "n").alias("main_context"),
+        # Ties are broken, or a retried task could send a subject to a second block.
+        F.max(F.struct("n", "context"))["context"].alias("main_context"),
     )
     return subjects.repartitionByRange(blocks, "main_context", "subject").select(
         F.spark_partition_id().alias("block"),

@@ -54,13 +54,13 @@ def max_flow(
                 untried[node].pop()
 
 
-def max_preflow(arcs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
-    """Bring as much as possible from nodes with a positive balance to those with a negative one.
+def max_pseudoflow(arcs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
+    """Cancel as much as possible of the nodes' positive balances against their negative ones.
 
-    This is push-relabel in sweeps. Each sweep measures every node's distance from unmet demand,
-    then pushes all surplus downhill, layer by layer. When no surplus can move, none has a path to
-    a demand, so the amount met is the maximum. Surplus that got stuck stays where it is: a node
-    may have taken in more than it passed on or needed.
+    Sweeps take turns at pushing all surplus towards the nearest demand and, in the mirrored graph,
+    all demand towards the nearest surplus, so that the two meet at hubs. Every sweep cancels
+    something until no surplus has a path to a demand, which proves the amount the largest possible.
+    What got stuck on the way stays where it is, so a node's arcs need not match its own balance.
 
     Args:
         arcs: `tail`, `head` and `capacity`, with at most one arc between two nodes.
@@ -70,25 +70,13 @@ def max_preflow(arcs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
         `tail`, `head` and `amount` for the arcs in use.
     """
     residual = keep(arcs.select("tail", "head", F.col("capacity").alias("room")))
-    nodes = keep(nodes)
-    while True:
-        pushes = []
-        for layer in reversed(_downhill_layers(residual, nodes, keep)):
-            surplus = nodes.where(F.col("balance") > 0).withColumnRenamed("node", "tail")
-            offers = lookup(layer, surplus, ["tail"], spread_by="head")
-            if offers.isEmpty():
-                continue
-            pushed = keep(ration(offers, "tail", "head", "room", F.col("balance"), keep))
-            moves = [pushed.selectExpr("tail", "-amount"), pushed.selectExpr("head", "amount")]
-            nodes = keep(_add(nodes, moves))
-            pushes += [
-                pushed.selectExpr("tail", "head", "-amount"),
-                pushed.selectExpr("head", "tail", "amount"),
-            ]
-        if not pushes:
-            returnable = residual.toDF("head", "tail", "amount")
-            return returnable.join(arcs, ["tail", "head"], "left_semi")
-        residual = keep(_add(residual, pushes))
+    nodes, mirrored = keep(nodes), False
+    while swept := _sweep(residual, nodes, keep):
+        residual = keep(swept[0].selectExpr("head AS tail", "tail AS head", "room"))
+        nodes, mirrored = swept[1].withColumn("balance", -F.col("balance")), not mirrored
+    # An arc carries as much as there is room to send back along it.
+    ends = ("tail", "head") if mirrored else ("head", "tail")
+    return residual.toDF(*ends, "amount").join(arcs, ["tail", "head"], "left_semi")
 
 
 def ration(
@@ -104,6 +92,24 @@ def ration(
     return granted.where(F.col("amount") > 0)
 
 
+def _sweep(residual: DataFrame, nodes: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame] | None:
+    """Push surplus downhill, layer by layer. Returns the new arcs and nodes if any moved."""
+    pushes = []
+    for layer in reversed(_downhill_layers(residual, nodes, keep)):
+        surplus = nodes.where(F.col("balance") > 0).withColumnRenamed("node", "tail")
+        offers = lookup(layer, surplus, ["tail"], spread_by="head")
+        if offers.isEmpty():
+            continue
+        pushed = keep(ration(offers, "tail", "head", "room", F.col("balance"), keep))
+        moves = [pushed.selectExpr("tail", "-amount"), pushed.selectExpr("head", "amount")]
+        nodes = keep(_add(nodes, moves))
+        pushes += [
+            pushed.selectExpr("tail", "head", "-amount"),
+            pushed.selectExpr("head", "tail", "amount"),
+        ]
+    return (_add(residual, pushes), nodes) if pushes else None
+
+
 def _downhill_layers(residual: DataFrame, nodes: DataFrame, keep: Keep) -> list[DataFrame]:
     """The arcs on shortest paths to unmet demand, by the distance of their tail, nearest first."""
     layers = []

@@ -68,27 +68,33 @@ def lookup(
 ) -> DataFrame:
     """Give each fact the columns of its row in `dimension`, without any task taking a hot key.
 
-    This is for joins that must keep every fact; where counts will do, aggregate first. A
-    dimension within the broadcast limit is broadcast. Otherwise the facts of each hot key are
-    spread by a hash of `spread_by`, which is the same when a task is retried, and only the hot
-    keys' dimension rows are copied to meet them.
+    This is for joins that must keep every fact; where counts will do, aggregate first. Spark
+    itself broadcasts a dimension within its size limit. For a larger one, the facts of each hot
+    key are spread by a hash of `spread_by`, which is the same when a task is retried, and only the
+    hot keys' dimension rows are copied to meet them.
 
     Args:
-        on: Columns of the same type on both sides, unique in `dimension`.
+        on: Columns of both sides that together are unique in `dimension`.
         spread_by: A column of `facts` with many values per key, such as their id.
         how: 'inner' or 'left'.
         like: The rows in which to find hot keys, if `facts` is costly to compute twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"lookup joins 'inner' or 'left', not {how!r}")
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    key = F.xxhash64(*on)
-    hot = hot_keys(facts if like is None else like, key, shuffle_partitions(facts.sparkSession))
+    fact_key, hot = F.xxhash64(*on), {}
+    if not fits_broadcast(dimension):
+        partitions = shuffle_partitions(facts.sparkSession)
+        hot = hot_keys(facts if like is None else like, fact_key, partitions)
     if not hot:
         return facts.join(dimension, list(on), how)
-    pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    pieces = F.when(key.isin(*hot), F.element_at(pieces_by_key, key)).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def pieces(key: Column) -> Column:
+        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.when(key.isin(*hot), F.element_at(by_key, key)).otherwise(1)
+
+    # Equal values hash alike only if they have the same type.
+    dimension_key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    salts = F.sequence(F.lit(0), pieces(dimension_key) - 1)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces(fact_key)))
+    copied = dimension.withColumn("_salt", F.explode(salts))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators.aggregates import count_rules, sum_by
 from parcelscope.operators.components import linked_groups
-from parcelscope.operators.flow import max_flow, max_preflow, ration
+from parcelscope.operators.flow import max_flow, max_pseudoflow, ration
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import running_totals
 from parcelscope.workspace import Keep, materialize, scratch
@@ -101,18 +101,18 @@ def _solve_on_cluster(links: DataFrame) -> DataFrame:
             )
         )
         nodes = arcs.select(member.alias("node"), "balance").distinct()
-        used = keep(arcs.join(max_preflow(arcs, nodes, keep), ["tail", "head"]))
-        accepted = ration(used.where(~sends), "member", "pool", "amount", F.col("capacity"), keep)
-        flows = used.where(sends).unionByName(accepted).withColumn("sends", sends)
-        return materialize(_pair_up(flows, keep))
+        used = keep(arcs.join(max_pseudoflow(arcs, nodes, keep), ["tail", "head"]))
+        # What exceeds a member's balance got stuck there and reached nobody, so nothing is lost.
+        flows = ration(used, "member", "pool", "amount", F.col("capacity"), keep)
+        return materialize(_pair_up(flows.withColumn("sends", sends), keep))
 
 
 def _pair_up(flows: DataFrame, keep: Keep) -> DataFrame:
     """Turn the amounts into and out of each pool into transfers.
 
     A pool's sent amounts are laid end to end, and its received amounts beside them. Every point
-    at which one of them ends closes the overlap of one sender with one receiver. Whatever was
-    sent beyond the last receiver overlaps nothing and stays with its sender.
+    at which one of them ends closes the overlap of one sender with one receiver. Whatever one
+    side has beyond the end of the other overlaps nothing and is not transferred.
     """
     weights = {"end": "amount", "position": F.lit(1)}
     spans = keep(running_totals(flows, ["pool", "sends"], ["member"], weights, keep))

@@ -1,6 +1,7 @@
 """Logical plans that several analyses share.
 
 Facts reach a station through a chain of keys: attempt, package, route, station. Any one of those
-keys may hold a large share of its table, so these plans add rows up per key before every join.
-Both sides of each join then have one row per key, and the join reuses the aggregation's shuffle.
+keys may hold a large share of its table, so wherever counts will do, rows are added up per key
+before each join. Both sides then have one row per key, and the join reuses the aggregation's
+shuffle. `facts` serves the results that need every row.
 """

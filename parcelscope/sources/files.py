@@ -17,7 +17,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

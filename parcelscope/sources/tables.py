@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -106,10 +107,12 @@ def require_tables(spark: SparkSession, folder: str) -> None:
     for table in TABLES:
         try:
             path, file_format = locate(spark, folder, table.name)
+            found = spark.read.load(path, file_format, **READ_OPTIONS[file_format]).columns
         except InputError as missing:
             problems.append(str(missing))
-            continue
-        found = spark.read.load(path, file_format, **READ_OPTIONS[file_format]).columns
-        problems += [f"{table.name} lacks {name}" for name in table.columns if name not in found]
+        except AnalysisException:
+            problems.append(f"{table.name} has no readable file")
+        else:
+            problems += [f"{table.name} lacks {c}" for c in table.columns if c not in found]
     if problems:
         raise InputError("; ".join(problems))

@@ -24,8 +24,9 @@ def test_options_reach_the_job(spark, samples, tmp_path, capsys):
     assert "adhoc" in capsys.readouterr().out
     cli.main(["run_full_analysis", folder, *output, "--sections", "capacity"])
     cli.main(["stream_capacity_alerts", folder, *output, "--files-per-batch", "1"])
-    written = {path.name for path in tmp_path.iterdir()}
-    assert written == {"weekly_growth", "capacity_runway", "capacity_alerts", "checkpoints"}
+    written = {path.name for path in tmp_path.iterdir() if path.is_dir()}
+    by_the_stream = {"booked_volume", "capacity_alerts", "checkpoints"}
+    assert written == {"weekly_growth", "capacity_runway", *by_the_stream}
 
 
 def test_unusable_input_ends_with_a_message(spark, tmp_path, capsys):

@@ -178,11 +178,12 @@ class TestFullAnalysis:
         assert rows(summary, "row_count") == [(1,), (1,)]
 
     def test_it_refuses_incomplete_input_before_writing(self, spark, samples, tmp_path, saved):
-        for name in ("delivery_stations", "routes", "packages", "delivery_attempts"):
+        (tmp_path / "routes.parquet").mkdir()
+        for name in ("delivery_stations", "packages", "delivery_attempts"):
             table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
             columns = [column for column in table.column_names if column != "dest_zip"]
             pq.write_table(table.select(columns), tmp_path / f"{name}.parquet")
-        with pytest.raises(InputError, match="drivers is missing.*packages lacks dest_zip"):
+        with pytest.raises(InputError, match="drivers is missing.*routes has no.*lacks dest_zip"):
             run_full_analysis(spark, str(tmp_path))
         with pytest.raises(InputError, match="Choose sections"):
             run_full_analysis(spark, str(samples / "sf0.001"), sections=["weather"])

@@ -47,6 +47,11 @@ def test_lookup_equals_a_plain_join_but_spreads_hot_and_null_keys(spark, how):
     assert max(tasks.values()) < tasks.total() / 4
 
 
+def test_lookup_loses_no_hot_row_when_the_key_types_differ(spark):
+    facts = spark.range(1_000).withColumn("key", F.lit(5).cast("int"))
+    assert joins.lookup(facts, spark.range(9).toDF("key"), ["key"], "id").count() == 1_000
+
+
 def test_evenly_spread_or_absent_rows_have_no_hot_keys(spark):
     assert joins.hot_keys(spark.range(1_000), F.col("id"), 8) == {}
     assert joins.hot_keys(spark.range(0), F.col("id"), 8) == {}

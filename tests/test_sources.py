@@ -45,6 +45,14 @@ def test_a_csv_feed_keeps_leading_zeros_and_survives_bad_dates(spark, tmp_path):
     ]
 
 
+def test_a_network_takes_tables_with_narrower_types_and_further_columns(spark):
+    sketch = Sketch()
+    sketch.package()
+    network = sketch.network(spark)
+    loose = network.packages.withColumns({"route_id": F.lit(1), "status": F.lit("booked")})
+    assert network.replace(PACKAGES, loose).packages.dtypes == network.packages.dtypes
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="delivery_attempts is missing"):
         read_network(spark, str(tmp_path))[ATTEMPTS]

@@ -1,5 +1,8 @@
 """Streams must reach the batch answer whatever the order, batches and stops on the way."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +11,7 @@ from parcelscope.cli import commands
 from parcelscope.schema import ATTEMPTS, PACKAGES
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.streaming.attempt_feed import stream_attempt_ingest
-from parcelscope.streaming.packages import stream_missed_reattempts
+from parcelscope.streaming.packages import stream_missed_reattempts, stream_package_status
 from parcelscope.streaming.routes import stream_route_sessions
 from parcelscope.streaming.runner import STATE_STORE_SETTINGS, Pace
 from parcelscope.streaming.stations import stream_failure_spikes
@@ -49,6 +52,35 @@ def test_a_stream_survives_a_crash_between_its_sink_and_its_checkpoint(spark, tm
     assert all(spark.conf.get(setting, None) is None for setting in STATE_STORE_SETTINGS)
 
 
+def test_a_running_stream_takes_in_csv_files_however_old(spark, tmp_path):
+    files, table = tmp_path / "in/delivery_attempts.csv", str(tmp_path / "out/package_status")
+    files.mkdir(parents=True)
+
+    def upload(attempt_id, modified):
+        draft = tmp_path / "draft"
+        draft.write_text(f"{','.join(ATTEMPTS.columns)}\n{attempt_id},1,1,{NOON.isoformat()},x,\n")
+        os.utime(draft, (modified, modified))
+        draft.rename(files / f"{attempt_id}.csv")
+
+    upload(1, modified=time.time())
+    folders = (str(tmp_path / "in"), str(tmp_path / "out"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_package_status, spark, *folders, Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            upload(2, modified=0)
+            # A look for files that began just before the upload can end the first wait.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert rows(KeyedTable.open(spark, table).read()) == [(1, 2, NOON, "x", None, None)]
+        finally:
+            query.stop()
+    assert job.result().count() == 1
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Add attempts at the one package of a tiny network, run a stream on and return its table."""
@@ -93,7 +125,7 @@ def test_a_late_scan_unites_two_sessions(arrive):
         spans = rows(arrive(stream_route_sessions, *scans), "first_scan", "last_scan", "scans")
         return sorted((f"{first:%H:%M}", f"{last:%H:%M}", count) for first, last, count in spans)
 
-    assert sessions(0, 60, 91) == [(time, time, 1) for time in ("12:00", "13:00", "13:31")]
+    assert sessions(0, 60, 91) == [(at, at, 1) for at in ("12:00", "13:00", "13:31")]
     assert sessions(30, -30, 0) == [("11:30", "13:00", 5), ("13:31", "13:31", 1)]
 
 
