@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
 from parcelscope.functions.dates import hour_start, seconds_between
-from parcelscope.operators.aggregates import count_rules
-from parcelscope.schema import ATTEMPTS
+from parcelscope.schema import ATTEMPTS, LONG, TIME, struct_of
 from parcelscope.sources.feeds import is_incomplete, typed
 from parcelscope.sources.ledger import FeedLedger
+from parcelscope.streaming.copies import count_copies
 from parcelscope.streaming.runner import Pace, StreamJob
 
 LATE_AFTER_HOURS = 24
@@ -31,29 +31,38 @@ def stream_attempt_ingest(
     return ledger.accepted.read().select(*ATTEMPTS.columns)
 
 
-def hourly_feed_quality(feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Per hour of logging: the distinct records, their repeats, and how many have each defect."""
-    records = typed(feed.withColumn("incomplete", is_incomplete(ATTEMPTS)), ATTEMPTS)
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep hourly counts of repeated, incomplete, contradictory and late attempt records.
+
+    Hours are those of logging. A record that comes several times counts once for each defect.
+    """
+    job = StreamJob("feed_quality", spark, data_dir, output_dir, pace)
     defects = {
         "incomplete": F.col("incomplete"),
         "unreadable_time": F.col("unreadable"),
         "contradictory": rules.is_contradictory(),
-        "late": seconds_between("attempt_time", "logged_at") > late_after_hours * 3600,
+        "late": seconds_between("attempt_time", "logged_at") > LATE_AFTER_HOURS * 3600,
     }
-    hour = hour_start("logged_at").alias("hour_start")
-    flagged = records.select("record_id", hour, *(flag.alias(n) for n, flag in defects.items()))
-    distinct = flagged.dropDuplicates(["record_id"]).withColumn("records", F.lit(True))
-    arrivals = feed.select(hour, F.lit(True).alias("arrivals"))
-    counts = {name: F.col(name) for name in ("arrivals", "records", *defects)}
-    events = distinct.unionByName(arrivals, allowMissingColumns=True)
-    return count_rules(events, counts, ["hour_start"]).select(
-        "hour_start", "records", (F.col("arrivals") - F.col("records")).alias("repeats"), *defects
+    schema = struct_of(hour_start=TIME, records=LONG, repeats=LONG, **dict.fromkeys(defects, LONG))
+    hours = job.table("feed_quality", schema, ["hour_start"])
+
+    feed = job.read_feed(ATTEMPTS).withColumns(
+        {"hour_start": hour_start("logged_at"), "incomplete": is_incomplete(ATTEMPTS)}
     )
+    records = typed(feed, ATTEMPTS).withColumns(defects).select("hour_start", "record_id", *defects)
+    # Every arrival is also a row with nothing but its hour, whose copies are that hour's arrivals.
+    events = records.unionByName(feed.select("hour_start"), allowMissingColumns=True)
 
+    def apply(seen: DataFrame, version: int) -> None:
+        counts = {"records": F.isnotnull("record_id"), **{name: F.col(name) for name in defects}}
+        added = seen.groupBy("hour_start").agg(
+            F.max(F.when(F.isnull("record_id"), F.col("copies"))).alias("arrivals"),
+            *(F.count_if(F.col("is_new") & holds).alias(name) for name, holds in counts.items()),
+        )
+        totals = hours.plus(version - 1, added, list(counts))
+        hours.upsert(version, totals.withColumn("repeats", F.col("arrivals") - F.col("records")))
 
-def stream_feed_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep hourly counts of repeated, incomplete, contradictory and late attempt records."""
-    job = StreamJob("feed_quality", spark, data_dir, output_dir, pace)
-    return job.maintain(hourly_feed_quality(job.read_feed(ATTEMPTS)), ["hour_start"])
+    job.run(count_copies(events), apply)
+    return hours.read()

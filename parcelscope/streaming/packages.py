@@ -43,7 +43,10 @@ def stream_package_status(
 ) -> DataFrame:
     """Keep the current delivery status of every package, in whatever order attempts arrive."""
     job = StreamJob("package_status", spark, data_dir, output_dir, pace)
-    return job.maintain(package_status(job.read_table(ATTEMPTS)), ["package_id"])
+    statuses = package_status(job.read_table(ATTEMPTS))
+    table = job.table("package_status", statuses.schema, ["package_id"])
+    job.run(statuses, lambda changed, version: table.upsert(version, changed))
+    return table.read()
 
 
 def stream_missed_reattempts(

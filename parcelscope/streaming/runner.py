@@ -48,7 +48,7 @@ class Pace:
 
 
 class StreamJob:
-    """One streaming query, named like the table it maintains, between two folders."""
+    """One streaming query from an input folder to tables in an output folder."""
 
     def __init__(
         self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace
@@ -96,12 +96,6 @@ class StreamJob:
         finally:
             query.stop()
 
-    def maintain(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Keep the current rows of a streaming aggregate in the job's table."""
-        table = self.table(self._name, aggregate.schema, key)
-        self.run(aggregate, lambda changed, version: table.upsert(version, changed))
-        return table.read()
-
     def _read_stream(
         self, spark: SparkSession, path: str, file_format: str, schema: StructType
     ) -> DataFrame:

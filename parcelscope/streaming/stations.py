@@ -27,6 +27,7 @@ from parcelscope.plans.counts import (
 )
 from parcelscope.plans.volume import station_days
 from parcelscope.schema import DATE, DOUBLE, LONG, PACKAGES, TEXT, TIME, struct_of
+from parcelscope.streaming.copies import count_copies
 from parcelscope.streaming.runner import Pace, StreamJob
 from parcelscope.workspace import scratch
 
@@ -70,7 +71,7 @@ def stream_station_success(
             success = pct("delivered", "first_attempts")
             days.upsert(version, totals.withColumn("success_pct", success))
 
-    job.run(job.read_first_scans().dropDuplicates(), apply)
+    job.run(count_copies(job.read_first_scans()).where("is_new"), apply)
     return days.read()
 
 

@@ -1,6 +1,7 @@
 """The models: exact where they have one answer, accurate on held-out days where they do not."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -122,6 +123,19 @@ def test_failure_risk_ranks_and_matches_held_out_failures(spark, sample):
     assert 0.8 <= risk.mean() / fails.mean() <= 1.2
 
 
+def test_failure_risk_learns_a_hard_postal_code_and_still_scores_strangers(spark):
+    sketch = Sketch()
+    earlier = MONDAY - timedelta(14)
+    sketch.tour(400, failures=160, dest_zip="hard", route_date=earlier)
+    sketch.tour(400, failures=0, dest_zip="easy", route_date=earlier)
+    sketch.tour(50, failures=50, dest_zip="easy", route_date=None)
+    stranger = sketch.route(station_id=99, driver_id=99)
+    for code in ("hard", "easy", ""):
+        sketch.package(route_id=stranger, dest_zip=code)
+    risks = [risk for *_, risk in sorted(rows(failure_risk_model(sketch.network(spark))))]
+    assert risks == pytest.approx([0.4, 0.0, 0.2], abs=0.02) and min(risks) > 0
+
+
 def test_failure_risk_is_blind_to_held_out_attempts(spark, awkward):
     network = read_network(spark, awkward)
     held_out = network.packages.join(network.routes.where(is_held_out()), "route_id")
@@ -141,6 +155,19 @@ def test_predicted_durations_beat_the_plan(spark, sample):
     assert model_error <= 0.7 * plan_error
 
 
+def test_durations_follow_each_drivers_pace_and_ignore_implausible_tours(spark):
+    sketch = Sketch()
+    earlier = MONDAY - timedelta(14)
+    for driver_id, minutes in [(1, 130), (2, 90)] * 40 + [(1, 0), (2, 2880)]:
+        sketch.route(driver_id=driver_id, route_date=earlier, actual_duration_min=minutes)
+    sketch.route(driver_id=1, planned_duration_min=200)
+    sketch.route(driver_id=2, planned_duration_min=0, planned_stops=30)
+    sketch.route(driver_id=3, actual_duration_min=-1)
+    predicted = sorted(rows(route_duration_model(sketch.network(spark))))
+    assert [usable for _, usable, _ in predicted] == [True, False, False]
+    assert [minutes for *_, minutes in predicted] == pytest.approx([260, 270, 110], rel=0.01)
+
+
 def test_predicted_durations_are_blind_to_held_out_durations(spark, awkward):
     network = read_network(spark, awkward)
     minutes = F.when(is_held_out(), 900).otherwise(F.col("actual_duration_min"))
@@ -211,6 +238,17 @@ def test_segments_are_tight_and_every_code_is_nearest_its_own(spark, sample):
     assert distances.min(axis=1).sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_codes_with_the_same_main_reason_share_a_segment(spark):
+    sketch = Sketch()
+    for reason, strays in product(FAILURE_REASONS[:4], range(3)):
+        package_id = sketch.package(dest_zip=f"{reason} {strays}")
+        for cause in [reason] * 20 + [FAILURE_REASONS[4], None, "Failed"] * strays:
+            sketch.attempt(package_id=package_id, **failed(cause))
+    segments = rows(zip_failure_segments(sketch.network(spark)))
+    found = {(segment, code.split()[0]) for code, _, segment in segments}
+    assert found == set(enumerate(FAILURE_REASONS[:4], 1))
+
+
 def test_identical_codes_share_one_segment(spark):
     sketch = Sketch()
     for code, failures in (("", 20), ("01234 ", 25), ("01234", 19)):

@@ -2,9 +2,12 @@
 
 from datetime import timedelta
 
+from parcelscope import read_network
 from parcelscope.analyses.capacity.expansion import expansion_plan
 from parcelscope.analyses.capacity.territories import rezoning_plan, service_territories
-from tests.support import MONDAY, Sketch, rows
+from tests import brute_force
+from tests.awkward import awkward_network
+from tests.support import MONDAY, Sketch, database, rows
 
 
 def add_station(sketch, capacity, volumes, serves, weeks_ago=0):
@@ -44,6 +47,26 @@ def test_rezoning_leaves_shared_room_to_the_station_that_has_no_other(spark):
     assert sorted(plan) == [(flexible, idle, 5), (cornered, shared, 5)]
 
 
+def test_rezoning_an_awkward_network_moves_as_much_as_the_smallest_cut(spark, tmp_path):
+    folder = awkward_network().write(tmp_path)
+    sent = "packages JOIN routes USING (route_id) JOIN delivery_stations USING (station_id)"
+    served = f"""
+        SELECT station_id, dest_zip FROM {sent} WHERE dest_zip SIMILAR TO '[0-9]{{5}}'
+        GROUP BY ALL HAVING count(*) >= 20
+    """
+    surplus = f"""
+        SELECT station_id, coalesce(ceil(list_avg(max_by(n, route_date, 6))), 0)::BIGINT
+                           - greatest(any_value(daily_capacity), 0)
+        FROM delivery_stations NATURAL LEFT JOIN (
+            SELECT station_id, route_date, count(*) AS n FROM {sent} GROUP BY ALL)
+        GROUP BY station_id
+    """
+    links, balances = (database(folder).sql(query).fetchall() for query in (served, surplus))
+    best = brute_force.most_transferable(links, dict(balances))
+    plan = rows(rezoning_plan(read_network(spark, folder)))
+    assert brute_force.transferred(plan, links, dict(balances)) == best > 0
+
+
 def test_volume_is_not_passed_on_through_a_full_station(spark):
     sketch = Sketch()
     add_station(sketch, 10, [20], ["00001"])

@@ -14,7 +14,7 @@ from parcelscope.streaming.attempt_feed import stream_attempt_ingest
 from parcelscope.streaming.packages import stream_missed_reattempts, stream_package_status
 from parcelscope.streaming.routes import stream_route_sessions
 from parcelscope.streaming.runner import STATE_STORE_SETTINGS, Pace
-from parcelscope.streaming.stations import stream_failure_spikes
+from parcelscope.streaming.stations import stream_failure_spikes, stream_station_success
 from tests.awkward import awkward_network
 from tests.support import Sketch, assert_agrees_with_sql, failed, rows
 
@@ -97,6 +97,12 @@ def arrive(spark, tmp_path):
     return run
 
 
+def test_a_scan_counts_once_within_a_batch_and_across_restarts(arrive):
+    assert rows(arrive(stream_station_success, {}, {}), "first_attempts") == [(1,)]
+    later = arrive(stream_station_success, {}, failed(), failed("out_of_time"))
+    assert rows(later, "first_attempts", "delivered", "success_pct") == [(2, 1, 50.0)]
+
+
 def test_a_diluted_spike_is_withdrawn(arrive):
     attempts = [{"attempt_time": NOON, **(failed() if index < 3 else {})} for index in range(20)]
     starts = rows(arrive(stream_failure_spikes, *attempts), "period_start")
