@@ -16,6 +16,11 @@ from parcelscope.sources.tables import read_network, write_table
 from parcelscope.workspace import map_concurrently
 
 
+def merge_ledger(output: OutputFolder, table: Table) -> FeedLedger:
+    """The accepted and rejected records of all merges into an output folder."""
+    return FeedLedger(output, "merge", table)
+
+
 def apply_feeds(stored: Network, feeds: Feeds, output: OutputFolder) -> Network:
     """Write copies of the tables with these feeds, and all earlier ones, applied.
 
@@ -25,7 +30,7 @@ def apply_feeds(stored: Network, feeds: Feeds, output: OutputFolder) -> Network:
     """
 
     def apply(table: Table) -> None:
-        ledger = FeedLedger(output, table)
+        ledger = merge_ledger(output, table)
         ledger.record(feeds[table])
         write_table(ledger.applied_to(stored[table]), output.path, table)
 
@@ -59,6 +64,6 @@ def merge_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     stored = read_network(spark, data_dir)
     apply_feeds(stored, read_feeds(spark, data_dir), output)
     return union_all(
-        merge_actions(stored[table], FeedLedger(output, table).accepted.read(), table)
+        merge_actions(stored[table], merge_ledger(output, table).accepted.read(), table)
         for table in TABLES
     )

@@ -47,14 +47,14 @@ def refresh_daily_volume(
 
     # The ledgers follow the volume table's numbering, so a run that stopped is redone as a whole.
     version = volumes.latest_version() + 1
-    ledgers = {table: FeedLedger(output, table) for table in (ROUTES, PACKAGES)}
+    ledgers = {table: FeedLedger(output, "refresh", table) for table in (ROUTES, PACKAGES)}
     feeds = {table: read_feed(spark, data_dir, table) for table in ledgers}
     map_concurrently(spark, lambda table: ledgers[table].record(feeds[table], version), ledgers)
-    changes = Network(lambda table: ledgers[table].accepted.changes(version).drop("record_id"))
+    changes = Network(lambda table: ledgers[table].accepted.changes(version))
     old = Network(lambda table: ledgers[table].applied_to(stored[table], version - 1))
     new = Network(lambda table: ledgers[table].applied_to(stored[table], version))
     days = materialize(_affected_days(old, changes))
-    volumes.upsert(version, _recount(new, days), live=F.col("packages") > 0)
+    volumes.upsert(version, _recount(new, days, like=stored), live=F.col("packages") > 0)
 
     before = volumes.read(0).withColumnRenamed("packages", "packages_before")
     after = volumes.read(version).withColumnRenamed("packages", "packages_after")
@@ -100,10 +100,10 @@ def _affected_days(old: Network, changes: Network) -> DataFrame:
     return routes.where(F.isnotnull("route_date")).select(*STATION_DAY).distinct()
 
 
-def _recount(network: Network, days: DataFrame) -> DataFrame:
-    """The `packages` of just these station days, 0 where none is left."""
-    routes = lookup(network.routes, days, STATION_DAY, spread_by="route_id")
+def _recount(network: Network, days: DataFrame, like: Network) -> DataFrame:
+    """The `packages` of just these station days, possibly 0. Hot keys are sought in `like`."""
+    routes = lookup(network.routes, days, STATION_DAY, "route_id", like=like.routes)
     routes = materialize(routes.select("route_id", *STATION_DAY))
-    packages = lookup(network.packages, routes, ["route_id"], spread_by="package_id")
+    packages = lookup(network.packages, routes, ["route_id"], "package_id", like=like.packages)
     counted = days.join(packages.groupBy(*STATION_DAY).count(), STATION_DAY, "left")
     return counted.select(*STATION_DAY, or_zero("count").alias("packages"))

@@ -18,18 +18,16 @@ class FeedLedger:
     """The newest accepted row of each key with its `record_id`, and every rejected record.
 
     Because the record ids are remembered, a feed may come again, or in pieces in any order, and an
-    older record still never overwrites a newer one.
+    older record still never overwrites a newer one. Each `job` has its own ledgers, so several
+    jobs can share an output folder.
     """
 
-    def __init__(self, output: OutputFolder, table: Table) -> None:
-        self._table = table
-        self.accepted = KeyedTable(
-            output.spark, output / f"accepted/{table.name}", table.versioned_schema, [table.key]
-        )
+    def __init__(self, output: OutputFolder, job: str, table: Table) -> None:
+        spark, folder = output.spark, output / f"{job}/{table.name}"
         with_reason = StructType([*table.feed_schema, *struct_of(reject_reason=TEXT)])
-        self.rejected = KeyedTable(
-            output.spark, output / f"rejected/{table.name}", with_reason, ["record_id"]
-        )
+        self._table = table
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", table.versioned_schema, [table.key])
+        self.rejected = KeyedTable(spark, f"{folder}/rejected", with_reason, ["record_id"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin, unless begun already, with a copy of a table that any record may overwrite."""

@@ -25,7 +25,7 @@ def stream_attempt_ingest(
     if an older one arrives after it.
     """
     job = StreamJob("attempt_ingest", spark, data_dir, output_dir, pace)
-    ledger = FeedLedger(job.output, ATTEMPTS)
+    ledger = FeedLedger(job.output, "ingest", ATTEMPTS)
     ledger.start_from(job.network.attempts)
     job.run(job.read_feed(ATTEMPTS), ledger.record)
     return ledger.accepted.read().select(*ATTEMPTS.columns)

@@ -9,7 +9,7 @@ from parcelscope import read_network
 from parcelscope.jobs import marts, reports
 from parcelscope.jobs.cleaning import clean_attempts
 from parcelscope.jobs.load import load_network
-from parcelscope.jobs.merge import merge_feeds
+from parcelscope.jobs.merge import merge_feeds, merge_ledger
 from parcelscope.jobs.nightly import nightly_run
 from parcelscope.jobs.refresh import daily_volume_table, refresh_daily_volume
 from parcelscope.jobs.sections import SECTIONS, run_full_analysis
@@ -72,7 +72,7 @@ def test_an_older_record_in_a_later_run_does_not_overwrite_a_newer(spark, tmp_pa
     ]
     packages = rows(read_network(spark, output.path).packages, "package_id", "dest_zip")
     assert sorted(packages) == [(1, "newest"), (2, "01234"), (3, "01234"), (4, "added")]
-    rejected = FeedLedger(output, PACKAGES).rejected.read()
+    rejected = merge_ledger(output, PACKAGES).rejected.read()
     assert rows(rejected, "record_id", "reject_reason") == [(8, "missing dest_zip")]
 
 

@@ -141,5 +141,5 @@ def test_ingest_keeps_rejected_records_with_their_reason(spark, tmp_path):
     sketch.record(ATTEMPTS, 1, 1, status=None)
     folder, out = sketch.write(tmp_path / "in"), str(tmp_path / "out")
     assert rows(stream_attempt_ingest(spark, folder, out), "status") == [("delivered",)]
-    rejected = KeyedTable.open(spark, f"{out}/rejected/delivery_attempts").read()
+    rejected = KeyedTable.open(spark, f"{out}/ingest/delivery_attempts/rejected").read()
     assert rows(rejected, "record_id", "reject_reason") == [(1, "missing status")]

@@ -24,6 +24,16 @@ def test_results_are_stored_in_the_shared_folder_and_only_scratch_is_removed(spa
     assert result.count() == 3
 
 
+def test_a_local_session_without_a_shared_folder_makes_one_once():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert workspace.shared_dir(session) == workspace.shared_dir(session)
+    assert len(chosen) == 2 and Path(chosen[-1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
