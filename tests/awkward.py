@@ -18,6 +18,7 @@ from parcelscope.schema import (
 from tests.support import Sketch, failed
 
 CATCH_ALL = 0
+BUSY_STATION = 500
 ODD_TEXTS = (
     "",
     " padded ",
@@ -66,6 +67,7 @@ def awkward_network(seed=1):
         _add_feed(sketch, pick, table)
     sketch.station(station_id=2**62, daily_capacity=2**40)
     _add_busy_drivers(sketch, pick)
+    _add_bad_night(sketch)
     _add_scan_lines(sketch, pick)
     for rows in sketch.rows.values():
         pick.shuffle(rows)
@@ -144,7 +146,7 @@ def _add_feed(sketch, pick, table):
 
 def _add_busy_drivers(sketch, pick):
     """Enough scans for every driver to qualify for one station's leaderboard, many of them tied."""
-    station_id = sketch.station(station_id=500)
+    station_id = sketch.station(station_id=BUSY_STATION)
     for driver_id in range(SIZES[DRIVERS]):
         key = 10_000 + driver_id
         sketch.route(route_id=key, station_id=station_id, driver_id=driver_id)
@@ -155,6 +157,16 @@ def _add_busy_drivers(sketch, pick):
             sketch.attempt(attempt_id=key * 1000 + scan, package_id=key, **outcome)
 
 
+def _add_bad_night(sketch):
+    """A burst of failures across the hour that daylight saving skips."""
+    night, key = datetime(2026, 3, 29, 1, 30), 20_000
+    sketch.route(route_id=key, station_id=BUSY_STATION, driver_id=99, route_date=night.date())
+    sketch.package(package_id=key, route_id=key)
+    for minute in range(120):
+        at, outcome = night + timedelta(minutes=minute), failed() if minute % 2 else {}
+        sketch.attempt(attempt_id=key * 1000 + minute, package_id=key, attempt_time=at, **outcome)
+
+
 def _add_scan_lines(sketch, pick):
     numbers = ["7"] * 12 + ['"7"', "-0", "007", "+7", " 7", "7.0", "", str(2**63), str(-(2**63))]
     times = ["2026-03-29T02:30:00", '"2026-03-02T10:00:00"', "2026-03-02T24:00:00", ""]

@@ -178,7 +178,7 @@ def database(folder):
     return connection
 
 
-def assert_agrees_with_sql(result, name, folder, ordered=True):
+def assert_agrees_with_sql(result, name, folder, ordered=True, may_be_empty=False):
     """A result must have the columns and rows of its statement, and the order if that sets one."""
     statement = STATEMENTS[name].read_text(encoding="utf-8")
     connection = database(folder)
@@ -187,7 +187,9 @@ def assert_agrees_with_sql(result, name, folder, ordered=True):
     types = [spelled.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     arrange = list if ordered and statement.splitlines()[-1].startswith("ORDER BY") else unordered
-    assert_same_rows(arrange(rows(result)), arrange(expected.fetchall()))
+    expected_rows = arrange(expected.fetchall())
+    assert expected_rows or may_be_empty, "this input gives the query nothing to find"
+    assert_same_rows(arrange(rows(result)), expected_rows)
 
 
 @contextmanager

@@ -25,7 +25,7 @@ def comparisons(request, spark, samples, tmp_path_factory):
         session = spark.newSession()
         with as_if_large(session) if network == "awkward" else nullcontext():
             result = commands()[name](session, folders[network])
-            assert_agrees_with_sql(result, name, folders[network])
+            assert_agrees_with_sql(result, name, folders[network], may_be_empty=network == "empty")
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
