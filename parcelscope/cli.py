@@ -64,22 +64,30 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelscope", description=__doc__)
     choices = parser.add_subparsers(dest="command", metavar="NAME", required=True)
     for name, function in commands().items():
-        purpose, accepted = inspect.getdoc(function), _parameters(function)
+        purpose = inspect.getdoc(function)
         command = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the tables and feeds")
-        command.add_argument("--output", dest="output_dir", help="the folder to save results in")
-        command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        command.add_argument("--local", type=int, metavar="GB", help="run here, in so much memory")
-        if "sections" in accepted:
-            known = list(sections.SECTIONS)
-            command.add_argument("--sections", nargs="+", choices=known, default=known)
-        if "statement" in accepted:
-            command.add_argument("--sql", dest="statement", default=argparse.SUPPRESS)
-        if "pace" in accepted:
-            command.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
-            command.add_argument("--interval", help="keep running, with a batch so often")
+        _add_options(command, _parameters(function))
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, accepted: Sequence[str]) -> None:
+    """Add the options of all commands, and those for the parameters that this one accepts."""
+    add = command.add_argument
+    add("data_dir", help="the folder that holds the tables and feeds")
+    add("--output", dest="output_dir", help="the folder to save results in")
+    add("--rows", type=int, default=20, help="how many rows to print")
+    add("--local", type=int, metavar="GB", help="run on this machine alone, in so much memory")
+    if "sections" in accepted:
+        known = list(sections.SECTIONS)
+        add("--sections", nargs="+", choices=known, default=known, help="run only these sections")
+    if "statement" in accepted:
+        add("--sql", dest="statement", default=argparse.SUPPRESS, help="the Spark SQL to run")
+    if "buckets" in accepted:
+        add("--buckets", type=int, help="how many buckets to store packages and attempts in")
+    if "pace" in accepted:
+        add("--files-per-batch", type=int, help="the most files to take in one batch")
+        add("--interval", help="keep running, with a batch so often, such as '1 minute'")
+
+
 def _parameters(function: Callable[..., DataFrame]) -> list[str]:
     return list(inspect.signature(function).parameters)
