@@ -46,6 +46,8 @@ _ENDED_BY_START = {
 # Like browsers, keep the text of deeper elements but not their nesting.
 _MAX_DEPTH = 128
 
+# A tag or comment that the end of the page cuts off is not text.
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _STYLE_SHEET = re.compile(r"<style\b([^<>]*)>([^<]*)", re.IGNORECASE)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
@@ -69,7 +71,8 @@ def parse(html: str) -> tuple[str, Element]:
     builder = _TreeBuilder(_style_rules(html))
     # To a browser a marked section is a comment; some versions of the tokenizer would raise.
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
-    builder.close()
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     title = "".join(part for part in builder.title or () if isinstance(part, str))
     return " ".join(title.split()), builder.root
 
