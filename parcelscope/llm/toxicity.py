@@ -81,7 +81,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_sample_bytes: int = 48 << 20,
     max_cues: int = 4096,
-    l1: float = 0.5,
+    l1: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
@@ -91,7 +91,7 @@ def train_toxicity_model(
     Args:
         max_sample_bytes: The bound on the text learned from, half for either label.
         max_cues: The bound on the features that may get a weight.
-        l1: The penalty on a cue's weight, which is divided by the root of its toxic documents.
+        l1: The penalty on a cue's weight, which is divided by its number of toxic documents.
     """
     with scratch(docs.sparkSession) as keep:
         sample = keep(_sample(docs, labels, max_sample_bytes))
@@ -100,7 +100,7 @@ def train_toxicity_model(
             return ToxicityModel(-np.inf, np.zeros(0, np.int64), np.zeros(0))
         chosen = _choose_cues(sample, toxic, clean, max_cues).sort_by("feature")
         cues = chosen["feature"].to_numpy()
-        bias, weights = fit_noisy_or(_bags(sample, cues), l1 / np.sqrt(chosen["toxic"].to_numpy()))
+        bias, weights = fit_noisy_or(_bags(sample, cues), l1 / chosen["toxic"].to_numpy())
     return ToxicityModel(bias, cues[weights > 0], weights[weights > 0])
 
 
