@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.operators.joins import lookup
-from parcelscope.workspace import materialize, scratch
+from parcelscope.workspace import Keep, materialize, scratch
 
 
-def linked_groups(links: DataFrame, member: str, pool: str) -> DataFrame:
+def linked_groups(links: DataFrame, member: str, pool: str, store: Keep = materialize) -> DataFrame:
     """Group members that share a pool, directly or through a chain of any length.
 
     Returns `member` and its `group`, the smallest member id in it. That smallest member has no
-    row itself, and so neither has a member that shares nothing.
+    row itself, and so neither has a member that shares nothing. `store` keeps the result.
     """
     first_members = links.groupBy(pool).agg(F.min(member).alias("parent"))
     edges = lookup(links, first_members, [pool], spread_by=member)
@@ -30,7 +30,7 @@ def linked_groups(links: DataFrame, member: str, pool: str) -> DataFrame:
         edges = keep(_contract(edges))
         while not _is_settled(edges):
             edges = keep(_contract(_shortcut(edges)))
-        return materialize(edges.toDF(member, "group"))
+        return store(edges.toDF(member, "group"))
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:

@@ -1,133 +1,197 @@
-"""Maximum flow: within one task for a graph of checked size, and across the cluster for any."""
+"""Augmenting paths in a network of senders, pools and receivers: within a block, and between them.
+
+A link carries a `flow` from a sender into a pool, or from a pool to a receiver. Senders rank by
+their balance, smallest first, and then by id. A path augments if it leads from a sender with
+something left to a receiver with room, or back into a sender of a later rank, who then gives way.
+Without such a path, every sender moves the most that the senders before it leave possible.
+
+Links are rows of `member`, `pool`, the member's `balance`, `flow` and a `block` of bounded size.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Sequence
+import heapq
+from collections import Counter, defaultdict, deque
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.operators.aggregates import sum_by, union_all
 from parcelscope.operators.joins import lookup
-from parcelscope.operators.ordering import running_totals
-from parcelscope.workspace import Keep
-
-
-def max_flow(
-    arcs: Sequence[tuple[Hashable, Hashable, int]], source: Hashable, sink: Hashable
-) -> list[int]:
-    """The flow on each (tail, head, capacity) of a small graph, by Dinitz's blocking flows."""
-    # Residual arc 2i runs along arc i and 2i + 1 against it.
-    heads = [end for tail, head, _ in arcs for end in (head, tail)]
-    room = [amount for _, _, capacity in arcs for amount in (capacity, 0)]
-    leaving = defaultdict(list)
-    for arc in range(len(heads)):
-        leaving[heads[arc ^ 1]].append(arc)
-
-    while True:
-        depth, queue, untried = {source: 0}, [source], defaultdict(list)
-        for node in queue:
-            for arc in filter(room.__getitem__, leaving[node]):
-                if heads[arc] not in depth:
-                    depth[heads[arc]] = depth[node] + 1
-                    queue.append(heads[arc])
-                if depth[heads[arc]] > depth[node]:
-                    untried[node].append(arc)
-        if sink not in depth:
-            return room[1::2]
-
-        path: list[int] = []
-        while untried[source]:
-            node = heads[path[-1]] if path else source
-            if node == sink:
-                amount = min(room[arc] for arc in path)
-                for arc in path:
-                    room[arc] -= amount
-                    room[arc ^ 1] += amount
-                path = []
-            elif not untried[node]:
-                untried[heads[path.pop() ^ 1]].pop()
-            elif room[untried[node][-1]]:
-                path.append(untried[node][-1])
-            else:
-                untried[node].pop()
+from parcelscope.workspace import Keep, run_concurrently
 
+_UNLIMITED = 2**63 - 1
+_LABEL = ("rank", "id", "hops")
+_LABEL_SCHEMA = pa.schema(
+    [("node", pa.string()), *((name, pa.int64()) for name in _LABEL), ("next", pa.string())]
+)
 
-def max_pseudoflow(arcs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
-    """Cancel as much as possible of the nodes' positive balances against their negative ones.
 
-    Sweeps take turns at pushing all surplus towards the nearest demand and, in the mirrored graph,
-    all demand towards the nearest surplus, so that the two meet at hubs. Every sweep cancels
-    something until no surplus has a path to a demand, which proves the amount the largest possible.
-    What got stuck on the way stays where it is, so a node's arcs need not match its own balance.
+def augment_block(links: pa.Table) -> pa.Table:
+    """Augment until no path is left in one block, where members may add the `spare` of their links.
 
-    Args:
-        arcs: `tail`, `head` and `capacity`, with at most one arc between two nodes.
-        nodes: `node` and `balance`. Nodes without a row have none.
+    Senders are served in order of rank. What a search has seen in vain, no later one needs to see.
+    """
+    members, pools, balances, flows, spares = (
+        links[name].to_pylist() for name in ("member", "pool", "balance", "flow", "spare")
+    )
+    ranks = {m: (b, m) for m, b in zip(members, balances) if b > 0}
+    spare, arcs, dead = Counter(), defaultdict(deque), set()
+    for link, (member, pool) in enumerate(zip(members, pools)):
+        sign = 1 if member in ranks else -1
+        spare[member] += spares[link]
+        arcs[member].append(((pool,), link, sign))
+        arcs[(pool,)].append((member, link, -sign))
+
+    def search(sender: int) -> list[tuple]:
+        """Depth first. A node resumes with the arc that it last took, so hubs are scanned once."""
+        path, untried = [(sender, None, 0)], {sender: len(arcs[sender])}
+        while path:
+            node = path[-1][0]
+            if ranks[node] > ranks[sender] if node in ranks else spare[node]:
+                return path[1:]
+            if not untried[node]:
+                path.pop()
+                continue
+            head, link, sign = arcs[node][0]
+            if head in untried or head in dead or (sign < 0 and not flows[link]):
+                untried[node] -= 1
+                arcs[node].rotate(-1)
+            else:
+                untried[head] = len(arcs[head])
+                path.append(arcs[node][0])
+        dead.update(untried)
+        return []
+
+    for sender in sorted(ranks, key=ranks.get):
+        while spare[sender] and (path := search(sender)):
+            end = path[-1][0]
+            room = _UNLIMITED if end in ranks else spare[end]
+            amount = min(spare[sender], room, *(flows[link] for _, link, sign in path if sign < 0))
+            for _, link, sign in path:
+                flows[link] += sign * amount
+            spare[sender] -= amount
+            spare[end] += amount if end in ranks else -amount
+    return links.drop_columns(["flow", "spare"]).append_column("flow", pa.array(flows, pa.int64()))
+
+
+@dataclass(frozen=True)
+class Paths:
+    """What is known about the augmenting paths of all blocks together.
+
+    Attributes:
+        open_nodes: Every `node` that lies on one.
+        steps: For each of those, the arc that leads it towards the best end that it can reach.
+        starts: The senders that have an `amount` left.
+        ends: The members that can take an `amount`, or give it up.
+    """
 
-    Returns:
-        `tail`, `head` and `amount` for the arcs in use.
+    open_nodes: DataFrame
+    steps: DataFrame
+    starts: DataFrame
+    ends: DataFrame
+
+
+def node(kind: str) -> Column:
+    """The name of a link's 'member' or 'pool' among all nodes."""
+    return F.concat_ws(":", F.lit(kind), kind)
+
+
+def find_paths(links: DataFrame, keep: Keep) -> Paths:
+    """Label each node with the earliest rank that can reach it and the latest that it can reach."""
+    sends, used = F.col("balance") > 0, F.col("used")
+    members = links.groupBy("member", "balance").agg(F.sum("flow").alias("used"))
+    members = members.withColumn("left", F.abs("balance") - used)
+    rank = F.when(sends, F.col("balance")).otherwise(_UNLIMITED)
+    columns = ("node", "rank", "id", "amount")
+    starts = members.where(sends).select(node("member"), rank, "member", "left")
+    # The ends' labels are inverted, so that for them too the least is the best.
+    inverted = (F.bitwise_not(rank), F.bitwise_not("member"))
+    ends = members.select(node("member"), *inverted, F.when(sends, used).otherwise(F.col("left")))
+    starts, ends = (keep(rows.toDF(*columns).where("amount > 0")) for rows in (starts, ends))
+
+    arcs = _residual_arcs(links)
+    ahead, behind = run_concurrently(
+        links.sparkSession,
+        lambda: _least_reachable(arcs, ends, keep),
+        lambda: _least_reachable(_reversed(arcs), starts, keep),
+    )
+    latest = F.struct(*(F.bitwise_not(name).alias(name) for name in ("rank", "id")))
+    earliest = behind.select("node", F.struct("rank", "id").alias("earliest"))
+    open_nodes = keep(ahead.join(earliest, "node").where(F.col("earliest") < latest))
+    chosen = open_nodes.select("node", "next").toDF("tail", "head")
+    return Paths(open_nodes.select("node"), arcs.join(chosen, ["tail", "head"]), starts, ends)
+
+
+def augment_paths(links: DataFrame, paths: Paths, keep: Keep) -> DataFrame:
+    """Augment the path to each end from the first sender that has one, across any blocks.
+
+    The steps form trees, and only their roots count as ends, so the paths have no node in common.
     """
-    residual = keep(arcs.select("tail", "head", F.col("capacity").alias("room")))
-    nodes, mirrored = keep(nodes), False
-    while swept := _sweep(residual, nodes, keep):
-        residual = keep(swept[0].selectExpr("head AS tail", "tail AS head", "room"))
-        nodes, mirrored = swept[1].withColumn("balance", -F.col("balance")), not mirrored
-    # An arc carries as much as there is room to send back along it.
-    ends = ("tail", "head") if mirrored else ("head", "tail")
-    return residual.toDF(*ends, "amount").join(arcs, ["tail", "head"], "left_semi")
-
-
-def ration(
-    claims: DataFrame, owner: str, claimant: str, wanted: str, supply: Column, keep: Keep
-) -> DataFrame:
-    """Meet the claims on each owner in order of claimant until its supply is gone.
-
-    Returns the claims that get anything, with that `amount`.
+    steps = keep(paths.steps)
+    senders = _least_reachable(_reversed(steps), paths.starts, keep)
+    roots = paths.ends.join(steps.select(F.col("tail").alias("node")), "node", "left_anti")
+    arrived = roots.toDF("node", "end_rank", "end", "room").join(senders, "node")
+    gains = F.array("rank", "id") < F.array(F.bitwise_not("end_rank"), F.bitwise_not("end"))
+    chosen = arrived.where(gains).join(paths.starts.select("id", "amount"), "id")
+    chosen = chosen.select("id", F.least("room", "amount").alias("most"))
+
+    taken = steps.join(senders.select(F.col("node").alias("tail"), "id"), "tail")
+    taken = keep(lookup(taken, chosen, ["id"], spread_by="tail", like=senders))
+    amounts = taken.groupBy("id").agg(F.min(F.least("room", "most")).alias("amount"))
+    changes = lookup(taken, amounts, ["id"], spread_by="tail")
+    changes = changes.select("member", "pool", (F.col("sign") * F.col("amount")).alias("change"))
+    changed = links.join(changes, ["member", "pool"], "left")
+    return changed.withColumn("flow", F.col("flow") + F.zeroifnull("change")).drop("change")
+
+
+def _residual_arcs(links: DataFrame) -> DataFrame:
+    """A link can always carry more, with `sign` 1, and as much less as it carries."""
+    arcs = links.withColumn("sign", F.explode(F.lit([1, -1])))
+    leaves_member = (F.col("balance") > 0) == (F.col("sign") > 0)
+    return arcs.where("sign > 0 OR flow > 0").select(
+        *("block", "member", "pool", "sign"),
+        F.when(leaves_member, node("member")).otherwise(node("pool")).alias("tail"),
+        F.when(leaves_member, node("pool")).otherwise(node("member")).alias("head"),
+        F.when(F.col("sign") > 0, _UNLIMITED).otherwise(F.col("flow")).alias("room"),
+    )
+
+
+def _reversed(arcs: DataFrame) -> DataFrame:
+    return arcs.select("block", F.col("head").alias("tail"), F.col("tail").alias("head"))
+
+
+def _least_reachable(arcs: DataFrame, goals: DataFrame, keep: Keep) -> DataFrame:
+    """For each `node`, the least (`rank`, `id`) of the goals it reaches, and its `next` node.
+
+    Labels cross a whole block in one pass, so only the borders on a path cost further passes.
     """
-    queued = running_totals(claims, [owner], [claimant], {"_queued": wanted}, keep)
-    left = supply - (F.col("_queued") - F.col(wanted))
-    granted = queued.withColumn("amount", F.least(wanted, left)).drop("_queued", "_queued_total")
-    return granted.where(F.col("amount") > 0)
-
-
-def _sweep(residual: DataFrame, nodes: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame] | None:
-    """Push surplus downhill, layer by layer. Returns the new arcs and nodes if any moved."""
-    pushes = []
-    for layer in reversed(_downhill_layers(residual, nodes, keep)):
-        surplus = nodes.where(F.col("balance") > 0).withColumnRenamed("node", "tail")
-        offers = lookup(layer, surplus, ["tail"], spread_by="head")
-        if offers.isEmpty():
-            continue
-        pushed = keep(ration(offers, "tail", "head", "room", F.col("balance"), keep))
-        moves = [pushed.selectExpr("tail", "-amount"), pushed.selectExpr("head", "amount")]
-        nodes = keep(_add(nodes, moves))
-        pushes += [
-            pushed.selectExpr("tail", "head", "-amount"),
-            pushed.selectExpr("head", "tail", "amount"),
-        ]
-    return (_add(residual, pushes), nodes) if pushes else None
-
-
-def _downhill_layers(residual: DataFrame, nodes: DataFrame, keep: Keep) -> list[DataFrame]:
-    """The arcs on shortest paths to unmet demand, by the distance of their tail, nearest first."""
-    layers = []
-    frontier = reached = nodes.where(F.col("balance") < 0).select("node")
+    labels = goals.selectExpr("node", "rank", "id", "0L AS hops", "string(NULL) AS next")
+    arcs, before = arcs.select("block", "tail", "head"), ()
     while True:
-        entering = lookup(residual, frontier.toDF("head"), ["head"], spread_by="tail")
-        known = reached.toDF("tail").withColumn("reached", F.lit(True))
-        entering = lookup(entering, known, ["tail"], spread_by="head", how="left", like=residual)
-        layer = keep(entering.where(F.isnull("reached")).drop("reached"))
-        if layer.isEmpty():
-            return layers
-        layers.append(layer)
-        frontier = layer.select(F.col("tail").alias("node")).distinct()
-        reached = keep(reached.unionByName(frontier))
-
-
-def _add(totals: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-    """Add changes, matched by position, to the last column of `totals`, dropping zeros."""
-    *key, value = totals.columns
-    entries = union_all(part.toDF(*key, value) for part in (totals, *changes))
-    return sum_by(entries, key, [value]).where(F.col(value) != 0)
+        known = lookup(arcs, labels.withColumnRenamed("node", "head"), ["head"], "tail", "left")
+        reached = known.groupBy("block").applyInArrow(_spread_labels, labels.schema.toNullable())
+        least = labels.union(reached).groupBy("node").agg(F.min(F.struct(*_LABEL, "next")))
+        labels = keep(least.toDF("node", "least").select("node", "least.*"))
+        now = tuple(labels.agg(F.count("*"), F.bit_xor(F.xxhash64("node", *_LABEL))).first())
+        if now == before:
+            return labels
+        before = now
+
+
+def _spread_labels(arcs: pa.Table) -> pa.Table:
+    """Carry the labels of the heads backwards through one block, the least first."""
+    tails, waiting, found = defaultdict(list), set(), {}
+    for tail, head, *label in zip(*(arcs[name].to_pylist() for name in ("tail", "head", *_LABEL))):
+        tails[head].append(tail)
+        if label[0] is not None:
+            waiting.add((*label, head, ""))
+    waiting = sorted(waiting)
+    while waiting:
+        rank, goal, hops, reached, onward = heapq.heappop(waiting)
+        if reached not in found:
+            found[reached] = dict(node=reached, rank=rank, id=goal, hops=hops, next=onward)
+            for tail in tails[reached]:
+                heapq.heappush(waiting, (rank, goal, hops + 1, tail, reached))
+    return pa.Table.from_pylist([row for row in found.values() if row["next"]], _LABEL_SCHEMA)

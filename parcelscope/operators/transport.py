@@ -1,118 +1,132 @@
 """The largest possible transfer of surplus between members that share a pool.
 
 Amounts flow from a sender through a pool to a receiver, so the graph has one arc per link and
-the members of a pool are never listed in pairs.
+the members of a pool are never listed in pairs. The links are dealt into blocks of bounded size,
+and each task augments the flow within its block. Paths that cross blocks are then found by passing
+labels over the borders, and their links are dealt again. The flow is feasible throughout, and it is
+final when the labels show that no path is left.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+import random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.operators.aggregates import count_rules, sum_by
 from parcelscope.operators.components import linked_groups
-from parcelscope.operators.flow import max_flow, max_pseudoflow, ration
+from parcelscope.operators.flow import augment_block, augment_paths, find_paths, node
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import running_totals
 from parcelscope.workspace import Keep, materialize, scratch
 
-# The most links that one task is given to solve.
-MAX_TASK_LINKS = 200_000
+BLOCK_LINKS = 100_000
 
-_COLUMNS = ("sender", "receiver", "amount")
+_LINK = ("member", "pool", "balance", "flow")
 
 
 def max_transfers(
-    links: DataFrame, member: str, pool: str, balance: str, max_task_links: int = MAX_TASK_LINKS
+    links: DataFrame, member: str, pool: str, balance: str, block_links: int = BLOCK_LINKS
 ) -> DataFrame:
     """Return the `sender`, `receiver` and whole `amount` of transfers with the largest sum.
 
-    A member sends at most its positive balance, or receives at most its negative one. Groups of
-    linked members are independent problems and are solved side by side, each in one task. A group
-    with more than `max_task_links` links is solved, just as exactly, by the whole cluster.
+    A member sends at most its positive balance, or receives at most its negative one. Where room
+    is short, the sender with the smaller balance comes first, and of equal ones the smaller id.
+    That fixes how much each sender moves, whatever the blocks and partitions.
 
     Args:
-        links: One row per member and pool that it belongs to, with the member's balance.
+        links: One row per member and pool that it belongs to, with the member's balance. Few
+            passes are needed if pools that sort together lie together, as postal codes do.
+        block_links: The most links that one task works on at a time.
     """
-    links = links.select(member, pool, balance).toDF("member", "pool", "balance")
-    links = _useful(materialize(links.where(F.col("balance") != 0)))
-    links = lookup(links, linked_groups(links, "member", "pool"), ["member"], "pool", "left")
-    links = materialize(links.withColumn("group", F.coalesce("group", "member")))
+    links = links.select(member, pool, balance, F.lit(0).cast("long")).toDF(*_LINK)
+    with scratch(links.sparkSession) as keep:
+        links = keep(_in_useful_pools(keep(links.where(F.col("balance") != 0))))
+        links = _augment_blocks(links, links, block_links, 0, keep)
+        links = keep(links.withColumnRenamed("dealt", "block"))
+        # No path leaves a group, so one that met in a single block has none left.
+        settled, split = links.where("is_whole"), links.where("NOT is_whole").drop("is_whole")
+        if not split.isEmpty():
+            split = _augment_across_blocks(split, block_links, keep)
+        flows = settled.select(*_LINK).union(split.select(*_LINK)).where("flow > 0")
+        flows = flows.selectExpr("member", "pool", "balance > 0 AS sends", "flow AS amount")
+        return materialize(_pair_up(flows, keep))
+
+
+def _augment_across_blocks(links: DataFrame, block_links: int, keep: Keep) -> DataFrame:
+    """Deal the links on augmenting paths into new blocks, for as long as there are any.
+
+    Dealing usually leaves far fewer each time. When it does not, a path to each end is augmented
+    across the blocks, which always gains something.
+    """
+    shifts, open_before = random.Random(0), math.inf
+    while still_open := (paths := find_paths(links, keep)).open_nodes.count():
+        if 2 * still_open > open_before:
+            links = augment_paths(links, paths, keep)
+        links, open_before = keep(_with_open_flag(links, paths.open_nodes)), still_open
+        shift = shifts.randrange(2**31)
+        again = _augment_blocks(links.where("is_open"), links, block_links, shift, keep)
+        links = links.where("NOT is_open").unionByName(again.select(*links.columns))
+        links = keep(links.drop("is_open"))
+    return links
+
+
+def _in_useful_pools(links: DataFrame) -> DataFrame:
+    """The links of pools with a sender and a receiver. Of pools with the same members, one does."""
+    members = F.struct(*(F.bit_xor(F.xxhash64("member", F.lit(seed))) for seed in (0, 1)))
+    mixed = (F.max("balance") > 0) & (F.min("balance") < 0)
+    pools = links.groupBy("pool").agg(members.alias("members"), mixed.alias("mixed")).where("mixed")
+    firsts = pools.groupBy("members").agg(F.min("pool").alias("pool")).select("pool")
+    return lookup(links, firsts, ["pool"], spread_by="member")
 
-    oversized = links.groupBy("group").count().where(F.col("count") > max_task_links)
-    if oversized.isEmpty():
-        return _solve_in_tasks(links)
-    links = lookup(links, oversized, ["group"], spread_by="member", how="left")
-    small, large = links.where(F.isnull("count")), links.where(F.isnotnull("count"))
-    return _solve_in_tasks(small).unionByName(_solve_on_cluster(large))
 
+def _augment_blocks(
+    links: DataFrame, all_links: DataFrame, block_links: int, shift: int, keep: Keep
+) -> DataFrame:
+    """Deal each linked group into blocks of neighbouring pools, and augment within each.
 
-def _useful(links: DataFrame) -> DataFrame:
-    """The links of pools that have both a sender and a receiver."""
-    mixed = (F.max("balance") > 0) & (F.min("balance") < 0)
-    pools = links.groupBy("pool").agg(mixed.alias("mixed")).where("mixed").select("pool")
-    return lookup(links, pools, ["pool"], spread_by="member")
-
-
-def _solve_in_tasks(links: DataFrame) -> DataFrame:
-    schema = ", ".join(f"{name} long" for name in _COLUMNS)
-    return links.groupBy("group").applyInArrow(_solve_group, schema)
-
-
-def _solve_group(group: pa.Table) -> pa.Table:
-    links = sorted(zip(*(group[name].to_pylist() for name in ("member", "pool", "balance"))))
-    balances = {member: balance for member, _, balance in links}
-    arcs = [(m, ("pool", p), b) if b > 0 else (("pool", p), m, -b) for m, p, b in links]
-    arcs += [("source", m, b) if b > 0 else (m, "sink", -b) for m, b in balances.items()]
-
-    sending, receiving = defaultdict(list), defaultdict(list)
-    for (member, pool, balance), amount in zip(links, max_flow(arcs, "source", "sink")):
-        if amount:
-            (sending if balance > 0 else receiving)[pool].append((member, amount))
-
-    transfers: Counter[tuple[int, int]] = Counter()
-    for pool, senders in sending.items():
-        while senders:
-            (sender, sent), (receiver, received) = senders.pop(), receiving[pool].pop()
-            transfers[sender, receiver] += min(sent, received)
-            if sent > received:
-                senders.append((sender, sent - received))
-            elif received > sent:
-                receiving[pool].append((receiver, received - sent))
-    rows = [dict(zip(_COLUMNS, (*pair, amount))) for pair, amount in transfers.items()]
-    return pa.Table.from_pylist(rows, pa.schema((name, pa.int64()) for name in _COLUMNS))
-
-
-def _solve_on_cluster(links: DataFrame) -> DataFrame:
-    sends = F.col("balance") > 0
-    member, pool = (F.concat_ws(":", F.lit(name), name) for name in ("member", "pool"))
-    with scratch(links.sparkSession) as keep:
-        arcs = keep(
-            links.select(
-                "member",
-                "pool",
-                "balance",
-                F.when(sends, member).otherwise(pool).alias("tail"),
-                F.when(sends, pool).otherwise(member).alias("head"),
-                F.abs("balance").alias("capacity"),
-            )
-        )
-        nodes = arcs.select(member.alias("node"), "balance").distinct()
-        used = keep(arcs.join(max_pseudoflow(arcs, nodes, keep), ["tail", "head"]))
-        # What exceeds a member's balance got stuck there and reached nobody, so nothing is lost.
-        flows = ration(used, "member", "pool", "amount", F.col("capacity"), keep)
-        return materialize(_pair_up(flows.withColumn("sends", sends), keep))
+    `shift` moves the borders. What a member has left is shared out among its links, so that the
+    blocks cannot overdraw it together. Adds the block, `dealt`, and whether its group `is_whole`.
+    """
+    groups = linked_groups(links, "member", "pool", keep)
+    grouped = lookup(links, groups, ["member"], spread_by="pool", how="left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "member"))
+    lot = F.xxhash64("member", "pool", F.lit(shift))
+    queued = running_totals(grouped, ["group"], ["pool", lot, "member"], {"at": F.lit(1)}, keep)
+    piece = F.floor(F.pmod(F.col("at") - 1 + shift, "at_total") / block_links)
+
+    used = all_links.groupBy("member").agg(F.sum("flow").alias("used"))
+    shares = links.groupBy("member").agg(
+        F.count("*").alias("shares"), F.min(F.struct(lot, "pool"))["pool"].alias("first_pool")
+    )
+    queued = lookup(queued, shares.join(used, "member"), ["member"], "pool", like=links)
+    left = "(abs(balance) - used)"
+    blocks = queued.select(
+        *links.columns,
+        F.concat_ws("/", "group", piece).alias("dealt"),
+        (F.col("at_total") <= block_links).alias("is_whole"),
+        F.expr(f"{left} div shares + if(pool = first_pool, {left} % shares, 0)").alias("spare"),
+    )
+    schema = blocks.drop("spare").schema.toNullable()
+    return blocks.groupBy("dealt").applyInArrow(augment_block, schema)
+
+
+def _with_open_flag(links: DataFrame, open_nodes: DataFrame) -> DataFrame:
+    """Add whether both ends of a link lie on augmenting paths, as `is_open`."""
+    flagged, known = links.withColumn("is_open", F.lit(True)), open_nodes.selectExpr("*", "1 AS on")
+    for end, other in (("member", "pool"), ("pool", "member")):
+        met = lookup(flagged.withColumn("node", node(end)), known, ["node"], other, "left")
+        flagged = met.withColumn("is_open", F.col("is_open") & F.isnotnull("on")).drop("node", "on")
+    return flagged
 
 
 def _pair_up(flows: DataFrame, keep: Keep) -> DataFrame:
     """Turn the amounts into and out of each pool into transfers.
 
     A pool's sent amounts are laid end to end, and its received amounts beside them. Every point
-    at which one of them ends closes the overlap of one sender with one receiver. Whatever one
-    side has beyond the end of the other overlaps nothing and is not transferred.
+    at which one of them ends closes the overlap of one sender with one receiver.
     """
     weights = {"end": "amount", "position": F.lit(1)}
     spans = keep(running_totals(flows, ["pool", "sends"], ["member"], weights, keep))

@@ -44,6 +44,16 @@ def most_transferable(links, balances):
     return min(cut(blocked) for size in sizes for blocked in combinations(senders, size))
 
 
+def sent_by_priority(links, balances):
+    """What each sender adds to the most that the senders with smaller balances can move."""
+    admitted = {member: min(balance, 0) for member, balance in balances.items()}
+    sent = {}
+    for balance, member in sorted((b, m) for m, b in balances.items() if b > 0):
+        admitted[member] = balance
+        sent[member] = most_transferable(links, admitted) - sum(sent.values())
+    return {member: amount for member, amount in sent.items() if amount}
+
+
 def transferred(transfers, links, balances):
     """The sum of (sender, receiver, amount) transfers, after checking that they are allowed."""
     adjacent, moved = neighbours(links), Counter()
