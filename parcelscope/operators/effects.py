@@ -1,26 +1,34 @@
 """Ridge regression on two crossed categories, either of which may have very many values.
 
 The effects of the second category are eliminated algebraically. What is left is one symmetric
-system in the effects of the first, solved by flexible conjugate gradients whose vectors are
-DataFrames. Its preconditioner solves blocks of closely related effects exactly, one per task, so
-that only the weak coupling between blocks costs passes over the cluster.
+system in the effects of the first, solved by flexible conjugate gradients. The subjects are dealt
+into blocks of closely related ones, and the preconditioner solves each block exactly in its own
+task, so only the weak coupling between blocks costs passes over the cluster.
+
+A pass is one write and one aggregate. Blocks talk to each other only through their pull on the
+contexts that they share, which is one row per block and context, so no key in the loop is hot.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators.joins import lookup
 from parcelscope.workspace import materialize, scratch
 
 BLOCK_CELLS = 2_000_000
+MIN_BLOCKS = 4
 _MAX_PASSES = 1_000
 _MAX_BLOCK_STEPS = 2_000
+# Per subject. `image` is the matrix times `direction`; `own_image` its block's part times `step`.
+_VECTORS = ("effect", "residual", "direction", "image", "step", "own_image")
 
 
 def adjusted_effects(
@@ -36,43 +44,43 @@ def adjusted_effects(
             It is read several times, so it should be cheap to read.
         tolerance: A guaranteed bound on the error of every effect. The system's diagonal
             outweighs the rest of each row by `penalty`, which turns a residual into that bound.
-        block_cells: About how many cells one task solves at a time.
+        block_cells: About the most cells in a block. There are at least `MIN_BLOCKS`.
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
-    blocks = max(1, math.ceil(cells.count() / block_cells))
+    blocks = max(MIN_BLOCKS, math.ceil(cells.count() / block_cells))
     contexts = cells.groupBy("context").agg(
-        (F.sum("n") + penalty).alias("context_weight"), F.sum("total").alias("context_total")
+        (F.sum("n") + float(penalty)).alias("weight"), F.sum("total").alias("context_total")
     )
-    cells = lookup(cells, contexts, ["context"], spread_by="subject")
-    cells = cells.withColumn("share", F.col("n") / F.col("context_weight"))
-
     with scratch(cells.sparkSession) as keep:
+        cells = keep(lookup(cells, contexts, ["context"], spread_by="subject"))
         state = keep(_initial_state(cells, blocks))
-        cells = cells.join(state.select("subject", "block"), "subject")
-        cells = keep(cells.select("block", "subject", "context", "n", "share"))
-        curvature = None
+        cells = lookup(cells, state.select("subject", "block"), ["subject"], spread_by="context")
+        cells = keep(cells.select("block", "subject", "context", "n", "weight"))
+        turn = length = 0.0
         for _ in range(_MAX_PASSES):
-            if (state.agg(F.max(F.abs("residual"))).first()[0] or 0) <= tolerance * penalty:
-                return materialize(state.select("subject", "effect"))
-            state = keep(_with_block_step(cells, state, penalty))
-            turn = _dots(state, "step", "image")[0] / curvature if curvature else 0.0
-            state = state.withColumn("direction", F.col("step") - turn * F.col("direction"))
-            state = keep(_with_image(cells, state.drop("step", "image"), penalty))
-            gain, curvature = _dots(state, "direction", "residual", "image")
-            state = state.withColumns(
-                {
-                    "effect": F.col("effect") + gain / curvature * F.col("direction"),
-                    "residual": F.col("residual") - gain / curvature * F.col("image"),
-                }
-            )
+            rows = _with_outside_pulls(state).unionByName(cells, allowMissingColumns=True)
+            advance = partial(_advance_block, penalty, turn, length)
+            by_block = rows.repartitionById(blocks, "block").groupBy("block")
+            state = keep(by_block.applyInArrow(lambda block: advance(block), state.schema))
+            dots = _dots(state)
+            if (dots.worst or 0) <= tolerance * penalty:
+                return materialize(state.select("subject", "effect").dropna())
+            turn = -dots.step_image / dots.direction_image if dots.direction_image else 0.0
+            curvature = dots.step_own_image - dots.coupling + turn * dots.step_image
+            length = (dots.step_residual + turn * dots.direction_residual) / curvature
     raise RuntimeError(f"The effects did not converge in {_MAX_PASSES} passes")
 
 
 def _initial_state(cells: DataFrame, blocks: int) -> DataFrame:
-    """Start from no effects, putting subjects with the same main context in the same block."""
+    """Start from no effects, putting subjects with the same main context in the same block.
+
+    The state has a row with the vectors of each subject, and later one with the `pull` of each
+    block's step on each of its contexts.
+    """
+    explained = F.col("n") / F.col("weight") * F.col("context_total")
     subjects = cells.groupBy("subject").agg(
-        F.sum(F.col("total") - F.col("share") * F.col("context_total")).alias("residual"),
+        F.sum(F.col("total") - explained).alias("residual"),
         # Ties are broken, or a retried task could send a subject to a second block.
         F.max(F.struct("n", "context"))["context"].alias("main_context"),
     )
@@ -80,56 +88,88 @@ def _initial_state(cells: DataFrame, blocks: int) -> DataFrame:
         F.spark_partition_id().alias("block"),
         "subject",
         "residual",
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "image")),
+        *(F.lit(0.0).alias(name) for name in _VECTORS if name != "residual"),
+        F.lit(None).cast(cells.schema["context"].dataType).alias("context"),
+        F.lit(None).cast("double").alias("pull"),
     )
 
 
-def _dots(state: DataFrame, vector: str, *others: str) -> tuple[float, ...]:
-    return tuple(state.agg(*(F.sum(F.col(vector) * F.col(other)) for other in others)).first())
-
-
-def _with_image(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`, the product of the system's matrix and `direction`."""
-    own = F.col("n") * F.col("direction")
-    moved = cells.join(state.select("subject", "direction"), "subject")
-    contexts = moved.groupBy("context").agg(F.sum(own).alias("pull"))
-    moved = lookup(moved, contexts, ["context"], spread_by="subject", like=cells)
-    net = moved.groupBy("subject").agg(F.sum(own - F.col("share") * F.col("pull")).alias("image"))
-    image = F.col("image") + penalty * F.col("direction")
-    return state.join(net, "subject").withColumn("image", image)
-
-
-def _with_block_step(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Add `step`, the change that would clear each block's residual if the others stood still."""
-
-    def solve(block: pa.Table, subjects: pa.Table) -> pa.Table:
-        subjects = subjects.sort_by("subject")
-        return subjects.append_column("step", pa.array(_solve_block(block, subjects, penalty)))
-
-    schema = state.withColumn("step", F.lit(0.0)).schema.toNullable()
-    return cells.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(solve, schema)
-
-
-def _solve_block(cells: pa.Table, subjects: pa.Table, penalty: float) -> np.ndarray:
-    """Conjugate gradients on one block, scaled by its diagonal. `subjects` is sorted."""
-    subject = np.searchsorted(subjects["subject"].to_numpy(), cells["subject"].to_numpy())
-    context = cells["context"].combine_chunks().dictionary_encode().indices.to_numpy()
-    n, share = cells["n"].to_numpy(), cells["share"].to_numpy()
-    diagonal = penalty + np.bincount(subject, n * (1 - share))
-
-    residual = subjects["residual"].to_numpy().copy()
-    solution, direction = np.zeros_like(residual), residual / diagonal
-    size = residual @ direction
-    negligible = size * 1e-28
-    for _ in range(_MAX_BLOCK_STEPS):
-        if size <= negligible:
-            break
-        own = n * direction[subject]
-        net = own - share * np.bincount(context, own)[context]
-        image = penalty * direction + np.bincount(subject, net)
-        length = size / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        previous, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / previous * direction
-    return solution
+def _with_outside_pulls(state: DataFrame) -> DataFrame:
+    """Replace each block's own pull on a context by that of all the other blocks."""
+    outside = F.sum("pull").over(Window.partitionBy("context")) - F.col("pull")
+    pulls = state.where(F.isnull("subject")).withColumn("pull", outside).where("pull != 0")
+    return state.where(F.isnotnull("subject")).unionByName(pulls)
+
+
+def _dots(state: DataFrame) -> Row:
+    """The largest residual, and every product of vectors that the next move depends on."""
+    pairs = [("step", "image"), ("step", "own_image"), ("step", "residual")]
+    pairs += [("direction", "image"), ("direction", "residual")]
+    products = {f"{a}_{b}": F.sum(F.col(a) * F.col(b)) for a, b in pairs}
+    products["coupling"] = F.sum("pull") ** 2 - F.sum(F.col("pull") ** 2)
+    parts = state.groupBy("context").agg(
+        F.max(F.abs("residual")).alias("worst"), *(sum_.alias(n) for n, sum_ in products.items())
+    )
+    return parts.agg(F.max("worst").alias("worst"), *(F.sum(n).alias(n) for n in products)).first()
+
+
+def _advance_block(penalty: float, turn: float, length: float, rows: pa.Table) -> pa.Table:
+    """Make the move that the last pass decided on, and find the block's next step."""
+    cells, pulls = (rows.filter(pc.is_valid(rows[name])) for name in ("n", "pull"))
+    subjects = rows.filter(pc.is_valid(rows["effect"])).sort_by("subject")
+    block = _Block(cells, subjects["subject"].to_numpy(), penalty)
+    effect, residual, direction, image, step, own_image = (subjects[n].to_numpy() for n in _VECTORS)
+
+    direction = step + turn * direction
+    image = own_image - block.felt(pulls) + turn * image
+    effect, residual = effect + length * direction, residual - length * image
+    step = block.solve(residual)
+    vectors = dict(zip(_VECTORS, (effect, residual, direction, image, step, block.times(step))))
+    parts = (
+        pa.table({"subject": subjects["subject"], **vectors}),
+        pa.table({"context": block.contexts, "pull": block.pulls(step)}),
+    )
+    state = pa.concat_tables(parts, promote_options="default")
+    return state.append_column("block", pa.repeat(rows["block"][0], len(state)))
+
+
+class _Block:
+    """One block's part of the matrix: a diagonal, less what subjects share through contexts."""
+
+    def __init__(self, cells: pa.Table, subjects: np.ndarray, penalty: float) -> None:
+        contexts = cells["context"].combine_chunks().dictionary_encode()
+        self.contexts, self._context = contexts.dictionary, contexts.indices.to_numpy()
+        self._subject = np.searchsorted(subjects, cells["subject"].to_numpy())
+        self._strength = cells["n"].to_numpy() / np.sqrt(cells["weight"].to_numpy())
+        self._own = penalty + np.bincount(self._subject, cells["n"].to_numpy())
+
+    def pulls(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._context, self._strength * vector[self._subject])
+
+    def felt(self, outside: pa.Table) -> np.ndarray:
+        """What the pulls of other blocks take from each subject's row of a product."""
+        pulls = np.zeros(len(self.contexts))
+        pulls[pc.index_in(outside["context"], self.contexts).to_numpy()] = outside["pull"]
+        return self._gathered(pulls)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return self._own * vector - self._gathered(self.pulls(vector))
+
+    def solve(self, residual: np.ndarray) -> np.ndarray:
+        """Conjugate gradients on this block alone, scaled by its diagonal."""
+        diagonal = self._own - np.bincount(self._subject, self._strength**2)
+        solution, direction = np.zeros_like(residual), residual / diagonal
+        size = residual @ direction
+        negligible = size * 1e-28
+        for _ in range(_MAX_BLOCK_STEPS):
+            if size <= negligible:
+                break
+            image = self.times(direction)
+            length = size / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            previous, size = size, residual @ (residual / diagonal)
+            direction = residual / diagonal + size / previous * direction
+        return solution
+
+    def _gathered(self, pulls: np.ndarray) -> np.ndarray:
+        return np.bincount(self._subject, self._strength * pulls[self._context])

@@ -1,15 +1,16 @@
 """Components, transfers and crossed effects, spread over many tasks, against brute force."""
 
 import random
-from itertools import combinations
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelscope.operators.components import linked_groups
 from parcelscope.operators.effects import adjusted_effects
-from parcelscope.operators.flow import max_flow
+from parcelscope.operators.flow import augment_block
 from parcelscope.operators.transport import max_transfers
 from tests import brute_force
 from tests.support import as_if_large, frame, rows
@@ -28,17 +29,33 @@ def test_groups_follow_long_chains_and_huge_pools(spark):
     assert sorted(found) == sorted(pair for pair in expected if pair[0] != pair[1])
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 9)), max_size=25))
-def test_flow_within_a_task_is_feasible_and_fills_the_smallest_cut(arcs):
-    net = [0] * 7
-    for (tail, head, capacity), amount in zip(arcs, max_flow(arcs, 0, 6), strict=True):
-        assert 0 <= amount <= capacity
-        net[tail] -= amount
-        net[head] += amount
-    sides = [{0, *inner} for size in range(6) for inner in combinations(range(1, 6), size)]
-    cut = min(sum(c for t, h, c in arcs if t in side and h not in side) for side in sides)
-    assert net == [-cut, 0, 0, 0, 0, 0, cut]
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.sets(st.tuples(st.integers(0, 7), st.sampled_from("abcde")), min_size=1),
+    st.lists(st.integers(-9, 9), min_size=8, max_size=8),
+)
+def test_a_block_reaches_the_best_flow_from_one_that_favoured_the_wrong_senders(links, balances):
+    def augmented(flows, ranked_by):
+        used = Counter()
+        for (member, _), flow in flows.items():
+            used[member] += flow
+        left = {member: abs(balances[member]) - used[member] for member in used}
+        block = [
+            dict(member=m, pool=pool, balance=ranked_by[m], flow=flow, spare=left.pop(m, 0))
+            for (m, pool), flow in flows.items()
+        ]
+        return dict(zip(flows, augment_block(pa.Table.from_pylist(block))["flow"].to_pylist()))
+
+    upside_down = [10 - balance if balance > 0 else balance for balance in balances]
+    flows = augmented(augmented(dict.fromkeys(sorted(links), 0), upside_down), balances)
+    moved, net = Counter(), Counter()
+    for (member, pool), flow in flows.items():
+        moved[member] += flow
+        net[pool] += flow if balances[member] > 0 else -flow
+        assert flow >= 0 and moved[member] <= abs(balances[member])
+    assert not any(net.values())
+    sent = {member: amount for member, amount in moved.items() if amount and balances[member] > 0}
+    assert sent == brute_force.sent_by_priority(links, dict(enumerate(balances)))
 
 
 def transport_problems():
@@ -51,18 +68,25 @@ def transport_problems():
         yield sorted(links), {member: pick.randint(-9, 9) for member in members}
 
 
-@pytest.mark.parametrize("max_task_links", [1_000, 4], ids=["in tasks", "on the cluster"])
-def test_transfers_are_allowed_and_as_large_as_possible(spark, max_task_links):
+@pytest.mark.parametrize("block_links", [1_000, 8], ids=["whole groups", "split groups"])
+def test_transfers_are_as_large_as_possible_and_follow_the_priority(spark, block_links):
     problems = list(transport_problems())
     links = [link for own_links, _ in problems for link in own_links]
     balances = {member: amount for _, own in problems for member, amount in own.items()}
     data = frame(spark, "m long, p string, b long", [(*link, balances[link[0]]) for link in links])
-    transfers = rows(max_transfers(data, "m", "p", "b", max_task_links))
+    transfers = max_transfers(data.repartition(block_links % 7), "m", "p", "b", block_links)
     best = sum(brute_force.most_transferable(*problem) for problem in problems)
-    assert brute_force.transferred(transfers, links, balances) == best
+    assert brute_force.transferred(rows(transfers), links, balances) == best
+    sent = [pair for problem in problems for pair in brute_force.sent_by_priority(*problem).items()]
+    assert sorted(rows(transfers.groupBy("sender").sum("amount"))) == sorted(sent)
+
+
+def test_a_path_longer_than_any_block_is_augmented(spark):
+    data = frame(spark, "m long, p string, b long", [(1, "a", 7), (2, "a", 3), (3, "a", -3)])
+    assert rows(max_transfers(data, "m", "p", "b", block_links=1)) == [(2, 3, 3)]
 
 
-@pytest.mark.parametrize("block_cells", [1_000, 30], ids=["one block", "several blocks"])
+@pytest.mark.parametrize("block_cells", [1_000, 10], ids=["the fewest blocks", "more blocks"])
 def test_effects_equal_a_dense_ridge_regression(spark, block_cells):
     pick = random.Random(0)
     cells = {
