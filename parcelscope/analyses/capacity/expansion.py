@@ -22,42 +22,43 @@ class ExpansionPolicy:
 
     Attributes:
         horizon_weeks: How far ahead demand must fit.
-        max_weekly_growth: The fastest rise that is believed to last until the horizon.
+        target_pct: The share of its capacity that no station should exceed. It decides which
+            stations need relief and how much, what neighbours can take, and what has to be built.
         max_upgrade: By what share of its present capacity a site can be enlarged.
         closed_after_days: A station idle for so long is taken to be closed, and gets no volume.
     """
 
     horizon_weeks: int = 12
-    max_weekly_growth: float = 0.05
+    target_pct: int = rules.HOT_PCT
     max_upgrade: float = 0.5
     closed_after_days: int = 28
 
 
 def expansion_plan(network: Network, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
-    """Choose the cheapest sufficient remedy for each station that will outgrow its capacity.
+    """Choose the least sufficient remedy for each station that will exceed its target load.
 
-    The `shortfall` at the horizon is first offered to neighbours that will still have room then,
-    and no room is promised twice. The `action` is 'rezone' if they take it all, 'upgrade' if the
-    site can be enlarged to hold the rest without running hot, and 'new_station' otherwise.
-    `added_capacity` is what has to be built. The most urgent stations come first, and of those
-    the ones that spend the most on retries.
+    The `shortfall` at the horizon is first offered to neighbours that will still be within their
+    own target then, the smallest shortfall first, and no room is promised twice. The `action` is
+    'rezone' if they take it all, 'upgrade' if the site can be enlarged to hold the rest within the
+    target, and 'new_station' otherwise. `added_capacity` is what has to be built. The stations
+    that will be full soonest come first, and of those the ones that spend the most on retries.
     """
     outlook = materialize(_demand_outlook(network, policy))
     moved = (
-        rezone(network, outlook)
+        rezone(network, outlook, policy.target_pct)
         .groupBy(F.col("from_station_id").alias("station_id"))
         .agg(F.sum("packages_per_day").alias("rezoned"))
     )
     attempts = station_counts(network, WORKLOAD).select("station_id", *WORKLOAD)
     capacity, load = rules.usable_capacity(), F.col("load")
+    target = rules.target_load(policy.target_pct)
     short = (
-        outlook.where(load > capacity)
+        outlook.where(load > target)
         .join(moved, "station_id", "left")
         .join(attempts, "station_id", "left")
     )
     staying = load - or_zero("rezoned")
-    comfortable = F.ceil(staying * 100 / rules.HOT_PCT)
-    added = F.when(staying > capacity, comfortable - capacity).otherwise(0)
+    added = F.greatest(F.ceil(staying * 100.0 / policy.target_pct) - capacity, F.lit(0))
     weeks_left = periods_until(F.col("recent_mean"), capacity, F.col("growth"))
     action = (
         F.when(added == 0, "rezone")
@@ -73,12 +74,14 @@ def expansion_plan(network: Network, policy: ExpansionPolicy = ExpansionPolicy()
         F.col("recent_mean").alias("current_daily"),
         round_float(F.col("growth") * 100, 2).alias("weekly_growth_pct"),
         load.alias("projected_daily"),
-        (load - capacity).alias("shortfall"),
+        (load - target).alias("shortfall"),
         or_zero("rezoned").alias("rezoned_per_day"),
         added.alias("added_capacity"),
         rules.success_pct().alias("first_attempt_success_pct"),
         rules.reattempt_cost_eur(or_zero("second_attempts")).alias("est_reattempt_cost_eur"),
-    ).orderBy("weeks_until_capacity", F.desc("est_reattempt_cost_eur"), "station_id")
+    ).orderBy(
+        F.asc_nulls_last("weeks_until_capacity"), F.desc("est_reattempt_cost_eur"), "station_id"
+    )
 
 
 def _demand_outlook(network: Network, policy: ExpansionPolicy) -> DataFrame:
@@ -91,13 +94,14 @@ def _demand_outlook(network: Network, policy: ExpansionPolicy) -> DataFrame:
     day = F.unix_date("route_date")
     days = daily_volume(network).withColumn("weeks", (day - F.avg(day).over(same_weekday)) / 7)
     slope = F.try_divide(F.sum(F.col("weeks") * F.log("packages")), F.sum(F.col("weeks") ** 2))
-    growth = F.least(F.greatest(F.expm1(slope), F.lit(0.0)), F.lit(policy.max_weekly_growth))
+    growth = F.round(F.zeroifnull(F.expm1(slope)), 12)
     trends = days.groupBy("station_id").agg(
         growth.alias("growth"), F.max("route_date").alias("last_day")
     )
-    projected = F.col("recent_mean") * (1 + F.col("growth")) ** policy.horizon_weeks
+    rise = F.greatest("growth", F.lit(0.0))
+    projected = F.ceil(round_float(F.col("recent_mean") * (1 + rise) ** policy.horizon_weeks, 6))
     closed = F.datediff(latest_route_date(network), "last_day") >= policy.closed_after_days
-    load = F.when(closed, rules.usable_capacity()).otherwise(F.ceil(round_float(projected, 6)))
+    load = F.when(closed, rules.target_load(policy.target_pct)).otherwise(projected)
     stations = current_volume(network).join(trends, "station_id")
     return stations.select(
         "station_id", "station_code", "daily_capacity", "recent_mean", "growth", load.alias("load")

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import or_zero
-from parcelscope.functions.rules import usable_capacity
+from parcelscope.functions.rules import target_load
 from parcelscope.network import Network
 from parcelscope.operators.components import linked_groups
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.transport import max_transfers
-from parcelscope.plans.facts import with_route
+from parcelscope.plans.counts import VOLUME, up_to_routes, up_to_stations
 from parcelscope.plans.volume import current_volume
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, scratch
 
 # A station serves a postal code once it has sent this many packages there.
 MIN_PACKAGES = 20
@@ -26,9 +26,10 @@ MIN_PACKAGES = 20
 def served_zips(network: Network, min_packages: int = MIN_PACKAGES) -> DataFrame:
     """Each existing `station_id` with each well-formed `dest_zip` that it serves."""
     well_formed = network.packages.where(F.col("dest_zip").rlike(r"\A[0-9]{5}\z"))
-    sent = with_route(well_formed, network).groupBy("station_id", "dest_zip").count()
-    served = sent.where(F.col("count") >= min_packages).join(network.stations, "station_id")
-    return served.select("station_id", "dest_zip")
+    singles = well_formed.withColumn("packages", F.lit(1))
+    by_route = up_to_routes(singles, network, VOLUME, ["dest_zip"])
+    sent = up_to_stations(by_route, network, VOLUME, ["dest_zip"])
+    return sent.where(F.col("packages") >= min_packages).select("station_id", "dest_zip")
 
 
 def service_territories(network: Network, min_packages: int = MIN_PACKAGES) -> DataFrame:
@@ -36,14 +37,16 @@ def service_territories(network: Network, min_packages: int = MIN_PACKAGES) -> D
 
     A territory is named by its smallest station id, and a station without links is one alone.
     """
-    served = materialize(served_zips(network, min_packages))
-    groups = linked_groups(served, member="station_id", pool="dest_zip")
-    # A code lies in one territory only, so it is counted at the first of its stations.
-    owners = served.groupBy("dest_zip").agg(F.min("station_id").alias("station_id"))
-    owned = owners.groupBy("station_id").agg(F.count("*").alias("zips"))
-    stations = network.stations.join(groups, "station_id", "left").join(owned, "station_id", "left")
-    territory = F.coalesce("group", "station_id").alias("territory_id")
-    stations = materialize(stations.select("station_id", territory, "daily_capacity", "zips"))
+    with scratch(network.stations.sparkSession) as keep:
+        served = keep(served_zips(network, min_packages))
+        groups = linked_groups(served, "station_id", "dest_zip", keep)
+        # A code lies in one territory only, so it is counted at the first of its stations.
+        owners = served.groupBy("dest_zip").agg(F.min("station_id").alias("station_id"))
+        owned = owners.groupBy("station_id").agg(F.count("*").alias("zips"))
+        grouped = network.stations.join(groups, "station_id", "left")
+        territory = F.coalesce("group", "station_id").alias("territory_id")
+        stations = grouped.join(owned, "station_id", "left")
+        stations = materialize(stations.select("station_id", territory, "daily_capacity", "zips"))
     territories = stations.groupBy("territory_id").agg(
         F.count("*").alias("territory_stations"),
         F.sum("daily_capacity").alias("territory_capacity"),
@@ -53,14 +56,21 @@ def service_territories(network: Network, min_packages: int = MIN_PACKAGES) -> D
     return members.select("station_id", *territories.columns)
 
 
-def rezone(network: Network, loads: DataFrame, min_packages: int = MIN_PACKAGES) -> DataFrame:
-    """Move as many daily packages as possible from stations above capacity to direct neighbours.
+def rezone(
+    network: Network, loads: DataFrame, target_pct: int = 100, min_packages: int = MIN_PACKAGES
+) -> DataFrame:
+    """Move as many daily packages as possible from stations above a target to direct neighbours.
+
+    Where neighbours lack room for all, the station with the smallest excess is relieved first,
+    since the least room solves its problem. Only between equal excesses does the lower id win.
 
     Args:
         loads: A whole daily `load` per `station_id`. A station without a row has none.
+        target_pct: The share of its capacity above which a station sends, and up to which it takes.
     """
     stations = network.stations.join(loads.select("station_id", "load"), "station_id", "left")
-    balances = stations.select("station_id", (or_zero("load") - usable_capacity()).alias("balance"))
+    balance = (or_zero("load") - target_load(target_pct)).alias("balance")
+    balances = stations.select("station_id", balance)
     links = served_zips(network, min_packages).join(balances, "station_id")
     transfers = max_transfers(links, member="station_id", pool="dest_zip", balance="balance")
     return transfers.toDF("from_station_id", "to_station_id", "packages_per_day")
@@ -69,4 +79,4 @@ def rezone(network: Network, loads: DataFrame, min_packages: int = MIN_PACKAGES)
 def rezoning_plan(network: Network, min_packages: int = MIN_PACKAGES) -> DataFrame:
     """The transfers that relieve today's overload the most. Nothing received is passed on."""
     loads = current_volume(network).withColumn("load", F.ceil("recent_mean"))
-    return rezone(network, loads, min_packages)
+    return rezone(network, loads, min_packages=min_packages)

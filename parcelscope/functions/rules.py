@@ -113,6 +113,11 @@ def usable_capacity() -> Column:
     return F.greatest("daily_capacity", F.lit(0))
 
 
+def target_load(target_pct: int) -> Column:
+    """The most whole packages a day with which a station stays within a share of its capacity."""
+    return F.floor(wide(usable_capacity()) * target_pct / 100).cast("long")
+
+
 def is_hot(volume: Column | str, capacity: Column | str, hot_pct: float = HOT_PCT) -> Column:
     """Whether a volume is strictly above `hot_pct` of a capacity, decided without rounding."""
     return wide(volume) * 100 > as_column(capacity) * F.lit(Decimal(str(hot_pct)))
