@@ -2,23 +2,27 @@
 
 Plain Parquet cannot be changed in place without a moment in which a crash loses rows. So each
 upsert writes only its own rows, to a numbered folder, and then commits them with a marker file.
-Readers lay the committed changes over the latest full snapshot.
+Readers lay the committed changes over the first content, which is never rewritten. Changes are
+merged like the digits of a counter, so a row is rewritten only a logarithmic number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from parcelscope.functions.numbers import or_zero
+from parcelscope.operators.joins import restricted_to
+from parcelscope.operators.ranges import SHORT_PAGES, covering_ranges, in_ranges, position
 from parcelscope.operators.versions import latest_by, upsert
 from parcelscope.schema import LONG, struct_of
 from parcelscope.sources.files import Location
+from parcelscope.workspace import Keep
 
-SNAPSHOT_EVERY = 50
+MERGE_EVERY = 8
 
 
 class KeyedTable:
@@ -27,6 +31,9 @@ class KeyedTable:
     Version 0 is the starting content, which is empty unless it is written. Writing the latest
     version again replaces it, so a writer that repeats its last step after a failure, as
     Structured Streaming does, applies it exactly once. There must be one writer at a time.
+
+    Files are sorted by `ordered_by`: an id, date or time that never changes for a key, by default
+    the key's last column. Lookups by that column read only the pages around what they ask for.
     """
 
     def __init__(
@@ -35,24 +42,28 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        snapshot_every: int = SNAPSHOT_EVERY,
+        ordered_by: str | None = None,
+        merge_every: int = MERGE_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = schema.fieldNames()
-        self._file_schema = StructType([*schema, *struct_of(_version=LONG, _live=BooleanType())])
+        hidden = struct_of(_version=LONG, _live=BooleanType(), _position=LONG)
+        self._file_schema = StructType([*schema, *hidden])
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._ordered_by = ordered_by or key[-1]
+        self._merge_every = merge_every
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """Open a table that some job maintains, taking its columns and key from its last commit."""
-        unknown = cls(spark, path, StructType(), [])
+        unknown = cls(spark, path, StructType(), ["unknown"])
         commit = unknown._marker(unknown.latest_version()).read_marker()
         if commit is None:
             raise FileNotFoundError(f"{path} holds no committed table")
-        return cls(spark, path, StructType.fromJson(commit["schema"]), commit["key"])
+        schema = StructType.fromJson(commit["schema"])
+        return cls(spark, path, schema, commit["key"], commit["ordered_by"])
 
     def has_version(self, version: int) -> bool:
         return self._marker(version).exists()
@@ -63,16 +74,37 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        parts = self._parts(self.latest_version() if version is None else version)
-        return self._merge(parts).select(*self._columns)
+        return self._live(self._parts(self.latest_version() if version is None else version))
+
+    def read_for(self, version: int, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The rows that `wanted` names by the columns `on`, which are the key unless given.
+
+        `wanted` must have the column that the table is ordered by, and is read several times.
+        """
+        parts = self._parts(version)
+        ranges = covering_ranges(wanted, self._position(F.col(self._ordered_by))) if parts else []
+        is_near = in_ranges(F.col("_position"), ranges)
+        return self._live(
+            parts, lambda rows: restricted_to(rows.where(is_near), wanted, on or self._key)
+        )
+
+    def read_between(self, version: int, after: Column, until: Column) -> DataFrame:
+        """The rows whose ordering column is above one constant and at most another."""
+        is_near = F.col("_position").between(self._position(after), self._position(until))
+        is_within = (F.col(self._ordered_by) > after) & (F.col(self._ordered_by) <= until)
+        return self._live(self._parts(version), lambda rows: rows.where(is_near & is_within))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or replaced."""
-        return self._merge([f"v{version}/changes"]).select(*self._columns)
+        return self._live([f"v{version}/changes"])
 
-    def plus(self, version: int, added: DataFrame, counts: Sequence[str]) -> DataFrame:
+    def plus(self, version: int, added: DataFrame, counts: Sequence[str], keep: Keep) -> DataFrame:
         """The rows of `added`, with their `counts` raised by those that their key has so far."""
-        so_far = self.read(version).select(*self._key, F.struct(*counts).alias("_so_far"))
+        if not self._parts(version):
+            return added
+        added = keep(added)
+        known = keep(self.read_for(version, added))
+        so_far = known.select(*self._key, F.struct(*counts).alias("_so_far"))
         totals = {name: F.col(name) + or_zero(f"_so_far.{name}") for name in counts}
         return added.join(so_far, self._key, "left").withColumns(totals).drop("_so_far")
 
@@ -81,14 +113,19 @@ class KeyedTable:
         if self.has_version(version + 1):
             raise RuntimeError(f"{self._path} is already past version {version}")
         parts = [*(self._parts(version - 1) if version else []), f"v{version}/changes"]
-        live = F.lit(True) if live is None else live.eqNullSafe(True)
-        number = F.lit(version).cast("long")
-        changes = rows.select(*self._columns, number.alias("_version"), live.alias("_live"))
+        changes = rows.select(
+            *self._columns,
+            F.lit(version).cast("long").alias("_version"),
+            (F.lit(True) if live is None else live.eqNullSafe(True)).alias("_live"),
+            self._position(F.col(self._ordered_by)).alias("_position"),
+        )
         self._write(changes if len(parts) > 1 else changes.where("_live"), parts[-1])
-        if len(parts) > self._snapshot_every:
-            self._write(self._merge(parts), f"v{version}/snapshot")
-            parts = [f"v{version}/snapshot"]
-        commit = {"parts": parts, "key": self._key, "schema": self._schema.jsonValue()}
+        commit = {
+            "parts": self._merged(parts, version),
+            "key": self._key,
+            "ordered_by": self._ordered_by,
+            "schema": self._schema.jsonValue(),
+        }
         self._marker(version).write_marker(commit)
 
     def expired_folders(self) -> list[str]:
@@ -96,9 +133,9 @@ class KeyedTable:
 
         They are safe to delete once the readers that started before it have finished.
         """
-        needed = self._parts(max(self.latest_version() - 1, 0))
-        oldest = int(needed[0].partition("/")[0][1:]) if needed else 0
-        return [f"{self._path}/v{number}" for number in sorted(self._started()) if number < oldest]
+        before = max(self.latest_version() - 1, 0)
+        unused = set(self._started()) - set(map(_version_of, self._parts(before)))
+        return [f"{self._path}/v{number}" for number in sorted(unused) if number < before]
 
     def _started(self) -> list[int]:
         names = Location(self._spark, self._path).names()
@@ -115,13 +152,31 @@ class KeyedTable:
             raise RuntimeError(f"{self._path} has no version {version}")
         return marker["parts"] if marker else []
 
-    def _merge(self, parts: Sequence[str]) -> DataFrame:
-        rows = self._load(parts[:1])
+    def _position(self, value: Column) -> Column:
+        return position(value, self._schema[self._ordered_by].dataType)
+
+    def _merged(self, parts: list[str], version: int) -> list[str]:
+        """Unite the changes of the last n versions, for the largest power n that divides this."""
+        span = 1
+        while version and version % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        recent = [part for part in parts[1:] if _version_of(part) > version - span]
+        if len(recent) < 2:
+            return parts
+        united = latest_by(self._load(recent), self._key, "_version")
+        self._write(united.repartitionByRange("_position", *self._key), f"v{version}/merged")
+        return [*parts[: -len(recent)], f"v{version}/merged"]
+
+    def _live(
+        self, parts: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Lay parts over one another, each narrowed down first."""
+        rows = narrow(self._load(parts[:1]))
         if len(parts) > 1:
-            changes = self._load(parts[1:])
+            changes = narrow(self._load(parts[1:]))
             newest = latest_by(changes, self._key, "_version") if len(parts) > 2 else changes
             rows = upsert(rows, newest, self._key)
-        return rows.where("_live")
+        return rows.where("_live").select(*self._columns)
 
     def _load(self, parts: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._file_schema)
@@ -130,4 +185,9 @@ class KeyedTable:
         return rows if parts else rows.limit(0)
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.write.parquet(f"{self._path}/{part}", mode="overwrite")
+        writer = rows.sortWithinPartitions("_position").write.options(**SHORT_PAGES)
+        writer.parquet(f"{self._path}/{part}", mode="overwrite")
+
+
+def _version_of(part: str) -> int:
+    return int(part.partition("/")[0][1:])

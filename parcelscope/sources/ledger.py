@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelscope.operators.joins import restricted_to
+from parcelscope.operators.ranges import rows_named
 from parcelscope.operators.versions import upsert
 from parcelscope.schema import TEXT, Table, struct_of
 from parcelscope.sources import feeds
@@ -39,8 +39,8 @@ class FeedLedger:
         if version is None:
             version = self.accepted.latest_version() + 1
         key = self._table.key
-        known = self.accepted.read(version - 1).where(F.isnotnull("record_id"))
-        known = restricted_to(known, feed, [key]).select(key, F.col("record_id").alias("known_id"))
+        known = self.accepted.read_for(version - 1, feed).where(F.isnotnull("record_id"))
+        known = known.select(key, F.col("record_id").alias("known_id"))
         candidates = feeds.newest_rows(feed, self._table).join(known, key, "left")
         is_newer = F.isnull("known_id") | (F.col("record_id") > F.col("known_id"))
         # The accepted rows go last, because their commit decides which version comes next.
@@ -50,3 +50,9 @@ class FeedLedger:
     def applied_to(self, stored: DataFrame, version: int | None = None) -> DataFrame:
         """A stored table with the accepted rows, as of a version, replacing or joining its own."""
         return upsert(stored, self.accepted.read(version), [self._table.key])
+
+    def applied_for(self, stored: DataFrame, wanted: DataFrame, version: int) -> DataFrame:
+        """Like `applied_to`, but only the rows whose key is in `wanted`, in one pass at most."""
+        key = self._table.key
+        accepted = self.accepted.read_for(version, wanted)
+        return upsert(rows_named(stored, wanted, key), accepted, [key])

@@ -12,6 +12,7 @@ from parcelscope.sources.feeds import is_incomplete, typed
 from parcelscope.sources.ledger import FeedLedger
 from parcelscope.streaming.copies import count_copies
 from parcelscope.streaming.runner import Pace, StreamJob
+from parcelscope.workspace import Keep
 
 LATE_AFTER_HOURS = 24
 
@@ -27,7 +28,7 @@ def stream_attempt_ingest(
     job = StreamJob("attempt_ingest", spark, data_dir, output_dir, pace)
     ledger = FeedLedger(job.output, "ingest", ATTEMPTS)
     ledger.start_from(job.network.attempts)
-    job.run(job.read_feed(ATTEMPTS), ledger.record)
+    job.run(job.read_feed(ATTEMPTS), lambda batch, version, _: ledger.record(batch, version))
     return ledger.accepted.read().select(*ATTEMPTS.columns)
 
 
@@ -55,13 +56,13 @@ def stream_feed_quality(
     # Every arrival is also a row with nothing but its hour, whose copies are that hour's arrivals.
     events = records.unionByName(feed.select("hour_start"), allowMissingColumns=True)
 
-    def apply(seen: DataFrame, version: int) -> None:
+    def apply(seen: DataFrame, version: int, keep: Keep) -> None:
         counts = {"records": F.isnotnull("record_id"), **{name: F.col(name) for name in defects}}
         added = seen.groupBy("hour_start").agg(
             F.max(F.when(F.isnull("record_id"), F.col("copies"))).alias("arrivals"),
             *(F.count_if(F.col("is_new") & holds).alias(name) for name, holds in counts.items()),
         )
-        totals = hours.plus(version - 1, added, list(counts))
+        totals = hours.plus(version - 1, added, list(counts), keep)
         hours.upsert(version, totals.withColumn("repeats", F.col("arrivals") - F.col("records")))
 
     job.run(count_copies(events), apply)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of, midnight
-from parcelscope.operators.aggregates import overall, union_all
-from parcelscope.operators.joins import lookup, restricted_to
+from parcelscope.operators.aggregates import union_all
+from parcelscope.operators.joins import lookup
 from parcelscope.schema import ATTEMPTS, LONG, TEXT, TIME, struct_of
 from parcelscope.streaming.runner import Pace, StreamJob
-from parcelscope.workspace import cached, map_concurrently, run_concurrently
+from parcelscope.workspace import Keep, map_concurrently, run_concurrently
 
 _FAILURE_SCHEMA = struct_of(attempt_id=LONG, package_id=LONG, failed_at=TIME, deadline=TIME)
 _RETRY_KEY = ["package_id", "deadline"]
@@ -45,7 +45,7 @@ def stream_package_status(
     job = StreamJob("package_status", spark, data_dir, output_dir, pace)
     statuses = package_status(job.read_table(ATTEMPTS))
     table = job.table("package_status", statuses.schema, ["package_id"])
-    job.run(statuses, lambda changed, version: table.upsert(version, changed))
+    job.run(statuses, lambda changed, version, _: table.upsert(version, changed))
     return table.read()
 
 
@@ -66,40 +66,53 @@ class _RetryWatch:
     """The tables behind the alerts.
 
     A stream-stream join would need a watermark and could never withdraw a row, so each batch is
-    instead settled against these tables.
+    instead settled against these tables. A failure is judged when it arrives, and again only when
+    its deadline passes or a retry for its package comes in.
     """
 
     def __init__(self, job: StreamJob) -> None:
-        self.clock = job.table("attempt_clock", struct_of(source=TEXT, now=TIME), ["source"])
+        self.clock = job.table("attempt_clock", struct_of(clock=LONG, now=TIME), ["clock"])
         retry_schema = struct_of(package_id=LONG, deadline=TIME, retried_at=TIME)
-        self.retries = job.table("latest_retries", retry_schema, _RETRY_KEY)
+        self.retries = job.table("latest_retries", retry_schema, _RETRY_KEY, "package_id")
         self.unanswered = {
-            state: job.table(f"{state}_reattempts", _FAILURE_SCHEMA, ["attempt_id"])
-            for state in ("awaited", "missed")
+            state: job.table(f"{state}_reattempts", _FAILURE_SCHEMA, ["attempt_id"], ordered_by)
+            for state, ordered_by in (("awaited", "deadline"), ("missed", "package_id"))
         }
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int, keep: Keep) -> None:
         spark = batch.sparkSession
-        run_concurrently(
+        (before, now), _ = run_concurrently(
             spark,
             lambda: self._advance_clock(batch, version),
-            lambda: self._note_retries(batch, version),
+            lambda: self._note_retries(batch, version, keep),
         )
-        moves = self._moves(batch, version)
+        failures = keep(self._to_judge(batch, version, before, now))
+        retries = keep(self.retries.read_for(version, failures))
+        state = (
+            F.when(F.col("retried_at") > F.col("failed_at"), "answered")
+            .when(F.col("deadline") <= now, "missed")
+            .otherwise("awaited")
+        )
+        judged = lookup(failures, retries, _RETRY_KEY, "attempt_id", "left")
+        moves = keep(judged.withColumn("state", state).where("state != previous"))
 
         def settle(state: str) -> None:
             entering, leaving = F.col("state") == state, F.col("previous") == state
             self.unanswered[state].upsert(version, moves.where(entering | leaving), live=entering)
 
-        with cached(moves):
-            map_concurrently(spark, settle, self.unanswered)
+        map_concurrently(spark, settle, self.unanswered)
 
-    def _advance_clock(self, batch: DataFrame, version: int) -> None:
-        times = batch.select(F.lit(ATTEMPTS.name), "attempt_time").toDF("source", "now")
-        times = times.unionByName(self.clock.read(version - 1))
-        self.clock.upsert(version, times.groupBy("source").agg(F.max("now").alias("now")))
+    def _advance_clock(self, batch: DataFrame, version: int) -> list[Column]:
+        """Store the latest time seen, and return it as it was and as it is, as constants."""
+        known = self.clock.read(version - 1).selectExpr("now AS before", "now")
+        times = known.union(batch.select(F.lit(None), "attempt_time"))
+        latest = times.agg(*(F.max(name).cast(TEXT) for name in times.columns)).first()
+        before, now = (F.lit(text).cast(TIME) for text in latest)
+        reading = batch.sparkSession.range(1, numPartitions=1).toDF("clock").withColumn("now", now)
+        self.clock.upsert(version, reading)
+        return [before, now]
 
-    def _note_retries(self, batch: DataFrame, version: int) -> None:
+    def _note_retries(self, batch: DataFrame, version: int, keep: Keep) -> None:
         """Keep each package's latest retry before each deadline; no earlier one answers more."""
         day = day_of("attempt_time")
         deadlines_met = F.array(midnight(F.date_add(day, 1)), midnight(F.date_add(day, 2)))
@@ -108,30 +121,26 @@ class _RetryWatch:
             F.explode(deadlines_met).alias("deadline"),
             F.col("attempt_time").alias("retried_at"),
         )
-        arrived = arrived.groupBy(*_RETRY_KEY).agg(F.max("retried_at").alias("newest"))
-        known = restricted_to(self.retries.read(version - 1), arrived, _RETRY_KEY)
-        merged = arrived.join(known, _RETRY_KEY, "left")
+        arrived = keep(arrived.groupBy(*_RETRY_KEY).agg(F.max("retried_at").alias("newest")))
+        merged = arrived.join(self.retries.read_for(version - 1, arrived), _RETRY_KEY, "left")
         latest = merged.withColumn("retried_at", F.greatest("newest", "retried_at"))
         self.retries.upsert(version, latest)
 
-    def _moves(self, batch: DataFrame, version: int) -> DataFrame:
-        """The new and the open failures whose `state` is no longer their `previous` one."""
+    def _to_judge(self, batch: DataFrame, version: int, before: Column, now: Column) -> DataFrame:
+        """The failures whose state this batch may change, each with its `previous` one."""
         arrived = batch.where(rules.is_failed_first_attempt()).select(
             "attempt_id",
             "package_id",
             F.col("attempt_time").alias("failed_at"),
             midnight(F.date_add(day_of("attempt_time"), 2)).alias("deadline"),
         )
-        still_open = {state: table.read(version - 1) for state, table in self.unanswered.items()}
-        failures = union_all(
-            rows.withColumn("previous", F.lit(state))
-            for state, rows in {"new": arrived, **still_open}.items()
-        )
-        retries = restricted_to(self.retries.read(version), failures, _RETRY_KEY)
-        failures = lookup(failures, retries, _RETRY_KEY, "attempt_id", "left")
-        state = (
-            F.when(F.col("retried_at") > F.col("failed_at"), "answered")
-            .when(F.col("deadline") <= overall(self.clock.read(version), F.max("now")), "missed")
-            .otherwise("awaited")
-        )
-        return failures.withColumn("state", state).where(F.col("state") != F.col("previous"))
+        awaited, missed = self.unanswered.values()
+        retries = self.retries.changes(version)
+        in_time = retries.where(F.col("deadline") > now)
+        parts = [
+            ("new", arrived),
+            ("awaited", awaited.read_between(version - 1, before, now)),
+            ("awaited", awaited.read_for(version - 1, in_time, _RETRY_KEY)),
+            ("missed", missed.read_for(version - 1, retries, _RETRY_KEY)),
+        ]
+        return union_all(rows.withColumn("previous", F.lit(state)) for state, rows in parts)

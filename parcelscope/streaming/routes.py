@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of, second_of_day, seconds_between
-from parcelscope.network import Network
-from parcelscope.operators.joins import restricted_to
 from parcelscope.operators.series import number_runs
-from parcelscope.schema import LONG, TIME, struct_of
+from parcelscope.schema import LONG, PACKAGES, TIME, struct_of
 from parcelscope.streaming.runner import Pace, StreamJob
-from parcelscope.workspace import scratch
+from parcelscope.workspace import Keep
 
 # A longer pause between two scans than this starts a new session.
 MAX_GAP_SECONDS = 30 * 60
@@ -30,12 +28,13 @@ def stream_route_sessions(
 ) -> DataFrame:
     """Keep each route's sessions of first attempts, which show its breaks and stalls."""
     job = StreamJob("route_sessions", spark, data_dir, output_dir, pace)
-    sessions = job.table("route_sessions", _SPAN_SCHEMA, ["route_id", "first_scan"])
+    key = ["route_id", "first_scan"]
+    sessions = job.table("route_sessions", _SPAN_SCHEMA, key, ordered_by="route_id")
 
-    def apply(batch: DataFrame, version: int) -> None:
-        with scratch(spark) as keep:
-            changes = _session_changes(sessions.read(version - 1), keep(_spans(batch, job.network)))
-            sessions.upsert(version, changes, live=F.col("opens"))
+    def apply(batch: DataFrame, version: int, keep: Keep) -> None:
+        arrived = keep(_spans(batch, job, keep))
+        changes = _session_changes(sessions.read_for(version - 1, arrived, ["route_id"]), arrived)
+        sessions.upsert(version, changes, live=F.col("opens"))
 
     job.run(job.read_first_scans(), apply)
     return sessions.read()
@@ -51,7 +50,7 @@ def _united() -> dict[str, Column]:
     }
 
 
-def _spans(scans: DataFrame, network: Network) -> DataFrame:
+def _spans(scans: DataFrame, job: StreamJob, keep: Keep) -> DataFrame:
     """Unite each route's scans within slots of the clock too short to hold a session break."""
     time = F.col("attempt_time")
     slot = ["day", "slot"]
@@ -66,17 +65,17 @@ def _spans(scans: DataFrame, network: Network) -> DataFrame:
     )
     united = [aggregate.alias(name) for name, aggregate in _united().items()]
     per_package = singles.groupBy("package_id", *slot).agg(*united)
-    routed = per_package.join(network.packages, "package_id")
+    routed = job.join_static(per_package, PACKAGES, keep)
     return routed.groupBy("route_id", *slot).agg(*united).drop(*slot)
 
 
 def _session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge new spans into the stored sessions.
+    """Merge new spans into the stored sessions of their routes.
 
     Returns the sessions that are new or have changed, with `opens` true, and the stored sessions
     that they have swallowed, with `opens` false.
     """
-    touched = restricted_to(stored, arrived, ["route_id"]).withColumn("is_new", F.lit(False))
+    touched = stored.withColumn("is_new", F.lit(False))
     spans = arrived.withColumn("is_new", F.lit(True)).unionByName(touched)
     in_order = Window.partitionBy("route_id").orderBy("first_scan")
     busy_until = F.max("last_scan").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

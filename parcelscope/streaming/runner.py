@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelscope.functions import rules
-from parcelscope.schema import ATTEMPTS, Table
+from parcelscope.operators.joins import fits_broadcast
+from parcelscope.operators.ranges import SHORT_PAGES, rows_named
+from parcelscope.schema import ATTEMPTS, PACKAGES, ROUTES, STATIONS, Table
 from parcelscope.session import lasting_partitions
 from parcelscope.sources import tables
-from parcelscope.sources.files import Location
+from parcelscope.sources.files import Location, fingerprint
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.results import OutputFolder
+from parcelscope.workspace import Keep, scratch
 
 # These apply unless the session says otherwise. The default store keeps all state on the heap.
 STATE_STORE_SETTINGS = {
@@ -30,6 +33,12 @@ STATE_STORE_SETTINGS = {
 _MAX_FILE_AGE = "36500d"
 # Streams that share a session start one at a time, so that none restores another's settings.
 _STARTING = threading.Lock()
+# What the streams need to know of the tables that stand still.
+_STATIC_COLUMNS = {
+    PACKAGES: ("package_id", "route_id"),
+    ROUTES: ("route_id", "station_id", "route_date"),
+    STATIONS: ("station_id", "station_code", "daily_capacity"),
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +47,7 @@ class Pace:
 
     Attributes:
         files_per_batch: The most files in one batch, which bounds the work a failure can undo.
-            By default a backlog is one batch, since every batch reads the static tables anew.
+            By default a backlog is one batch.
         interval: Keep running and look for files so often, such as '1 minute'. By default the
             job works through all files that are there and then ends.
     """
@@ -59,6 +68,7 @@ class StreamJob:
         self._pace = pace
         self.network = tables.read_network(spark, data_dir)
         self.output = OutputFolder(spark, output_dir, data_dir)
+        self._sorted_copies: dict[Table, DataFrame] = {}
 
     def read_table(self, table: Table) -> DataFrame:
         """Stream the rows of a stored table."""
@@ -74,16 +84,37 @@ class StreamJob:
         path, file_format = tables.locate(self._spark, self._data_dir, table.feed)
         return self._read_stream(self._spark, path, file_format, table.feed_schema)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str], ordered_by: str | None = None
+    ) -> KeyedTable:
         """A table in the output folder."""
-        return KeyedTable(self._spark, self.output / name, schema, key)
+        return KeyedTable(self._spark, self.output / name, schema, key, ordered_by)
+
+    def join_static(self, rows: DataFrame, table: Table, keep: Keep) -> DataFrame:
+        """Join a stored table to figures of a batch that have few rows for each of its keys.
+
+        A table too large to broadcast is read from a sorted copy, and only around those keys.
+        """
+        whole = self.network[table].select(*_STATIC_COLUMNS[table])
+        if fits_broadcast(whole):
+            return rows.join(whole, table.key)
+        rows = keep(rows)
+        return rows.join(rows_named(self._sorted_copy(table, whole), rows, table.key), table.key)
+
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int, Keep], None]) -> None:
+        """Hand each batch to `apply`, with the table version that it makes and scratch space.
+
+        Versions count from 1.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch(self._spark) as keep:
+                apply(batch, batch_id + 1, keep)
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch to `apply` with the table version, counted from 1, that it makes."""
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.output / f"checkpoints/{self._name}")
-            .foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+            .foreachBatch(on_batch)
         )
         if self._pace.interval:
             writer = writer.trigger(processingTime=self._pace.interval)
@@ -96,6 +127,19 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _sorted_copy(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Written at the first start, and again only if the table's files have changed since."""
+        if table not in self._sorted_copies:
+            name = f"sorted/{self._name}/{table.name}"
+            path, _ = tables.locate(self._spark, self._data_dir, table.name)
+            source = fingerprint(self._spark, [path])
+            if not self.output.is_finished(name, source):
+                ordered = rows.orderBy(table.key).write.options(**SHORT_PAGES)
+                ordered.parquet(self.output / name, mode="overwrite")
+                self.output.mark_finished(name, source)
+            self._sorted_copies[table] = self.output.read(name)
+        return self._sorted_copies[table]
+
     def _read_stream(
         self, spark: SparkSession, path: str, file_format: str, schema: StructType
     ) -> DataFrame:

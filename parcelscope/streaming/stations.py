@@ -15,21 +15,12 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of, hour_start
 from parcelscope.functions.numbers import pct
-from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, sum_by
-from parcelscope.plans.counts import (
-    FAILURE,
-    SUCCESS,
-    VOLUME,
-    attempt_rules,
-    up_to_routes,
-    up_to_stations,
-)
-from parcelscope.plans.volume import station_days
-from parcelscope.schema import DATE, DOUBLE, LONG, PACKAGES, TEXT, TIME, struct_of
+from parcelscope.plans.counts import FAILURE, SUCCESS, VOLUME, attempt_rules
+from parcelscope.schema import DATE, DOUBLE, LONG, PACKAGES, ROUTES, STATIONS, TEXT, TIME, struct_of
 from parcelscope.streaming.copies import count_copies
 from parcelscope.streaming.runner import Pace, StreamJob
-from parcelscope.workspace import scratch
+from parcelscope.workspace import Keep
 
 # A spike is a period with at least this many first attempts, of which this percentage failed.
 SPIKE_MIN_ATTEMPTS = 20
@@ -63,13 +54,12 @@ def stream_station_success(
     job = StreamJob("station_success", spark, data_dir, output_dir, pace)
     days = job.table("station_success", _SUCCESS_SCHEMA, ["station_code", "attempt_date"])
 
-    def apply(new_scans: DataFrame, version: int) -> None:
-        with scratch(spark) as keep:
-            # Reading the batch is what records its scans as seen, so it is read once and whole.
-            added = _count(keep(new_scans), job.network, SUCCESS, day_of("attempt_time"))
-            totals = days.plus(version - 1, added.withColumnRenamed("at", "attempt_date"), SUCCESS)
-            success = pct("delivered", "first_attempts")
-            days.upsert(version, totals.withColumn("success_pct", success))
+    def apply(new_scans: DataFrame, version: int, keep: Keep) -> None:
+        # Reading the batch is what records its scans as seen, so it is read once and whole.
+        added = _count(keep(new_scans), job, SUCCESS, day_of("attempt_time"), keep)
+        added = added.withColumnRenamed("at", "attempt_date")
+        totals = days.plus(version - 1, added, SUCCESS, keep)
+        days.upsert(version, totals.withColumn("success_pct", pct("delivered", "first_attempts")))
 
     job.run(count_copies(job.read_first_scans()).where("is_new"), apply)
     return days.read()
@@ -92,10 +82,11 @@ def stream_failure_spikes(
         F.col("failures") * 100 >= attempts * SPIKE_MIN_FAILURE_PCT
     )
 
-    def apply(scans: DataFrame, version: int) -> None:
-        hours = _count(scans, job.network, FAILURE, hour_start("attempt_time"))
+    def apply(scans: DataFrame, version: int, keep: Keep) -> None:
+        hours = _count(scans, job, FAILURE, hour_start("attempt_time"), keep)
         start = F.window("at", SPIKE_PERIOD, "1 hour")["start"].alias("period_start")
-        totals = periods.plus(version - 1, sum_by(hours, ["station_code", start], FAILURE), FAILURE)
+        added = sum_by(hours, ["station_code", start], FAILURE)
+        totals = periods.plus(version - 1, added, FAILURE, keep)
         periods.upsert(version, totals.withColumn("failure_rate_pct", pct("failures", attempts)))
         spikes.upsert(version, periods.changes(version), live=is_spike)
 
@@ -113,9 +104,11 @@ def stream_capacity_alerts(
         for name in ("booked_volume", "capacity_alerts")
     )
 
-    def apply(packages: DataFrame, version: int) -> None:
-        added = station_days(job.network.replace(PACKAGES, packages))
-        totals = days.plus(version - 1, added, VOLUME)
+    def apply(packages: DataFrame, version: int, keep: Keep) -> None:
+        routes = packages.groupBy("route_id").agg(F.count("*").alias("packages"))
+        dated = job.join_static(routes, ROUTES, keep).where(F.isnotnull("route_date"))
+        added = job.join_static(sum_by(dated, ["station_id", "route_date"], VOLUME), STATIONS, keep)
+        totals = days.plus(version - 1, added, VOLUME, keep)
         level = rules.load_band("packages", "daily_capacity")
         days.upsert(version, totals.withColumn("level", level))
         alerts.upsert(version, days.changes(version), live=F.col("level") != "ok")
@@ -124,11 +117,12 @@ def stream_capacity_alerts(
     return alerts.read().drop("station_id")
 
 
-def _count(scans: DataFrame, network: Network, names: Sequence[str], at: Column) -> DataFrame:
-    """A batch's named counts per `station_code` and day or hour `at`.
-
-    The join with the packages has no hint, so that a small batch is broadcast to them.
-    """
-    packages = count_rules(scans, attempt_rules(names), ["package_id", at.alias("at")])
-    routes = up_to_routes(packages.join(network.packages, "package_id"), network, names, ["at"])
-    return sum_by(up_to_stations(routes, network, names, ["at"]), ["station_code", "at"], names)
+def _count(
+    scans: DataFrame, job: StreamJob, names: Sequence[str], at: Column, keep: Keep
+) -> DataFrame:
+    """A batch's named counts per `station_code` and day or hour `at`."""
+    counts = count_rules(scans, attempt_rules(names), ["package_id", at.alias("at")])
+    parents = {PACKAGES: "route_id", ROUTES: "station_id", STATIONS: "station_code"}
+    for table, parent in parents.items():
+        counts = sum_by(job.join_static(counts, table, keep), [parent, "at"], names)
+    return counts
