@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
-from parcelscope.network import Network
-from parcelscope.operators.aggregates import count_rules, union_all
-from parcelscope.operators.joins import lookup, restricted_to
-from parcelscope.plans.counts import SUCCESS, attempt_rules
-from parcelscope.plans.volume import daily_volume
+from parcelscope.operators.aggregates import count_rules, sum_by, union_all
+from parcelscope.operators.versions import upsert
+from parcelscope.plans.counts import SUCCESS, VOLUME, attempt_rules, package_counts
 from parcelscope.schema import ATTEMPTS, DATE, LONG, PACKAGES, ROUTES, struct_of
 from parcelscope.sources.feeds import newest_rows, read_feed
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.ledger import FeedLedger
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import read_network, read_table
-from parcelscope.workspace import map_concurrently, materialize
+from parcelscope.workspace import map_concurrently, run_concurrently, scratch
 
 STATION_DAY = ["station_id", "route_date"]
 
@@ -35,26 +33,45 @@ def refresh_daily_volume(
 ) -> DataFrame:
     """Apply the route and package feeds to the stored table of daily volume.
 
-    The first run counts the stored tables. Every run then recounts only the station days that
-    its new records leave or enter, and removes those that fall to zero. Returns each station
-    day's volume as first stored and as it is now.
+    The first run counts the stored packages per route and per station day. Every run then looks up
+    the routes that its changed packages were on, applies signed changes to those routes' counts,
+    and passes the differences on to the station days that they leave or enter. Days that fall to
+    zero are removed. Returns each station day's volume as first stored and as it is now.
     """
     output = OutputFolder(spark, output_dir, data_dir)
     stored = read_network(spark, data_dir)
     volumes = daily_volume_table(output)
+    route_schema = struct_of(route_id=LONG, packages=LONG)
+    route_volumes = KeyedTable(spark, output / "route_volume", route_schema, ["route_id"])
     if not volumes.has_version(0):
-        volumes.upsert(0, daily_volume(stored))
+        route_volumes.upsert(0, sum_by(package_counts(stored, VOLUME), ["route_id"], VOLUME))
+        volumes.upsert(0, _per_day(route_volumes.read(0).join(stored.routes, "route_id")))
 
-    # The ledgers follow the volume table's numbering, so a run that stopped is redone as a whole.
+    # All else follows the daily table's numbering, so a run that stopped is redone as a whole.
     version = volumes.latest_version() + 1
     ledgers = {table: FeedLedger(output, "refresh", table) for table in (ROUTES, PACKAGES)}
     feeds = {table: read_feed(spark, data_dir, table) for table in ledgers}
     map_concurrently(spark, lambda table: ledgers[table].record(feeds[table], version), ledgers)
-    changes = Network(lambda table: ledgers[table].accepted.changes(version))
-    old = Network(lambda table: ledgers[table].applied_to(stored[table], version - 1))
-    new = Network(lambda table: ledgers[table].applied_to(stored[table], version))
-    days = materialize(_affected_days(old, changes))
-    volumes.upsert(version, _recount(new, days, like=stored), live=F.col("packages") > 0)
+    new_routes, new_packages = (ledger.accepted.changes(version) for ledger in ledgers.values())
+
+    with scratch(spark) as keep:
+        old_packages = ledgers[PACKAGES].applied_for(stored.packages, new_packages, version - 1)
+        touched = keep(_route_changes(old_packages, new_packages, new_routes))
+        old_counts, old_routes = run_concurrently(
+            spark,
+            lambda: keep(route_volumes.read_for(version - 1, touched)),
+            lambda: keep(ledgers[ROUTES].applied_for(stored.routes, touched, version - 1)),
+        )
+        counts = touched.join(old_counts, "route_id", "left")
+        counts = counts.withColumn("packages", or_zero("packages") + F.col("change"))
+        route_volumes.upsert(version, counts, live=F.col("packages") > 0)
+
+        routes = upsert(old_routes, new_routes, ["route_id"])
+        entering = route_volumes.changes(version).join(routes, "route_id")
+        leaving = old_counts.withColumn("packages", -F.col("packages")).join(old_routes, "route_id")
+        moved = _per_day(entering.unionByName(leaving)).where(F.col("packages") != 0)
+        days = volumes.plus(version - 1, moved, VOLUME, keep)
+        volumes.upsert(version, days, live=F.col("packages") > 0)
 
     before = volumes.read(0).withColumnRenamed("packages", "packages_before")
     after = volumes.read(version).withColumnRenamed("packages", "packages_after")
@@ -91,19 +108,12 @@ def restate_daily_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_success(attempts, read_feed(spark, data_dir, ATTEMPTS))
 
 
-def _affected_days(old: Network, changes: Network) -> DataFrame:
-    """The station days that a changed route or package was on, or is on now."""
-    left_behind = restricted_to(old.packages, changes.packages, ["package_id"])
-    named = (changes.routes, changes.packages, left_behind)
-    route_ids = union_all(rows.select("route_id") for rows in named)
-    routes = restricted_to(old.routes, route_ids, ["route_id"]).unionByName(changes.routes)
-    return routes.where(F.isnotnull("route_date")).select(*STATION_DAY).distinct()
+def _route_changes(old: DataFrame, new: DataFrame, changed_routes: DataFrame) -> DataFrame:
+    """The `change` in packages of each route that packages leave or enter, or that has changed."""
+    signs = ((old, -1), (new, 1), (changed_routes, 0))
+    signed = union_all(rows.select("route_id", F.lit(sign).alias("change")) for rows, sign in signs)
+    return sum_by(signed, ["route_id"], ["change"])
 
 
-def _recount(network: Network, days: DataFrame, like: Network) -> DataFrame:
-    """The `packages` of just these station days, possibly 0. Hot keys are sought in `like`."""
-    routes = lookup(network.routes, days, STATION_DAY, "route_id", like=like.routes)
-    routes = materialize(routes.select("route_id", *STATION_DAY))
-    packages = lookup(network.packages, routes, ["route_id"], "package_id", like=like.packages)
-    counted = days.join(packages.groupBy(*STATION_DAY).count(), STATION_DAY, "left")
-    return counted.select(*STATION_DAY, or_zero("count").alias("packages"))
+def _per_day(routes: DataFrame) -> DataFrame:
+    return sum_by(routes.where(F.isnotnull("route_date")), STATION_DAY, VOLUME)

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -232,3 +233,17 @@ def as_if_large(spark):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },
     )
+
+
+@contextmanager
+def rows_moved(spark):
+    """Count, as 'read' and 'shuffled', the rows of all tasks that run within a block."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker = spark.sparkContext.statusTracker()
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
