@@ -12,7 +12,6 @@ from parcelscope.plans.attempts import with_packages
 from parcelscope.schema import ATTEMPT_NUMBERS, ATTEMPTS, STATUSES
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import read_network
-from parcelscope.workspace import cached
 
 KEPT = "kept"
 
@@ -44,21 +43,14 @@ def attempt_verdicts(network: Network) -> DataFrame:
 
 
 def clean_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the kept attempts as `clean_attempts` and the others as `quarantined_attempts`.
+    """Save the attempts below `judged_attempts`, in one write, and return the verdict on each.
 
-    Returns the verdict on every attempt.
+    The kept rows are unchanged in `kept=true/verdict=kept`; `kept=false` is the quarantine.
     """
     output = OutputFolder(spark, output_dir, data_dir)
     judged = attempt_verdicts(read_network(spark, data_dir))
-    is_kept = F.col("verdict") == KEPT
-    with cached(judged):
-        clean, quarantine = output.save_all(
-            {
-                "clean_attempts": judged.where(is_kept).drop("verdict"),
-                "quarantined_attempts": judged.where(~is_kept),
-            }
-        ).values()
-    saved = clean.withColumn("verdict", F.lit(KEPT)).unionByName(quarantine)
+    judged = judged.withColumn("kept", F.col("verdict") == KEPT)
+    saved = output.save("judged_attempts", judged, "kept", "verdict")
     return saved.select("attempt_id", "package_id", "verdict")
 
 

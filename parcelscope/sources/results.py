@@ -39,10 +39,10 @@ class OutputFolder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a result, in a folder per value of `partition_by` if given, and read it back."""
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self / name, mode="overwrite", partitionBy=partition_by)
+        writer.parquet(self / name, mode="overwrite", partitionBy=list(partition_by) or None)
         log.info("Saved %s", self / name)
         return self.spark.read.schema(rows.schema).parquet(self / name).select(*rows.columns)
 
@@ -53,7 +53,7 @@ class OutputFolder:
         makes one file and a huge one is shared among many tasks.
         """
         ranges = rows.repartitionByRange(lasting_partitions(self.spark), day, then_by)
-        return self.save(name, ranges.sortWithinPartitions(day, then_by), partition_by=day)
+        return self.save(name, ranges.sortWithinPartitions(day, then_by), day)
 
     def save_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save several results side by side."""

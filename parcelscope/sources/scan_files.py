@@ -16,7 +16,6 @@ from parcelscope.functions.dates import parse_time
 from parcelscope.schema import ATTEMPTS, LONG, TEXT, struct_of
 from parcelscope.sources.results import OutputFolder
 from parcelscope.sources.tables import locate, read_dataset
-from parcelscope.workspace import cached
 
 SCAN_LINES = "scan_lines"
 SCAN_LINE_SCHEMA = struct_of(line_id=LONG, file_name=TEXT, line_text=TEXT)
@@ -61,19 +60,15 @@ def parse_scan_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_scan_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save readable scans as `scanned_attempts` and the rest as `bad_scan_lines`.
+    """Save the lines below `scans`, in one write, and return each one's outcome and attempt.
 
-    Returns the outcome of every line, with the attempt that it holds.
+    `readable=true` holds the typed attempts, and `readable=false` the other lines with their text.
     """
     output = OutputFolder(spark, output_dir, data_dir)
     lines = read_dataset(spark, *locate(spark, data_dir, SCAN_LINES), SCAN_LINE_SCHEMA)
-    parsed = parse_scan_lines(lines)
-    good = parsed.where(_is_ok()).select("line_id", *ATTEMPTS.columns)
-    bad = parsed.where(~_is_ok()).select(*lines.columns, "outcome")
-    with cached(parsed):
-        good, bad = output.save_all({"scanned_attempts": good, "bad_scan_lines": bad}).values()
-    good = good.select("line_id", F.lit("ok").alias("outcome"), *ATTEMPTS.columns)
-    return good.unionByName(bad.select("line_id", "outcome"), allowMissingColumns=True)
+    sorted_out = {"readable": _is_ok(), "line_text": F.when(~_is_ok(), F.col("line_text"))}
+    saved = output.save("scans", parse_scan_lines(lines).withColumns(sorted_out), "readable")
+    return saved.select("line_id", "outcome", *ATTEMPTS.columns)
 
 
 def _is_ok() -> Column:

@@ -63,18 +63,6 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         made_here.file_system.delete(made_here.path, True)
 
 
-@contextmanager
-def cached(*plans: DataFrame) -> Iterator[None]:
-    """Within the block, every query that builds on one of these plans shares one computation."""
-    for plan in plans:
-        plan.persist()
-    try:
-        yield
-    finally:
-        for plan in plans:
-            plan.unpersist()
-
-
 def map_concurrently(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -112,9 +112,9 @@ def test_a_defective_row_does_not_make_a_sound_one_a_duplicate(spark, tmp_path,
     for columns in (failed(None), {}, {}, {"package_id": 9, "attempt_time": None}):
         sketch.attempt(**columns)
     clean_attempts(spark, sketch.write(tmp_path / "in"), output.path)
-    kept = [row.asDict() for row in output.read("clean_attempts").collect()]
+    kept = [row.asDict() for row in output.read("judged_attempts/kept=true/verdict=kept").collect()]
     assert kept == [sketch.rows[ATTEMPTS.name][1]]
-    quarantined = rows(output.read("quarantined_attempts"), "attempt_id", "verdict")
+    quarantined = rows(output.read("judged_attempts/kept=false"), "attempt_id", "verdict")
     assert sorted(quarantined) == [(1, "reason_mismatch"), (3, "duplicate"), (4, "no_package")]
 
 

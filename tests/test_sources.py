@@ -77,9 +77,10 @@ def test_bad_scan_lines_are_kept_with_their_text(spark, tmp_path):
     for text in lines:
         sketch.scan_line(text)
     read_scan_files(spark, sketch.write(tmp_path / "in"), str(tmp_path / "out"))
-    good = spark.read.parquet(str(tmp_path / "out/scanned_attempts"))
-    assert rows(good) == [(1, 1, 2, 1, None, "failed", 'gate "B", rear')]
-    assert sorted(rows(spark.read.parquet(str(tmp_path / "out/bad_scan_lines")))) == [
+    good = spark.read.parquet(str(tmp_path / "out/scans/readable=true"))
+    bad = spark.read.parquet(str(tmp_path / "out/scans/readable=false"))
+    assert rows(good, *ATTEMPTS.columns) == [(1, 2, 1, None, "failed", 'gate "B", rear')]
+    assert sorted(rows(bad, "line_id", "file_name", "line_text", "outcome")) == [
         (2, "gate.csv", lines[1], "malformed"),
         (3, "gate.csv", lines[2], "bad_number"),
     ]
@@ -115,7 +116,7 @@ def test_a_later_session_joins_the_clustered_layout_without_a_shuffle(spark, tmp
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path), struct_of(k=LONG, v=TEXT), ["k"], snapshot_every=3)
+        return KeyedTable(spark, str(tmp_path), struct_of(k=LONG, v=TEXT), ["k"], merge_every=2)
 
     @staticmethod
     def write(spark, table, version, changes):
@@ -123,7 +124,7 @@ class TestKeyedTable:
         data = frame(spark, "k long, v string", changes.items())
         table.upsert(version, data, live=F.isnotnull("v"))
 
-    def test_it_behaves_like_a_dictionary_across_snapshots(self, spark, table):
+    def test_it_behaves_like_a_dictionary_across_merges(self, spark, table):
         steps = [{1: "a", 2: "b", 9: None}, {1: None}, {1: "c", 3: "d"}, {2: None}, {}, {3: "e"}]
         expected = {}
         assert rows(table.read()) == []
@@ -132,7 +133,15 @@ class TestKeyedTable:
             expected = {key: value for key, value in (expected | changes).items() if value}
             assert sorted(rows(table.read())) == sorted(expected.items())
         assert rows(table.read(2)) == [(2, "b")]
-        assert [Path(folder).name for folder in table.expired_folders()] == ["v1", "v2", "v3"]
+        assert rows(table.read_for(6, frame(spark, "k long", [(2,), (3,), (None,)]))) == [(3, "e")]
+        assert [Path(folder).name for folder in table.expired_folders()] == ["v2", "v3"]
+
+    def test_merging_changes_never_rewrites_the_first_content(self, spark, table, tmp_path):
+        self.write(spark, table, 0, dict.fromkeys(range(100), "old"))
+        for version in range(1, 5):
+            self.write(spark, table, version, {version: "new"})
+        assert spark.read.parquet(str(tmp_path / "v4/merged")).count() == 4
+        assert sorted(rows(table.read().groupBy("v").count())) == [("new", 4), ("old", 96)]
 
     def test_a_failed_write_is_invisible_and_a_repeated_one_counts_once(self, spark, table):
         self.write(spark, table, 1, {1: "a"})
