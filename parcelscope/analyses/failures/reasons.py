@@ -11,8 +11,14 @@ from parcelscope.network import Network
 from parcelscope.operators.aggregates import share_of_total, sum_by
 from parcelscope.operators.ordering import running_totals
 from parcelscope.plans.attempts import attempts_by_package
-from parcelscope.plans.counts import FAILURE, attempt_rules, station_counts
-from parcelscope.plans.facts import with_station
+from parcelscope.plans.counts import (
+    FAILURE,
+    attempt_kinds,
+    attempt_rules,
+    station_counts,
+    up_to_routes,
+    up_to_stations,
+)
 
 # The headings of the zone table, and the count under each.
 ZONE_TABLE = {
@@ -51,9 +57,11 @@ def failures_by_zone(network: Network) -> DataFrame:
 
 def reason_zone_share(network: Network) -> DataFrame:
     """How the failures of each reason are divided among the zone types."""
-    failures = with_station(network.attempts.where(rules.is_failed_first_attempt()), network)
-    counts = failures.groupBy("failure_reason", "zone_type").agg(F.count("*").alias("failures"))
-    return share_of_total(counts, "failures", "pct_of_reason", within=["failure_reason"])
+    counts, reason = {"failures": F.lit(True)}, ["failure_reason"]
+    packages = attempts_by_package(network, rules.is_failed_first_attempt(), counts, reason)
+    routes = up_to_routes(packages, network, counts, reason)
+    zones = sum_by(up_to_stations(routes, network, counts, reason), [*reason, "zone_type"], counts)
+    return share_of_total(zones, "failures", "pct_of_reason", within=reason)
 
 
 def failures_by_service_type(network: Network) -> DataFrame:
@@ -67,5 +75,5 @@ def failures_by_service_type(network: Network) -> DataFrame:
 
 
 def _failures_by_reason(network: Network) -> DataFrame:
-    failures = network.attempts.where(rules.is_failed_first_attempt())
-    return failures.groupBy("failure_reason").agg(F.count("*").alias("failures"))
+    failures = attempt_kinds(network).where(rules.is_failed_first_attempt())
+    return failures.groupBy("failure_reason").agg(F.sum("n").alias("failures"))

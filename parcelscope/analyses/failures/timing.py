@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.functions.dates import WEEKDAY_NAMES, day_of, day_type
+from parcelscope.functions.dates import WEEKDAY_NAMES, day_type
 from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import rate_by, sum_by
 from parcelscope.plans.attempts import attempts_by_package
-from parcelscope.plans.counts import FAILURE, attempt_rules, up_to_routes, up_to_stations
+from parcelscope.plans.counts import (
+    FAILURE,
+    attempt_kinds,
+    attempt_rules,
+    up_to_routes,
+    up_to_stations,
+)
 
 
 def failures_by_weekday(network: Network, untimed_label: str | None = "Sun") -> DataFrame:
@@ -21,10 +27,11 @@ def failures_by_weekday(network: Network, untimed_label: str | None = "Sun") ->
     'Sun' can therefore appear twice.
     """
     rates = rate_by(
-        network.attempts.where(rules.is_first_attempt()),
+        attempt_kinds(network).where(rules.is_first_attempt()),
         {"failure_rate_pct": rules.is_failed()},
         total="first_attempts",
-        by=[F.dayofweek(day_of("attempt_time")).alias("day_number")],
+        by=["day_number"],
+        weight=F.col("n"),
     )
     name = F.get(F.lit(list(WEEKDAY_NAMES)), F.col("day_number") - 1)
     label = F.coalesce(name, F.lit(untimed_label)).alias("weekday")

@@ -10,13 +10,14 @@ from parcelscope.functions.dates import year_week
 from parcelscope.functions.numbers import or_zero, rounded_pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, rate_by, sum_by
-from parcelscope.plans.counts import VOLUME, network_counts, route_counts
+from parcelscope.plans.counts import VOLUME, attempt_kinds, network_counts, route_counts
 
 
 def first_attempt_success(network: Network) -> DataFrame:
     """The number of first attempts, repeated scans included, and the percentage delivered."""
-    firsts = network.attempts.where(rules.is_first_attempt())
-    return rate_by(firsts, {"first_attempt_success_pct": rules.is_delivered()}, "first_attempts")
+    firsts = attempt_kinds(network).where(rules.is_first_attempt())
+    success = {"first_attempt_success_pct": rules.is_delivered()}
+    return rate_by(firsts, success, total="first_attempts", weight=F.col("n"))
 
 
 def on_time_delivery(network: Network) -> DataFrame:

@@ -9,15 +9,17 @@ from parcelscope.functions import rules
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, duplicate_keys, sum_by, union_all
-from parcelscope.plans.counts import VOLUME, network_counts, package_counts
-from parcelscope.schema import TABLES
+from parcelscope.plans.counts import VOLUME, attempt_kinds, network_counts, package_counts
+from parcelscope.schema import ATTEMPTS, TABLES
 
 
 def table_row_counts(network: Network) -> DataFrame:
     """The number of `rows` in each of the five tables."""
+    sizes = {table: network[table].agg(F.count("*").alias("rows")) for table in TABLES}
+    if network.attempt_summary is not None:
+        sizes[ATTEMPTS] = network.attempt_summary.agg(or_zero(F.sum("n")).alias("rows"))
     return union_all(
-        network[table].agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows"))
-        for table in TABLES
+        size.select(F.lit(table.name).alias("table_name"), "rows") for table, size in sizes.items()
     )
 
 
@@ -40,7 +42,7 @@ def status_reason_violations(network: Network) -> DataFrame:
         "delivered_with_reason": rules.is_delivered_with_reason(),
         "failed_without_reason": rules.is_failed_without_reason(),
     }
-    return count_rules(network.attempts, contradictions)
+    return count_rules(attempt_kinds(network), contradictions, weight=F.col("n"))
 
 
 def duplicate_attempts(network: Network) -> DataFrame:

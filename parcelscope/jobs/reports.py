@@ -78,7 +78,7 @@ def failure_analysis_report(
     In the digest, attempts without a time have no weekday label.
     """
     output = OutputFolder(spark, output_dir, data_dir)
-    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["failures"])
+    network = summarised(read_network(spark, data_dir), SECTION_COUNTS["failures"], with_kinds=True)
     saved = save_section(network, output, "failures")
     weekdays = failures_by_weekday(network, untimed_label=None)
     figures = {

@@ -60,6 +60,8 @@ SECTION_COUNTS = {
     "drivers": SUCCESS,
     "capacity": VOLUME,
 }
+# The sections that also count attempts by kind, without any join.
+_SECTIONS_BY_KIND = {"quality", "network", "failures"}
 
 
 def save_section(network: Network, output: OutputFolder, section: str) -> dict[str, DataFrame]:
@@ -93,7 +95,9 @@ def run_full_analysis(
     pending = [analysis for analysis in chosen if not output.is_finished(analysis.__name__, source)]
     log.info("%d of %d results are still to be saved", len(pending), len(chosen))
     if len(pending) > 1:
-        network = summarised(network, chain(*(SECTION_COUNTS[chosen[a]] for a in pending)))
+        due = {chosen[analysis] for analysis in pending}
+        counts = chain(*(SECTION_COUNTS[section] for section in due))
+        network = summarised(network, counts, with_kinds=bool(due & _SECTIONS_BY_KIND))
 
     def finish(analysis: Analysis) -> None:
         output.save(analysis.__name__, analysis(network))

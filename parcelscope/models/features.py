@@ -30,7 +30,7 @@ def route_conditions(network: Network) -> DataFrame:
 
     A flag that needs an unknown station or hire date is false, and `fully_known` says so.
     """
-    routes = with_hire_date(station_routes(network, "left"), network)
+    routes = with_hire_date(station_routes(network), network)
     volumes = daily_volume(network).withColumnRenamed("packages", "day_volume")
     routes = lookup(
         routes.where(F.isnotnull("route_date")),

@@ -21,14 +21,18 @@ class Network:
     Primary keys must be unique and required columns filled, except that any date or time may be
     null. Foreign keys, value lists and ranges are audited, never assumed.
 
-    `route_summary` holds counts that were computed ahead; see `plans.counts.summarised`.
+    The two summaries hold counts that were computed ahead; see `plans.counts.summarised`.
     """
 
     def __init__(
-        self, load: Callable[[Table], DataFrame], route_summary: DataFrame | None = None
+        self,
+        load: Callable[[Table], DataFrame],
+        route_summary: DataFrame | None = None,
+        attempt_summary: DataFrame | None = None,
     ) -> None:
         self._load = cache(lambda table: _conformed(load(table), table))
         self.route_summary = route_summary
+        self.attempt_summary = attempt_summary
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import rounded_pct
+from parcelscope.functions.numbers import or_zero, rounded_pct
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,14 +18,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def count_rules(
-    rows: DataFrame, rules: Mapping[str, Column], by: Sequence[Column | str] = ()
+    rows: DataFrame,
+    rules: Mapping[str, Column],
+    by: Sequence[Column | str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """Count the rows that match each named condition, in one pass.
+    """Count the rows that match each named condition, in one pass. Each stands for `weight`.
 
     A null condition is no match. Without `by`, an empty input gives nulls, not zeros, so that
     "nothing was checked" differs from "nothing was found".
     """
-    counts = [F.sum(F.when(rule, 1).otherwise(0)).alias(name) for name, rule in rules.items()]
+    counts = [F.sum(F.when(rule, weight).otherwise(0)).alias(name) for name, rule in rules.items()]
     return rows.groupBy(*by).agg(*counts)
 
 
@@ -40,11 +43,12 @@ def rate_by(
     total: str,
     by: Sequence[Column | str] = (),
     digits: int = 2,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Count each group as `total`, with the rounded percentage that matches each condition."""
-    size = F.count("*")
-    shares = [rounded_pct(F.count_if(rule), size, digits).alias(n) for n, rule in rates.items()]
-    return rows.groupBy(*by).agg(size.alias(total), *shares)
+    counts = count_rules(rows, {total: F.lit(True), **rates}, by, weight)
+    shares = {name: rounded_pct(name, total, digits) for name in rates}
+    return counts.withColumns({total: or_zero(total), **shares})
 
 
 def quantiles_by(

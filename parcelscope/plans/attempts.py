@@ -24,7 +24,10 @@ def with_packages(per_package: DataFrame, network: Network, how: str = "inner")
 
 
 def attempts_by_package(
-    network: Network, where: Column, counts: Mapping[str, Column], split: Sequence[Column] = ()
+    network: Network,
+    where: Column,
+    counts: Mapping[str, Column],
+    split: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Count the attempts matching `where` per existing package, with the package's columns.
 

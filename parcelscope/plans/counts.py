@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
+from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
-from parcelscope.plans.attempts import delivered_date, with_packages
+from parcelscope.plans.attempts import delivered_date, first_attempt_outcomes, with_packages
 from parcelscope.schema import FAILURE_REASONS
-from parcelscope.workspace import materialize
+from parcelscope.workspace import map_concurrently, materialize
 
 # Counts of attempt rows, repeated scans included, each with the rows that it takes.
 _ATTEMPT_COUNTS: dict[str, Callable[[], Column]] = {
@@ -50,11 +51,27 @@ def attempt_rules(names: Iterable[str]) -> dict[str, Column]:
     return {name: _ATTEMPT_COUNTS[name]() for name in names}
 
 
-def summarised(network: Network, names: Iterable[str]) -> Network:
-    """The same network, with the named counts computed now and stored per route for reuse."""
+def summarised(network: Network, names: Iterable[str], with_kinds: bool = False) -> Network:
+    """The same network, with the named counts computed now and stored per route for reuse.
+
+    With `with_kinds`, the small table of `attempt_kinds` is stored too.
+    """
     names = sorted(set(names))
-    per_route = sum_by(package_counts(network, names), ["route_id"], names)
-    return Network(network.__getitem__, route_summary=materialize(per_route))
+    summaries = [sum_by(package_counts(network, names), ["route_id"], names)]
+    if with_kinds:
+        kinds = attempt_kinds(network)
+        summaries.append(sum_by(kinds, kinds.drop("n").columns, ["n"]))
+    stored = map_concurrently(summaries[0].sparkSession, materialize, summaries)
+    return Network(network.__getitem__, *stored)
+
+
+def attempt_kinds(network: Network) -> DataFrame:
+    """Rows that each stand for `n` attempts with one number, status, reason and `day_number`."""
+    if network.attempt_summary is not None:
+        return network.attempt_summary
+    day_number = F.dayofweek(day_of("attempt_time")).alias("day_number")
+    kind = ("attempt_number", "status", "failure_reason", day_number)
+    return network.attempts.select(*kind, F.lit(1).alias("n"))
 
 
 def package_counts(network: Network, names: Sequence[str]) -> DataFrame:
@@ -88,6 +105,16 @@ def route_counts(network: Network, names: Sequence[str]) -> DataFrame:
     return up_to_routes(package_counts(network, names), network, names)
 
 
+def route_outcomes(network: Network) -> DataFrame:
+    """Like `route_counts` of `FAILURE`, but a package counts once, by its earliest upload.
+
+    This is for statistics that take first attempts as independent trials.
+    """
+    packages = with_packages(first_attempt_outcomes(network), network)
+    trials = {"first_attempts": F.lit(1), "failures": F.col("failed").cast("long")}
+    return up_to_routes(packages.withColumns(trials), network, FAILURE)
+
+
 def all_route_counts(network: Network, names: Sequence[str]) -> DataFrame:
     """Every route, idle ones too, with its columns and counts."""
     per_route = sum_by(package_counts(network, names), ["route_id"], names)

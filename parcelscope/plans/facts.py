@@ -27,23 +27,15 @@ def with_route(packages: DataFrame, network: Network) -> DataFrame:
     return lookup(packages, routes, ["route_id"], "package_id", like=network.packages)
 
 
-def station_routes(network: Network, how: str = "inner") -> DataFrame:
-    """Routes with the columns of their station."""
-    return lookup(network.routes, network.stations, ["station_id"], "route_id", how)
-
-
-def with_station(attempts: DataFrame, network: Network) -> DataFrame:
-    """Keep the attempts that lead to a station, adding its `station_code` and `zone_type`."""
-    routes = station_routes(network).select("route_id", "station_code", "zone_type")
-    packages = network.packages.select("package_id", "route_id")
-    packages = lookup(packages, routes, ["route_id"], "package_id")
-    return lookup(attempts, packages, ["package_id"], "attempt_id", like=network.attempts)
+def station_routes(network: Network) -> DataFrame:
+    """Routes with the columns of their station, which are null for an unknown one."""
+    return lookup(network.routes, network.stations, ["station_id"], "route_id", "left")
 
 
 def attempt_facts(network: Network) -> DataFrame:
     """Every attempt with its package, route, station and driver's tenure; null where unknown."""
     route_columns = ["station_id", "driver_id", "route_date", "station_code", "zone_type"]
-    routes = with_hire_date(station_routes(network, "left"), network).select(
+    routes = with_hire_date(station_routes(network), network).select(
         "route_id", *route_columns, tenure_days().cast("long").alias("tenure_days")
     )
     package_columns = ["route_id", "service_type", "promised_date"]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelscope import read_network
 from parcelscope.analyses.capacity.growth import capacity_runway
+from parcelscope.analyses.capacity.territories import served_zips
 from parcelscope.analyses.drivers.leaderboards import driver_leaderboard, driver_leaderboard_strict
 from parcelscope.analyses.failures.postal_codes import zip_failure_hotspots
+from parcelscope.analyses.failures.reasons import reason_zone_share
 from parcelscope.analyses.failures.reattempts import reattempt_cost, reattempt_cost_share
 from parcelscope.jobs.cleaning import attempt_verdicts
 from parcelscope.jobs.sections import SECTION_COUNTS, SECTIONS
@@ -51,6 +53,24 @@ def test_a_result_that_is_used_twice_is_computed_once(network, analysis):
     assert len(re.findall(scan_of_packages, plan_of(result))) == 1
 
 
+@pytest.mark.parametrize("analysis", [served_zips, reason_zone_share])
+def test_packages_are_counted_before_they_are_shuffled_by_route(network, analysis):
+    plan = plan_of(analysis(network))
+    below_shuffles = re.findall(r"Exchange hashpartitioning\(route_id.*\n(?=(.*\n.*))", plan)
+    scans_of_packages = re.findall(r"FileScan.*(dest_zip|package_id.*route_id)", plan)
+    assert below_shuffles and len(scans_of_packages) == 1
+    for below in below_shuffles:
+        assert "HashAggregate" in below.splitlines()[0] or "station_id" in below.splitlines()[1]
+
+
+def test_a_summary_by_kind_spares_five_results_a_scan_of_the_attempts(network):
+    shared = summarised(network, ["packages"], with_kinds=True)
+    spared = ("table_row_counts", "status_reason_violations", "first_attempt_success")
+    for analysis in STANDARD_ANALYSES:
+        if analysis.__name__ in (*spared, "failure_reasons", "failures_by_weekday"):
+            assert not any(ATTEMPTS.name in file for file in analysis(shared).inputFiles())
+
+
 def test_a_top_k_is_cut_down_before_the_shuffle(network):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(zip_failure_hotspots(network)))
 
