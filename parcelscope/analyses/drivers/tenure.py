@@ -9,7 +9,7 @@ from parcelscope.functions import rules
 from parcelscope.functions.numbers import bucketize, pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
-from parcelscope.plans.counts import FAILURE, SUCCESS, route_counts
+from parcelscope.plans.counts import FAILURE, SUCCESS, route_counts, route_outcomes
 from parcelscope.plans.facts import with_hire_date
 
 TENURE_BOUNDS = (rules.ROOKIE_DAYS, rules.EXPERIENCED_DAYS)
@@ -59,10 +59,10 @@ def driver_learning_curve(network: Network, months: int = 12) -> DataFrame:
     `tenure_month` counts 30-day periods from 0, and everyone from `months` on is a veteran. New
     drivers are often hired where things are worst, so `expected_pct` is the rate of the veterans
     at their stations, and `excess_points` the difference. Stations without veterans, and routes of
-    unknown or negative tenure, are left out.
+    unknown or negative tenure, are left out. A package counts once, however often it was scanned.
     """
     tenure = rules.tenure_days()
-    routes = with_hire_date(route_counts(network, FAILURE), network).where(tenure >= 0)
+    routes = with_hire_date(route_outcomes(network), network).where(tenure >= 0)
     month = F.least(F.floor(tenure / 30), F.lit(months)).alias("tenure_month")
     rate = pct("failures", "first_attempts")
     veterans = F.max(F.when(F.col("tenure_month") == months, rate))

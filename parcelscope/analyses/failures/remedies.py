@@ -15,7 +15,7 @@ from parcelscope.plans.attempts import attempts_by_package
 from parcelscope.plans.counts import (
     FAILURE,
     attempt_rules,
-    route_counts,
+    route_outcomes,
     up_to_routes,
     up_to_stations,
 )
@@ -93,8 +93,9 @@ def unusual_failure_days(
     A fixed threshold flags small stations by accident and misses large ones. Here each day is set
     against the `baseline_days` before it, which need `min_baseline` first attempts. `score` is the
     difference in standard errors, on the arcsine scale, which stays fair when failures are few.
+    A package counts once, however often its first attempt was scanned.
     """
-    dated = route_counts(network, FAILURE).where(F.isnotnull("route_date"))
+    dated = route_outcomes(network).where(F.isnotnull("route_date"))
     in_order = Window.partitionBy("station_id").orderBy(F.unix_date("route_date"))
     before = in_order.rangeBetween(-baseline_days, -1)
     days = sum_by(dated, ["station_id", "route_date"], FAILURE).withColumns(

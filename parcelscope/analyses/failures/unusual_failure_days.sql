@@ -2,11 +2,11 @@
 WITH days AS (
     SELECT station_id, station_code, route_date, count(*) AS n,
            count(*) FILTER (status = 'failed') AS failed
-    FROM delivery_attempts
+    FROM (SELECT package_id, min_by(status, attempt_id) AS status
+          FROM delivery_attempts WHERE attempt_number = 1 GROUP BY package_id)
     JOIN packages USING (package_id)
     JOIN routes USING (route_id)
     JOIN delivery_stations USING (station_id)
-    WHERE attempt_number = 1
     GROUP BY ALL
 )
 SELECT today.station_code, today.route_date, today.n AS first_attempts, today.failed AS failures,

@@ -68,6 +68,7 @@ def awkward_network(seed=1):
     sketch.station(station_id=2**62, daily_capacity=2**40)
     _add_busy_drivers(sketch, pick)
     _add_bad_night(sketch)
+    _add_bad_day(sketch)
     _add_scan_lines(sketch, pick)
     for rows in sketch.rows.values():
         pick.shuffle(rows)
@@ -167,6 +168,17 @@ def _add_bad_night(sketch):
         sketch.attempt(attempt_id=key * 1000 + minute, package_id=key, attempt_time=at, **outcome)
 
 
+def _add_bad_day(sketch):
+    """A calm day of 200 different packages, then one on which half of 20 fail."""
+    station_id = sketch.station(station_id=30_000)
+    for day in (0, 1):
+        sketch.route(route_id=station_id + day, station_id=station_id, route_date=DAYS[day])
+    for number in range(220):
+        key, day = station_id + number, number // 200
+        sketch.package(package_id=key, route_id=station_id + day)
+        sketch.attempt(attempt_id=key, package_id=key, **(failed() if day and key % 2 else {}))
+
+
 def _add_scan_lines(sketch, pick):
     numbers = ["7"] * 12 + ['"7"', "-0", "007", "+7", " 7", "7.0", "", str(2**63), str(-(2**63))]
     times = ["2026-03-29T02:30:00", '"2026-03-02T10:00:00"', "2026-03-02T24:00:00", ""]
