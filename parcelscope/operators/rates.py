@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators.aggregates import sum_by
 from parcelscope.operators.joins import lookup
-from parcelscope.workspace import materialize
+from parcelscope.workspace import materialize, scratch
 
 
 @dataclass(frozen=True)
@@ -56,17 +56,18 @@ def fit_rates(history: DataFrame, factors: Sequence[Factor], default_rate: float
     """
     columns = list(dict.fromkeys(name for factor in factors for name in factor.columns))
     cells = sum_by(history, columns, ["outcome", "exposure"])
-    cells = materialize(cells.withColumn("cell", F.xxhash64(*columns)))
-    base_rate = cells.agg(F.try_divide(F.sum("outcome"), F.sum("exposure"))).first()[0]
-    if base_rate is None:
-        return RateModel(default_rate, {})
-
-    fitted: dict[Factor, DataFrame] = {}
-    for factor in factors:
-        fitted.pop(factor, None)
-        others = RateModel(base_rate, fitted)
-        expected = others.predict(cells, F.col("exposure"), "expected", "cell")
-        multiplier = (F.sum("outcome") + factor.prior) / (F.sum("expected") + factor.prior)
-        values = expected.groupBy(*factor.columns).agg(multiplier.alias("multiplier"))
-        fitted[factor] = materialize(values)
+    with scratch(history.sparkSession) as keep:
+        cells = keep(cells.withColumn("cell", F.xxhash64(*columns)))
+        base_rate = cells.agg(F.try_divide(F.sum("outcome"), F.sum("exposure"))).first()[0]
+        if base_rate is None:
+            return RateModel(default_rate, {})
+
+        fitted: dict[Factor, DataFrame] = {}
+        for index, factor in enumerate(factors):
+            fitted.pop(factor, None)
+            others = RateModel(base_rate, fitted)
+            expected = others.predict(cells, F.col("exposure"), "expected", "cell")
+            multiplier = (F.sum("outcome") + factor.prior) / (F.sum("expected") + factor.prior)
+            values = expected.groupBy(*factor.columns).agg(multiplier.alias("multiplier"))
+            fitted[factor] = keep(values) if factor in factors[index + 1 :] else materialize(values)
     return RateModel(base_rate, fitted)
