@@ -11,7 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from parcelscope import queries
-from parcelscope.jobs import cleaning, load, marts, merge, nightly, refresh, reports, sections
+from parcelscope.jobs import (
+    cleaning,
+    history,
+    impact,
+    load,
+    marts,
+    merge,
+    nightly,
+    refresh,
+    reports,
+    sections,
+)
 from parcelscope.session import build_session, local_session
 from parcelscope.sources import clustered, export, feeds, scan_files, views
 from parcelscope.sources.results import OutputFolder
@@ -22,7 +33,7 @@ from parcelscope.streaming.runner import Pace
 _MODULES = (
     queries,
     *(feeds, scan_files, export, clustered, views),
-    *(load, merge, refresh, cleaning, marts, reports, sections, nightly),
+    *(load, merge, refresh, history, cleaning, impact, marts, reports, sections, nightly),
     *(attempt_feed, stations, packages, routes),
 )
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.analyses.capacity import expansion, growth, overload, territories
+from parcelscope.analyses.capacity import backtest, expansion, growth, offers, overload, territories
 from parcelscope.analyses.drivers import leaderboards, tenure
 from parcelscope.analyses.failures import postal_codes, reasons, reattempts, remedies, timing
-from parcelscope.analyses.kpis import headline, punctuality
+from parcelscope.analyses.kpis import bridge, headline, punctuality
 from parcelscope.analyses.quality import consistency, constraints, operations
 from parcelscope.analyses.stations import rankings, routes, scorecard
 from parcelscope.models import (
@@ -101,6 +101,11 @@ def undelivered_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline.undelivered_rate(read_network(spark, data_dir))
 
 
+def weekly_success_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each week's change in first-attempt success by stations' rates and their mix."""
+    return bridge.weekly_success_bridge(read_network(spark, data_dir))
+
+
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on-time and undelivered rates per station, city and zone type, and overall."""
     return punctuality.kpi_rollup(read_network(spark, data_dir))
@@ -276,6 +281,11 @@ def capacity_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.capacity_status(read_network(spark, data_dir))
 
 
+def runway_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the capacity projection for every past week, against when each station filled up."""
+    return backtest.runway_backtest(read_network(spark, data_dir))
+
+
 def capacity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each station for several growth rates and horizons."""
     return growth.capacity_scenarios(read_network(spark, data_dir))
@@ -311,6 +321,12 @@ def expansion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return expansion.expansion_plan(read_network(spark, data_dir))
 
 
+def cheapest_expansion_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick for each station in the expansion plan the cheapest quote that covers its shortfall."""
+    quotes = offers.read_quotes(spark, data_dir)
+    return offers.cheapest_expansion_offers(read_network(spark, data_dir), quotes)
+
+
 def adjusted_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate drivers' own failure rates from the difficulty of their postal codes."""
     return driver_effects.adjusted_driver_effects(read_network(spark, data_dir))

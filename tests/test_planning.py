@@ -2,12 +2,17 @@
 
 from datetime import timedelta
 
+import pytest
+
 from parcelscope import read_network
 from parcelscope.analyses.capacity.expansion import expansion_plan
+from parcelscope.analyses.capacity.offers import QUOTE_SCHEMA, cheapest_expansion_offers
 from parcelscope.analyses.capacity.territories import rezoning_plan, service_territories
 from tests import brute_force
 from tests.awkward import awkward_network
-from tests.support import MONDAY, Sketch, database, rows
+from tests.support import MONDAY, Sketch, database, frame, rows
+
+ADVICE = ("station_id", "action", "weeks_until_capacity", "rezoned_per_day", "added_capacity")
 
 
 def add_station(sketch, capacity, volumes, serves, weeks_ago=0):
@@ -78,17 +83,62 @@ def test_volume_is_not_passed_on_through_a_full_station(spark):
 def test_expansion_takes_the_least_remedy_that_is_enough(spark):
     sketch = Sketch()
     relieved = add_station(sketch, 100, [110, 110], ["00001"])
-    add_station(sketch, 100, [80, 80], ["00001"])
+    add_station(sketch, 100, [70, 70], ["00001"])
     crowded = add_station(sketch, 100, [117, 117], ["00002"])
     add_station(sketch, 500, [10, 10], ["00002"], weeks_ago=8)
     swamped = add_station(sketch, 100, [180, 180], [])
     growing = add_station(sketch, 120, [100, 102], [])
-    plan = expansion_plan(sketch.network(spark))
-    columns = ("station_id", "action", "weeks_until_capacity", "rezoned_per_day", "added_capacity")
-    assert rows(plan, *columns) == [
-        (relieved, "rezone", 0, 10, 0),
+    assert rows(expansion_plan(sketch.network(spark)), *ADVICE) == [
+        (relieved, "rezone", 0, 20, 0),
         (crowded, "upgrade", 0, 0, 30),
         (swamped, "new_station", 0, 0, 100),
         # 101 a day at 2% a week is 129 after twelve weeks, which is 90% of 144.
         (growing, "upgrade", 8, 0, 24),
     ]
+
+
+def test_a_fast_grower_is_planned_for_at_its_measured_growth(spark):
+    sketch = Sketch()
+    add_station(sketch, 300, [100, 110, 121, 133, 146], [])
+    (advice,) = expansion_plan(sketch.network(spark)).collect()
+    assert advice.weekly_growth_pct == pytest.approx(10, abs=0.1)
+    # At 9.93% a week, the recent mean of 122 reaches 300 in the tenth week, and 380 in the twelfth.
+    assert (advice.weeks_until_capacity, advice.projected_daily) == (9, 380)
+    assert (advice.action, advice.added_capacity) == ("upgrade", 123)
+
+
+def test_one_target_holds_for_selection_for_neighbours_and_for_sizing(spark):
+    sketch = Sketch()
+    full = add_station(sketch, 100, [100, 100], ["00001"])
+    add_station(sketch, 100, [89, 89], ["00001"])
+    hot = add_station(sketch, 100, [91, 91], ["00002"])
+    add_station(sketch, 100, [90, 90], ["00002"])
+    plan = expansion_plan(sketch.network(spark))
+    assert rows(plan, *ADVICE) == [(full, "upgrade", 0, 1, 10), (hot, "upgrade", None, 0, 2)]
+
+
+def test_scarce_room_goes_to_the_station_that_it_saves_whatever_the_ids(spark):
+    sketch = Sketch()
+    for code, loads in (("00001", (100, 200, 80)), ("00002", (200, 100, 80))):
+        for load in loads:
+            add_station(sketch, 100, [load, load], [code])
+    plan = rows(expansion_plan(sketch.network(spark)), "current_daily", "action", "rezoned_per_day")
+    assert sorted(plan) == [(100, "rezone", 10)] * 2 + [(200, "new_station", 0)] * 2
+
+
+def test_the_cheapest_offer_must_be_possible_large_enough_and_priced(spark):
+    sketch = Sketch()
+    for load, serves in ((100, ["00001"]), (100, []), (100, []), (10, ["00001"])):
+        add_station(sketch, 100, [load, load], serves)
+    offers = [
+        *((1, "upgrade", 50, 1, 10), (1, "rezone", 0, 5, None), (1, "rezone", 0, 5, None)),
+        *((2, "rezone", 1, 1, None), (2, "upgrade", 1, 1, 9), (2, "Upgrade", 1, 1, 10)),
+        *((2, "upgrade", None, 1, 10), (2, "upgrade", 0, 0, 10), (2, "upgrade", 70, 3, 10)),
+        *((2, "new_station", 99, 0, None), (4, "upgrade", 1, 1, None)),
+    ]
+    quotes = frame(spark, QUOTE_SCHEMA, [(n, *offer) for n, offer in enumerate(offers, 1)])
+    assert sorted(rows(cheapest_expansion_offers(sketch.network(spark), quotes))) == [
+        (1, "S1", 10, "rezone", 2, "rezone", 50.0),
+        (2, "S2", 10, "upgrade", 10, "new_station", 99.0),
+        (3, "S3", 10, "upgrade", None, None, None),
+    ]
