@@ -12,28 +12,30 @@ from tests.support import STATEMENTS, Sketch, as_if_large, assert_agrees_with_sq
 NETWORKS = ("sample", "awkward", "empty")
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, samples, tmp_path_factory):
-    """Start all selected comparisons at once, since each alone leaves most cores idle."""
-    folders = {
-        "sample": str(samples / "sf0.01"),
-        "awkward": awkward_network().write(tmp_path_factory.mktemp("awkward")),
-        "empty": Sketch().write(tmp_path_factory.mktemp("empty")),
-    }
-
-    def compare(name, network):
+@pytest.fixture(scope="module", params=NETWORKS)
+def comparisons(request, spark, tmp_path_factory):
+    """Start a network's selected comparisons at once, since each alone leaves most cores idle."""
+    network = request.param
+    if network == "sample":
+        folder = str(request.getfixturevalue("samples") / "sf0.01")
+    else:
+        sketch = awkward_network() if network == "awkward" else Sketch()
+        folder = sketch.write(tmp_path_factory.mktemp(network))
+
+    def compare(name):
         session = spark.newSession()
         with as_if_large(session) if network == "awkward" else nullcontext():
-            result = commands()[name](session, folders[network])
-            assert_agrees_with_sql(result, name, folders[network], may_be_empty=network == "empty")
+            result = commands()[name](session, folder)
+            assert_agrees_with_sql(result, name, folder, may_be_empty=network == "empty")
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    items = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = (item.callspec.params for item in items)
+    names = [chosen["name"] for chosen in selected if chosen["comparisons"] == network]
     pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    yield {name: pool.submit(compare, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("network", NETWORKS)
-def test_query_agrees_with_its_statement(request, comparisons, name, network):
-    comparisons[request.node.name].result()
+def test_query_agrees_with_its_statement(comparisons, name):
+    comparisons[name].result()
