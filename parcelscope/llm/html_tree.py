@@ -48,6 +48,8 @@ _MAX_DEPTH = 128
 
 # A tag or comment that the end of the page cuts off is not text.
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# No character has so long a number, and Python refuses to convert thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _STYLE_SHEET = re.compile(r"<style\b([^<>]*)>([^<]*)", re.IGNORECASE)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
@@ -68,6 +70,7 @@ class Element:
 def parse(html: str) -> tuple[str, Element]:
     """The title of a page and the root of its displayed elements."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     builder = _TreeBuilder(_style_rules(html))
     # To a browser a marked section is a comment; some versions of the tokenizer would raise.
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))

@@ -56,6 +56,7 @@ LAYOUTS = {
         "<input value=a><input type=hidden value=x><select><option>y<option selected>b</select>",
         "a b",
     ),
+    "impossible characters": (f"&#xD800;&#{'9' * 5_000};", "\N{REPLACEMENT CHARACTER}" * 2),
     "cut off": ("a < b</td><![if x]><p>c<a href='", "a < b\n\nc"),
 }
 TAGS = "p div b a ul ol li table tr td caption pre h1 h2 br dl dd body".split()
