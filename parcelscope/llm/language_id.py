@@ -88,7 +88,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `docs` (`doc_id`, `text`, `lang`) that have a language and a letter.
 
-    The id only decides which rows are sampled. Repeated rows count as often as they occur, and the
+    The id only decides which rows are sampled. In the sample, copies of a text count once, and the
     model is the same however the rows are partitioned. Without rows it knows no language.
 
     Args:
@@ -101,8 +101,8 @@ def train_language_model(
     idf = _inverse_document_frequencies(labelled)
     sized = labelled.withColumn("n_bytes", F.octet_length("text"))
     with scratch(docs.sparkSession) as keep:
-        sample = keep(training_sample(sized, max_sample_bytes, max_languages))
-        # Copies of a text are all on one side, so that calibration sees only unseen texts.
+        sample = training_sample(sized, max_sample_bytes, max_languages)
+        sample = keep(sample.select("text", "label", "weight").distinct())
         is_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
         sides = sample.groupBy("label").agg(F.count_if(is_aside), F.count_if(~is_aside)).collect()
         languages = tuple(sorted(label for label, _, _ in sides))
@@ -143,7 +143,7 @@ def _mean_change(
     seed: int,
 ) -> np.ndarray:
     """Run one pass in every shard, and average the changes of the shards that met each feature."""
-    sharded = sample.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), shards))
+    sharded = sample.withColumn("shard", F.pmod(F.xxhash64("text", F.lit(seed)), shards))
     # Shards are hashed to partitions; with spare partitions, few have to share one.
     changes = sharded.repartition(3 * shards, "shard").groupBy("shard")
     changes = changes.applyInArrow(lambda shard: step(shard), "cell long, change double")
