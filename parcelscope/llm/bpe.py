@@ -100,7 +100,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteBpe:
-        """Read a `tokenizer.json` of the tokenizers library, on the driver.
+        """Read a `tokenizer.json` of the tokenizers library. Executors need no copy of it.
 
         Raises:
             ValueError: if it describes anything but plain byte-level BPE.
