@@ -5,6 +5,6 @@ same output folder, it continues from its checkpoint and neither loses nor doubl
 tables that it does not stream are taken as they are when it starts.
 
 Scans can be uploaded days late and must still count, so no job sets a watermark. State therefore
-lasts, and is kept on disk: in RocksDB, or in the job's own tables. Those are sorted, so that a batch
-reads only the pages around the keys that it names, however long the history is.
+lasts, and is kept on disk: in RocksDB, or in the job's own tables. Those are sorted, so that a
+batch reads only the pages around the keys that it names, however long the history is.
 """
