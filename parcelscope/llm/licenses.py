@@ -6,8 +6,12 @@ join on their terms. Inheritance is a join of directories with their ancestors.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +34,8 @@ _SENTENCE_END = r"\n|(?<=[.!?])[ \t]+"
 _MAX_GAP = 3
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _MAX_TEMPLATE_CHARACTERS = 10_000_000
+_POSTING = pa.struct({"template": pa.int32(), "license": pa.string(), "weight": pa.float64()})
+_INDEX = pa.schema({"term": pa.string(), "idf": pa.float64(), "postings": pa.list_(_POSTING)})
 
 
 def scan_licenses(
@@ -113,34 +119,31 @@ def _passages() -> Column:
     return F.array_except(F.transform(found, lambda text: F.btrim(text, F.lit("\n "))), F.lit([""]))
 
 
-def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
-    """The words and pairs of words of each `passage`, with 1 + log of their count as `tf`."""
+def _term_counts(passages: DataFrame) -> DataFrame:
+    """The words and pairs of words of each passage `key`, with 1 + log of their count as `tf`."""
     split = passages.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    terms = split.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = split.select("key", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    return terms.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """For each term of the templates, its `idf` and its `weight` in their unit vectors."""
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates of over {_MAX_TEMPLATE_CHARACTERS} characters are too many")
-    table = pa.table(
-        {
-            "template": pa.array(range(len(templates)), pa.int32()),
-            "license": pa.array([name for name, _ in templates], pa.string()),
-            "passage": pa.array([text for _, text in templates], pa.string()),
-        }
-    )
-    terms = _term_counts(spark.createDataFrame(table), "template", "license")
-    holders = F.count("*").over(Window.partitionBy("term"))
-    terms = terms.withColumn("idf", 1 + F.log(len(templates) / holders))
-    raw = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("template")))
-    weighted = terms.withColumn("weight", raw / norm).groupBy("term", "idf")
-    postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
-    return F.broadcast(weighted.agg(postings))
+    worded = (re.findall(_TERM, text.lower()) for _, text in templates)
+    counts = [Counter([*words, *map(" ".join, pairwise(words))]) for words in worded]
+    holders = Counter(term for own in counts for term in own)
+    idf = {term: 1 + math.log(len(templates) / n) for term, n in holders.items()}
+    postings = defaultdict(list)
+    for number, ((name, _), own) in enumerate(zip(templates, counts)):
+        vector = {term: (1 + math.log(n)) * idf[term] for term, n in own.items()}
+        norm = math.hypot(*vector.values())
+        for term, value in vector.items():
+            postings[term].append((number, name, value / norm))
+    index = [dict(term=term, idf=idf[term], postings=postings[term]) for term in idf]
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(index, _INDEX)))
 
 
 def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
@@ -148,7 +151,7 @@ def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float
 
     Terms that no template has, such as names and years, weigh as little as the commonest.
     """
-    terms = _term_counts(passages.repartition("key"), "key").join(index, "term", "left")
+    terms = _term_counts(passages.repartition("key")).join(index, "term", "left")
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norm = F.sqrt(F.sum(F.col("value") ** 2).over(Window.partitionBy("key")))
     products = terms.withColumn("norm", norm).select("key", "norm", "value", F.inline("postings"))
