@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from parcelscope.functions.numbers import as_column
-from parcelscope.llm.arrays import Ragged, list_offsets, offsets_of, ranges, run_offsets
+from parcelscope.llm.arrays import Ragged, list_offsets, offsets_of, ranges, run_offsets, struct_of
 from parcelscope.llm.tasks import SLICE_BYTES, array_function, cuts, map_texts
 from parcelscope.llm.texts import classify, code_points, utf8_bytes
 
@@ -42,6 +42,16 @@ def encode(text: Column | str, tokenizer: ByteBpe) -> Column:
     )
 
 
+def encode_checked(text: Column | str, tokenizer: ByteBpe) -> Column:
+    """A text's `ids` and whether it `round_trips` through them, in a single Python worker."""
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(texts).to_lists()
+        return struct_of(ids=ids, round_trips=pc.equal(tokenizer.decode(ids), texts))
+
+    return map_texts(both_ways, text, "ids array<int>, round_trips boolean", _ENCODING_SLICE_BYTES)
+
+
 def token_count(text: Column | str, tokenizer: ByteBpe) -> Column:
     """The size of `encode(text)`, without sending the ids back from Python."""
     return map_texts(

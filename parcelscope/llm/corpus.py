@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.llm.bpe import ByteBpe
 from parcelscope.llm.language_id import LanguageModel, train_language_model
 from parcelscope.llm.selection import is_held_out
+from parcelscope.llm.tasks import use_small_batches
 from parcelscope.llm.toxicity import ToxicityModel, train_toxicity_model
 from parcelscope.sources.tables import InputError
 
@@ -22,7 +23,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of a corpus folder."""
+    """One of the tables of a corpus folder. The session is set to `use_small_batches`."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import as_column
@@ -18,6 +18,18 @@ from parcelscope.llm.arrays import offsets_of, run_offsets
 SLICE_BYTES = 1 << 18
 # What a row counts for beyond its content, which bounds the rows of a slice too.
 ROW_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand Python a few megabytes at a time, unless it has a limit of its own.
+
+    By default a batch of texts is tens of megabytes. The JVM and every Python worker each hold
+    several copies of it outside the heap, and keep that memory for later tasks.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def as_text(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.arrays import Ragged, SpanHasher, mix
 from parcelscope.llm.bloom import build_bloom_filter
 from parcelscope.llm.selection import is_held_out, training_sample
-from parcelscope.llm.tasks import map_groups, map_texts, slices
+from parcelscope.llm.tasks import array_function, map_groups, map_texts, slices, use_small_batches
 from parcelscope.llm.texts import Words, code_points
 from tests.support import configured, frame, rows
 
@@ -52,6 +52,17 @@ def test_tasks_see_null_as_empty_and_never_see_invalid_bytes(spark):
     assert rows(raw.select(map_texts(lambda texts: texts, "text", "string"))) == [("",), ("a�b",)]
 
 
+def test_small_batches_bound_what_a_worker_holds_but_yield_to_the_users_own_limit(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_batches(session)
+    texts = session.range(2_000, numPartitions=1).select(F.rpad("id", 10_000, "x").alias("text"))
+    held = array_function(lambda batch: pa.repeat(batch.nbytes, len(batch)), "long")
+    assert texts.agg(F.max(held("text"))).first()[0] < 5 << 20
+    session.conf.set(setting, "99m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "99m"
+
+
 def test_groups_arrive_whole_across_arrow_batches(spark):
     def sizes(batch, offsets):
         return pa.record_batch({"key": batch["key"].take(offsets[:-1]), "n": np.diff(offsets)})
