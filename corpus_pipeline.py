@@ -25,7 +25,7 @@ from parcelscope.llm.decontamination import drop_contaminated
 from parcelscope.llm.language_id import keep_identified
 from parcelscope.llm.minhash import MinHash
 from parcelscope.llm.near_duplicates import drop_near_duplicates
-from parcelscope.llm.tasks import as_text, computed_once
+from parcelscope.llm.tasks import use_small_batches
 from parcelscope.llm.toxicity import drop_toxic
 from parcelscope.sources.results import OutputFolder
 
@@ -42,6 +42,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of copies. Wordless texts stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold_pct=80))
 
 
@@ -52,13 +53,13 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row's text, a null one as empty, and note whether it decodes to itself."""
-    tokenizer = load_tokenizer()
-    token_ids = computed_once(bpe.encode("text", tokenizer)).alias("token_ids")
-    return docs.select("doc_id", "text", token_ids).select(
+    use_small_batches(spark)
+    encoded = bpe.encode_checked("text", load_tokenizer())
+    return docs.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids", tokenizer) == as_text("text")).alias("round_trips"),
+        encoded["ids"].alias("token_ids"),
+        F.size(encoded["ids"]).cast("long").alias("n_tokens"),
+        encoded["round_trips"].alias("round_trips"),
     )
 
 
