@@ -81,15 +81,15 @@ class Paths:
     """What is known about the augmenting paths of all blocks together.
 
     Attributes:
-        open_nodes: Every `node` that lies on one.
-        steps: For each of those, the arc that leads it towards the best end that it can reach.
-        starts: The senders that have an `amount` left.
+        open_nodes: Every `node` on the best path of a start, or of an end, that has one.
+        steps: For each node, the arc that leads it towards the best end that it can reach.
+        senders: For each `node` on a start's path, the `id` of the first such start.
         ends: The members that can take an `amount`, or give it up.
     """
 
     open_nodes: DataFrame
     steps: DataFrame
-    starts: DataFrame
+    senders: DataFrame
     ends: DataFrame
 
 
@@ -99,7 +99,7 @@ def node(kind: str) -> Column:
 
 
 def find_paths(links: DataFrame, keep: Keep) -> Paths:
-    """Label each node with the earliest rank that can reach it and the latest that it can reach."""
+    """Trace the way from each start to the latest end, and to each end from the earliest start."""
     sends, used = F.col("balance") > 0, F.col("used")
     members = links.groupBy("member", "balance").agg(F.sum("flow").alias("used"))
     members = members.withColumn("left", F.abs("balance") - used)
@@ -112,16 +112,13 @@ def find_paths(links: DataFrame, keep: Keep) -> Paths:
     starts, ends = (keep(rows.toDF(*columns).where("amount > 0")) for rows in (starts, ends))
 
     arcs = _residual_arcs(links)
-    ahead, behind = run_concurrently(
+    (steps, senders), (_, takers) = run_concurrently(
         links.sparkSession,
-        lambda: _least_reachable(arcs, ends, keep),
-        lambda: _least_reachable(_reversed(arcs), starts, keep),
+        lambda: _best_paths(arcs, starts, ends, keep),
+        lambda: _best_paths(_reversed(arcs), ends, starts, keep),
     )
-    latest = F.struct(*(F.bitwise_not(name).alias(name) for name in ("rank", "id")))
-    earliest = behind.select("node", F.struct("rank", "id").alias("earliest"))
-    open_nodes = keep(ahead.join(earliest, "node").where(F.col("earliest") < latest))
-    chosen = open_nodes.select("node", "next").toDF("tail", "head")
-    return Paths(open_nodes.select("node"), arcs.join(chosen, ["tail", "head"]), starts, ends)
+    open_nodes = senders.select("node").union(takers.select("node")).distinct()
+    return Paths(keep(open_nodes), steps, senders, ends)
 
 
 def augment_paths(links: DataFrame, paths: Paths, keep: Keep) -> DataFrame:
@@ -129,12 +126,11 @@ def augment_paths(links: DataFrame, paths: Paths, keep: Keep) -> DataFrame:
 
     The steps form trees, and only their roots count as ends, so the paths have no node in common.
     """
-    steps = keep(paths.steps)
-    senders = _least_reachable(_reversed(steps), paths.starts, keep)
+    steps, senders = paths.steps, paths.senders
     roots = paths.ends.join(steps.select(F.col("tail").alias("node")), "node", "left_anti")
-    arrived = roots.toDF("node", "end_rank", "end", "room").join(senders, "node")
-    gains = F.array("rank", "id") < F.array(F.bitwise_not("end_rank"), F.bitwise_not("end"))
-    chosen = arrived.where(gains).join(paths.starts.select("id", "amount"), "id")
+    arrived = roots.selectExpr("node", "amount AS room").join(senders, "node")
+    left = (F.max("balance") - F.sum("flow")).alias("amount")
+    chosen = arrived.join(links.groupBy(F.col("member").alias("id")).agg(left), "id")
     chosen = chosen.select("id", F.least("room", "amount").alias("most"))
 
     taken = steps.join(senders.select(F.col("node").alias("tail"), "id"), "tail")
@@ -162,6 +158,20 @@ def _reversed(arcs: DataFrame) -> DataFrame:
     return arcs.select("block", F.col("head").alias("tail"), F.col("tail").alias("head"))
 
 
+def _best_paths(
+    arcs: DataFrame, origins: DataFrame, goals: DataFrame, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Each node's arc towards its best goal, and the nodes on the way of an origin that gains."""
+    labels = _least_reachable(arcs, goals, keep)
+    steps = arcs.join(labels.selectExpr("node AS tail", "next AS head"), ["tail", "head"])
+    best = labels.selectExpr("node", "array(~rank, ~id) AS best")
+    gaining = keep(origins.join(best, "node").where("array(rank, id) < best"))
+    if gaining.isEmpty():
+        return steps, gaining
+    steps = keep(steps)
+    return steps, _least_reachable(_reversed(steps), gaining, keep)
+
+
 def _least_reachable(arcs: DataFrame, goals: DataFrame, keep: Keep) -> DataFrame:
     """For each `node`, the least (`rank`, `id`) of the goals it reaches, and its `next` node.
 

@@ -114,7 +114,7 @@ def _augment_blocks(
 
 
 def _with_open_flag(links: DataFrame, open_nodes: DataFrame) -> DataFrame:
-    """Add whether both ends of a link lie on augmenting paths, as `is_open`."""
+    """Add whether both ends of a link lie on the paths that were found, as `is_open`."""
     flagged, known = links.withColumn("is_open", F.lit(True)), open_nodes.selectExpr("*", "1 AS on")
     for end, other in (("member", "pool"), ("pool", "member")):
         met = lookup(flagged.withColumn("node", node(end)), known, ["node"], other, "left")
