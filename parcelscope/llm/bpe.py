@@ -35,7 +35,8 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 def encode(text: Column | str, tokenizer: ByteBpe) -> Column:
     """The token ids of a whole text; none for a null or empty one.
 
-    The string of a special token, wherever it occurs, becomes that token.
+    The string of a special token, wherever it occurs, becomes that token. Of overlapping pairs with
+    the same rank the leftmost merges. Nothing is truncated, and repeated rows encode alike.
     """
     return map_texts(
         lambda texts: tokenizer.encode(texts).to_lists(), text, "array<int>", _ENCODING_SLICE_BYTES

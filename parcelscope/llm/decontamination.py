@@ -35,6 +35,7 @@ def benchmark_overlap(
     0; the ascending `item_ids` that occur; and `contaminated`, whether any and at least
     `min_hit_pct` percent of the words are hit. A null text has no words. Items with the same id
     are listed once, and items without an id hit but are not listed. Without items nothing is hit.
+    Texts of any length are read whole, and other columns are ignored.
     """
     with scratch(docs.sparkSession) as keep:
         winnowed = map_texts(winnower.item_anchors, "text", WINNOWED_TYPE)

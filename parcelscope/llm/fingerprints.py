@@ -22,7 +22,8 @@ _LEAVES_AT_ONCE = 1 << 15
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text: its `root` in hex, `sections`, `paragraphs` and `sentences`.
 
-    A null text has the tree of the empty text, which is a root alone.
+    A null text has the tree of the empty text, which is a root alone. A tree covers its text
+    however long that is and depends on nothing else, so repeated rows have the same one.
     """
     return map_texts(build_trees, text, TREE_TYPE)
 

@@ -20,7 +20,8 @@ def rendered(html: Column | str) -> Column:
     Blocks are lines, paragraphs and headings stand between empty lines, list items have markers
     and are indented, table cells line up in columns, and preformatted text is unchanged. Scripts,
     comments and whatever attributes or simple style rules hide are left out. Malformed and
-    cut-off markup is read as a browser would, as far as it goes.
+    cut-off markup is read as a browser would, as far as it goes. No page is too long, and
+    repeated rows render alike.
     """
     return map_texts(_render_all, html, "title string, text string")
 

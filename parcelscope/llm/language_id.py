@@ -61,7 +61,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """The likeliest `lang` of a whole text and its probability, `score`, as a struct.
 
     Of equally likely languages the alphabetically first wins. A text that is null or has no
-    letter is 'und' with score 0, and so is every text if the model has learned no language.
+    letter is 'und' with score 0, and so is every text if the model has learned no language. All of
+    a long text counts and nothing but the text does, so repeated rows get the same answer.
     """
     return map_texts(model.predict, text, "lang string, score double")
 

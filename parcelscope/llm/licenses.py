@@ -52,7 +52,7 @@ def scan_licenses(
     Among several matches the one with the most matching text wins, then the first by name; a bare
     reservation of rights yields to any licence. Paths use '/', and empty and '.' steps are ignored.
     A null text has no notice, and a null path neither inherits nor passes on. Repeated rows each
-    get their row.
+    get their row, an empty table gives none, and other columns are ignored.
 
     Args:
         templates: Pairs of a licence's name and one of its wordings.

@@ -34,7 +34,8 @@ def archive_pages(
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least
     `min_revisit_bytes`, that of the largest id is stored as the response, and the others revisit
     it. Rows that are equal in all three columns are one page. A null id counts as the smallest,
-    and a null url is written as 'about:blank'. An empty table gives no archive.
+    and a null url is written as 'about:blank'. A long payload is just more chunks, an empty table
+    gives no archive, and other columns are ignored.
     """
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))

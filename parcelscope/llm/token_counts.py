@@ -22,7 +22,7 @@ def length_histogram(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """One row for each number of tokens, `n_tokens`, that a whole `text` of `docs` has.
 
     A null or empty text has length 0, repeated rows count each time, and an empty table gives no
-    rows. The other columns are:
+    rows. No other column of `docs` is read. Beside each length stand:
 
     - `documents`: how many have exactly this length.
     - `documents_at_least`, `tokens_at_least`: how many have at least this length, and their tokens.

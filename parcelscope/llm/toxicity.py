@@ -65,8 +65,9 @@ def toxicity_of(text: Column | str, model: ToxicityModel, threshold: float = 0.5
     """The probability that a whole text is toxic, `score`, and its `offending` sentences.
 
     Those are the ones that reach `threshold`, or the worst if only the text as a whole does. Each
-    has a `score`, and a `start` and an `end` in code points from 0. A text that is null or has no
-    word scores 0.
+    has a `score`, and a `start` and an `end` in code points from 0; equally bad ones are all named.
+    A text that is null or has no word scores 0. Every sentence counts however long the text is, and
+    nothing but the text does, so repeated rows score alike.
     """
     return map_texts(partial(model.score, threshold), text, _SCORE_TYPE)
 

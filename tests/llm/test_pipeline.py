@@ -1,8 +1,9 @@
-"""Every stage must drop what was planted for it, and nothing else."""
+"""Every stage must drop what was planted for it and nothing else, and survive an empty corpus."""
 
 import pytest
 
 import corpus_pipeline
+from parcelscope.llm import queries
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, rows
 
@@ -15,6 +16,7 @@ def write_corpus(spark, folder, documents, labels, benchmark):
         "documents": frame(spark, "doc_id long, text string, lang string", documents),
         "labels": frame(spark, "doc_id long, toxic int", labels),
         "benchmark": frame(spark, "item_id long, text string", benchmark),
+        "pages": frame(spark, "page_id long, url string, html string", []),
     }
     for name, table in tables.items():
         with_clashing_columns(table).write.parquet(str(folder / f"{name}.parquet"))
@@ -51,3 +53,16 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path, library_tokenizer):
 def test_an_empty_corpus_passes_through(spark, tmp_path, stage):
     folder = write_corpus(spark, tmp_path, [], [], [])
     assert rows(stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)) == []
+
+
+@pytest.mark.parametrize("documents", [[], [(1, None, None)]], ids=["no rows", "only nulls"])
+def test_every_query_has_a_row_per_document_of_a_corpus_without_text(spark, tmp_path, documents):
+    folder = write_corpus(spark, tmp_path, documents, [(1, None)], [(None, None)])
+    per_document = (
+        *(queries.near_duplicate_groups, queries.toxicity_scores, queries.document_languages),
+        *(queries.token_length_histogram, queries.token_round_trip),
+        queries.benchmark_contamination,
+    )
+    assert [len(rows(query(spark, folder))) for query in per_document] == [len(documents)] * 6
+    assert rows(queries.page_texts(spark, folder)) == []
+    assert rows(queries.archived_pages(spark, folder)) == []
