@@ -102,14 +102,14 @@ def find_paths(links: DataFrame, keep: Keep) -> Paths:
     """Trace the way from each start to the latest end, and to each end from the earliest start."""
     sends, used = F.col("balance") > 0, F.col("used")
     members = links.groupBy("member", "balance").agg(F.sum("flow").alias("used"))
-    members = members.withColumn("left", F.abs("balance") - used)
+    members = keep(members.withColumn("left", F.abs("balance") - used))
     rank = F.when(sends, F.col("balance")).otherwise(_UNLIMITED)
     columns = ("node", "rank", "id", "amount")
     starts = members.where(sends).select(node("member"), rank, "member", "left")
     # The ends' labels are inverted, so that for them too the least is the best.
     inverted = (F.bitwise_not(rank), F.bitwise_not("member"))
     ends = members.select(node("member"), *inverted, F.when(sends, used).otherwise(F.col("left")))
-    starts, ends = (keep(rows.toDF(*columns).where("amount > 0")) for rows in (starts, ends))
+    starts, ends = (rows.toDF(*columns).where("amount > 0") for rows in (starts, ends))
 
     arcs = _residual_arcs(links)
     (steps, senders), (_, takers) = run_concurrently(

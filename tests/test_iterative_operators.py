@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from parcelscope.operators import effects
 from parcelscope.operators.components import linked_groups
 from parcelscope.operators.effects import adjusted_effects
 from parcelscope.operators.flow import augment_block
@@ -86,6 +87,19 @@ def test_a_path_longer_than_any_block_is_augmented(spark):
     assert rows(max_transfers(data, "m", "p", "b", block_links=1)) == [(2, 3, 3)]
 
 
+def test_even_a_small_regression_is_solved_in_several_blocks(spark, monkeypatch):
+    blocks, dots = set(), effects._dots
+
+    def noting(state):
+        blocks.update(rows(state.select("block").distinct()))
+        return dots(state)
+
+    monkeypatch.setattr(effects, "_dots", noting)
+    cells = spark.range(40).selectExpr("id AS subject", "id AS context", "1L AS n", "1.0D AS total")
+    assert rows(adjusted_effects(cells, penalty=2), "effect") == [(pytest.approx(0.25),)] * 40
+    assert len(blocks) == effects.MIN_BLOCKS
+
+
 @pytest.mark.parametrize("block_cells", [1_000, 10], ids=["the fewest blocks", "more blocks"])
 def test_effects_equal_a_dense_ridge_regression(spark, block_cells):
     pick = random.Random(0)
@@ -96,6 +110,6 @@ def test_effects_equal_a_dense_ridge_regression(spark, block_cells):
     }
     data = [(*cell, len(values), sum(values)) for cell, values in cells.items()]
     data = frame(spark, "subject long, context string, n long, total double", data)
-    effects = dict(rows(adjusted_effects(data, 20, tolerance=1e-8, block_cells=block_cells)))
+    found = dict(rows(adjusted_effects(data, 20, tolerance=1e-8, block_cells=block_cells)))
     observations = [(*cell, value) for cell, values in cells.items() for value in values]
-    assert effects == pytest.approx(brute_force.ridge_effects(observations, 20), abs=1e-8)
+    assert found == pytest.approx(brute_force.ridge_effects(observations, 20), abs=1e-8)

@@ -107,6 +107,14 @@ def test_a_fast_grower_is_planned_for_at_its_measured_growth(spark):
     assert (advice.action, advice.added_capacity) == ("upgrade", 123)
 
 
+def test_a_projection_beyond_all_numbers_still_gives_advice(spark):
+    sketch = Sketch()
+    add_station(sketch, 0, [1, 400], ["00001"])
+    add_station(sketch, 100, [1, 1], ["00001"])
+    plan = expansion_plan(sketch.network(spark))
+    assert rows(plan, "station_id", "action", "rezoned_per_day") == [(1, "new_station", 89)]
+
+
 def test_one_target_holds_for_selection_for_neighbours_and_for_sizing(spark):
     sketch = Sketch()
     full = add_station(sketch, 100, [100, 100], ["00001"])
