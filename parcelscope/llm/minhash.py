@@ -131,5 +131,8 @@ class MinHash:
             incidence = np.zeros((len(sets), len(columns)), np.float32)
             incidence[columns.values, columns.owners()] = 1
             common += (incidence @ incidence.T).astype(np.int64)
-        unions = sets.lengths[:, None] + sets.lengths - common
-        return 100 * common >= self.threshold_pct * unions
+        return self.reaches(common, sets.lengths[:, None], sets.lengths)
+
+    def reaches(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of two sizes with so many shingles in common are linked."""
+        return 100 * common >= self.threshold_pct * (size + other_size - common)

@@ -1,13 +1,15 @@
 """Groups of near copies, by MinHash banding, verification and connected components.
 
 1. Every text is reduced to a signature, and documents with equal sets to their first.
-2. Each band of a signature names a bucket. Buckets are cut into blocks of bounded size.
-3. Within a block, signatures are compared, then the whole sets of the documents that remain.
-   What leaves the task is one link per document at most, never the pairs.
+2. Each band of a signature names a bucket. In a bucket that fits one block, signatures are
+   compared, then the whole sets of the documents that remain. What leaves the task is one link per
+   document at most, never the pairs.
+3. Fuller buckets that revolve around the same document, their hub, form a crowd. A crowd is cut
+   into blocks, each of which is compared in the same way, together with the hub.
 4. Large-star and small-star turn the links into components.
-5. A bucket of several blocks is not yet exhausted. Documents that share too few shingles with
-   other components are ruled out exactly, and the blocks of the rest meet two by two, leaving out
-   the meetings within the bucket's largest component.
+5. The crowds are not yet exhausted. Documents that share too few shingles with other components
+   are ruled out exactly, and the blocks of the rest meet two by two, leaving out the meetings
+   within the crowd's largest component.
 
 So no candidate is dropped however full a bucket is, yet the two common causes of a full bucket,
 countless copies of one text and one passage in countless texts, cost only linear work. What remains
@@ -36,7 +38,9 @@ from parcelscope.workspace import Keep, materialize, scratch
 # A document takes one place in a block for every so many of its shingles.
 _SHINGLES_PER_PLACE = 2000
 _PAIRS_AT_ONCE = 1 << 14
-_TILE = ("bucket", "tile")
+# The `group` is a bucket, whose only tile has this number, or a crowd, whose tiles count from 0.
+_WHOLE_BUCKET = -1
+_TILE = ("group", "tile")
 _SEAT = (*_TILE, "doc_id", "component")
 
 
@@ -65,13 +69,13 @@ def near_duplicates(
         involved = keep(members.select("doc_id").distinct())
         details = with_ids(texts, involved).join(with_ids(sets, involved), ["doc_id", "text_hash"])
         linker = _Linker(minhash, block_places, keep(details.dropDuplicates(["doc_id"])), keep)
-        components = connected_components(copies.union(linker.within_blocks(members)), keep)
-        crowded = members.where("blocks > 1")
-        if crowded.count():
-            further = linker.across_blocks(crowded, components)
-            components = connected_components(components.union(further), keep)
+        links = copies.union(linker.within_buckets(members.where("blocks = 1")))
+        if (crowded := members.where("blocks > 1")).count():
+            crowds = keep(_crowds(crowded, keep))
+            so_far = connected_components(links.union(linker.within_blocks(crowds)), keep)
+            links = so_far.union(linker.across_blocks(crowds, so_far))
 
-        grouped = _with_component(sketches, components)
+        grouped = _with_component(sketches, connected_components(links, keep))
         return materialize(
             grouped.select(
                 "doc_id",
@@ -121,7 +125,20 @@ def _bucket_members(sets: DataFrame, block_places: int, keep: Keep) -> DataFrame
     bands = sets.select("doc_id", places, F.explode("signature").alias("bucket"))
     blocks = F.ceil(F.sum("places") / block_places).alias("blocks")
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
-    return lookup(bands.drop("places"), keep(shared), ["bucket"], spread_by="doc_id")
+    return lookup(bands, keep(shared), ["bucket"], spread_by="doc_id")
+
+
+def _crowds(crowded: DataFrame, keep: Keep) -> DataFrame:
+    """The documents of each crowd, which is named as `group` by its hub, with the hub's `reach`.
+
+    Variants of a text fill a bucket in every band. The original is in the most of those, so it is
+    the hub of them all, and the variants meet once instead of once in each band.
+    """
+    reach = crowded.groupBy("doc_id").agg(F.sum("blocks"), F.collect_list("bucket"))
+    reach = reach.toDF("group", "reach", "buckets").withColumn("bucket", F.explode("buckets"))
+    hubs = keep(reach.groupBy("bucket").agg(F.max(F.struct("reach", "group")).alias("hub")))
+    met = lookup(crowded, hubs, ["bucket"], spread_by="doc_id")
+    return met.select("hub.*", "doc_id", "places").distinct()
 
 
 def _places(block_places: int) -> Column:
@@ -131,7 +148,7 @@ def _places(block_places: int) -> Column:
 
 
 def _block(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("group", "doc_id"), blocks)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -152,37 +169,37 @@ class _Linker:
     details: DataFrame
     keep: Keep
 
-    def within_blocks(self, members: DataFrame) -> DataFrame:
-        """The links inside each block.
+    def within_buckets(self, members: DataFrame) -> DataFrame:
+        """All links inside buckets that fit one block."""
+        seats = members.withColumnRenamed("bucket", "group")
+        return self._first_links(seats.withColumn("tile", F.lit(_WHOLE_BUCKET).cast("long")))
 
-        Variants of a text are often close to the original but not to one another. The original
-        shares the most buckets with them, so that document is seated in every block.
+    def within_blocks(self, crowds: DataFrame) -> DataFrame:
+        """The links that one seat for each document finds: in a block of its largest crowd.
+
+        Variants are often close to the original but not to one another, so the hub is in every one.
         """
-        reach = members.where("blocks > 1").groupBy("doc_id")
-        reach = reach.agg(
-            F.sum("blocks").alias("reach"), F.collect_list(F.struct("bucket", "blocks")).alias("in")
-        )
-        hubs = reach.select("doc_id", "reach", F.inline("in")).groupBy("bucket", "blocks")
-        hubs = hubs.agg(F.max_by("doc_id", F.struct("reach", "doc_id")).alias("doc_id"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        seats = members.withColumn("tile", _block("blocks"))
-        seats = seats.unionByName(hubs.withColumn("tile", every_block))
-        return self._links(seats.withColumn("component", F.col("doc_id")))
-
-    def across_blocks(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
-        """All links between different components within the buckets that have several blocks."""
-        suspects = self.details.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+        largest = F.max_by("group", F.struct("reach", "group")).alias("group")
+        members = self.keep(crowds.groupBy("doc_id", "places").agg(largest))
+        sizes = members.groupBy("group").agg(self._blocks(F.sum("places")).alias("blocks"))
+        seats = lookup(members, sizes, ["group"], spread_by="doc_id")
+        seats = seats.select("group", "doc_id", _block("blocks").alias("tile"))
+        hubs = sizes.select("group", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return self._first_links(seats.union(hubs))
+
+    def across_blocks(self, crowds: DataFrame, components: DataFrame) -> DataFrame:
+        """All links between different components within the crowds."""
+        suspects = self.details.join(crowds.select("doc_id").distinct(), "doc_id", "left_semi")
         hopeful = self._sharing_enough(self.keep(_with_component(suspects, components)))
-        places = _places(self.block_places).alias("places")
-        members = self.keep(crowded.join(hopeful.select("doc_id", "component", places), "doc_id"))
+        members = self.keep(crowds.join(hopeful.select("doc_id", "component", "shared"), "doc_id"))
 
-        sizes = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
-        layout = sizes.groupBy("bucket").agg(
+        sizes = members.groupBy("group", "component").agg(F.sum("places").alias("places"))
+        layout = sizes.groupBy("group").agg(
             F.max_by("component", F.struct("places", "component")).alias("main"),
-            F.ceil(F.max("places") / self.block_places).alias("main_blocks"),
-            F.ceil((F.sum("places") - F.max("places")) / self.block_places).alias("stray_blocks"),
+            self._blocks(F.max("places")).alias("main_blocks"),
+            self._blocks(F.sum("places") - F.max("places")).alias("stray_blocks"),
         )
-        members = lookup(members, layout.where("stray_blocks > 0"), ["bucket"], spread_by="doc_id")
+        members = lookup(members, layout.where("stray_blocks > 0"), ["group"], spread_by="doc_id")
         # The strays' blocks are numbered first. They meet every block; the others meet only them.
         strays, is_main = F.col("stray_blocks"), F.col("component") == F.col("main")
         own = F.when(is_main, strays + _block("main_blocks")).otherwise(_block(strays))
@@ -191,22 +208,30 @@ class _Linker:
         tile = F.greatest(own, "partner") * strays + F.least(own, "partner")
         return self._links(seats.withColumn("tile", tile))
 
+    def _blocks(self, places: Column) -> Column:
+        return F.ceil(places / self.block_places)
+
     def _sharing_enough(self, suspects: DataFrame) -> DataFrame:
-        """Rule out documents whose whole component shares too few shingles with all the others."""
+        """Rule out documents whose whole component has too few shingles `shared` with others."""
         shingles = map_texts(partial(_shingle_lists, self.minhash), "text", "array<long>")
         held = suspects.select("component", F.explode(shingles).alias("shingle")).distinct()
         holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*"))
         private = holders.toDF("shingle", "component", "holders").where("holders = 1")
         signed = held.select("component", F.lit(1).alias("n"))
         signed = signed.union(private.select("component", F.lit(-1)))
-        shared = signed.groupBy("component").agg(F.sum("n").alias("shared"))
+        shared = self.keep(signed.groupBy("component").agg(F.sum("n").alias("shared")))
         met = lookup(suspects, shared, ["component"], spread_by="doc_id")
         return met.where(100 * F.col("shared") >= self.minhash.threshold_pct * F.col("n_shingles"))
 
+    def _first_links(self, seats: DataFrame) -> DataFrame:
+        unknown = {"component": F.col("doc_id"), "shared": F.lit(None).cast("long")}
+        return self._links(seats.withColumns(unknown))
+
     def _links(self, seats: DataFrame) -> DataFrame:
         """Verify signatures, and fetch texts only for the seats that this leaves."""
         signatures = self.details.select("doc_id", "n_shingles", "signature")
-        seats = seats.select(*_SEAT).join(signatures, "doc_id")
+        seats = seats.select(*_SEAT, "shared").join(signatures, "doc_id")
+        seats = seats.withColumn("shared", F.least("shared", "n_shingles"))
         seat_type = ", ".join(f"{name} long" for name in _SEAT)
         seats = map_groups(seats, _TILE, partial(_verify_signatures, self.minhash), seat_type)
         seats = seats.join(self.details.select("doc_id", "text"), "doc_id")
@@ -222,10 +247,10 @@ def _verify_signatures(
 ) -> pa.RecordBatch:
     """Keep the seats that have a likely partner from another component at their tile.
 
-    Two documents may share many buckets. They count as partners only in the first of those.
+    Two documents may share many buckets. Outside crowds, they are partners only in the first.
     """
-    buckets, components, sizes = (
-        seats[name].to_numpy() for name in ("bucket", "component", "n_shingles")
+    groups, numbers, components, sizes, shared = (
+        seats[name].to_numpy() for name in (*_TILE, "component", "n_shingles", "shared")
     )
     keys = Ragged.of_lists(seats["signature"]).values.reshape(len(seats), -1)
     minima, required = minhash.minima_bytes(keys), minhash.required_agreements
@@ -235,11 +260,12 @@ def _verify_signatures(
     for first, stop in cuts(later, _PAIRS_AT_ONCE):
         a = np.repeat(rows[first:stop], later[first:stop])
         b = ranges(rows[first:stop] + 1, later[first:stop])
-        smaller, larger = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
         undecided = (components[a] != components[b]) & ~(partnered[a] & partnered[b])
-        undecided &= 100 * smaller >= minhash.threshold_pct * larger
         a, b = a[undecided], b[undecided]
-        meet_here = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == buckets[a]
+        possible = minhash.reaches(np.minimum(shared[a], shared[b]), sizes[a], sizes[b])
+        a, b = a[possible], b[possible]
+        first_shared = keys[a, (keys[a] == keys[b]).argmax(axis=1)]
+        meet_here = (numbers[a] != _WHOLE_BUCKET) | (first_shared == groups[a])
         a, b = a[meet_here], b[meet_here]
         alike = np.count_nonzero(minima[a] == minima[b], axis=1) >= required
         partnered[a[alike]] = partnered[b[alike]] = True
