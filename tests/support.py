@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import parcelscope
@@ -245,5 +246,7 @@ def rows_moved(spark):
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
