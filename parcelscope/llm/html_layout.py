@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Container
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from parcelscope.llm.html_tree import CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element
 
@@ -16,6 +17,20 @@ _INDENT = "  "
 _LABELLED_INPUTS = frozenset("button email number reset search submit tel text url".split())
 _SPACES = re.compile(r"  +")
 _LEADING_NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
+# The `type` of an ordered list that each list style stands for, and the Roman numerals.
+_LIST_TYPES = {
+    "decimal": "1",
+    "lower-alpha": "a",
+    "lower-latin": "a",
+    "upper-alpha": "A",
+    "upper-latin": "A",
+    "lower-roman": "i",
+    "upper-roman": "I",
+}
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+_MAX_ROMAN = 3999
+_BULLETS = ("circle", "disc", "square")
+_KEEPING_SPACES = ("break-spaces", "pre", "pre-wrap")
 _COLUMN_GAP = 2
 # Cells are aligned within these widths. Beyond them text runs on, so that padding stays bounded.
 _MAX_COLUMN_WIDTH = 80
@@ -33,6 +48,41 @@ def _lines_of(element: Element) -> list[str]:
     return page.finish()
 
 
+class _Markers:
+    """Counts the items of one list, and spells the marker of each."""
+
+    def __init__(self, holder: Element) -> None:
+        is_reversed = holder.tag == "ol" and "reversed" in holder.attributes
+        self._holder = holder
+        self._step = -1 if is_reversed else 1
+        self._next = _number(holder, "start", len(_children(holder, {"li"})) if is_reversed else 1)
+
+    def mark(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        style = item.list_style or self._holder.list_style
+        if style == "none":
+            return ""
+        if style in _BULLETS or (self._holder.tag != "ol" and style not in _LIST_TYPES):
+            return "- "
+        stated = item.attributes.get("type") or self._holder.attributes.get("type")
+        return f"{_numeral(number, _LIST_TYPES.get(style) or stated or '1')}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals, if that is asked and possible, or else in digits."""
+    spelled, rest = "", number
+    if kind in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, len(ascii_lowercase))
+            spelled = ascii_lowercase[letter] + spelled
+    elif kind in ("i", "I") and 0 < number <= _MAX_ROMAN:
+        for sign, value in _ROMAN.items():
+            times, rest = divmod(rest, value)
+            spelled += sign * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
+
 class _Page:
     """Collects lines. Margins and list markers wait for the next text, so empty blocks vanish."""
 
@@ -41,7 +91,7 @@ class _Page:
         self._pieces: list[str] = []
         self._wants_gap = False
         self._prefixes: list[str] = []
-        self._numbers: list[int | None] = []
+        self._lists: list[_Markers] = []
 
     def finish(self) -> list[str]:
         self._end_line()
@@ -53,15 +103,17 @@ class _Page:
         for index, child in enumerate(element.children):
             if isinstance(child, Element):
                 self._add_element(child)
-            elif not element.keeps_spaces:
-                self._add_text(child)
-            else:
+            elif element.white_space in _KEEPING_SPACES:
                 opens_block = index == 0 and element.tag in PREFORMATTED
                 self._add_verbatim(child.removeprefix("\n") if opens_block else child)
+            elif element.white_space == "pre-line":
+                self._add_lines(child)
+            else:
+                self._add_text(child)
 
     def _add_element(self, element: Element) -> None:
         tag = element.tag
-        is_spaced = tag in _SPACED and not (tag in LISTS and self._numbers)
+        is_spaced = tag in _SPACED and not (tag in LISTS and self._lists)
         if element.is_block:
             self._end_block(is_spaced)
         if tag == "br":
@@ -69,9 +121,9 @@ class _Page:
         elif tag == "table":
             self._add_verbatim("\n".join(_table_lines(element)))
         elif tag in LISTS:
-            self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._lists.append(_Markers(element))
             self.add_children(element)
-            self._numbers.pop()
+            self._lists.pop()
         elif tag in ("input", "select"):
             self._add_text(f" {_shown_value(element)} ")
         elif element.is_block and (tag == "li" or tag in _INDENTED):
@@ -85,11 +137,13 @@ class _Page:
             self._end_block(is_spaced)
 
     def _marker(self, item: Element) -> str:
-        if not self._numbers or self._numbers[-1] is None:
-            return "- "
-        number = _number(item, "value", self._numbers[-1])
-        self._numbers[-1] = number + 1
-        return f"{number}. "
+        return (self._lists[-1] if self._lists else _Markers(item)).mark(item)
+
+    def _add_lines(self, text: str) -> None:
+        for index, line in enumerate(text.split("\n")):
+            if index:
+                self._break_line()
+            self._add_text(line)
 
     def _add_text(self, text: str) -> None:
         text = text.replace("\n", " ").replace("\t", " ").replace("\f", " ")

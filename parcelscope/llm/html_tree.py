@@ -7,11 +7,13 @@ is never displayed. It does bounded work per tag, however badly a page is nested
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
+from parcelscope.llm.html_style import Ancestry, StyleSheet
+
 # Elements by the role that the HTML standard and its default style sheet give them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -28,11 +30,15 @@ _UNDISPLAYED = frozenset(
     """audio canvas datalist defs desc iframe noembed noframes noscript rp script style template
     title video""".split()
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_RAW_TEXT = tuple("iframe noembed noframes noscript plaintext script style xmp".split())
+_ESCAPABLE_RAW_TEXT = ("textarea", "title")
 _IMPLIED = frozenset("body colgroup head html".split())
 _FOREIGN = ("math", "svg")
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _TABLE_SCOPE = frozenset({"table", "template"})
 _SCOPE = _TABLE_SCOPE | CELLS | _UNDISPLAYED | {"button", "caption", "object"}
+_STRUCTURAL = _SCOPE | BLOCKS
 # A start tag ends an open element of the first set, unless one of the second lies in between.
 _ENDED_BY_START = {
     "li": ({"li"}, _SCOPE | LISTS),
@@ -41,8 +47,16 @@ _ENDED_BY_START = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | (BLOCKS - HEADINGS))),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
-    "a": ({"a"}, _SCOPE | BLOCKS),
+    "a": ({"a"}, _STRUCTURAL),
+}
+# Likewise for an end tag. Any other ends its own element, unless a structural one lies in between.
+_ENDED_BY_END = {
+    **{tag: ({tag}, _TABLE_SCOPE) for tag in _STRUCTURAL | _TABLE_PARTS | {"select", *_FOREIGN}},
+    **{tag: ({tag}, ()) for tag in _UNDISPLAYED},
+    **dict.fromkeys(HEADINGS, (HEADINGS, _TABLE_SCOPE)),
+    "li": ({"li"}, _TABLE_SCOPE | LISTS),
 }
+_AS_PARENT = ("inherit", "unset")
 # Like browsers, keep the text of deeper elements but not their nesting.
 _MAX_DEPTH = 128
 
@@ -50,64 +64,63 @@ _MAX_DEPTH = 128
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 # No character has so long a number, and Python refuses to convert thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_STYLE_SHEET = re.compile(r"<style\b([^<>]*)>([^<]*)", re.IGNORECASE)
-_COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
 @dataclass
 class Element:
-    """A displayed element, with its texts and elements in order."""
+    """A displayed element, with its texts and elements in order.
+
+    Attributes:
+        is_plain: Whether it neither hides nor reveals its text.
+        is_ended: Whether its end tag came while a block inside it was still open.
+    """
 
     tag: str
     attributes: dict[str, str | None]
     children: list[Element | str] = field(default_factory=list)
     is_block: bool = False
     is_visible: bool = True
-    keeps_spaces: bool = False
+    white_space: str = "normal"
+    list_style: str | None = None
+    ancestry: Ancestry = Ancestry()
+    is_plain: bool = True
+    is_ended: bool = False
 
 
 def parse(html: str) -> tuple[str, Element]:
     """The title of a page and the root of its displayed elements."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    builder = _TreeBuilder(_style_rules(html))
+    builder = _TreeBuilder(StyleSheet(html))
     # To a browser a marked section is a comment; some versions of the tokenizer would raise.
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
-    if not _MARKUP_START.match(builder.rawdata):
+    if builder.cdata_elem:
+        builder.handle_data(builder.rawdata)
+    elif not _MARKUP_START.match(builder.rawdata):
         builder.close()
     title = "".join(part for part in builder.title or () if isinstance(part, str))
     return " ".join(title.split()), builder.root
 
 
-def _style_rules(html: str) -> dict[str, dict[str, str]]:
-    """What the page's own unconditional rules declare about display, by selector."""
-    rules: dict[str, dict[str, str]] = defaultdict(dict)
-    for attributes, sheet in _STYLE_SHEET.findall(html):
-        depth, selectors = 0, ""
-        parts = re.split(r"([{}])", "" if "print" in attributes else _COMMENT.sub("", sheet))
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declared := _DECLARATION.findall(text.lower())):
-                for selector in selectors.split(","):
-                    rules[selector.strip()].update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
-
-
 class _TreeBuilder(HTMLParser):
     """Keeps the stack of open elements and, for each tag, where on that stack it stands."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT + _ESCAPABLE_RAW_TEXT
+
+    def __init__(self, sheet: StyleSheet) -> None:
         super().__init__()
         self.root = Element("body", {})
         self.title: list[Element | str] | None = None
-        self._rules = rules
+        self._sheet = sheet
         self._stack = [self.root]
         self._places: dict[str, list[int]] = {}
+        self._outermost: dict[str, dict[str, str | None]] = {"html": {}, "body": {}}
+        self._style_root()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in self._outermost and attrs and not self._outermost[tag]:
+            self._outermost[tag] = dict(reversed(attrs))
+            self._style_root()
         if tag in _IMPLIED or (tag in _TABLE_PARTS and not self._enter_table_part(tag)):
             return
         if tag in BLOCKS:
@@ -126,16 +139,33 @@ class _TreeBuilder(HTMLParser):
             self._pop_to(len(self._stack) - 1)
         elif tag == "br":
             self._open(tag, {})
-        elif tag == "table" or tag in _TABLE_PARTS:
-            self._close({tag}, _TABLE_SCOPE)
-        elif not self._close({tag}, () if tag in _UNDISPLAYED else _TABLE_SCOPE) and tag == "p":
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif not self._close(*_ENDED_BY_END.get(tag, ({tag}, _STRUCTURAL))) and tag == "p":
             self._open(tag, {})
             self._close({tag}, ())
 
     def handle_data(self, data: str) -> None:
         parent = self._stack[-1]
         if parent.is_visible and not _is_folded(parent):
-            parent.children.append(data)
+            is_escaped = self.cdata_elem in _ESCAPABLE_RAW_TEXT
+            parent.children.append(unescape(data) if is_escaped else data)
+
+    def _style_root(self) -> None:
+        """Let selectors see html and body. Those never hide: a page does that only as it loads."""
+        self.root.ancestry = Ancestry()
+        for tag, attributes in self._outermost.items():
+            _, self.root.ancestry = self._sheet.style(tag, attributes, self.root.ancestry)
+
+    def _end_formatting(self, tag: str) -> None:
+        """End an element such as `b`. A block in it goes on, unless that would keep text hidden."""
+        place = self._innermost({tag})
+        if place <= self._innermost(_SCOPE):
+            return
+        if self._stack[place].is_plain and place < self._innermost(BLOCKS):
+            self._stack[place].is_ended = True
+        else:
+            self._pop_to(place)
 
     def _enter_table_part(self, tag: str) -> bool:
         """Close and open what a part of a table implies. Outside a table it means nothing."""
@@ -149,21 +179,24 @@ class _TreeBuilder(HTMLParser):
         return True
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, style = self._stack[-1], self._style(tag, attributes)
+        parent = self._stack[-1]
         element = Element(tag, attributes, [], tag in BLOCKS, parent.is_visible)
-        element.keeps_spaces = parent.keeps_spaces or tag in PREFORMATTED
-        if "visibility" in style:
+        style, element.ancestry = self._sheet.style(tag, attributes, parent.ancestry)
+        element.white_space = "pre" if tag in PREFORMATTED else parent.white_space
+        element.list_style = style.get("list-style")
+        if style.get("visibility", "inherit") not in _AS_PARENT:
             element.is_visible = style["visibility"] not in ("hidden", "collapse")
-        if "white-space" in style:
-            element.keeps_spaces = style["white-space"].startswith(("pre", "break"))
+        if style.get("white-space", "inherit") not in _AS_PARENT:
+            element.white_space = style["white-space"]
         display = style.get("display", "")
         if display.startswith(("inline", "block", "flex", "grid")):
             element.is_block = not display.startswith("inline")
 
         is_closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         is_absent = tag in _UNDISPLAYED or display == "none" or (is_closed and not display)
+        element.is_plain = not is_absent and element.is_visible == parent.is_visible
         if tag == "title" and self.title is None and not self._innermost(_FOREIGN):
-            self.title = element.children
+            self.title, element.is_visible = element.children, True
         elif not is_absent and (tag == "summary" or not _is_folded(parent)):
             self._attach(parent, element)
         if tag not in _VOID:
@@ -178,18 +211,6 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(Element("div", {}, is_block=True))
         element.children = parent.children
 
-    def _style(self, tag: str, attributes: dict[str, str | None]) -> dict[str, str]:
-        """The cascade of rules for the tag, its classes and its id, then of its own style."""
-        style: dict[str, str] = {}
-        if self._rules:
-            names = [f".{name}" for name in (attributes.get("class") or "").split()]
-            names.append(f"#{attributes.get('id') or ''}")
-            for selector in (tag, *(prefix + name for name in names for prefix in ("", tag))):
-                style.update(self._rules.get(selector, ()))
-        if own := attributes.get("style"):
-            style.update(_DECLARATION.findall(own.lower()))
-        return style
-
     def _innermost(self, tags: Iterable[str]) -> int:
         """The place on the stack of the innermost open element of these tags, or else 0."""
         return max([self._places[tag][-1] for tag in self._places.keys() & tags], default=0)
@@ -202,7 +223,7 @@ class _TreeBuilder(HTMLParser):
         return True
 
     def _pop_to(self, size: int) -> None:
-        while len(self._stack) > size:
+        while len(self._stack) > size or self._stack[-1].is_ended:
             tag = self._stack.pop().tag
             self._places[tag].pop()
             if not self._places[tag]:

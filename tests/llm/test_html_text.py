@@ -51,6 +51,45 @@ LAYOUTS = {
         "<p class=ad style='display:block'>b</p><ul><li>c <li>d</ul>",
         "a\n\nb\n\nc d",
     ),
+    "compound selectors": (
+        "<style>.a .b, DIV > i, .c.d, [data-x='1'], body.e s {display: none}</style><body class=e>"
+        "<div class=a><p><b class=b>x</b><i>a</i></p><i>x</i><u class='d c'>x</u><u class=c>b</u>"
+        "</div><b class=b>c</b><b data-x=1>x</b><b data-x=2>d</b><s>x</s>",
+        "a\n\nb\ncd",
+    ),
+    "cascade": (
+        "<style>#i{display:inline} .a{display:none} .b{display:inline} .c{display:none!important}"
+        "</style><i class='b a'>a</i><i id=i class=a>b</i><i class=c style='display:inline'>x</i>",
+        "ab",
+    ),
+    "conditional rules": (
+        "<style>i:hover, b + i {display:none} @media (max-width: 9px){i{display:none}}"
+        "@media screen{u{display:none}}</style><style media=print>b{display:none}</style>"
+        "<style media='print, screen'>s{display:none}</style><b>a</b><i>b</i><u>x</u><s>x</s>",
+        "ab",
+    ),
+    "inert sheets": (
+        "<!-- <style>i{display:none}</style> --><noscript><style>i{display:none}</style></noscript>"
+        "<script>s='<style>i{display:none}</style>'</script><style>body{display:none}</style><i>a",
+        "a",
+    ),
+    "inherited visibility": ("<p style='visibility:hidden'><b style='visibility:inherit'>x", ""),
+    "kept line breaks": ("<div style='white-space:pre-line'>a   b \n c</div>", "a b\nc"),
+    "numbering": (
+        "<ol reversed><li>a<li>b</ol><ol type=a start=26><li>c<li>d<li value=0>e</ol>"
+        "<ul style='list-style-type:upper-roman'><li value=1994>f<li style='list-style:none'>g",
+        "2. a\n1. b\n\nz. c\naa. d\n0. e\n\nMCMXCIV. f\ng",
+    ),
+    "raw text": (
+        "<xmp><b>&amp;</b></xmp><iframe><p>x</iframe><textarea><i>&amp;</i> <!-- cut",
+        "<b>&amp;</b>\n<i>&</i> <!-- cut",
+    ),
+    "inline end tags inside blocks": (
+        "<b><p>a</b>b</p><span><div hidden>x</span>x</div>c<i hidden><div>x</i>d",
+        "ab\n\ncd",
+    ),
+    "ended with its block": ("<style>b i{display:none}</style><b><p>a</b></p><i>b", "a\n\nb"),
+    "mismatched end tags": ("<h1>a</h2>b<ul><li>c<ul></li><li>d", "a\n\nb\n\n- c\n  - d"),
     "details": ("<details><summary>a</summary>x<p>y</details><details open>b</details>", "a\nb"),
     "forms": (
         "<input value=a><input type=hidden value=x><select><option>y<option selected>b</select>",
@@ -59,7 +98,7 @@ LAYOUTS = {
     "impossible characters": (f"&#xD800;&#{'9' * 5_000};", "\N{REPLACEMENT CHARACTER}" * 2),
     "cut off": ("a < b</td><![if x]><p>c<a href='", "a < b\n\nc"),
 }
-TAGS = "p div b a ul ol li table tr td caption pre h1 h2 br dl dd body".split()
+TAGS = "p div b span a ul ol li table tr td caption pre h1 h2 br dl dd body".split()
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -81,6 +120,16 @@ def test_endless_nesting_keeps_all_text_and_still_hides(opening):
     assert text.count("w") == 5_000 and "x" not in text
 
 
+def test_a_title_is_text_whatever_it_holds():
+    assert render("<title>a <b> &amp; c</title>d") == {"title": "a <b> & c", "text": "d"}
+
+
+def test_thousands_of_rules_apply_to_thousands_of_nested_elements():
+    sheet = "".join(f".c{n} div {{display: none}}" for n in range(5_000))
+    text = render(f"<style>{sheet}</style>{'<div>w' * 20_000}<b class=c77><div>x")["text"]
+    assert text.split() == ["w"] * 20_000
+
+
 def test_one_huge_cell_does_not_pad_every_row():
     html = f"<table><td>{'w' * 100_000}<td>a" + "<tr><td>b<td>c" * 1_000
     assert len(render(html)["text"]) < 200_000
