@@ -3,7 +3,7 @@
 The distinct words of a slice of texts lie in one flat array of symbols. In each round, every word
 merges all occurrences of its lowest-ranked pair, and words with nothing left to merge drop out.
 Ranks are found by binary search in the sorted pair keys, and only for pairs that are new. A round
-costs the length of the words still in it, so one word of a million varied letters is slow.
+costs the length of the words still in it, so words are first cut wherever no merge joins two bytes.
 """
 
 from __future__ import annotations
@@ -108,6 +108,8 @@ class ByteBpe:
         self._sorted_keys = keys[self._key_ranks]
         self._merged_ids = np.array([ids[a + b] for a, b in merges], np.int32)
         self._no_rank = len(merges)
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[[a[-1] for a, _ in merges], [b[0] for _, b in merges]] = True
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteBpe:
@@ -147,7 +149,8 @@ class ByteBpe:
         starts = _word_starts(texts, list(self._special_ids))
         words = Ragged(data.values, np.append(starts, len(data.values))).to_binary()
         distinct = words.dictionary_encode()
-        tokens = self._merge(self._symbols(distinct.dictionary)).take(distinct.indices.to_numpy())
+        merged = self._merge_in_parts(self._symbols(distinct.dictionary))
+        tokens = merged.take(distinct.indices.to_numpy())
         return Ragged(tokens.values, tokens.offsets[np.searchsorted(starts, data.offsets)])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -171,6 +174,14 @@ class ByteBpe:
         )
         return choices.take(np.where(special < 0, np.arange(len(words)), len(words) + special))
 
+    def _merge_in_parts(self, words: Ragged) -> Ragged:
+        """No token spans two bytes that no merge joins, so the parts between merge side by side."""
+        data = self._spellings.values[self._spellings.offsets[words.values]]
+        borders = np.flatnonzero(~self._joinable[data[:-1], data[1:]]) + 1
+        parts = np.union1d(words.offsets, borders)
+        tokens = self._merge(Ragged(words.values, parts))
+        return Ragged(tokens.values, tokens.offsets[np.searchsorted(parts, words.offsets)])
+
     def _merge(self, words: Ragged) -> Ragged:
         """Apply the merges to all words. `ranks[i]` is that of symbol i with the next."""
         symbols = np.insert(words.values, words.offsets[1:], self._nothing)

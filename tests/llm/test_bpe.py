@@ -3,6 +3,8 @@
 import hashlib
 import math
 import os
+import random
+import string
 import struct
 from collections import Counter
 from fractions import Fraction
@@ -46,6 +48,12 @@ def test_long_words_and_characters_of_every_kind(tokenizer, library_tokenizer):
     assert_encodes_like_the_library(tokenizer, library_tokenizer, texts)
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, "acgt", "дё中文é"])
+def test_one_endless_word_of_varied_letters(tokenizer, library_tokenizer, letters):
+    word = "".join(random.Random(0).choices(letters, k=200_000))
+    assert_encodes_like_the_library(tokenizer, library_tokenizer, [word])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(90, 260) | st.integers(50_250, 50_260), max_size=8))
 def test_any_ids_decode_like_the_library(tokenizer, library_tokenizer, ids):
