@@ -66,10 +66,18 @@ https://mozilla.org/MPL/2.0/."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software. Permission is
+granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions: The origin of this
+software must not be misrepresented; you must not claim that you wrote the original software."""
+
 _GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
@@ -96,6 +104,26 @@ _TITLES = {
         for short, name in _CREATIVE_COMMONS.items()
     },
 }
+# The lines with which the full texts of long licences begin.
+_HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0": "The Artistic License",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", _APACHE),
@@ -105,7 +133,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
+    ("Zlib", _ZLIB),
     (PROPRIETARY, "All rights reserved."),
+    *_HEADINGS.items(),
     *((key, _GNU.format(name=name, version=v)) for key, (name, v) in _GNU_LICENSES.items()),
     *((key, f"Licensed under the {title}") for key, titles in _TITLES.items() for title in titles),
     *((key, f"SPDX-License-Identifier: {key}") for key in _TITLES),

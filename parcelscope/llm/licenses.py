@@ -32,6 +32,9 @@ _LEGAL = rf"(?i)\b(?:{'|'.join(_LEGAL_WORDS)})"
 _SENTENCE_END = r"\n|(?<=[.!?])[ \t]+"
 # A notice goes on across so many sentences or lines without a legal word.
 _MAX_GAP = 3
+_PARAGRAPH_END = r"\n\s*\n"
+# From this cosine on, the first paragraph of a licence file is taken to be the licence's heading.
+_HEADING_SIMILARITY = 0.9
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _MAX_TEMPLATE_CHARACTERS = 10_000_000
 _POSTING = pa.struct({"template": pa.int32(), "license": pa.string(), "weight": pa.float64()})
@@ -49,10 +52,11 @@ def scan_licenses(
     in the same or the nearest higher directory, and 'none' with nulls otherwise. `license_path` is
     where the licence was found, and `similarity` its cosine to the template.
 
-    Among several matches the one with the most matching text wins, then the first by name; a bare
-    reservation of rights yields to any licence. Paths use '/', and empty and '.' steps are ignored.
-    A null text has no notice, and a null path neither inherits nor passes on. Repeated rows each
-    get their row, an empty table gives none, and other columns are ignored.
+    The heading of a licence file wins over the other licences that its terms mention. Otherwise the
+    match with the most matching text wins, then the first by name; a bare reservation of rights
+    yields to any licence. Paths use '/', and empty and '.' steps are ignored. A null text has no
+    notice, and a null path neither inherits nor passes on. Repeated rows each get their row, an
+    empty table gives none, and other columns are ignored.
 
     Args:
         templates: Pairs of a licence's name and one of its wordings.
@@ -74,12 +78,13 @@ def scan_licenses(
         # Once stored, the numbering is fixed, and it tells repeated rows apart.
         numbered = {"passages": _passages(), "row": F.monotonically_increasing_id()}
         located = keep(located.withColumns(numbered).drop("text"))
-        passages = located.select("row", F.explode("passages").alias("passage"))
+        placed = F.posexplode("passages").alias("place", "passage")
+        passages = located.select("row", "is_license_file", placed)
         passages = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
         distinct = passages.select("key", "passage").distinct()
         matches = keep(_best_templates(distinct, _term_index(spark, templates), min_similarity))
         own = lookup(passages.drop("passage"), matches, ["key"], spread_by="row")
-        own = own.groupBy("row").agg(F.min("match").alias("own"))
+        own = own.groupBy("row").agg(F.min(_ranked_match()).alias("own"))
         scanned = keep(located.drop("passages").join(own, "row", "left"))
 
         nearest = keep(_nearest_license_files(scanned))
@@ -105,16 +110,16 @@ def _matches(pattern: str, texts: pa.Array) -> pa.Array:
 def _passages() -> Column:
     """What may be a notice: each legal sentence and each run of them.
 
-    A licence file is also compared as a whole and by its paragraphs.
+    A licence file is also compared by its paragraphs, which come first, and as a whole.
     """
     sentences = F.split("text", _SENTENCE_END)
     legal = F.transform(sentences, lambda text: F.when(text.rlike(_LEGAL), text).otherwise(""))
     runs = F.split(F.array_join(legal, "\n"), rf"\n{{{_MAX_GAP + 2},}}")
     notices = F.flatten(F.transform(runs, lambda run: F.array_append(F.split(run, "\n"), run)))
-    whole = F.array_append(F.split("text", r"\n\s*\n"), F.col("text"))
+    whole = F.array_append(F.split("text", _PARAGRAPH_END), F.col("text"))
     found = F.concat(
-        F.when(F.col("is_legal"), notices).otherwise(F.array()),
         F.when(F.col("is_license_file"), whole).otherwise(F.array()),
+        F.when(F.col("is_legal"), notices).otherwise(F.array()),
     )
     return F.array_except(F.transform(found, lambda text: F.btrim(text, F.lit("\n "))), F.lit([""]))
 
@@ -165,6 +170,14 @@ def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float
     return close.agg(F.min(F.struct(yields, "order", "license", "similarity")).alias("match"))
 
 
+def _ranked_match() -> Column:
+    """A passage's `match`, such that the one that decides its file sorts first."""
+    opens = F.col("is_license_file") & (F.col("place") == 0)
+    is_body = ~(opens & (F.col("match.similarity") >= _HEADING_SIMILARITY))
+    rest = ("match.order", "match.license", "match.similarity")
+    return F.struct("match.yields", is_body.alias("is_body"), *rest)
+
+
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """For each `directory`, the match and path of the nearest licence file, as `above`."""
     declared = scanned.where("is_license_file AND own IS NOT NULL")

@@ -40,6 +40,20 @@ def test_headers_footers_and_licence_files_match_their_own_template(spark):
     assert found == [(name,) for name, _, _ in expected]
 
 
+def test_a_heading_wins_over_the_licences_that_the_terms_mention(spark):
+    terms = f"{HOLDER}You may combine this work with one under:\n\n{FULL_TEXTS['AGPL-3.0']}"
+    headings = {
+        "GPL-3.0": "  GNU GENERAL PUBLIC LICENSE\r\n   Version 3, 29 June 2007\r",
+        "GFDL-1.3": "\n\n GNU Free Documentation License\n Version 1.3, 3 November 2008",
+        "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+        "MPL-1.1": "MOZILLA PUBLIC LICENSE\nVersion 1.1",
+        "AGPL-3.0": "Our licence",
+    }
+    data = [(n, f"{n}/LICENSE", f"{top}\n\n{terms}") for n, top in enumerate(headings.values())]
+    found = rows(scan_licenses(files_of(spark, data)).orderBy("doc_id"), "license")
+    assert found == [(name,) for name in headings]
+
+
 def test_the_nearest_recognised_licence_file_governs(spark):
     data = [
         (1, "repo/LICENSE", FULL_TEXTS["MIT"]),
