@@ -1,7 +1,7 @@
 """Finding the passages of test sets in training documents, by winnowing.
 
 Both sides are reduced to anchors: fingerprints with a few words of context. Those are joined, and
-each hit is extended word by word in both directions, so the result is exact and no text is
+each hit is extended to the whole windows around it, so the result is exact and no text is
 shuffled. A Bloom filter of the test side spares the join nearly all anchors of clean text.
 """
 
@@ -20,6 +20,7 @@ from parcelscope.operators.joins import lookup
 from parcelscope.workspace import Keep, materialize, scratch
 
 _CONTEXT = ("fingerprint", "span", "before", "gram", "after")
+_EXTENSION = ("back", "window")
 
 
 def benchmark_overlap(
@@ -48,7 +49,7 @@ def benchmark_overlap(
         # Once stored, the numbering is fixed, and it tells rows with the same id apart.
         scanned = keep(scanned.withColumn("row", F.monotonically_increasing_id()))
         anchors = scanned.select("row", F.inline("found.anchors"))
-        context_id = F.unhex(F.sha2(F.to_json(F.struct(*_CONTEXT)), 256))
+        context_id = _digest(F.to_json(F.struct(*_CONTEXT)))
         hits = keep(_hits(anchors.withColumn("context", context_id), known, keep))
 
         listed = hits.select("row", F.explode("item_ids").alias("item_id")).groupBy("row")
@@ -83,16 +84,16 @@ def drop_contaminated(
 def _hits(anchors: DataFrame, known: DataFrame, keep: Keep) -> DataFrame:
     """Each anchor of a document that lies in a shared window: its `start`, `end` and `item_ids`.
 
-    Equal contexts are merged on both sides first. So a passage that many documents and many items
-    share is extended once, and every anchor then meets a single row.
+    Equal contexts are merged first, so a passage that many documents share is extended once. Both
+    sides are extended on their own and meet on equal windows. A k-gram that is common to many
+    documents and many items, each of which goes on differently, thus never pairs them all.
     """
-    theirs = known.groupBy(*_CONTEXT).agg(F.collect_set("item_id").alias("item_ids"))
-    theirs = theirs.select("fingerprint", "item_ids", F.struct(*_CONTEXT).alias("item"))
     ours = keep(anchors.select("context", *_CONTEXT).distinct())
-    met = lookup(ours, theirs, ["fingerprint"], spread_by="context").withColumns(
-        {"back": _shared_front("before"), "ahead": F.size("gram") + _shared_front("after")}
-    )
-    met = met.where("gram = item.gram AND span = item.span AND back + ahead >= span")
+    common = keep(ours.select("fingerprint").distinct().intersect(known.select("fingerprint")))
+    ours = _extended(lookup(ours, common, ["fingerprint"], spread_by="context"))
+    theirs = _extended(lookup(known, common, ["fingerprint"], spread_by="item_id"))
+    theirs = keep(theirs.groupBy(*_EXTENSION).agg(F.collect_set("item_id").alias("item_ids")))
+    met = lookup(ours, theirs, _EXTENSION, spread_by="context")
     each_item = met.select("context", "back", "ahead", F.explode_outer("item_ids").alias("item_id"))
     reach = each_item.groupBy("context").agg(
         F.max("back").alias("back"),
@@ -105,10 +106,18 @@ def _hits(anchors: DataFrame, known: DataFrame, keep: Keep) -> DataFrame:
     return hits.select("row", start.alias("start"), end.alias("end"), "item_ids")
 
 
-def _shared_front(side: str) -> Column:
-    """For how many words a document's context and an item's agree on one side of the k-gram."""
-    same = F.zip_with(side, f"item.{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(anchors: DataFrame) -> DataFrame:
+    """A row for each `window` through an anchor's k-gram, with its words `back` and `ahead`."""
+    room, back = F.col("span") - F.size("gram"), F.col("back")
+    choices = F.sequence(room - F.size("after"), F.size("before").cast("long"))
+    words = F.concat(F.slice("before", 1, back), "gram", F.slice("after", 1, room - back))
+    return anchors.withColumn("back", F.explode(choices)).withColumns(
+        {"ahead": F.col("span") - back, "window": _digest(F.array_join(words, " "))}
+    )
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _covered(hits: DataFrame) -> DataFrame:

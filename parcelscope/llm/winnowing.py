@@ -94,7 +94,7 @@ class Winnower:
             fingerprint=fingerprints,
             span=spans,
             position=starts - texts.offsets[rows],
-            # Nearest first, so that both sides are extended by comparing from the front.
+            # Nearest first, so that either side is extended by taking words from its front.
             before=words.spell(Ragged(-ranges(1 - starts, behind), offsets_of(behind))),
             gram=words.spell(Ragged(ranges(starts, grams), offsets_of(grams))),
             after=words.spell(Ragged(ranges(starts + grams, ahead), offsets_of(ahead))),

@@ -75,6 +75,15 @@ def test_boundaries_and_odd_rows(spark):
     assert sorted(rows(kept, "doc_id")) == [(2,), (3,), (4,), (5,), (6,), (7,)]
 
 
+def test_a_phrase_common_to_both_sides_links_only_those_that_go_on_alike(spark):
+    phrase = " ".join(QUESTION.split()[:12])
+    items = [(n, f"item{n} {phrase} end{n}") for n in range(5_000)]
+    texts = [f"doc{n} {phrase} end{n}" for n in range(20_000)]
+    overlap = benchmark_overlap(documents(spark, texts), items_of(spark, items))
+    expected = [(n, 13, [n]) if n < len(items) else (n, 0, []) for n in range(len(texts))]
+    assert sorted(rows(overlap, "doc_id", "n_hit", "item_ids")) == expected
+
+
 def test_without_items_nothing_is_hit(spark):
     overlap = benchmark_overlap(documents(spark, [QUESTION]), items_of(spark, []))
     assert rows(overlap) == [(0, 20, 0, [], [], False)]
