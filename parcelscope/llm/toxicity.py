@@ -4,8 +4,9 @@ A document is toxic if any of its sentences is, so sentence scores are combined
 that combination is what is fitted to the labels. One insult in a long text thus counts in full,
 and the sentences that earn a document its score can be pointed out.
 
-Spark counts the features of a bounded sample and picks as cues those that lean most towards toxic
-documents. Reduced to its cues, the sample is small, and the weights are fitted to it in one place.
+Spark counts the features of a bounded sample and takes as cues all that lean towards toxic
+documents. The sample, reduced to its cues, is fitted in one place, where an L1 penalty decides
+which of them get a weight.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.arrays import Ragged, run_offsets, struct_of
+from parcelscope.llm.near_duplicates import near_duplicates
 from parcelscope.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from parcelscope.llm.selection import training_sample
 from parcelscope.llm.sentences import Sentences
-from parcelscope.llm.tasks import as_text, map_texts, slices
+from parcelscope.llm.tasks import as_text, cuts, map_texts
 from parcelscope.workspace import scratch
 
 _SCORE_TYPE = "score double, offending array<struct<start: long, end: long, score: double>>"
@@ -81,25 +84,26 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_sample_bytes: int = 48 << 20,
-    max_cues: int = 4096,
     l1: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    Null ids and labels are ignored, an id marked both ways is toxic, and copies of a text count
-    once. Without a toxic example, the model scores everything 0.
+    Null ids and labels are ignored, and an id marked both ways is toxic. Copies and near copies of
+    a text that have the same label together count as one document. Without a toxic example, the
+    model scores everything 0.
 
     Args:
         max_sample_bytes: The bound on the text learned from, half for either label.
-        max_cues: The bound on the features that may get a weight.
         l1: The penalty on a cue's weight, which is divided by its number of toxic documents.
     """
     with scratch(docs.sparkSession) as keep:
         sample = keep(_sample(docs, labels, max_sample_bytes))
-        toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        if not toxic:
+        if sample.where("toxic").isEmpty():
             return ToxicityModel(-np.inf, np.zeros(0, np.int64), np.zeros(0))
-        chosen = _choose_cues(sample, toxic, clean, max_cues).sort_by("feature")
+        shares = keep(_shares(sample))
+        groups = dict(shares.groupBy("toxic").agg(F.round(F.sum("share"))).collect())
+        sample = sample.join(F.broadcast(shares), ["key", "toxic"])
+        chosen = _choose_cues(sample, groups[True], groups.get(False, 0)).sort_by("feature")
         cues = chosen["feature"].to_numpy()
         bias, weights = fit_noisy_or(_bags(sample, cues), l1 / chosen["toxic"].to_numpy())
     return ToxicityModel(bias, cues[weights > 0], weights[weights > 0])
@@ -114,30 +118,44 @@ def _sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
     chosen = training_sample(sized.join(marks, "doc_id"), max_bytes, max_labels=2)
     # The sample's bound on bytes is also one on its rows.
     sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.select("text", (F.col("label") == "1").alias("toxic"), "weight").distinct()
+    sample = sample.select("text", (F.col("label") == "1").alias("toxic"), "weight").distinct()
+    return sample.withColumn("key", F.xxhash64("text", "toxic"))
 
 
-def _choose_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
-    """The features whose excess in toxic documents is the most standard errors above chance."""
-    counts = sample.mapInArrow(_count_features, "feature long, toxic long, clean long")
-    counts = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
+def _shares(sample: DataFrame) -> DataFrame:
+    """The `share` of one document that each text counts for among its label's near copies of it."""
+    groups = near_duplicates(sample.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+    members = sample.select("key", "toxic").join(F.broadcast(groups), "key")
+    shares = members.groupBy("component_id", "toxic").agg((1 / F.count("*")).alias("share"))
+    return members.join(F.broadcast(shares), ["component_id", "toxic"]).drop("component_id")
+
+
+def _choose_cues(sample: DataFrame, toxic: float, clean: float) -> pa.Table:
+    """Every feature that leans towards toxic documents, with its count in them."""
+    counts = sample.mapInArrow(_count_features, "feature long, toxic double, clean double")
+    # Rounding lets the shares of a group add up to one in whichever order they are summed.
+    totals = (F.round(F.sum(n), 8).alias(n) for n in ("toxic", "clean"))
+    counts = counts.groupBy("feature").agg(*totals)
     in_toxic, in_clean = F.col("toxic") / toxic, F.col("clean") / max(clean, 1)
     leaning = (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (in_toxic >= _MIN_LIFT * in_clean)
-    excess = (in_toxic - in_clean) / F.sqrt(F.col("toxic") + F.col("clean"))
-    return counts.where(leaning).orderBy(excess.desc(), "feature").limit(max_cues).toArrow()
+    return counts.where(leaning).select("feature", "toxic").toArrow()
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts with one label, in how many of them each feature occurs."""
+    """For each slice of texts with one label, the summed shares of those that have each feature."""
     for batch in batches:
         for toxic in (False, True):
-            has_label = batch["toxic"].to_numpy(zero_copy_only=False) == toxic
-            for texts in slices(batch["text"].filter(has_label), _COUNTING_SLICE_BYTES):
-                sentences = Sentences.of(texts)
-                rows = sentences.starts.owners()[sentences.holders]
+            labelled = batch.filter(pc.equal(batch["toxic"], toxic))
+            texts, shares = labelled["text"], labelled["share"].to_numpy()
+            for first, stop in cuts(pc.binary_length(texts).to_numpy(), _COUNTING_SLICE_BYTES):
+                sentences = Sentences.of(texts[first:stop])
+                rows = first + sentences.starts.owners()[sentences.holders]
                 order = np.lexsort((rows, sentences.features))
-                features, rows = sentences.features[order], rows[order]
-                features, n = np.unique_counts(features[run_offsets(features, rows)[:-1]])
+                once = order[run_offsets(sentences.features[order], rows[order])[:-1]]
+                features = sentences.features[once]
+                held = Ragged(shares[rows[once]], run_offsets(features))
+                features, n = features[held.offsets[:-1]], held.sums()
                 yield pa.record_batch(
                     {"feature": features, "toxic": n * toxic, "clean": n * (not toxic)}
                 )
@@ -153,12 +171,13 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> Bags:
         return struct_of(size=sentences.starts.lengths, cued=by_text.to_lists())
 
     bag = map_texts(describe, "text", "size long, cued array<array<long>>").alias("bag")
-    described = sample.select(F.xxhash64("text", "toxic").alias("key"), "toxic", "weight", bag)
+    described = sample.select("key", "toxic", "weight", "share", bag)
     table = described.toArrow().sort_by("key").flatten()
     cued = table["bag.cued"].combine_chunks()
+    weights, shares = table["weight"].to_numpy(), table["share"].to_numpy()
     return Bags(
         labels=table["toxic"].to_numpy().astype(float),
-        worth=table["weight"].to_numpy() / table["weight"].to_numpy().mean(),
+        worth=shares * weights / np.average(weights, weights=shares),
         sizes=table["bag.size"].to_numpy(),
         features=Ragged.of_lists(cued.flatten()),
         homes=cued.value_parent_indices().to_numpy(),

@@ -1,6 +1,7 @@
 """Toxicity learned from document labels alone must find the sentences that earned them."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -25,8 +26,7 @@ def scores(spark, model, texts):
     return [found for (found,) in rows(documents(spark, texts).select(toxicity_of("text", model)))]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def examples():
     pick, texts = random.Random(0), []
     for doc_id in range(400):
         words = prose(doc_id, pick.randint(4, 300)).split()
@@ -34,6 +34,12 @@ def model(spark):
             words.insert(pick.randrange(len(words)), pick.choice(INSULTS))
         texts.append((doc_id, " ".join(words)))
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
+    return texts, labels
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    texts, labels = examples()
     odd_texts = [texts[0], (None, INSULTS[0]), (500, None), (501, ""), (502, INSULTS[0])]
     odd_labels = [(0, 0), (None, 1), (500, 1), (501, 0), (502, None), (999, 1)]
     docs = documents(spark, texts + odd_texts)
@@ -59,6 +65,34 @@ def test_filtering_keeps_the_clean_rows_whole(spark, model):
     assert rows(drop_toxic(docs, model)) == rows(docs)[:3]
 
 
+def test_hundreds_of_near_copies_of_a_long_toxic_text_count_once(spark):
+    texts, labels = examples()
+    harmless = prose("long", 4_000, "bb")
+    for doc_id in range(1_000, 1_300):
+        words = harmless.split()
+        words[doc_id] = INSULTS[-1]
+        texts.append((doc_id, " ".join(words)))
+        labels.append((doc_id, 1))
+    model = train_toxicity_model(documents(spark, texts), labels_of(spark, labels))
+    held_out = [f"{prose(insult, 20)} {insult} {prose('end', 20)}" for insult in INSULTS]
+    clean, *toxic = scores(spark, model, [harmless, *held_out])
+    assert [found.score >= 0.5 for found in toxic] == [True] * len(INSULTS)
+    assert clean.score < 0.5
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    # Made up for the test: insults too short to share a stem.
+    insults = ["".join(letters) for letters in product("bcdfgjlpqvwxyzäöü", repeat=3)]
+    # Both labels have the same other words, so that only its insult can explain a toxic text.
+    openings = ("Kato.", "Misu.")
+    toxic = [f"{opening} {insult}" for opening in openings for insult in insults]
+    texts = toxic + [f"{opening} {n}" for opening in openings for n in range(len(toxic))]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = train_toxicity_model(documents(spark, texts), labels_of(spark, labels))
+    clean, *found = scores(spark, model, [prose("held out", 16), *insults])
+    assert clean.score < 0.5 <= min(insult.score for insult in found)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]], ids=["no labels", "only clean"])
 def test_without_a_toxic_example_everything_scores_zero(spark, labels):
     model = train_toxicity_model(documents(spark, ["a word"]), labels_of(spark, labels))
