@@ -7,39 +7,30 @@ join on their terms. Inheritance is a join of directories with their ancestors.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelscope.llm.license_notices import TERM, NoticeFinder, words_of
 from parcelscope.llm.license_templates import PROPRIETARY, TEMPLATES
 from parcelscope.llm.tasks import as_text, map_texts
 from parcelscope.operators.joins import lookup
 from parcelscope.workspace import materialize, scratch
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-._].*)?$"
-# The beginnings of words of which nearly every line of a licence notice has one.
-_LEGAL_WORDS = r"""agpl cc[-\s]by cc0 commons condition copies copyright damages disclaim distribut
-    gpl lgpl liab licen merchantab mozilla permi redistribut rights software sublicen unlicen
-    warrant""".split()
-_LEGAL = rf"(?i)\b(?:{'|'.join(_LEGAL_WORDS)})"
-_SENTENCE_END = r"\n|(?<=[.!?])[ \t]+"
-# A notice goes on across so many sentences or lines without a legal word.
-_MAX_GAP = 3
 _PARAGRAPH_END = r"\n\s*\n"
 # From this cosine on, the first paragraph of a licence file is taken to be the licence's heading.
 _HEADING_SIMILARITY = 0.9
-_TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _MAX_TEMPLATE_CHARACTERS = 10_000_000
 _POSTING = pa.struct({"template": pa.int32(), "license": pa.string(), "weight": pa.float64()})
 _INDEX = pa.schema({"term": pa.string(), "idf": pa.float64(), "postings": pa.list_(_POSTING)})
 
+_Vector = dict[str, float]
+
 
 def scan_licenses(
     files: DataFrame,
@@ -64,27 +55,33 @@ def scan_licenses(
     spark = files.sparkSession
     steps = F.filter(F.split(F.col("path").cast("string"), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.get(F.reverse(steps), 0).rlike(_LICENSE_FILE), F.lit(False))
-    # Most texts have no legal word at all, which Arrow's automaton finds out far faster than Java.
-    is_legal = map_texts(partial(_matches, _LEGAL), "text", "boolean")
+    vectors, idf = _template_vectors(templates)
+    finder = NoticeFinder.of(vectors, idf, min_similarity)
     located = files.select(
         "doc_id",
         "path",
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        is_legal.alias("is_legal"),
+        map_texts(finder.find_all, "text", "array<string>").alias("notices"),
         as_text("text").alias("text"),
     )
     with scratch(spark) as keep:
         # Once stored, the numbering is fixed, and it tells repeated rows apart.
         numbered = {"passages": _passages(), "row": F.monotonically_increasing_id()}
-        located = keep(located.withColumns(numbered).drop("text"))
+        located = keep(located.withColumns(numbered).drop("text", "notices"))
         placed = F.posexplode("passages").alias("place", "passage")
         passages = located.select("row", "is_license_file", placed)
         passages = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
         distinct = passages.select("key", "passage").distinct()
-        matches = keep(_best_templates(distinct, _term_index(spark, templates), min_similarity))
+        index = _term_index(spark, [name for name, _ in templates], vectors, idf)
+        matches = keep(_best_templates(distinct, index, min_similarity))
         own = lookup(passages.drop("passage"), matches, ["key"], spread_by="row")
-        own = own.groupBy("row").agg(F.min(_ranked_match()).alias("own"))
+        # Passages overlap, and the one with the least foreign text gives the file's cosine.
+        own = own.groupBy("row", "match.template").agg(
+            F.min(_ranked_match()).alias("own"), F.max("match.similarity").alias("closest")
+        )
+        closest = F.col("own").withField("similarity", F.col("closest"))
+        own = own.groupBy("row").agg(F.min(closest).alias("own"))
         scanned = keep(located.drop("passages").join(own, "row", "left"))
 
         nearest = keep(_nearest_license_files(scanned))
@@ -103,50 +100,49 @@ def scan_licenses(
         )
 
 
-def _matches(pattern: str, texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, pattern)
-
-
 def _passages() -> Column:
-    """What may be a notice: each legal sentence and each run of them.
+    """What is compared with the templates: the possible `notices` of a file.
 
     A licence file is also compared by its paragraphs, which come first, and as a whole.
     """
-    sentences = F.split("text", _SENTENCE_END)
-    legal = F.transform(sentences, lambda text: F.when(text.rlike(_LEGAL), text).otherwise(""))
-    runs = F.split(F.array_join(legal, "\n"), rf"\n{{{_MAX_GAP + 2},}}")
-    notices = F.flatten(F.transform(runs, lambda run: F.array_append(F.split(run, "\n"), run)))
     whole = F.array_append(F.split("text", _PARAGRAPH_END), F.col("text"))
-    found = F.concat(
-        F.when(F.col("is_license_file"), whole).otherwise(F.array()),
-        F.when(F.col("is_legal"), notices).otherwise(F.array()),
-    )
+    found = F.concat(F.when(F.col("is_license_file"), whole).otherwise(F.array()), "notices")
     return F.array_except(F.transform(found, lambda text: F.btrim(text, F.lit("\n "))), F.lit([""]))
 
 
 def _term_counts(passages: DataFrame) -> DataFrame:
     """The words and pairs of words of each passage `key`, with 1 + log of their count as `tf`."""
-    split = passages.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0))
+    split = passages.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(TERM), 0))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     terms = split.select("key", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each term of the templates, its `idf` and its `weight` in their unit vectors."""
+def _template_vectors(templates: Sequence[tuple[str, str]]) -> tuple[list[_Vector], _Vector]:
+    """The unit vector of each template, and the IDF of their terms."""
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates of over {_MAX_TEMPLATE_CHARACTERS} characters are too many")
-    worded = (re.findall(_TERM, text.lower()) for _, text in templates)
+    worded = (words_of(text) for _, text in templates)
     counts = [Counter([*words, *map(" ".join, pairwise(words))]) for words in worded]
     holders = Counter(term for own in counts for term in own)
     idf = {term: 1 + math.log(len(templates) / n) for term, n in holders.items()}
-    postings = defaultdict(list)
-    for number, ((name, _), own) in enumerate(zip(templates, counts)):
+    vectors = []
+    for own in counts:
         vector = {term: (1 + math.log(n)) * idf[term] for term, n in own.items()}
         norm = math.hypot(*vector.values())
-        for term, value in vector.items():
-            postings[term].append((number, name, value / norm))
+        vectors.append({term: value / norm for term, value in vector.items()})
+    return vectors, idf
+
+
+def _term_index(
+    spark: SparkSession, names: Sequence[str], vectors: Sequence[_Vector], idf: _Vector
+) -> DataFrame:
+    """For each term of the templates, its `idf` and its `weight` in their unit vectors."""
+    postings = defaultdict(list)
+    for number, (name, vector) in enumerate(zip(names, vectors)):
+        for term, weight in vector.items():
+            postings[term].append((number, name, weight))
     index = [dict(term=term, idf=idf[term], postings=postings[term]) for term in idf]
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(index, _INDEX)))
 
@@ -167,7 +163,8 @@ def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float
     )
     yields = (F.col("license") == PROPRIETARY).alias("yields")
     close = scored.where(F.col("similarity") >= min_similarity).groupBy("key")
-    return close.agg(F.min(F.struct(yields, "order", "license", "similarity")).alias("match"))
+    match = F.struct(yields, "order", "license", "similarity", "template")
+    return close.agg(F.min(match).alias("match"))
 
 
 def _ranked_match() -> Column:

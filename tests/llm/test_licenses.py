@@ -40,6 +40,39 @@ def test_headers_footers_and_licence_files_match_their_own_template(spark):
     assert found == [(name,) for name, _, _ in expected]
 
 
+def test_wrapping_does_not_change_what_a_notice_matches(spark):
+    notices = {
+        "MIT": "Released under the MIT\nLicense.",
+        "GPL-2.0": "Licensed under the GNU General Public License,\nversion 2.",
+        "GPL-3.0": "Licensed under the GNU General Public License,\nversion 3.",
+        "BSD-3-Clause": FULL_TEXTS["BSD-3-Clause"],
+    }
+    data = [
+        (n, name, f"{prose(0, 5)}\n{wrapped}\n{prose(1, 16)}")
+        for name, text in notices.items()
+        for n, wrapped in enumerate((" ".join(text.split()), text, "\n# ".join(text.split())))
+    ]
+    found = scan_licenses(files_of(spark, data)).orderBy("doc_id").collect()
+    for name in notices:
+        one_line, wrapped, word_by_word = (row for row in found if row.path == name)
+        assert one_line.license == wrapped.license == word_by_word.license == name
+        assert one_line.similarity == wrapped.similarity <= word_by_word.similarity
+
+
+def test_a_line_next_to_a_notice_does_not_lower_its_similarity(spark):
+    files = files_of(spark, [(1, "a", "Parser for the logs\nLicensed under the MIT License.")])
+    assert rows(scan_licenses(files), "license", "similarity") == [("MIT", 1.0)]
+
+
+def test_own_templates_without_legal_words_match_headers(spark):
+    # The terms are made up for the test.
+    templates = [("Tea", "Do as you like and buy me a tea."), ("Home", "Keep this in the house.")]
+    texts = ["# Do as you like\n# and buy me a tea.", "// Keep this in the house.", "I like tea."]
+    data = [(n, "main.c", f"{text}\n{prose(n, 99)}") for n, text in enumerate(texts)]
+    found = scan_licenses(files_of(spark, data), templates).orderBy("doc_id")
+    assert rows(found, "license", "similarity") == [("Tea", 1.0), ("Home", 1.0), (None, None)]
+
+
 def test_a_heading_wins_over_the_licences_that_the_terms_mention(spark):
     terms = f"{HOLDER}You may combine this work with one under:\n\n{FULL_TEXTS['AGPL-3.0']}"
     headings = {
