@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Container
+from collections.abc import Container, Generator
 from dataclasses import dataclass
 from string import ascii_lowercase
+from typing import TypeVar
 
 from parcelscope.llm.html_tree import CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element
 
@@ -36,15 +37,26 @@ _COLUMN_GAP = 2
 _MAX_COLUMN_WIDTH = 80
 _MAX_TABLE_WIDTH = 1000
 
+_Result = TypeVar("_Result")
+# Work that yields the work on each child element instead of calling it, and waits until it is done.
+_Work = Generator["_Work[None]", None, _Result]
+
 
 def lay_out(root: Element) -> str:
     """The text of a tree: a line for each block, an empty line around spaced ones, no wrapping."""
-    return "\n".join(_lines_of(root))
+    page = _Page()
+    stack = [page.add_children(root)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return "\n".join(page.finish())
 
 
-def _lines_of(element: Element) -> list[str]:
+def _lines_of(element: Element) -> _Work[list[str]]:
     page = _Page()
-    page.add_children(element)
+    yield from page.add_children(element)
     return page.finish()
 
 
@@ -99,10 +111,10 @@ class _Page:
             self._lines.pop()
         return self._lines
 
-    def add_children(self, element: Element) -> None:
+    def add_children(self, element: Element) -> _Work[None]:
         for index, child in enumerate(element.children):
             if isinstance(child, Element):
-                self._add_element(child)
+                yield self._add_element(child)
             elif element.white_space in _KEEPING_SPACES:
                 opens_block = index == 0 and element.tag in PREFORMATTED
                 self._add_verbatim(child.removeprefix("\n") if opens_block else child)
@@ -111,7 +123,7 @@ class _Page:
             else:
                 self._add_text(child)
 
-    def _add_element(self, element: Element) -> None:
+    def _add_element(self, element: Element) -> _Work[None]:
         tag = element.tag
         is_spaced = tag in _SPACED and not (tag in LISTS and self._lists)
         if element.is_block:
@@ -119,26 +131,35 @@ class _Page:
         if tag == "br":
             self._break_line()
         elif tag == "table":
-            self._add_verbatim("\n".join(_table_lines(element)))
+            self._add_table((yield from _table_lines(element)))
         elif tag in LISTS:
             self._lists.append(_Markers(element))
-            self.add_children(element)
+            yield from self.add_children(element)
             self._lists.pop()
         elif tag in ("input", "select"):
-            self._add_text(f" {_shown_value(element)} ")
+            value = yield from _shown_value(element)
+            self._add_text(f" {value} ")
         elif element.is_block and (tag == "li" or tag in _INDENTED):
             self._prefixes.append(self._marker(element) if tag == "li" else _INDENT)
-            self.add_children(element)
+            yield from self.add_children(element)
             self._end_line()
             self._prefixes.pop()
         else:
-            self.add_children(element)
+            yield from self.add_children(element)
         if element.is_block:
             self._end_block(is_spaced)
 
     def _marker(self, item: Element) -> str:
         return (self._lists[-1] if self._lists else _Markers(item)).mark(item)
 
+    def _add_table(self, lines: list[str]) -> None:
+        """Only the first and last line can meet other text, so the rest is taken over in one go."""
+        if len(lines) > 2:
+            self._add_verbatim(f"{lines[0]}\n")
+            indent, inner, lines = "".join(self._prefixes), lines[1:-1], lines[-1:]
+            self._lines += _indented(inner, indent)
+        self._add_verbatim("\n".join(lines))
+
     def _add_lines(self, text: str) -> None:
         for index, line in enumerate(text.split("\n")):
             if index:
@@ -187,7 +208,7 @@ class _Page:
         self._wants_gap = False
 
 
-def _shown_value(control: Element) -> str:
+def _shown_value(control: Element) -> _Work[str]:
     """What a form control shows before anyone touches it."""
     if control.tag == "input":
         kind = (control.attributes.get("type") or "text").lower()
@@ -196,7 +217,10 @@ def _shown_value(control: Element) -> str:
     holders = [control, *_children(control, {"optgroup"})]
     options = [option for holder in holders for option in _children(holder, {"option"})]
     chosen = [option for option in options if "selected" in option.attributes] or options[:1]
-    return " ".join(line for option in chosen for line in _lines_of(option))
+    lines = []
+    for option in chosen:
+        lines += yield from _lines_of(option)
+    return " ".join(lines)
 
 
 @dataclass(frozen=True)
@@ -206,27 +230,42 @@ class _Cell:
     lines: list[str]
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element) -> _Work[list[str]]:
     """Whatever strays outside the cells, the caption, and then the rows in aligned columns."""
     groups = _children(table, ROW_GROUPS)
     groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
     frame = [table, *groups, *(row for group in groups for row in _children(group, {"tr"}))]
     strays = [child for part in frame for child in part.children if not _is_table_part(child)]
-    above = [Element("div", {}, strays), *_children(table, {"caption"})]
-    lines = [line for part in above for line in _lines_of(part)]
+    lines, rows = [], []
+    for part in (Element("div", {}, strays), *_children(table, {"caption"})):
+        lines += yield from _lines_of(part)
 
-    rows = [cells for group in groups for cells in _place_cells(group)]
+    for group in groups:
+        rows += yield from _place_cells(group)
     starts = _column_starts([cell for cells in rows for cell in cells])
     for cells in rows:
-        row_lines = [[] for _ in range(max((len(cell.lines) for cell in cells), default=0))]
-        for cell in cells:
-            for parts, text in zip(row_lines, cell.lines):
-                parts.append((starts[cell.column], text))
-        lines += map(_aligned, row_lines)
+        lines += _row_lines([cell for cell in cells if cell.lines], starts)
     return lines
 
 
-def _place_cells(group: Element) -> list[list[_Cell]]:
+def _row_lines(cells: list[_Cell], starts: dict[int, int]) -> list[str]:
+    """Cells side by side, and below that what is left of the tallest."""
+    if not cells:
+        return []
+    *others, tallest = sorted(cells, key=lambda cell: len(cell.lines))
+    shared = [[] for _ in others[-1].lines] if others else []
+    for cell in cells:
+        for parts, text in zip(shared, cell.lines):
+            parts.append((starts[cell.column], text))
+    rest = _indented(tallest.lines[len(shared) :], " " * starts[tallest.column])
+    return [*map(_aligned, shared), *rest]
+
+
+def _indented(lines: list[str], indent: str) -> list[str]:
+    return [line and indent + line for line in lines] if indent else lines
+
+
+def _place_cells(group: Element) -> _Work[list[list[_Cell]]]:
     """Give the cells of each row their columns, skipping those that a cell above reaches into."""
     placed, taken = [], {}
     for index, row in enumerate(_children(group, {"tr"})):
@@ -236,7 +275,7 @@ def _place_cells(group: Element) -> list[list[_Cell]]:
                 column = taken[column][1]
             span = max(_number(cell, "colspan", 1), 1)
             taken[column] = (index + _number(cell, "rowspan", 1), column + span)
-            cells.append(_Cell(column, span, _lines_of(cell)))
+            cells.append(_Cell(column, span, (yield from _lines_of(cell))))
             column += span
         placed.append(cells)
     return placed
@@ -245,8 +284,9 @@ def _place_cells(group: Element) -> list[list[_Cell]]:
 def _column_starts(cells: list[_Cell]) -> dict[int, int]:
     """Where each column starts: far enough right for every cell that ends before it."""
     ending: dict[int, list[_Cell]] = {cell.column: [] for cell in cells}
+    last = max(ending, default=0)
     for cell in cells:
-        if cell.lines:
+        if cell.lines and cell.column + cell.span <= last:
             ending.setdefault(cell.column + cell.span, []).append(cell)
     starts, position = {}, 0
     for column in sorted(ending):

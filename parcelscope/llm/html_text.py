@@ -21,7 +21,7 @@ def rendered(html: Column | str) -> Column:
     and are indented, table cells line up in columns, and preformatted text is unchanged. Scripts,
     comments and whatever attributes or the page's own style sheets hide are left out; text that is
     merely transparent or tiny stays. Malformed and cut-off markup is read as a browser would, as
-    far as it goes. No page is too long, and repeated rows render alike.
+    far as it goes. No page is too long or too deeply nested, and repeated rows render alike.
     """
     return map_texts(_render_all, html, "title string, text string")
 

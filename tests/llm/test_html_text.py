@@ -120,6 +120,18 @@ def test_endless_nesting_keeps_all_text_and_still_hides(opening):
     assert text.count("w") == 5_000 and "x" not in text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><td>"])
+@pytest.mark.parametrize("name", ["lists", "numbering", "spans", "nested tables", "preformatted"])
+def test_layout_is_the_same_below_thousands_of_unclosed_elements(opening, name):
+    html, text = LAYOUTS[name]
+    assert render(opening * 2_000 + html)["text"] == text
+
+
+def test_every_level_of_a_deep_list_has_its_marker_and_indent():
+    lines = render("<ul><li>w" * 1_000)["text"].split("\n")
+    assert lines == [f"{'  ' * depth}- w" for depth in range(1_000)]
+
+
 def test_a_title_is_text_whatever_it_holds():
     assert render("<title>a <b> &amp; c</title>d") == {"title": "a <b> & c", "text": "d"}
 
