@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions import rules
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
+from parcelscope.operators.joins import merged_unless_small
 from parcelscope.operators.ordering import first_k, rank_extremes
 from parcelscope.plans.counts import SUCCESS, route_counts
 
@@ -73,7 +74,8 @@ def _qualified(network: Network, min_attempts: int) -> DataFrame:
     """Known drivers with enough first attempts at a station, and their `success_pct` there."""
     pairs = sum_by(route_counts(network, SUCCESS), ["station_id", "driver_id"], SUCCESS)
     pairs = pairs.where(F.col("first_attempts") >= min_attempts)
-    return pairs.join(network.drivers, "driver_id").withColumn("success_pct", rules.success_pct())
+    drivers = merged_unless_small(network.drivers)
+    return pairs.join(drivers, "driver_id").withColumn("success_pct", rules.success_pct())
 
 
 def _cohort(is_top: Column, k: int) -> Column:

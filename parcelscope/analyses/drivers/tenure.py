@@ -9,6 +9,7 @@ from parcelscope.functions import rules
 from parcelscope.functions.numbers import bucketize, pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
+from parcelscope.operators.joins import merged_unless_small
 from parcelscope.plans.counts import FAILURE, SUCCESS, route_counts, route_outcomes
 from parcelscope.plans.facts import with_hire_date
 
@@ -34,7 +35,8 @@ def success_by_tenure(network: Network, bounds: tuple[int, int] = TENURE_BOUNDS)
     """
     driver_days = sum_by(route_counts(network, SUCCESS), ["driver_id", "route_date"], SUCCESS)
     bucket = bucketize(rules.tenure_days(), bounds, tenure_labels(bounds)).alias("tenure_bucket")
-    buckets = sum_by(driver_days.join(network.drivers, "driver_id"), [bucket], SUCCESS)
+    drivers = merged_unless_small(network.drivers)
+    buckets = sum_by(driver_days.join(drivers, "driver_id"), [bucket], SUCCESS)
     success = rules.success_pct().alias("success_pct")
     return buckets.select("tenure_bucket", "first_attempts", success).orderBy("tenure_bucket")
 

@@ -9,6 +9,7 @@ from parcelscope.functions import rules
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, duplicate_keys, sum_by, union_all
+from parcelscope.operators.joins import merged_unless_small
 from parcelscope.plans.counts import VOLUME, attempt_kinds, network_counts, package_counts
 from parcelscope.schema import ATTEMPTS, TABLES
 
@@ -26,7 +27,7 @@ def table_row_counts(network: Network) -> DataFrame:
 def orphan_packages(network: Network) -> DataFrame:
     """The number of packages whose route does not exist."""
     per_route = sum_by(package_counts(network, VOLUME), ["route_id"], VOLUME)
-    lost_routes = per_route.join(network.routes, "route_id", "left_anti")
+    lost_routes = per_route.join(merged_unless_small(network.routes), "route_id", "left_anti")
     return lost_routes.agg(or_zero(F.sum("packages")).alias("orphan_packages"))
 
 

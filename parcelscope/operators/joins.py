@@ -19,6 +19,8 @@ _SKETCH_COUNTERS = 8192
 _SKETCH_GROUPS = 256
 # Pieces are hashed to partitions, so they must be small for chance collisions to even out.
 _PIECES_PER_PARTITION = 32
+# Spark estimates a table by its compressed files. As a hash table it is about so many times larger.
+_INFLATION = 16
 
 
 def unmatched(children: DataFrame, parents: DataFrame, on: str, parent_key: str) -> DataFrame:
@@ -36,12 +38,18 @@ def restricted_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
     return table.join(wanted.select(*on).distinct(), list(on), "left_semi")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within the session's broadcast limit."""
+def fits_broadcast(rows: DataFrame, inflation: int = 1) -> bool:
+    """Whether `inflation` times Spark's estimate of the size of `rows` may be broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit //= inflation
     return limit > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def merged_unless_small(table: DataFrame) -> DataFrame:
+    """A table for a join that broadcasts neither side, unless the table is small in memory too."""
+    return table if fits_broadcast(table, _INFLATION) else table.hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, int]:
     """The integer keys that would fill over half of one of `partitions` equal partitions.
 

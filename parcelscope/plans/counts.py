@@ -19,6 +19,7 @@ from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
+from parcelscope.operators.joins import merged_unless_small
 from parcelscope.plans.attempts import delivered_date, first_attempt_outcomes, with_packages
 from parcelscope.schema import FAILURE_REASONS
 from parcelscope.workspace import map_concurrently, materialize
@@ -118,7 +119,7 @@ def route_outcomes(network: Network) -> DataFrame:
 def all_route_counts(network: Network, names: Sequence[str]) -> DataFrame:
     """Every route, idle ones too, with its columns and counts."""
     per_route = sum_by(package_counts(network, names), ["route_id"], names)
-    routes = network.routes.join(per_route, "route_id", "left")
+    routes = merged_unless_small(network.routes).join(per_route, "route_id", "left")
     return routes.withColumns({name: or_zero(name) for name in names})
 
 
@@ -131,7 +132,8 @@ def up_to_routes(
     rows: DataFrame, network: Network, names: Iterable[str], split: Sequence[str] = ()
 ) -> DataFrame:
     """Add counts up per `route_id` and `split`, then join the route."""
-    return sum_by(rows, ["route_id", *split], names).join(network.routes, "route_id")
+    per_route = sum_by(rows, ["route_id", *split], names)
+    return per_route.join(merged_unless_small(network.routes), "route_id")
 
 
 def up_to_stations(
