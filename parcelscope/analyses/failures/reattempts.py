@@ -11,6 +11,7 @@ from parcelscope.functions.numbers import pct, rounded_pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, overall
 from parcelscope.operators.ordering import exact_median
+from parcelscope.plans.attempts import by_package
 from parcelscope.plans.counts import station_counts
 from parcelscope.workspace import materialize
 
@@ -68,10 +69,11 @@ def _failed_packages(network: Network) -> DataFrame:
         return F.min(F.when(number, row))
 
     first, second = rules.is_first_attempt(), rules.is_second_attempt()
-    packages = (
-        network.attempts.where(rules.is_timed() & (first | second))
-        .groupBy("package_id")
-        .agg(earliest(first).alias("first"), earliest(second).alias("second"))
+    packages = by_package(
+        network,
+        earliest(first).alias("first"),
+        earliest(second).alias("second"),
+        where=rules.is_timed() & (first | second),
     )
     return packages.where(F.col("first.status") == "failed").select(
         "first.failure_reason",

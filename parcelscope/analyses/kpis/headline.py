@@ -10,6 +10,7 @@ from parcelscope.functions.dates import year_week
 from parcelscope.functions.numbers import or_zero, rounded_pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import count_rules, rate_by, sum_by
+from parcelscope.plans.attempts import by_package
 from parcelscope.plans.counts import VOLUME, attempt_kinds, network_counts, route_counts
 
 
@@ -39,9 +40,7 @@ def weekly_volume(network: Network) -> DataFrame:
 
 def undelivered_rate(network: Network) -> DataFrame:
     """The attempted packages, known or not, that no attempt has delivered."""
-    outcomes = network.attempts.groupBy("package_id").agg(
-        F.bool_or(rules.is_delivered()).alias("delivered")
-    )
+    outcomes = by_package(network, F.bool_or(rules.is_delivered()).alias("delivered"))
     totals = count_rules(outcomes, {"attempted": F.lit(True), "undelivered": ~F.col("delivered")})
     return totals.select(
         or_zero("attempted").alias("total_packages"),

@@ -11,7 +11,7 @@ from parcelscope.functions.numbers import pct
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import per_level, quantiles_by, sum_by
 from parcelscope.operators.joins import lookup
-from parcelscope.plans.attempts import package_deliveries
+from parcelscope.plans.attempts import by_package, package_deliveries
 from parcelscope.plans.counts import station_counts
 from parcelscope.plans.volume import latest_route_date
 
@@ -22,11 +22,8 @@ def package_outcomes(network: Network) -> DataFrame:
     Among failures, one without a time counts as earliest and ties go to the later upload.
     """
     upload_order = F.struct("attempt_time", "attempt_id")
-    last_failures = (
-        network.attempts.where(rules.is_failed())
-        .groupBy("package_id")
-        .agg(F.max_by("failure_reason", upload_order).alias("last_failure_reason"))
-    )
+    last_reason = F.max_by("failure_reason", upload_order).alias("last_failure_reason")
+    last_failures = by_package(network, last_reason, where=rules.is_failed())
     outcome = (
         F.when(F.col("attempts") == 0, "not_attempted")
         .when(F.col("deliveries") == 0, "undelivered")

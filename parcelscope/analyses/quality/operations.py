@@ -15,6 +15,7 @@ from parcelscope.functions.dates import day_of
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import union_all
 from parcelscope.operators.joins import lookup
+from parcelscope.plans.attempts import by_package
 from parcelscope.plans.facts import with_hire_date, with_route
 
 _TOUR = ("driver_id", "route_date", "station_id")
@@ -26,7 +27,8 @@ def attempt_sequence_audit(network: Network) -> DataFrame:
     Expected is a first try on the route's day, a retry on the next, and nothing after a delivery.
     """
     first, second = rules.is_first_attempt(), rules.is_second_attempt()
-    histories = network.attempts.groupBy("package_id").agg(
+    histories = by_package(
+        network,
         (F.bool_or(second) & ~F.bool_or(first)).alias("starts_with_retry"),
         day_of(rules.earliest_time(first)).alias("first_date"),
         day_of(rules.earliest_time(second)).alias("second_date"),

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from parcelscope.operators.partitions import partitions_for
 from parcelscope.schema import ATTEMPTS, DRIVERS, PACKAGES, ROUTES, STATIONS, Table
 
 
@@ -31,12 +32,17 @@ class Network:
         attempt_summary: DataFrame | None = None,
     ) -> None:
         self._load = cache(lambda table: _conformed(load(table), table))
+        self._partitions = cache(lambda table: partitions_for(self[table]))
         self.route_summary = route_summary
         self.attempt_summary = attempt_summary
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)
 
+    def partitions(self, *tables: Table) -> int:
+        """How many partitions the largest of some tables needs. Each is counted once at most."""
+        return max(map(self._partitions, tables))
+
     def replace(self, table: Table, rows: DataFrame) -> Network:
         """This network with other rows for one table, such as a filtered or cleaned version."""
         return Network(lambda wanted: rows if wanted is table else self[wanted])

@@ -11,7 +11,19 @@ from parcelscope.functions import rules
 from parcelscope.functions.dates import day_of
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
-from parcelscope.operators.aggregates import count_rules
+from parcelscope.operators.partitions import grouped, merge_join
+from parcelscope.schema import ATTEMPTS, PACKAGES
+
+
+def by_package(
+    network: Network,
+    *aggregates: Column,
+    where: Column | None = None,
+    split: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Aggregate the attempts, or those matching `where`, per `package_id` and `split`."""
+    attempts = network.attempts if where is None else network.attempts.where(where)
+    return grouped(attempts, ["package_id", *split], aggregates, network.partitions(ATTEMPTS))
 
 
 def with_packages(per_package: DataFrame, network: Network, how: str = "inner") -> DataFrame:
@@ -20,7 +32,8 @@ def with_packages(per_package: DataFrame, network: Network, how: str = "inner")
     The two sides grow alike, and their compressed size on disk understates them many times over,
     so they are merged rather than left to be broadcast.
     """
-    return network.packages.join(per_package.hint("merge"), "package_id", how)
+    partitions = network.partitions(PACKAGES, ATTEMPTS)
+    return merge_join(network.packages, per_package, "package_id", how, partitions)
 
 
 def attempts_by_package(
@@ -35,8 +48,8 @@ def attempts_by_package(
         counts: The conditions to count, by output column.
         split: Attributes of an attempt, with few values, to count separately.
     """
-    per_package = count_rules(network.attempts.where(where), counts, ["package_id", *split])
-    return with_packages(per_package, network)
+    tallies = (F.count_if(condition).alias(name) for name, condition in counts.items())
+    return with_packages(by_package(network, *tallies, where=where, split=split), network)
 
 
 def delivered_date() -> Column:
@@ -46,7 +59,8 @@ def delivered_date() -> Column:
 
 def package_deliveries(network: Network) -> DataFrame:
     """Every package with its `attempts`, its `deliveries` and its `delivered_date`."""
-    per_package = network.attempts.groupBy("package_id").agg(
+    per_package = by_package(
+        network,
         F.count("*").alias("attempts"),
         F.count_if(rules.is_delivered()).alias("deliveries"),
         delivered_date(),
@@ -59,5 +73,5 @@ def first_attempt_outcomes(network: Network) -> DataFrame:
     """Per `package_id` with a first attempt: whether its earliest upload of one `failed`."""
     earliest = F.min("attempt_id")
     earliest_failure = F.min(F.when(rules.is_failed(), F.col("attempt_id")))
-    firsts = network.attempts.where(rules.is_first_attempt())
-    return firsts.groupBy("package_id").agg(earliest.eqNullSafe(earliest_failure).alias("failed"))
+    failed = earliest.eqNullSafe(earliest_failure).alias("failed")
+    return by_package(network, failed, where=rules.is_first_attempt())

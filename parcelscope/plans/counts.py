@@ -20,7 +20,12 @@ from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import sum_by
 from parcelscope.operators.joins import merged_unless_small
-from parcelscope.plans.attempts import delivered_date, first_attempt_outcomes, with_packages
+from parcelscope.plans.attempts import (
+    by_package,
+    delivered_date,
+    first_attempt_outcomes,
+    with_packages,
+)
 from parcelscope.schema import FAILURE_REASONS
 from parcelscope.workspace import map_concurrently, materialize
 
@@ -87,9 +92,9 @@ def package_counts(network: Network, names: Sequence[str]) -> DataFrame:
     conditions = attempt_rules([*wanted, *(source for source, _ in outcomes.values())])
     packages = network.packages
     if conditions:
-        attempts = network.attempts.where(reduce(or_, conditions.values()))
+        relevant = reduce(or_, conditions.values())
         tallies = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-        per_package = attempts.groupBy("package_id").agg(*tallies, delivered_date())
+        per_package = by_package(network, *tallies, delivered_date(), where=relevant)
         packages = with_packages(per_package, network, "left" if "packages" in names else "inner")
     values = {"packages": F.lit(1), **{name: holds() for name, (_, holds) in outcomes.items()}}
     counts = (or_zero(values.get(name, F.col(name)).cast("long")).alias(name) for name in names)

@@ -238,7 +238,10 @@ def as_if_large(spark):
 
 @contextmanager
 def rows_moved(spark):
-    """Count, as 'read' and 'shuffled', the rows of all tasks that run within a block."""
+    """Count, as 'read', 'shuffled' and 'written', the rows of all tasks that run within a block.
+
+    'per_task' is the most shuffled rows that the tasks of one stage took in on average.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextJobId()
     yield moved
@@ -250,3 +253,6 @@ def rows_moved(spark):
         with suppress(Py4JJavaError):
             stage = context.statusStore().lastStageAttempt(stage_id)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            moved.update(written=stage.outputRecords())
+            per_task = stage.shuffleReadRecords() // max(stage.numTasks(), 1)
+            moved["per_task"] = max(moved["per_task"], per_task)

@@ -2,10 +2,28 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from parcelscope import read_network
+from parcelscope.cli import commands
 from parcelscope.jobs.sections import SECTION_COUNTS, SECTIONS
+from parcelscope.operators import partitions
 from parcelscope.plans.counts import summarised
-from tests.support import configured, plan_of
+from tests.support import as_if_large, assert_agrees_with_sql, configured, plan_of, rows, rows_moved
+
+ROWS_PER_TASK = 6_000
+BY_PACKAGE = (
+    "failures_by_service_type",
+)
+
+
+@pytest.fixture
+def large(spark, monkeypatch):
+    """A session in which the sample network needs three times the partitions that are named."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
+    with as_if_large(spark), configured(spark, {"spark.sql.shuffle.partitions": "4"}):
+        yield spark
 
 
 def test_routes_and_drivers_that_are_small_only_on_disk_are_not_broadcast(spark, samples):
@@ -17,3 +35,21 @@ def test_routes_and_drivers_that_are_small_only_on_disk_are_not_broadcast(spark,
         for analysis in (analysis for section in SECTIONS.values() for analysis in section):
             plan = plan_of(analysis(shared))
             assert not re.search(r"BroadcastHashJoin \[(route|driver)_id", plan), analysis.__name__
+
+
+def test_hot_and_null_keys_are_combined_first_and_a_join_reuses_the_shuffle(large):
+    key = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 1 END AS key"
+    facts, keys = large.range(30_000).selectExpr(key), large.range(0, 30_000, 3).toDF("key")
+    counts = partitions.grouped(facts, ["key"], [F.count("*").alias("n")], 12)
+    assert dict(rows(counts)) == {**dict.fromkeys(range(0, 30_000, 3), 1), 1: 10_000, None: 10_000}
+    with rows_moved(large) as moved:
+        assert len(rows(partitions.merge_join(keys, counts, "key", "inner", 12))) == 10_000
+    assert moved["shuffled"] < 20_100
+
+
+@pytest.mark.parametrize("name", BY_PACKAGE)
+def test_tasks_stay_small_however_few_partitions_the_session_names(large, samples, name):
+    folder = str(samples / "sf0.01")
+    with rows_moved(large) as moved:
+        assert_agrees_with_sql(commands()[name](large, folder), name, folder)
+    assert 0 < moved["per_task"] < 3 * ROWS_PER_TASK
