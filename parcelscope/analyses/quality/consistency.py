@@ -48,4 +48,5 @@ def status_reason_violations(network: Network) -> DataFrame:
 
 def duplicate_attempts(network: Network) -> DataFrame:
     """Every package and attempt number that was recorded more than once, and how often."""
-    return duplicate_keys(network.attempts, ["package_id", "attempt_number"])
+    keys = ["package_id", "attempt_number"]
+    return duplicate_keys(network.attempts, keys, network.partitions(ATTEMPTS))

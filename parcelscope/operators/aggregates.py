@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import or_zero, rounded_pct
+from parcelscope.operators.partitions import grouped
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -83,9 +84,9 @@ def per_level(**labels: Column | str) -> Column:
     return F.explode(F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values())))
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def duplicate_keys(rows: DataFrame, keys: Sequence[str], partitions: int = 1) -> DataFrame:
     """The keys that occur more than once, with their number of rows as `n`."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    return grouped(rows, keys, [F.count("*").alias("n")], partitions).where(F.col("n") > 1)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

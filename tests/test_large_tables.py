@@ -15,6 +15,7 @@ from tests.support import as_if_large, assert_agrees_with_sql, configured, plan_
 ROWS_PER_TASK = 6_000
 BY_PACKAGE = (
     "failures_by_service_type",
+    "data_quality_report",
 )
 
 
