@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numbers import or_zero
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import union_all
-from parcelscope.operators.joins import unmatched
-from parcelscope.schema import DOMAINS, FOREIGN_KEYS
+from parcelscope.operators.partitions import unmatched
+from parcelscope.schema import DOMAINS, FOREIGN_KEYS, PACKAGES, Table
 from parcelscope.sources.feeds import Feeds, typed
 
 
@@ -45,14 +45,14 @@ def check_not_null(feeds: Feeds) -> DataFrame:
 
 def check_foreign_keys(network: Network) -> DataFrame:
     """Count the rows whose parent does not exist, for each link between two tables."""
-    return union_all(
-        _violations(
-            child.name,
-            unmatched(network[child], network[parent], column, parent.key),
-            {column: or_zero(F.sum("rows"))},
-        )
-        for child, column, parent in FOREIGN_KEYS
-    )
+
+    def audit(child: Table, column: str, parent: Table) -> DataFrame:
+        # Any other parent has many children, which combine well before the shuffle.
+        partitions = network.partitions(child, parent) if parent is PACKAGES else 1
+        orphans = unmatched(network[child], network[parent], column, parent.key, partitions)
+        return _violations(child.name, orphans, {column: or_zero(F.sum("rows"))})
+
+    return union_all(audit(*link) for link in FOREIGN_KEYS)
 
 
 def check_domains(network: Network) -> DataFrame:

@@ -23,12 +23,6 @@ _PIECES_PER_PARTITION = 32
 _INFLATION = 16
 
 
-def unmatched(children: DataFrame, parents: DataFrame, on: str, parent_key: str) -> DataFrame:
-    """The non-null values of `on` that name no parent, each with its number of `rows`."""
-    used = children.where(F.isnotnull(on)).groupBy(on).agg(F.count("*").alias("rows"))
-    return used.join(parents.select(F.col(parent_key).alias(on)), on, "left_anti")
-
-
 def restricted_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in `wanted`.
 

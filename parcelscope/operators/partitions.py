@@ -56,3 +56,13 @@ def merge_join(left: DataFrame, right: DataFrame, on: str, how: str, partitions:
     if partitions > 1:
         left, right = left.repartition(partitions, on), right.repartition(partitions, on)
     return left.join(right.hint("merge"), on, how)
+
+
+def unmatched(
+    children: DataFrame, parents: DataFrame, on: str, parent_key: str, partitions: int = 1
+) -> DataFrame:
+    """The non-null values of `on` that name no parent, each with its number of `rows`."""
+    used = grouped(children.where(F.isnotnull(on)), [on], [F.count("*").alias("rows")], partitions)
+    known = parents.select(F.col(parent_key).alias(on), F.lit(True).alias("_known"))
+    # Spark would move an anti join below the repartitioning.
+    return merge_join(used, known, on, "left", partitions).where(F.isnull("_known")).drop("_known")

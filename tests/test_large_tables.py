@@ -17,6 +17,7 @@ BY_PACKAGE = (
     "failures_by_service_type",
     "data_quality_report",
     "packages_without_attempts",
+    "check_foreign_keys",
 )
 
 
