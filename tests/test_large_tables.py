@@ -18,6 +18,7 @@ BY_PACKAGE = (
     "data_quality_report",
     "packages_without_attempts",
     "check_foreign_keys",
+    "station_daily_kpis",
 )
 
 
