@@ -10,7 +10,15 @@ from parcelscope.cli import commands
 from parcelscope.jobs.sections import SECTION_COUNTS, SECTIONS
 from parcelscope.operators import partitions
 from parcelscope.plans.counts import summarised
-from tests.support import as_if_large, assert_agrees_with_sql, configured, plan_of, rows, rows_moved
+from tests.support import (
+    as_if_large,
+    assert_agrees_with_sql,
+    assert_same_rows,
+    configured,
+    plan_of,
+    rows,
+    rows_moved,
+)
 
 ROWS_PER_TASK = 6_000
 BY_PACKAGE = (
@@ -57,3 +65,12 @@ def test_tasks_stay_small_however_few_partitions_the_session_names(large, sample
     with rows_moved(large) as moved:
         assert_agrees_with_sql(commands()[name](large, folder), name, folder)
     assert 0 < moved["per_task"] < 3 * ROWS_PER_TASK
+
+
+def test_the_expansion_plan_is_the_same_in_small_tasks(large, samples, monkeypatch):
+    plan, folder = commands()["expansion_plan"], str(samples / "sf0.01")
+    with rows_moved(large) as moved:
+        planned = rows(plan(large, folder))
+    assert planned and 0 < moved["per_task"] < 3 * ROWS_PER_TASK
+    monkeypatch.undo()
+    assert_same_rows(planned, rows(plan(large, folder)))
