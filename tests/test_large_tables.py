@@ -27,6 +27,7 @@ BY_PACKAGE = (
     "packages_without_attempts",
     "check_foreign_keys",
     "station_daily_kpis",
+    "station_rankings",
 )
 
 
