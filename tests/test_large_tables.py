@@ -29,6 +29,7 @@ BY_PACKAGE = (
     "station_daily_kpis",
     "station_rankings",
     "driver_leaderboard",
+    "driver_leaderboard_strict",
 )
 
 
