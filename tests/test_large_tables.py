@@ -30,6 +30,7 @@ BY_PACKAGE = (
     "station_rankings",
     "driver_leaderboard",
     "driver_leaderboard_strict",
+    "driver_report",
 )
 
 
