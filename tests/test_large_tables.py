@@ -31,6 +31,7 @@ BY_PACKAGE = (
     "driver_leaderboard",
     "driver_leaderboard_strict",
     "driver_report",
+    "overload_effect",
 )
 
 
