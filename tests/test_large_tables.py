@@ -32,6 +32,7 @@ BY_PACKAGE = (
     "driver_leaderboard_strict",
     "driver_report",
     "overload_effect",
+    "route_efficiency",
 )
 
 
