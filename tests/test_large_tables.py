@@ -33,6 +33,7 @@ BY_PACKAGE = (
     "driver_report",
     "overload_effect",
     "route_efficiency",
+    "station_performance_report",
 )
 
 
