@@ -36,6 +36,7 @@ BY_PACKAGE = (
     "station_performance_report",
     "station_scorecard",
     "success_by_tenure",
+    "tenure_gap",
 )
 
 
