@@ -37,6 +37,7 @@ BY_PACKAGE = (
     "station_scorecard",
     "success_by_tenure",
     "tenure_gap",
+    "utilization_failure_correlation",
 )
 
 
