@@ -38,6 +38,7 @@ BY_PACKAGE = (
     "success_by_tenure",
     "tenure_gap",
     "utilization_failure_correlation",
+    "weekly_success_bridge",
 )
 
 
