@@ -21,6 +21,8 @@ _SKETCH_GROUPS = 256
 _PIECES_PER_PARTITION = 32
 # Spark estimates a table by its compressed files. As a hash table it is about so many times larger.
 _INFLATION = 16
+# The 64-bit words of a sieve, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 1_000_000
 
 
 def restricted_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -32,6 +34,26 @@ def restricted_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
     return table.join(wanted.select(*on).distinct(), list(on), "left_semi")
 
 
+def sieve(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split a table, without shuffling it, into the rows whose key may be `wanted` and the rest.
+
+    Only the first part then has to go through a join. It holds every row of a wanted key, null
+    included, and no key has rows in both parts. The keys are broadcast as a Bloom filter of fixed
+    size, so the more there are, the more other rows the first part holds too.
+    """
+    if fits_broadcast(table):
+        return table, table.limit(0)
+    hashed = F.xxhash64(F.col(key).try_cast(table.schema[key].dataType))
+    word = F.pmod(hashed, _SIEVE_WORDS)
+    places = (F.shiftrightunsigned(hashed, skipped).cast("int") % 64 for skipped in (52, 58))
+    low, high = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = low.bitwiseOR(high)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    rows = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return rows.where(passes).select(*table.columns), rows.where(~passes).select(*table.columns)
+
+
 def fits_broadcast(rows: DataFrame, inflation: int = 1) -> bool:
     """Whether `inflation` times Spark's estimate of the size of `rows` may be broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

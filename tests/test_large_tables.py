@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from parcelscope import read_network
 from parcelscope.cli import commands
 from parcelscope.jobs.sections import SECTION_COUNTS, SECTIONS
-from parcelscope.operators import partitions
+from parcelscope.operators import joins, partitions
 from parcelscope.plans.counts import summarised
+from tests.awkward import awkward_network
 from tests.support import (
     as_if_large,
     assert_agrees_with_sql,
@@ -86,3 +87,28 @@ def test_the_expansion_plan_is_the_same_in_small_tasks(large, samples, monkeypat
     assert planned and 0 < moved["per_task"] < 3 * ROWS_PER_TASK
     monkeypatch.undo()
     assert_same_rows(planned, rows(plan(large, folder)))
+
+
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_a_sieve_misses_no_wanted_key_and_loses_no_row_even_when_full(large, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    table = large.range(4_000).selectExpr("id", "nullif(id div 2, 0) AS key")
+    wanted = large.range(200).selectExpr("int(nullif(id, 0)) AS key")
+    passed, rest = (rows(part, "id") for part in joins.sieve(table, wanted, "key"))
+    assert sorted(passed + rest) == list(zip(range(4_000)))
+    assert set(zip(range(400))) <= set(passed) and (words == 1 or len(passed) < 420)
+
+
+def test_rows_without_a_fault_are_written_only_once(large, samples):
+    name, folder = "quality_impact_report", str(samples / "sf0.01")
+    network = read_network(large, folder)
+    with rows_moved(large) as moved:
+        assert_agrees_with_sql(commands()[name](large, folder), name, folder)
+    assert 0 < moved["written"] < 1.5 * (network.packages.count() + network.attempts.count())
+
+
+def test_awkward_attempts_get_the_same_verdicts_in_a_large_table(large, monkeypatch, tmp_path):
+    name, folder = "clean_attempts", awkward_network().write(tmp_path)
+    attempts = read_network(large, folder).attempts.count()
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", attempts // 5)
+    assert_agrees_with_sql(commands()[name](large, folder), name, folder)
