@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.network import Network
 from parcelscope.operators.aggregates import union_all
-from parcelscope.operators.joins import restricted_to
+from parcelscope.operators.joins import restricted_to, sieve
 from parcelscope.schema import TABLES, Table
 from parcelscope.sources.feeds import Feeds, read_feeds
 from parcelscope.sources.ledger import FeedLedger
@@ -26,13 +26,14 @@ def apply_feeds(stored: Network, feeds: Feeds, output: OutputFolder) -> Network:
 
     The feeds are first entered in the output folder's ledgers. The copies are then derived from
     the stored tables and the ledgers, never from an earlier copy, so a rerun after a stop at any
-    point arrives at the same rows.
+    point arrives at the same rows. Rows that no record can touch are copied without a shuffle.
     """
 
     def apply(table: Table) -> None:
         ledger = merge_ledger(output, table)
         ledger.record(feeds[table])
-        write_table(ledger.applied_to(stored[table]), output.path, table)
+        touched, untouched = sieve(stored[table], ledger.accepted.read(), table.key)
+        write_table(untouched.unionByName(ledger.applied_to(touched)), output.path, table)
 
     map_concurrently(output.spark, apply, TABLES)
     return read_network(output.spark, output.path)
@@ -41,7 +42,8 @@ def apply_feeds(stored: Network, feeds: Feeds, output: OutputFolder) -> Network:
 def merge_actions(stored: DataFrame, winners: DataFrame, table: Table) -> DataFrame:
     """Say of each winning row whether it was 'inserted', 'updated' or left a row 'unchanged'."""
     row = F.struct(*table.columns)
-    before = restricted_to(stored, winners, [table.key]).select(table.key, row.alias("before"))
+    touched, _ = sieve(stored, winners, table.key)
+    before = restricted_to(touched, winners, [table.key]).select(table.key, row.alias("before"))
     action = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") == row, "unchanged")

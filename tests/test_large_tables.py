@@ -10,8 +10,10 @@ from parcelscope.cli import commands
 from parcelscope.jobs.sections import SECTION_COUNTS, SECTIONS
 from parcelscope.operators import joins, partitions
 from parcelscope.plans.counts import summarised
+from parcelscope.schema import PACKAGES
 from tests.awkward import awkward_network
 from tests.support import (
+    Sketch,
     as_if_large,
     assert_agrees_with_sql,
     assert_same_rows,
@@ -112,3 +114,17 @@ def test_awkward_attempts_get_the_same_verdicts_in_a_large_table(large, monkeypa
     attempts = read_network(large, folder).attempts.count()
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", attempts // 5)
     assert_agrees_with_sql(commands()[name](large, folder), name, folder)
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_no_record_touches(large, tmp_path):
+    sketch, out = Sketch(), str(tmp_path / "out")
+    sketch.tour(5_000)
+    sketch.record(PACKAGES, 1, 7)
+    sketch.record(PACKAGES, 2, 8, route_id=2)
+    sketch.record(PACKAGES, 3, 5_001)
+    folder = sketch.write(tmp_path / "in")
+    with rows_moved(large) as moved:
+        assert_agrees_with_sql(commands()["merge_feeds"](large, folder, out), "merge_feeds", folder)
+    assert moved["shuffled"] < 500
+    merged = rows(read_network(large, out).packages, "package_id", "route_id")
+    assert sorted(merged) == [(key, 2 if key == 8 else 1) for key in range(1, 5_002)]
